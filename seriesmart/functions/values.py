@@ -12,6 +12,8 @@ MASK = "***"
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
+# Values that span less than this count as constant: their correlation would be floating-point noise.
+FLAT_SPAN = 1e-9
 
 
 def nan_to_null(column: str) -> Column:

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from seriesmart.timeseries.cycles import FLAT_SPAN
+from seriesmart.functions.evaluation import computed_once
+from seriesmart.functions.values import FLAT_SPAN
 
 
 def on_calendar(months: pd.Series, values: pd.Series, first: np.ndarray | int, width: int) -> np.ndarray:
@@ -23,12 +24,11 @@ def unit_growths(histories: DataFrame, months: int) -> DataFrame:
     """
     length = f"size(data) - {months}"
     growths = f"zip_with(slice(data, {months + 1}, {length}), slice(data, 1, {length}), (a, b) -> ln(a / b))"
-    # Each step is a generator, so that the optimizer computes it once instead of inlining it in the next.
     return (
-        histories.selectExpr("series", f"stack(1, {growths}) AS vector")
+        histories.withColumn("vector", computed_once(growths))
         .where(f"array_max(vector) - array_min(vector) > {FLAT_SPAN}")
-        .selectExpr("*", "stack(1, aggregate(vector, 0D, (total, x) -> total + x) / size(vector)) AS mean")
-        .selectExpr("series", "stack(1, transform(vector, x -> x - mean)) AS vector")
+        .withColumn("mean", computed_once("aggregate(vector, 0D, (total, x) -> total + x) / size(vector)"))
+        .withColumn("vector", computed_once("transform(vector, x -> x - mean)"))
         .transform(to_unit_length)
     )
 
@@ -36,5 +36,5 @@ def unit_growths(histories: DataFrame, months: int) -> DataFrame:
 def to_unit_length(rows: DataFrame) -> DataFrame:
     """Scale each series' `vector` to Euclidean length 1, leaving out those of length 0."""
     norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"
-    measured = rows.selectExpr("*", f"stack(1, {norm}) AS norm").where("norm > 0")
+    measured = rows.withColumn("norm", computed_once(norm)).where("norm > 0")
     return measured.selectExpr("series", "transform(vector, x -> x / norm) AS vector")

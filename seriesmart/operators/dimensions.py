@@ -44,7 +44,13 @@ def distinct_dates(staged: DataFrame) -> DataFrame:
     return staged.where("date IS NOT NULL").selectExpr("date AS date_full").distinct()
 
 
-def load_date_dimension(staged: DataFrame, stored: DataFrame, last_id: int) -> Numbered:
-    """The staged dates to append to the date dimension, numbered in date order. Gaps aren't filled."""
-    unseen = new_by_key(distinct_dates(staged), stored, "date_full").withColumns(date_parts("date_full"))
-    return assign_surrogate_keys(unseen, "date_id", ["date_full"], last_id)
+def load_date_dimension(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged dates to append to the date dimension, with the next ids in date order. Gaps aren't filled.
+
+    The calendar bounds the distinct dates, 365 to a year, so they are numbered as one sorted array.
+    """
+    unseen = new_by_key(distinct_dates(staged), stored, "date_full")
+    in_order = unseen.select(F.posexplode(F.sort_array(F.collect_list("date_full"))).alias("place", "date_full"))
+    last_id = stored.selectExpr("coalesce(max(date_id), 0)").scalar()
+    numbered = in_order.select((last_id + F.expr("place + 1")).alias("date_id"), "date_full")
+    return numbered.withColumns(date_parts("date_full"))

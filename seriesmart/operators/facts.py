@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.values import nan_to_null
@@ -29,9 +29,13 @@ _OUTCOME = """
 """
 
 
-def current_facts(facts: DataFrame, *extras: Column) -> DataFrame:
-    """The last inserted fact of each (series, date), and the `n_copies` that the table holds of it."""
-    return last_write_wins(facts, ["fact_id"], F.count("*").alias("n_copies"), *extras)
+def current_facts(facts: DataFrame) -> DataFrame:
+    """The last inserted fact of each (series, date), its `n_copies` and when it was `first_inserted`."""
+    # Packed, these columns need one aggregate instead of six, and are pruned together if unused.
+    details = F.struct(*DIMENSION_KEYS, "retrieval_date").alias("details")
+    packed = facts.select("fact_id", "prefix", *SERIES_DATE, "data", details)
+    extras = (F.count("*").alias("n_copies"), F.min("details.retrieval_date").alias("first_inserted"))
+    return last_write_wins(packed, ["fact_id"], *extras).select("*", "details.*").drop("details")
 
 
 def compare_with_staged(facts: DataFrame, newest: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +48,7 @@ def compare_with_staged(facts: DataFrame, newest: DataFrame, carried: Sequence[s
     staged = newest.selectExpr(
         *SERIES_DATE, "prefix AS staged_prefix", "data AS staged_data", "true AS is_staged", *carried
     )
-    both = current_facts(facts.select(*FACT_ROW)).join(staged, SERIES_DATE, "full")
+    both = current_facts(facts).join(staged, SERIES_DATE, "full")
     return both.selectExpr(
         "fact_id",
         "coalesce(prefix, staged_prefix) AS prefix",

@@ -50,11 +50,16 @@ def conform_types(rows: DataFrame, raw_date: str = "date", raw_value: str = "dat
 def keep_last(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], *extras: Column) -> DataFrame:
     """One row per key: the last in `order_by`, with any `extras` aggregated over all of the key's rows.
 
-    This is an aggregation and not a window, so repeats of a hot key collapse before the shuffle.
+    This is an aggregation and not a window, so repeats of a hot key collapse before the shuffle. With
+    several order columns the row travels as one struct, so drop the columns that aren't needed first.
     """
-    order = f"struct({', '.join(order_by)})" if len(order_by) > 1 else order_by[0]
-    winners = [F.expr(f"max_by({name}, {order}) AS {name}") for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*winners, *extras)
+    others = [name for name in rows.columns if name not in (*key, *order_by)]
+    if len(order_by) > 1:
+        winners = rows.groupBy(*key).agg(F.max(F.struct(*order_by, *others)).alias("winner"), *extras)
+        return winners.select("*", "winner.*").drop("winner")
+    (order,) = order_by
+    columns = [F.expr(f"max_by({name}, {order}) AS {name}") for name in others]
+    return rows.groupBy(*key).agg(F.max(order).alias(order), *columns, *extras)
 
 
 def last_write_wins(rows: DataFrame, order_by: Sequence[str] = RELEASE_ORDER, *extras: Column) -> DataFrame:
@@ -63,6 +68,11 @@ def last_write_wins(rows: DataFrame, order_by: Sequence[str] = RELEASE_ORDER, *e
     return newest.withColumn("data", nan_to_null("data"))
 
 
+def newest_values(staged: DataFrame, order_by: Sequence[str] = RELEASE_ORDER) -> DataFrame:
+    """`last_write_wins` on just the columns that a load needs."""
+    return last_write_wins(staged.select("prefix", *SERIES_DATE, "data", *order_by), order_by)
+
+
 def vintages(observations: DataFrame) -> DataFrame:
     """What each run finally said about each (series, date). NaN becomes null.
 

@@ -23,7 +23,8 @@ def _listed_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.compare_with_staged(read_table(spark, data_dir, "stored_facts"), last_write_wins(spark, data_dir))
+    newest = observations.newest_values(read_table(spark, data_dir, "observations"))
+    return facts.compare_with_staged(read_table(spark, data_dir, "stored_facts"), newest)
 
 
 def _last_id(table: DataFrame) -> int:

@@ -34,7 +34,11 @@ def build_dimensions(warehouse: Warehouse, lists_folder: str, strict: bool = Tru
 
     Stored rows and ids never change, so a relabelled code gets a second row and a second run adds nothing.
     """
-    lists = read_code_lists(warehouse.spark, lists_folder, strict=strict)
+    return load_code_lists(warehouse, read_code_lists(warehouse.spark, lists_folder, strict=strict))
+
+
+def load_code_lists(warehouse: Warehouse, lists: CodeLists) -> AddedMembers:
+    """`build_dimensions` for usable lists that are already read."""
     warehouse.ensure_tables(DIM_SERIES, *CODE_TABLES.values())
     with warehouse.update() as update:
         return add_members(update, lists)
@@ -48,9 +52,7 @@ def add_members(update: Update, lists: CodeLists) -> AddedMembers:
 
 def add_dates(update: Update, staged: DataFrame) -> DataFrame:
     """Append the staged dates that the date dimension lacks, and return them."""
-    warehouse = update.warehouse
-    last_id = warehouse.last_id(DIM_DATE)
-    return _append(update, DIM_DATE, load_date_dimension(staged, warehouse.read(DIM_DATE), last_id), last_id)
+    return update.append(DIM_DATE, load_date_dimension(staged, update.warehouse.read(DIM_DATE)))
 
 
 def listed_members(lists: CodeLists, name: str) -> DataFrame:

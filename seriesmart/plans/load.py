@@ -1,13 +1,14 @@
 """The load command from end to end: fetch datasets for a range of years and merge them into the facts."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from seriesmart.operators.catalogue import CodeLists
-from seriesmart.plans.dimensions import add_members
+from seriesmart.plans.dimensions import load_code_lists
 from seriesmart.plans.extract import extract_to_staging, staged_run
-from seriesmart.plans.refresh import loaded_runs, make_ready, refresh_warehouse
+from seriesmart.plans.refresh import loaded_runs, refresh_warehouse
 from seriesmart.runs import Run, YearRange
 from seriesmart.schemas import STAGING
+from seriesmart.session import run_together
 from seriesmart.sources.code_lists import read_code_lists
 from seriesmart.sources.fetching import Source
 from seriesmart.sources.warehouse import Warehouse
@@ -27,31 +28,34 @@ def load_dataset(
     """Fetch one dataset or several, by default for last year and this year, and merge the answers."""
     years = YearRange.permitted(run.today, start_year, end_year)
     lists = read_code_lists(warehouse.spark, lists_folder, prefixes, strict)
-    _fetch_and_merge(warehouse, lists, source, run, years, null_safe)
+    merge_staging(warehouse, null_safe)
+    if run.run_id not in loaded_runs(warehouse):
+        extract_to_staging(warehouse, lists, source, run, years)
+        merge_staging(warehouse, null_safe)
 
 
 def bootstrap_warehouse(
     warehouse: Warehouse, lists_folder: str, source: Source, run: Run, strict: bool = True
 ) -> None:
-    """First use: run the dimension job, then load the default years of every registered dataset."""
+    """First use: run the dimension job, then load the default years of every registered dataset.
+
+    Only the merge needs the dimensions, so they are built while the series are being fetched.
+    """
     lists = read_code_lists(warehouse.spark, lists_folder, strict=strict)
-    make_ready(warehouse)
-    with warehouse.update() as update:
-        add_members(update, lists)
-    _fetch_and_merge(warehouse, lists, source, run, YearRange.permitted(run.today))
+    merge_staging(warehouse)
+    if run.run_id not in loaded_runs(warehouse):
+        run_together(
+            warehouse.spark,
+            partial(load_code_lists, warehouse, lists),
+            partial(extract_to_staging, warehouse, lists, source, run),
+        )
+        merge_staging(warehouse)
 
 
 def merge_staging(warehouse: Warehouse, null_safe: bool = False) -> None:
-    """Merge the staging table into the facts, unless its run is loaded already."""
+    """Merge the staging table into the facts, unless its run is loaded already.
+
+    Loads also call this first, so that rows which a stopped run left in staging aren't replaced unmerged.
+    """
     if run := staged_run(warehouse):
         refresh_warehouse(warehouse, warehouse.read(STAGING), run, ["incubator_id"], null_safe)
-
-
-def _fetch_and_merge(
-    warehouse: Warehouse, lists: CodeLists, source: Source, run: Run, years: YearRange, null_safe: bool = False
-) -> None:
-    # Rows that a stopped run left in staging are merged before this run replaces them.
-    merge_staging(warehouse, null_safe)
-    if run.run_id not in loaded_runs(warehouse):
-        extract_to_staging(warehouse, lists, source, run, years)
-        merge_staging(warehouse, null_safe)

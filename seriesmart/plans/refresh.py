@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seriesmart.operators import facts as merging
 from seriesmart.operators.keys import fill_missing_keys, series_keys
 from seriesmart.operators.numbering import Order, block_sizes, position_of_slot, with_slots
-from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, last_write_wins
+from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, newest_values
 from seriesmart.plans.dimensions import add_dates, read_dimensions
 from seriesmart.runs import Run
 from seriesmart.schemas import ARCHIVE, DIMENSIONS, FACT, FACT_CHANGES, REJECTED_ROWS, SERIES_DATE
@@ -83,8 +83,9 @@ def begin_load(
     )
     with warehouse.update() as update:
         inputs = prepare_load(update, staged, unusable)
-        compared = merging.compare_with_staged(inputs.facts, last_write_wins(staged, order_by))
-        keyed = inputs.fill_keys(compared.where(MAY_CHANGE))
+        compared = merging.compare_with_staged(inputs.facts, newest_values(staged, order_by))
+        # Sorting samples its input first. Behind this small shuffle, that doesn't repeat the comparison.
+        keyed = inputs.fill_keys(compared.where(MAY_CHANGE).repartition("series"))
         keyed = keyed.withColumn("retrieval_date", F.coalesce("retrieval_date", F.lit(run.time)))
         # With the archived rows right behind the new ones, one sort numbers both.
         changes = save_changes(update, keyed, [~is_archived], inputs.last_fact_id, [run.run_id])

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmart.functions.evaluation import computed_once
 from seriesmart.functions.values import MAD_TO_SIGMA, median_of_sorted
 from seriesmart.operators.joins import join_spread
 from seriesmart.operators.views import along_series, histories
@@ -41,14 +42,12 @@ def series_coverage(points: DataFrame, series: DataFrame, ended_after_months: in
 
 def flag_outliers(points: DataFrame, months: int = 6, min_points: int = 5, limit: float = 6.0) -> DataFrame:
     """The points more than `limit` robust deviations from the median of the `months` on either side."""
-    nearby = F.sort_array(F.collect_list("data").over(along_series().rangeBetween(-months, months)))
-    # Generators keep the optimizer from copying the sort and the deviation into the filters below.
     return (
-        points.withColumn("nearby", nearby)
-        .selectExpr("series", "date", "data", "stack(1, nearby) AS nearby")
+        points.withColumn("nearby", F.collect_list("data").over(along_series().rangeBetween(-months, months)))
         .where(f"size(nearby) >= {min_points}")
-        .select("*", F.stack(F.lit(1), median_of_sorted("nearby")).alias("local_median"))
-        .select("*", F.stack(F.lit(1), _median_distance(2 * months + 1)).alias("deviation"))
+        .withColumn("nearby", computed_once("sort_array(nearby)"))
+        .withColumn("local_median", computed_once(median_of_sorted("nearby")))
+        .withColumn("deviation", computed_once(_median_distance(2 * months + 1)))
         .withColumn("score", F.expr(f"try_divide(data - local_median, {MAD_TO_SIGMA}D * deviation)"))
         .where(F.abs("score") > limit)
         .select("series", "date", "data", "local_median", "score")

@@ -9,6 +9,7 @@ from seriesmart.functions.dates import months_earlier
 from seriesmart.operators.numbering import rank_within
 from seriesmart.operators.views import ACROSS_AREAS, ON_FIRST_DAY, SERIES_PARTS, along_series, monthly_cells
 from seriesmart.regional.totals import with_area
+from seriesmart.sources.files import materialize
 
 GROUP = [*ACROSS_AREAS, "date"]
 
@@ -22,8 +23,11 @@ def area_rankings(cells: DataFrame, areas: DataFrame, whole_territory: int, top:
     local = typed.where(f"area_type_code IS DISTINCT FROM {whole_territory}").drop("area_type_code")
     ranked = rank_within(local, GROUP, [F.desc("data"), "area_code"], "rank_no")
     year_before = ranked.selectExpr(*SERIES_PARTS, "add_months(date, 12) AS date", "rank_no AS rank_year_before")
-    leaders = ranked.where(f"rank_no <= {top}").join(year_before, [*SERIES_PARTS, "date"], "left")
-    return with_area(leaders, areas, "area_text").selectExpr(
+    cell = [*SERIES_PARTS, "date"]
+    leaders = materialize(ranked.where(f"rank_no <= {top}"))
+    # The leaders are few, so picking their earlier ranks out first spares the others a shuffle.
+    compared = leaders.join(year_before.join(leaders, cell, "left_semi"), cell, "left")
+    return with_area(compared, areas, "area_text").selectExpr(
         *GROUP, "int(rank_no) AS rank_no", "area_code", "area_text", "data", "rank_year_before"
     )
 

@@ -11,7 +11,8 @@ DIMENSION_KEYS = ["series_id", "area_id", "sector_id", "measure_id", "date_id"]
 class Table:
     """A table's column types, in order, and how its files are laid out.
 
-    `derived` holds SQL expressions for the columns that exist only to name folders.
+    `derived` holds SQL expressions for the columns that exist only to name folders. A table with `sort_by`
+    is shuffled by folder and sorted when it is written; the others are written as they arrive.
     """
 
     name: str
@@ -169,7 +170,6 @@ ARCHIVE = Table(
         "run_id": "bigint",
     },
     partition_by=("run_id",),
-    sort_by=("archive_id",),
 )
 FACT_CHANGES = Table(
     "fact_changes",
@@ -186,14 +186,17 @@ FACT_CHANGES = Table(
 
 
 def _by_year(name: str, types: Mapping[str, str]) -> Table:
-    return Table(name, {**types, "year": "int"}, ("year",), tuple(SERIES_DATE), derived=_YEAR_OF_DATE)
+    return Table(name, {**types, "year": "int"}, partition_by=("year",), derived=_YEAR_OF_DATE)
 
 
 LIVE_FACTS = _by_year("live_facts", {**_POINT, **_bigints("run_id", "obs_id")})
 RESPONSE_FACTS = _by_year(
     "response_facts", {**_POINT, **_bigints("run_id", "response_id"), "point_no": "int", **_RETRIEVED}
 )
-VINTAGES = _by_year("vintages", {**_POINT, **_bigints("run_id", "obs_id"), **_RETRIEVED})
+VINTAGES = _by_year(
+    "vintages",
+    {**_POINT, **_bigints("run_id", "obs_id"), **_RETRIEVED, "previous_run_id": "bigint", "old_data": "double"},
+)
 REVISION_LOG = _by_year(
     "revision_log",
     {

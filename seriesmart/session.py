@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A fact takes about five bytes in Parquet, so even a small file holds work for several cores.
     "spark.sql.files.openCostInBytes": "512k",
+    # One load compiles several hundred classes, which the default cache of 100 would compile again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

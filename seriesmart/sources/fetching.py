@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.values import mask_credentials
 from seriesmart.operators.joins import fits_broadcast
-from seriesmart.operators.observations import filter_year_range, last_write_wins, stamp_audit_time
+from seriesmart.operators.observations import RELEASE_ORDER, filter_year_range, last_write_wins, stamp_audit_time
 from seriesmart.runs import Run, YearRange
 from seriesmart.schemas import REQUESTS
 from seriesmart.sources import responses
@@ -104,11 +104,10 @@ class TableSource:
 
     def _points(self, requests: DataFrame, years: YearRange) -> DataFrame:
         asked = requests.selectExpr(*REQUEST_KEY, "posexplode(series) AS (point_no, series)")
-        rows = filter_year_range(self.observations, years)
+        rows = filter_year_range(self.observations, years).select("series", "date", "data", *RELEASE_ORDER)
         # Dropping unrequested series early is free when it takes no shuffle. Otherwise the repeats of a
         # hot series must collapse before any join.
         if fits_broadcast(asked):
             rows = rows.join(asked, "series", "left_semi")
-        newest = last_write_wins(rows).select("series", "date", "data")
-        answered = asked.join(newest, "series").where("year(date) BETWEEN start_year AND end_year")
-        return answered.select(*ANSWER_COLUMNS)
+        answered = asked.join(last_write_wins(rows), "series")
+        return answered.where("year(date) BETWEEN start_year AND end_year").select(*ANSWER_COLUMNS)

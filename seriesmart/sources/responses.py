@@ -4,9 +4,10 @@ A body looks like `{"series": [{"code": "...", "points": [{"date": "2024-04-01",
 A response is good if it has no error and its body is a valid JSON object with a `series` array.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.functions.evaluation import computed_once
 from seriesmart.functions.values import is_withheld, mask_credentials
 from seriesmart.operators.observations import conform_types
 from seriesmart.schemas import DEAD_LETTERS, REJECTED_POINTS, RESPONSE_STAGING
@@ -16,25 +17,18 @@ ENTRIES_SCHEMA = "array<struct<code: string, points: array<struct<date: string,
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def body_entries() -> Column:
-    """The entries of a good response's body; null for a failed response."""
+def parse_bodies(responses: DataFrame) -> DataFrame:
+    """Replace `body` with its `entries`, which are null if the response failed."""
     # Spark's parser stops at the end of the first value. Inside an array with a known last element, any
     # text after the body is a syntax error.
-    framed = F.concat(F.lit("["), "body", F.lit(",null]"))
-    parsed = F.from_json(framed, f"array<struct<series: {ENTRIES_SCHEMA}>>", _STRICT_JSON)
+    framed = F.expr("if(error IS NULL, '[' || body || ',null]', NULL)")
+    strict = F.from_json(framed, f"array<struct<series: {ENTRIES_SCHEMA}>>", _STRICT_JSON)
     # That parser gives up on a whole array when one element has the wrong shape. The slower variant
     # parser nulls just that element, so it gets the few bodies that are valid and yet gave nothing.
-    tolerant = F.try_variant_get(F.try_parse_json("body"), "$.series", ENTRIES_SCHEMA)
-    once = F.transform(
-        F.array(parsed), lambda pair: F.when(F.size(pair) == 2, F.coalesce(pair[0]["series"], tolerant))
-    )
-    return F.when(F.isnull("error"), F.get(once, 0))
-
-
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Replace `body` with its `entries`, which are null if the response failed."""
-    # Behind a generator the parse is not copied into the filters that callers put on the entries.
-    return responses.withColumn("entries", F.explode(F.array(body_entries()))).drop("body")
+    tolerant = f"try_variant_get(try_parse_json(body), '$.series', '{ENTRIES_SCHEMA}')"
+    entries = f"if(size(pair) = 2, coalesce(pair[0].series, {tolerant}), NULL)"
+    parsed = responses.withColumn("pair", computed_once(strict)).withColumn("entries", computed_once(entries))
+    return parsed.drop("body", "pair")
 
 
 def parse_log(log: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ the current folders of every table and marks how far the job got. Readers see al
 
 import copy
 import json
+import threading
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -19,6 +20,12 @@ from pyspark.sql import functions as F
 from seriesmart.schemas import Table
 from seriesmart.sources import files
 
+_PUBLISHING = threading.RLock()
+
+
+class ConflictError(RuntimeError):
+    """Two jobs changed the same table or mark at once."""
+
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's columns; the optimizer drops joins and unions with it."""
@@ -27,7 +34,7 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 class Warehouse:
-    """The tables under `root`. Any number of jobs may read them while one job writes."""
+    """The tables under `root`. Jobs may run at the same time as long as they change different tables."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -81,12 +88,15 @@ class Warehouse:
     def update(self) -> Iterator["Update"]:
         """Gather writes and publish them together when the block ends without an error.
 
-        Raises `FileExistsError`, publishing nothing, if another writer got there first.
+        Raises `ConflictError`, publishing nothing, if another job changed the same table or mark meanwhile.
         """
-        update = Update(self, copy.deepcopy(self._current()), self._version + 1)
+        before = self._current()
+        update = Update(self, copy.deepcopy(before), self._version + 1)
         yield update
-        files.write_new_text(self.spark, self._state_path(update.version), json.dumps(update.state, indent=1))
-        self._version, self._state = update.version, update.state
+        with _PUBLISHING:
+            state = _combine(before, update.state, self._current())
+            files.write_new_text(self.spark, self._state_path(self._version + 1), json.dumps(state, indent=1))
+            self._version, self._state = self._version + 1, state
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The table's folders that are no longer current, for a retention job that runs between loads."""
@@ -98,13 +108,14 @@ class Warehouse:
         return f"{self.root}/_state/{version:09d}.json"
 
     def _current(self) -> dict[str, dict]:
-        if not self._version or files.exists(self.spark, self._state_path(self._version + 1)):
-            names = files.list_names(self.spark, f"{self.root}/_state")
-            versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            if versions:
-                self._state = json.loads(files.read_text(self.spark, self._state_path(max(versions))))
-                self._version = max(versions)
-        return self._state
+        with _PUBLISHING:
+            if not self._version or files.exists(self.spark, self._state_path(self._version + 1)):
+                names = files.list_names(self.spark, f"{self.root}/_state")
+                versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+                if versions:
+                    self._state = json.loads(files.read_text(self.spark, self._state_path(max(versions))))
+                    self._version = max(versions)
+            return self._state
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -181,7 +192,7 @@ class Update:
         folder = f"version=v{self.version:09d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.warehouse.root}/{table.name}/{folder}"
         rows = _conform(rows, table)
-        if table.partition_by:
+        if table.sort_by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
@@ -191,6 +202,22 @@ class Update:
         return [folder] if has_files else []
 
 
+def _combine(before: dict[str, dict], ours: dict[str, dict], latest: dict[str, dict]) -> dict[str, dict]:
+    """The latest state with our changes since `before`."""
+    combined = copy.deepcopy(latest)
+    for section, entries in ours.items():
+        for name in {*entries, *before[section]}:
+            if entries.get(name) == before[section].get(name):
+                continue
+            if latest[section].get(name) not in (before[section].get(name), entries.get(name)):
+                raise ConflictError(f"another job changed {name}; run this one again")
+            if name in entries:
+                combined[section][name] = entries[name]
+            else:
+                combined[section].pop(name, None)
+    return combined
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(
         *(f"CAST({table.derived.get(name, name)} AS {kind}) AS {name}" for name, kind in table.types.items())

@@ -1,18 +1,24 @@
 """What each stream does with a portion. No result depends on how the stream is cut or ordered."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart import schemas
 from seriesmart.functions.dates import utc_hour
 from seriesmart.operators.facts import current_facts
 from seriesmart.operators.keys import series_by_code
-from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, last_write_wins, union_batches, vintages
+from seriesmart.operators.observations import (
+    HAS_KEY,
+    LACKS_KEY,
+    RELEASE_ORDER,
+    last_write_wins,
+    union_batches,
+    vintages,
+)
 from seriesmart.plans.extract import append_dead_letters, append_rejected_points
-from seriesmart.revisions.history import by_run
 from seriesmart.schemas import SERIES_DATE, Table
 from seriesmart.session import run_together
 from seriesmart.sources import responses
@@ -20,6 +26,7 @@ from seriesmart.sources.files import materialized
 from seriesmart.sources.warehouse import Update, Warehouse, empty_table
 
 RESPONSE_ORDER = ("run_id", "response_id", "point_no")
+FILE_ORDER = ["year", *SERIES_DATE]
 HOUR_OF_DATASET = ["prefix", "hour_start"]
 
 
@@ -27,20 +34,18 @@ def live_facts(warehouse: Warehouse) -> DataFrame:
     """The streamed fact table. Until the first portion arrives, that is the loaded facts without a run."""
     if warehouse.has_table(schemas.LIVE_FACTS):
         return warehouse.read(schemas.LIVE_FACTS)
-    loaded = current_facts(warehouse.read(schemas.FACT)).select(*SERIES_DATE, "data", "year")
+    loaded = current_facts(warehouse.read(schemas.FACT)).selectExpr(*SERIES_DATE, "data", "year(date) AS year")
     return union_batches(empty_table(warehouse.spark, schemas.LIVE_FACTS), loaded)
 
 
 def upsert_facts(update: Update, observations: DataFrame) -> None:
     """Keep each key's newest value. Facts remember their run, so a late row never replaces a newer one."""
-    warehouse, table = update.warehouse, schemas.LIVE_FACTS
-    usable = observations.where(HAS_KEY)
-    if warehouse.has_table(table):
-        merge = partial(_merge_years, update, table, usable, _years(usable), last_write_wins)
-    else:
-        merge = partial(update.replace, table, last_write_wins(union_batches(live_facts(warehouse), usable)))
     unusable = observations.where(LACKS_KEY).withColumnRenamed("obs_id", "row_id")
-    run_together(warehouse.spark, merge, partial(update.append, schemas.REJECTED_ROWS, unusable))
+    run_together(
+        update.warehouse.spark,
+        partial(_merge_live_facts, update, observations.where(HAS_KEY)),
+        partial(update.append, schemas.REJECTED_ROWS, unusable),
+    )
 
 
 def log_revisions(update: Update, observations: DataFrame) -> None:
@@ -50,16 +55,14 @@ def log_revisions(update: Update, observations: DataFrame) -> None:
     """
     usable = observations.where(HAS_KEY)
     years = _years(usable)
-    log = _merge_years(update, schemas.VINTAGES, usable, years, vintages).select(
-        *SERIES_DATE,
-        "run_id",
-        F.lag("run_id").over(by_run()).alias("previous_run_id"),
-        F.lag("data").over(by_run()).alias("old_data"),
-        F.col("data").alias("new_data"),
-        "retrieval_date",
+    merged = _in_file_order(vintages(_with_stored(update, schemas.VINTAGES, years, usable)))
+    by_run = Window.partitionBy(*FILE_ORDER).orderBy("run_id")
+    linked = merged.withColumns(
+        {"previous_run_id": F.lag("run_id").over(by_run), "old_data": F.lag("data").over(by_run)}
     )
-    revised = log.where("old_data <> new_data")
-    update.replace_partitions(schemas.REVISION_LOG, revised, [(year,) for year in years])
+    written = update.replace_partitions(schemas.VINTAGES, linked, years)
+    revised = written.where("old_data <> data").withColumnRenamed("data", "new_data")
+    update.replace_partitions(schemas.REVISION_LOG, revised, years)
 
 
 def ingest_responses(update: Update, log: DataFrame) -> None:
@@ -67,10 +70,9 @@ def ingest_responses(update: Update, log: DataFrame) -> None:
     with materialized(responses.parse_log(log)) as parsed:
         decoded = responses.decode_responses(parsed)
         points = responses.staging_rows(decoded)
-        newest = partial(last_write_wins, order_by=RESPONSE_ORDER)
         run_together(
             update.warehouse.spark,
-            lambda: _merge_years(update, schemas.RESPONSE_FACTS, points, _years(points), newest),
+            partial(_merge_newest, update, schemas.RESPONSE_FACTS, points, RESPONSE_ORDER),
             partial(append_dead_letters, update, parsed),
             partial(append_rejected_points, update, decoded),
         )
@@ -93,13 +95,34 @@ def count_by_hour(update: Update, observations: DataFrame) -> None:
     update.replace(table, union_batches(warehouse.read(table), added).groupBy(*HOUR_OF_DATASET).agg(*sums))
 
 
-def _years(rows: DataFrame) -> list[int]:
-    return rows.agg(F.collect_set(F.year("date"))).first()[0]
+def _merge_live_facts(update: Update, observations: DataFrame) -> None:
+    warehouse, table = update.warehouse, schemas.LIVE_FACTS
+    if warehouse.has_table(table):
+        _merge_newest(update, table, observations, RELEASE_ORDER)
+        return
+    # Loaded facts have no run, which sorts before every run; among themselves their ids decide.
+    loaded = warehouse.read(schemas.FACT).selectExpr(*SERIES_DATE, "data", "fact_id AS obs_id")
+    both = union_batches(loaded, observations).select(*SERIES_DATE, "data", *RELEASE_ORDER)
+    newest = last_write_wins(both).withColumn("obs_id", F.expr("if(run_id IS NULL, NULL, obs_id)"))
+    update.replace(table, _in_file_order(newest))
+
+
+def _merge_newest(update: Update, table: Table, rows: DataFrame, order_by: Sequence[str]) -> None:
+    years = _years(rows)
+    newest = last_write_wins(_with_stored(update, table, years, rows), order_by)
+    update.replace_partitions(table, _in_file_order(newest), years)
+
+
+def _years(rows: DataFrame) -> list[tuple[int]]:
+    """The year folders that the rows fall in."""
+    return [(year,) for year in rows.agg(F.collect_set(F.year("date"))).first()[0]]
+
+
+def _with_stored(update: Update, table: Table, years: list[tuple[int]], rows: DataFrame) -> DataFrame:
+    stored = update.warehouse.read(table).where(F.col("year").isin([year for (year,) in years])).drop("year")
+    return union_batches(stored, rows).select(*stored.columns)
 
 
-def _merge_years(
-    update: Update, table: Table, rows: DataFrame, years: list[int], winners: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Rewrite the given years of a table with the `winners` among their rows and the new ones."""
-    stored = update.warehouse.read(table).where(F.col("year").isin(years))
-    return update.replace_partitions(table, winners(union_batches(stored, rows)), [(year,) for year in years])
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Even ranges of keys, so that the crowded recent years spread over tasks and old ones get one file."""
+    return rows.withColumn("year", F.year("date")).repartitionByRange(*FILE_ORDER)

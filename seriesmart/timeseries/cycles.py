@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import months_earlier
-from seriesmart.functions.values import median_of_sorted
+from seriesmart.functions.values import FLAT_SPAN, median_of_sorted
 from seriesmart.operators.views import along_series
 from seriesmart.schemas import SERIES_DATE
 
-# Values that span less than this count as constant: their correlation would be floating-point noise.
-FLAT_SPAN = 1e-9
-
 
 def seasonal_decomposition(points: DataFrame) -> DataFrame:
     """The classical multiplicative decomposition: a centred twelve-month mean and twelve fixed factors.

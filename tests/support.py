@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -12,7 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from seriesmart.schemas import SNAPSHOT_TABLES, Table
+from seriesmart.operators.views import points
+from seriesmart.schemas import OBSERVATIONS, SNAPSHOT_TABLES, Table
+
+AREA_HEADER = "area_type_code,area_code,area_text,state,state_id,area_fips_id\n"
+
+# Dataset AA has no sectors and capitalised file names; measure 03 means something else in each dataset.
+LIST_FILES = {
+    "prefix.csv": "prefix,prefix_desc,prefix_long\nAA,Households,HH\nBB,Workplaces,WP",
+    "AA/Area_Codes.csv": AREA_HEADER + "3,01,North,NO,01,001\n3,02,South,SO,02,002",
+    "AA/Measure_Codes.csv": "measure_code,measure_text\n03,Rate",
+    "AA/SEASONAL_CODES.CSV": "seasonal_code,seasonal_text\nU,As reported",
+    "BB/area_codes.csv": AREA_HEADER + "3,01,North,NO,01,001",
+    "BB/measure_codes.csv": "measure_code,measure_text\n03,Pay",
+    "BB/seasonal_codes.csv": "seasonal_code,seasonal_text\nU,As reported",
+    "BB/sector_codes.csv": "sector_code,sector_text\n000,All\n100,Farms",
+}
 
 
 def month(number: int) -> date:
@@ -35,6 +51,33 @@ def frame(spark: SparkSession, table: Table | str, rows: Iterable[Mapping | tupl
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def observed(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Observations from (run_id, series, date, data), in order of arrival. Run n is fetched on May n."""
+    complete = [
+        (obs_id, run_id, (series or "AA")[:2], series, day, data, moment(run_id))
+        for obs_id, (run_id, series, day, data) in enumerate(rows, start=1)
+    ]
+    return frame(spark, OBSERVATIONS, complete)
+
+
+def points_of(spark: SparkSession, series: Mapping[str, Iterable[float]]) -> DataFrame:
+    """The points of monthly series that start in January 2020; NaN is a gap."""
+    return points(facts_of(spark, series))
+
+
+def facts_of(spark: SparkSession, series: Mapping[str, Iterable[float]]) -> DataFrame:
+    values = [(name, month(number), float(data)) for name, own in series.items() for number, data in enumerate(own)]
+    rows = [(fact_id, *row) for fact_id, row in enumerate(values, start=1)]
+    return frame(spark, "fact_id bigint, series string, date date, data double", rows)
+
+
+def write_lists(folder: Path, files: Mapping[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def write_snapshot(folder: str, tables: Mapping[str, Iterable[Mapping | tuple]]) -> str:
     """Write a snapshot in which the tables that aren't given are empty."""
     for name, table in SNAPSHOT_TABLES.items():
