@@ -3,12 +3,9 @@
 A series, on the log scale if it is positive, is the sum of a trend with a wandering level and slope, a
 season that may move from year to year, calendar effects, single outliers, level shifts and noise. Each
 part is a Gaussian process over the series' own dates, so gaps and quarterly series need no special case.
-The variances are chosen by likelihood from a grid, and outliers and shifts by their t-values.
+The variances are chosen one after the other by likelihood, and outliers and shifts by their t-values.
 """
 
-from itertools import product
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,30 +15,22 @@ from seriesmart.functions.dates import month_start
 from seriesmart.functions.values import MAD_TO_SIGMA
 from seriesmart.operators.views import histories
 
-# Candidate variances of the level's, slope's and season's monthly moves and of the calendar effects,
-# each relative to the variance of the noise.
-VARIANCE_GRID = np.array(list(product((0.1, 1.0, 10.0), (1e-4, 0.1), (1e-5, 0.01), (1e-4, 1.0))))
-STARTING_VARIANCES = np.array([1.0, 0.1, 1e-5, 1e-4])
-# The relative variance that leaves the starting level, slope and season free.
+# For each random part: its variance to start from, and the others to try. Only their ratios matter.
+VARIANCES = {
+    "moving_season": (1e-5, (0.01, 0.2)),
+    "calendar": (1e-4, (1.0,)),
+    "slope": (0.1, (1e-4, 2.0)),
+    "level": (1.0, (0.01,)),
+    "noise": (1.0, (0.1, 5.0)),
+}
+# The variance that leaves the starting level, slope and season free.
 DIFFUSE = 1e5
 CRITICAL_T = 5.0
 
 PARTS = ("trend", "seasonal", "calendar", "level_shift", "outlier", "adjusted")
 
-
-class _Kernels(NamedTuple):
-    """Covariances between a series' dates; the first four are scaled by a row of `VARIANCE_GRID`."""
-
-    level: np.ndarray
-    slope: np.ndarray
-    moving_season: np.ndarray
-    calendar: np.ndarray
-    line: np.ndarray
-    fixed_season: np.ndarray
-
-    def covariance(self, variances: np.ndarray) -> np.ndarray:
-        constant = self.line + self.fixed_season + np.eye(len(self.line))
-        return np.tensordot(variances, self[:4], axes=1) + constant
+# Covariances between a series' dates, by part.
+Kernels = dict[str, np.ndarray]
 
 
 def model_based_adjustment(points: DataFrame, min_years: int = 3) -> DataFrame:
@@ -69,8 +58,7 @@ def _adjust(months: np.ndarray, data: np.ndarray) -> tuple:
     # A stray zero becomes a very low value, which the model then takes out as an outlier.
     values = np.log(np.where(data > 0, data, np.median(data) / 1e3)) if is_multiplicative else data
     centre = np.median(values)
-    kernels = _kernels(months)
-    trend, seasonal, calendar, level_shift, outlier = _decompose(values - centre, kernels)
+    trend, seasonal, calendar, level_shift, outlier = _decompose(values - centre, _kernels(months))
     trend = trend + level_shift + centre
     if not is_multiplicative:
         return False, trend, seasonal, calendar, level_shift, outlier, data - seasonal - calendar
@@ -78,57 +66,69 @@ def _adjust(months: np.ndarray, data: np.ndarray) -> tuple:
     return True, *factors, np.exp(outlier) * (data > 0), data / np.exp(seasonal + calendar)
 
 
-def _kernels(months: np.ndarray) -> _Kernels:
+def _kernels(months: np.ndarray) -> Kernels:
+    period = 1 if (np.diff(months) % 3).any() else 3
     time = (months - months[0]).astype(float)
     apart = np.abs(np.subtract.outer(months, months))
-    shared = np.minimum.outer(time, time)
-    # Twelve monthly effects that add up to zero.
-    season = (apart % 12 == 0) - 1 / 12 if (np.diff(months) % 3).any() else (apart % 12 == 0) - 1 / 4
-    effects = _calendar_regressors(months)
-    return _Kernels(
-        level=shared,
-        slope=shared**2 * (shared / 3 + apart / 2),
-        moving_season=shared * season,
-        calendar=effects @ effects.T,
-        line=DIFFUSE * (1 + np.outer(time, time) / 144),
-        fixed_season=DIFFUSE * season,
-    )
-
-
-def _calendar_regressors(months: np.ndarray) -> np.ndarray:
+    shared, phase = np.minimum.outer(time, time), apart % 12
+    harmonics = np.arange(1, 6 // period + 1)
+    waves = np.cos(np.outer(np.arange(12), harmonics) * (np.pi / 6))
+    effects = _calendar_regressors(months, period)
+    return {
+        "line": DIFFUSE * (1 + np.outer(time, time) / 144),
+        "fixed_season": DIFFUSE * waves.mean(axis=1)[phase],
+        # The slow waves of a season move more freely than the fast ones.
+        "moving_season": shared * (waves @ harmonics**-2.0)[phase],
+        "calendar": effects @ effects.T,
+        "slope": shared**2 * (shared / 3 + apart / 2),
+        "level": shared,
+        "noise": np.eye(len(months)),
+    }
+
+
+def _calendar_regressors(months: np.ndarray, period: int) -> np.ndarray:
     """Per period, its surplus of weekdays over weekend days, and its leap day less the average one."""
-    length = 1 if (np.diff(months) % 3).any() else 3
     first = (months - 12 * 1970).astype("datetime64[M]")
-    start, end = first.astype("datetime64[D]"), (first + length).astype("datetime64[D]")
+    start, end = first.astype("datetime64[D]"), (first + period).astype("datetime64[D]")
     days, weekdays = (end - start).astype(float), np.busday_count(start, end)
-    has_february = (1 - months) % 12 < length
-    usual_days = 28.25 if length == 1 else np.where(months % 12 == 1, 89.25, 90.25)
-    return np.column_stack([(weekdays - 2.5 * (days - weekdays)) / 3, has_february * (days - usual_days)])
+    to_february = (1 - months) % 12
+    february_days = (first + to_february + 1).astype("datetime64[D]") - (first + to_february)
+    leap_day = (to_february < period) * (february_days.astype(float) - 28.25)
+    return np.column_stack([(weekdays - 2.5 * (days - weekdays)) / 3, leap_day])
 
 
-def _decompose(values: np.ndarray, kernels: _Kernels) -> tuple[np.ndarray, ...]:
+def _decompose(values: np.ndarray, kernels: Kernels) -> tuple[np.ndarray, ...]:
     """Trend, season, calendar, shifts and outliers. Gross errors go first, or they would set the variances."""
-    outlier, shift = _find_breaks(values, np.linalg.inv(kernels.covariance(STARTING_VARIANCES)))
-    variances = _likeliest(values - outlier - shift, kernels)
-    precision = np.linalg.inv(kernels.covariance(variances))
+    variances = {name: start for name, (start, _) in VARIANCES.items()}
+    covariance = sum(variances.get(name, 1) * kernel for name, kernel in kernels.items())
+    cleaned = values - sum(_find_breaks(values, np.linalg.inv(covariance)))
+    least = _deviance(cleaned, covariance)
+    for name, (_, others) in VARIANCES.items():
+        for variance in others:
+            trial = covariance + (variance - variances[name]) * kernels[name]
+            if (deviance := _deviance(cleaned, trial)) < least:
+                least, covariance, variances[name] = deviance, trial, variance
+    precision = np.linalg.inv(covariance)
     outlier, shift = _find_breaks(values, precision)
     weights = precision @ (values - outlier - shift)
-    level, slope, moving, calendar = (v * (kernel @ weights) for v, kernel in zip(variances, kernels[:4], strict=True))
-    return level + slope + kernels.line @ weights, moving + kernels.fixed_season @ weights, calendar, shift, outlier
+
+    def part(*names: str) -> np.ndarray:
+        return sum(variances.get(name, 1) * (kernels[name] @ weights) for name in names)
+
+    return part("line", "slope", "level"), part("fixed_season", "moving_season"), part("calendar"), shift, outlier
 
 
-def _likeliest(values: np.ndarray, kernels: _Kernels) -> np.ndarray:
-    """The row of the grid under which the values are likeliest, whatever the scale of the noise."""
+def _deviance(values: np.ndarray, covariance: np.ndarray) -> float:
+    """Minus twice the log likelihood of the values, at the best overall scale of the covariance."""
     n = len(values)
     # With the values as a border, one Cholesky factor holds both the determinant and the whitened values.
-    bordered = np.empty((len(VARIANCE_GRID), n + 1, n + 1))
-    bordered[:, :n, :n] = kernels.covariance(VARIANCE_GRID)
-    bordered[:, n, :n] = bordered[:, :n, n] = values
-    bordered[:, n, n] = 2 * values @ values + 1
-    factors = np.linalg.cholesky(bordered)
-    log_determinants = 2 * np.log(np.diagonal(factors, axis1=1, axis2=2)[:, :n]).sum(axis=1)
-    misfits = (factors[:, n, :n] ** 2).sum(axis=1)
-    return VARIANCE_GRID[np.argmin(n * np.log(misfits + np.finfo(float).tiny) + log_determinants)]
+    bordered = np.empty((n + 1, n + 1))
+    bordered[:n, :n] = covariance
+    bordered[n, :n] = bordered[:n, n] = values
+    bordered[n, n] = 2 * values @ values / min(VARIANCES["noise"][1]) + 1
+    factor = np.linalg.cholesky(bordered)
+    misfit = factor[n, :n] @ factor[n, :n] + np.finfo(float).tiny
+    return n * np.log(misfit) + 2 * np.log(factor.diagonal()[:n]).sum()
 
 
 def _find_breaks(values: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -60,10 +60,14 @@ def _extrapolate(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     level += np.clip(adjusted[:, -1:] - level, -2 * noise, 2 * noise) / 2
     ahead = np.arange(1, HORIZON + 1)
     centre = level + season + drift * np.cumsum(DRIFT_DAMPING**ahead)
-    # The variance runs in a straight line from that of a month's change to that of a year's.
-    misses = np.abs(adjusted[:, 12:] - adjusted[:, :-12] - 12 * drift)
-    yearly = np.clip(MAD_TO_SIGMA * np.nanmedian(misses, axis=1, keepdims=True), noise, noise * np.sqrt(12))
-    return centre, np.sqrt(noise**2 * (1 + 1 / years) + (yearly**2 - noise**2) * (ahead - 1) / 11)
+    # Only the part of a month's variance that is still there after three months builds up over the horizon.
+    one, three = (_change_variance(adjusted, drift, months) for months in (1, 3))
+    return centre, np.sqrt(noise**2 + np.clip((three - one) / 2, 0, one) * (ahead - 1))
+
+
+def _change_variance(adjusted: np.ndarray, drift: np.ndarray, months: int) -> np.ndarray:
+    misses = np.abs(adjusted[:, months:] - adjusted[:, :-months] - months * drift)
+    return (MAD_TO_SIGMA * np.nanmedian(misses, axis=1, keepdims=True)) ** 2
 
 
 def _season(steps: np.ndarray, noise: np.ndarray, years: np.ndarray) -> np.ndarray:

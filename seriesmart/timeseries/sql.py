@@ -26,7 +26,8 @@ FROM dated GROUP BY GROUPING SETS ((series, year, quarter), (series, year))
 
 FILL_GAPS = f"""
 WITH {POINTS},
-calendar AS (SELECT series, unnest(generate_series(min(month_no), max(month_no))) AS month_no FROM points GROUP BY series)
+calendar AS (
+    SELECT series, unnest(generate_series(min(month_no), max(month_no))) AS month_no FROM points GROUP BY series)
 SELECT c.series, make_date((c.month_no - 1) // 12, (c.month_no - 1) % 12 + 1, 1) AS date,
        if(a.month_no = b.month_no, a.data,
           a.data + (b.data - a.data) * (c.month_no - a.month_no) / (b.month_no - a.month_no)) AS data,

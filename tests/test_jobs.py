@@ -179,8 +179,10 @@ def test_a_code_is_owed_until_a_retry_succeeds(spark, warehouse, lists_folder):
 def test_staging_a_log_twice_sets_each_failure_aside_once(spark, warehouse):
     # The access key is made up for the test.
     body = '{"series": [{"code": "A", "points": [{"date": "2024-01-01", "value": "1"}, {"date": "soon"}]}]}'
-    answers = [(1, body, None), (2, None, "quota for key=made-up used")]
-    log = frame(spark, schemas.RESPONSES, [(n, 1, "AA", n, ["A"], 2023, 2024, moment(1), *rest) for n, *rest in answers])
+    request = (1, "AA", 0, ["A"], 2023, 2024, moment(1))
+    log = frame(
+        spark, schemas.RESPONSES, [(1, *request, body, None), (2, *request, None, "quota for key=made-up used")]
+    )
     for _ in range(2):
         extract.stage_responses(warehouse, log)
     assert rows_of(warehouse.read(schemas.RESPONSE_STAGING), "series", "data") == Counter([("A", 1.0)])

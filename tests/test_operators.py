@@ -70,13 +70,11 @@ def test_every_code_is_in_exactly_one_batch(spread_spark):
 
 def test_a_dimension_gains_only_new_and_relabelled_members(spark):
     stored = frame(spark, schemas.DIM_MEASURE, [(4, "01", "Posts", "AA"), (9, "02", None, "AA"), (2, None, None, None)])
-    incoming = frame(
-        spark,
-        "measure_code string, measure_text string, prefix string",
-        [("01", "Posts", "AA"), ("02", None, "AA"), ("01", None, "AA"), ("01", "Posts", "BB")] + [("01", "posts", "AA")] * 2,
-    )
+    known = [("01", "Posts", "AA"), ("02", None, "AA")]
+    new = [("01", "posts", "AA"), ("01", None, "AA"), ("01", "Posts", "BB")]
+    incoming = frame(spark, "measure_code string, measure_text string, prefix string", known + new[::-1] * 2)
     added = dimensions.load_dimension(incoming, stored, ["prefix", "measure_code", "measure_text"], "measure_id", 9)
-    assert rows_of(added.rows) == Counter([(10, "01", "posts", "AA"), (11, "01", None, "AA"), (12, "01", "Posts", "BB")])
+    assert rows_of(added.rows) == Counter((member_id, *row) for member_id, row in enumerate(new, start=10))
 
 
 def test_a_stored_null_date_blocks_nothing(spark):

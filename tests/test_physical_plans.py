@@ -47,7 +47,8 @@ def test_reports_stay_in_the_jvm_and_aggregate_before_their_few_shuffles(plan_of
 
 
 def test_years_reach_the_parquet_scan(plan_of):
-    assert "GreaterThanOrEqual(date,2023-01-01), LessThanOrEqual(date,2024-12-31)" in plan_of(operators.filter_year_range)
+    plan = plan_of(operators.filter_year_range)
+    assert "GreaterThanOrEqual(date,2023-01-01), LessThanOrEqual(date,2024-12-31)" in plan
 
 
 def test_cells_read_only_the_series_and_columns_they_need(plan_of):

@@ -28,7 +28,8 @@ def deliver(spark, warehouse, tmp_path):
 def test_a_late_row_never_replaces_a_newer_one(spark, warehouse, deliver):
     deliver(sinks.upsert_facts, observed(spark, (2, "AA", month(0), None), (2, "AA", month(12), 5.0)))
     other_year = {path for path in sinks.live_facts(warehouse).inputFiles() if "year=2021" in path}
-    deliver(sinks.upsert_facts, observed(spark, (1, "AA", month(0), 1.0), (1, "BB", month(0), 2.0), (1, "BB", None, 3.0)))
+    late = observed(spark, (1, "AA", month(0), 1.0), (1, "BB", month(0), 2.0), (1, "BB", None, 3.0))
+    deliver(sinks.upsert_facts, late)
 
     facts = sinks.live_facts(warehouse)
     assert rows_of(facts, "series", "data", "run_id") == Counter([("AA", None, 2), ("AA", 5.0, 2), ("BB", 2.0, 1)])

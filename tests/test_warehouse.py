@@ -78,7 +78,9 @@ def test_fact_folders_are_sorted_pruned_and_replaced_one_by_one(spark, warehouse
     with warehouse.update() as update:
         update.replace_partitions(FACT, _facts(spark, ("01", 7, date(2023, 1, 1))), [("01", 2023)])
     after = warehouse.read(FACT)
-    assert rows_of(after, "prefix", "year", "series_id") == Counter([("01", 2023, 7), ("01", 2022, 1), ("a/b", None, 1)])
+    assert rows_of(after, "prefix", "year", "series_id") == Counter(
+        [("01", 2023, 7), ("01", 2022, 1), ("a/b", None, 1)]
+    )
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
     assert before.count() == 11
     assert warehouse.superseded_folders(FACT) == [str(path.parent)]
