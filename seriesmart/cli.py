@@ -1,10 +1,12 @@
 """Build and maintain a warehouse of statistical time series."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from seriesmart import schemas
+from seriesmart.operators.catalogue import BATCH_SIZE
 from seriesmart.plans import backfill, dimensions, load, maintenance, refresh, replay, retry
 from seriesmart.runs import Run
 from seriesmart.session import build_session
@@ -61,7 +63,7 @@ def _backfill(warehouse: Warehouse, options: Options) -> None:
 def _retry(warehouse: Warehouse, options: Options) -> None:
     """Request the series of failed batches again and merge them into the facts."""
     load.merge_staging(warehouse)
-    retry.retry_failed_series(warehouse, _source(warehouse, options), _run(options))
+    retry.retry_failed_series(warehouse, _source(warehouse, options), _run(options), options.batch_size)
     load.merge_staging(warehouse)
 
 
@@ -150,7 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--end-year", type=int, help="default: this year; at most ten after the start")
     add(_bootstrap, lists, source, run)
     add(_backfill, lists, source, run)
-    add(_retry, source, run)
+    command = add(_retry, source, run)
+    command.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="1 isolates the codes that fail")
     add(_refresh, run, nulls).add_argument("observations")
     add(_replay).add_argument("observations")
     command = add(_adopt)
@@ -169,4 +172,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("seriesmart").setLevel(logging.INFO)
     options.job(Warehouse(build_session(), options.warehouse), options)

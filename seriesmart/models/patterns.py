@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from seriesmart.functions.dates import month_no_of, month_start, months_earlier
 from seriesmart.functions.values import median_of_sorted
 from seriesmart.models.arrays import to_unit_length, unit_growths
 from seriesmart.operators.views import along_series, unbroken_histories
+from seriesmart.session import run_together
 from seriesmart.sources.files import materialize
 
 
@@ -34,14 +36,19 @@ def seasonal_profiles(points: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
-def cluster_seasonal_profiles(points: DataFrame, n_clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Each series' k-means `cluster_no` by seasonal profile, and its `distance` to the cluster's mean."""
+def cluster_seasonal_profiles(points: DataFrame, n_clusters: int = 5, starts: int = 3) -> DataFrame:
+    """Each series' k-means `cluster_no` by seasonal profile, and its `distance` to the cluster's mean.
+
+    K-means can settle on a poor grouping, so the tightest of several `starts` is taken.
+    """
     profiles = materialize(seasonal_profiles(points))
     if profiles.isEmpty():
         return profiles.selectExpr("series", "0 AS cluster_no", "0D AS distance")
     features = profiles.withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(features)
-    clustered = model.transform(features)
+    settings = {"k": n_clusters, "maxIter": 100, "tol": 1e-3, "predictionCol": "cluster_no"}
+    fits = (partial(KMeans(seed=seed, **settings).fit, features) for seed in range(starts))
+    tightest = min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    clustered = tightest.transform(features)
     means = clustered.groupBy("cluster_no").agg(
         F.array(*(F.expr(f"avg(vector[{month}])") for month in range(12))).alias("mean")
     )

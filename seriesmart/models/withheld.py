@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import month_start
 from seriesmart.functions.values import MAD_TO_SIGMA, grid_median, is_finite
-from seriesmart.operators.joins import join_spread
+from seriesmart.operators.joins import join_spread, measured
 from seriesmart.operators.keys import lookup_key, series_by_code
 from seriesmart.operators.views import ACROSS_AREAS, histories
 from seriesmart.sources.files import materialize
@@ -41,7 +41,7 @@ def estimate_withheld_values(
         return pd.Series(list(map(_fill, months, data, peer_months, steps)))
 
     wanting = own.where(f"size(array_compact(data)) BETWEEN {min_known} AND size(data) - 1")
-    with_peers = join_spread(wanting, _peer_steps(own), ["kind"], spread_by="series")
+    with_peers = join_spread(wanting, measured(_peer_steps(own)), ["kind"], spread_by="series")
     estimated = with_peers.withColumn("estimate", estimate("month_no", "data", "peer_months", "peer_steps"))
     months = estimated.selectExpr("series", "inline(arrays_zip(month_no, actual, estimate))")
     return months.where(is_finite("estimate")).select(

@@ -82,7 +82,9 @@ def enumerate_series(lists: CodeLists) -> DataFrame:
         .join(members("sector"), "prefix")
         .withColumn("share", F.expr(f"explode(sequence(0, {shares - 1}))"))
     )
-    combinations = areas.repartition(shares, "prefix", "share").join(kinds, ["prefix", "share"])
+    # The product is far larger than its inputs, so its tasks are fixed here and not left to their size.
+    key = ["prefix", "share"]
+    combinations = areas.repartition(shares, *key).join(kinds.repartition(shares, *key), key)
     return combinations.drop("share").withColumn("series_code", compose_series_code())
 
 

@@ -38,18 +38,17 @@ def current_facts(facts: DataFrame) -> DataFrame:
     return last_write_wins(packed, ["fact_id"], *extras).select("*", "details.*").drop("details")
 
 
-def compare_with_staged(facts: DataFrame, newest: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def compare_with_staged(current: DataFrame, newest: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per (series, date) on either side: the fact as a load would leave it, and its `outcome`.
 
-    `newest` has one row per key; its `carried` columns are passed on. A staged value replaces the stored
-    one even if it is null. `old_data` and `old_keys` are what was stored; new facts have no ids yet.
-    Both sides come out of aggregations on the join key, so the join needs no shuffle of its own.
+    Both sides have one row per key, as from `current_facts` and `newest_values`, whose shuffles the join
+    reuses. The `carried` columns of `newest` are passed on. A staged value replaces the stored one even
+    if it is null. `old_data` and `old_keys` are what was stored; new facts have no ids yet.
     """
     staged = newest.selectExpr(
         *SERIES_DATE, "prefix AS staged_prefix", "data AS staged_data", "true AS is_staged", *carried
     )
-    both = current_facts(facts).join(staged, SERIES_DATE, "full")
-    return both.selectExpr(
+    return current.join(staged, SERIES_DATE, "full").selectExpr(
         "fact_id",
         "coalesce(prefix, staged_prefix) AS prefix",
         *SERIES_DATE,

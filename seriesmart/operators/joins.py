@@ -17,6 +17,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A derived lookup table whose real size the planner can check before it picks a join.
+
+    After a join, filter or aggregation Spark's estimate is far too high, and it would shuffle the large
+    side before finding out. Such a table is written first; one that is small even by estimate is not.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def join_spread(
     rows: DataFrame,
     lookup: DataFrame,

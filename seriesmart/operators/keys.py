@@ -46,8 +46,8 @@ def lookup_key_via_series(series: DataFrame, dimensions: Dimensions) -> DataFram
     """Add the area, sector and measure ids to series rows. A code has meaning only within its prefix."""
     for name in CODE_DIMENSIONS:
         key = ["prefix", f"{name}_code"]
-        members = getattr(dimensions, name).select(*key, f"{name}_id")
-        series = series.join(first_members(members, key, f"{name}_id"), key, "left")
+        ids = first_members(getattr(dimensions, name).select(*key, f"{name}_id"), key, f"{name}_id")
+        series = join_spread(series, ids, key, spread_by="series_id", counted_in=dimensions.series)
     return series
 
 

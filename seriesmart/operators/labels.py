@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from seriesmart.operators.joins import join_spread
 from seriesmart.operators.keys import Dimensions, areas_by_code, series_by_code
 
 
@@ -22,6 +23,8 @@ def label_by_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def label_by_code(rows: DataFrame, series: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the dataset and the area, sector and measure labels to rows with one row per (series, date)."""
-    labels = series_by_code(series).join(areas_by_code(areas), ["prefix", "area_code"], "left")
+    area = ["prefix", "area_code"]
+    area_texts = areas_by_code(areas).select(*area, "area_text")
+    labels = join_spread(series_by_code(series), area_texts, area, spread_by="series", counted_in=series)
     labels = labels.select("series", "prefix", "area_text", "sector_text", "measure_text")
     return rows.join(labels, "series", "left")

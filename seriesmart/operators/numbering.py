@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from seriesmart.operators.joins import measured
 from seriesmart.sources.files import materialize
 
 Order = Sequence[str | Column]
@@ -59,7 +60,7 @@ def rank_within(rows: DataFrame, group: Sequence[str], order_by: Order, rank_col
     keyed = written.withColumn("piece", _piece(group))
     pieces = keyed.groupBy("piece").agg(F.count("*").alias("size"), F.min("slot").alias("first_slot"))
     so_far = F.sum("size").over(_pieces_of_group(group))
-    shifts = pieces.select("piece", (so_far - F.expr("size + first_slot - 1")).alias("shift"))
+    shifts = measured(pieces.select("piece", (so_far - F.expr("size + first_slot - 1")).alias("shift")))
     return keyed.join(shifts, "piece").selectExpr(*rows.columns, f"slot + shift AS {rank_column}")
 
 
@@ -80,7 +81,7 @@ def exact_median(counts: DataFrame, group: Sequence[str], value: str, weight: st
         .selectExpr("piece", "total / 2 - (upto - size) AS middle")
     )
     return (
-        keyed.join(middle_pieces, "piece")
+        keyed.join(measured(middle_pieces), "piece")
         .withColumn("upto", F.sum(weight).over(Window.partitionBy("piece").orderBy("slot")))
         .where(f"middle BETWEEN upto - {weight} AND upto")
         .groupBy(*group)

@@ -24,7 +24,7 @@ def _listed_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = observations.newest_values(read_table(spark, data_dir, "observations"))
-    return facts.compare_with_staged(read_table(spark, data_dir, "stored_facts"), newest)
+    return facts.compare_with_staged(facts.current_facts(read_table(spark, data_dir, "stored_facts")), newest)
 
 
 def _last_id(table: DataFrame) -> int:
@@ -82,9 +82,8 @@ def enumerate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compose_series_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code that each stored series' parts spell, beside the code that is stored."""
-    series = read_table(spark, data_dir, "stored_series").replace(codes.NO_SECTOR_CODE, "", "sector_code")
-    return series.select("series_id", "series_code", codes.compose_series_code().alias("composed_code"))
+    """The series code that each combination spells."""
+    return enumerate_series(spark, data_dir).withColumn("series_code", codes.compose_series_code())
 
 
 def default_sector(spark: SparkSession, data_dir: str) -> DataFrame:

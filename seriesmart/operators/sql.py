@@ -180,11 +180,8 @@ ENUMERATE_SERIES = f"""
 WITH {LISTED} SELECT prefix, seasonal_code, measure_code, sector_code, area_code FROM combinations
 """
 
-COMPOSE_SERIES_CODE = """
-SELECT series_id, series_code,
-       prefix || seasonal_code || area_code || if(sector_code = 'none', '', sector_code) || measure_code
-           AS composed_code
-FROM stored_series
+COMPOSE_SERIES_CODE = f"""
+WITH {LISTED} SELECT prefix, seasonal_code, measure_code, sector_code, area_code, series_code FROM combinations
 """
 
 DEFAULT_SECTOR = f"WITH {LISTED} SELECT series_code, sector_code, sector_text FROM described"

@@ -3,7 +3,7 @@
 from seriesmart.operators.catalogue import CodeLists, plan_requests
 from seriesmart.plans.dimensions import add_members
 from seriesmart.plans.extract import set_aside
-from seriesmart.plans.refresh import loaded_runs, make_ready, refresh_warehouse
+from seriesmart.plans.refresh import is_repeat, make_ready, refresh_warehouse
 from seriesmart.runs import FIRST_YEAR, Run, YearRange
 from seriesmart.schemas import BACKFILL_REQUESTS, BACKFILL_STAGING
 from seriesmart.sources.fetching import Source
@@ -21,7 +21,7 @@ def backfill_history(warehouse: Warehouse, lists: CodeLists, source: Source, run
     """
     make_ready(warehouse)
     _finish_backfill(warehouse, source)
-    if run.run_id in loaded_runs(warehouse):
+    if is_repeat(warehouse, run):
         return
     # Once the series are stored they no longer look new, so their requests are saved in the same step.
     with warehouse.update() as update:

@@ -1,5 +1,6 @@
 """The jobs that fill staging: from a source, or from a log of its responses. Failures are set aside."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from seriesmart import schemas
 from seriesmart.operators.catalogue import BATCH_SIZE, CodeLists, listed_series, plan_requests
 from seriesmart.operators.dimensions import new_by_composite_key
 from seriesmart.operators.numbering import assign_surrogate_keys
-from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, stamp_audit_time
+from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, select_dataset, stamp_audit_time
 from seriesmart.runs import Run, YearRange
 from seriesmart.session import run_together
 from seriesmart.sources import responses
@@ -27,13 +28,16 @@ def extract_to_staging(
     source: Source,
     run: Run,
     years: YearRange | None = None,
+    prefixes: str | Sequence[str] | None = None,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Request every possible series of the datasets in `lists` and replace staging with the answers.
+    """Request every possible series of one dataset, several or all, and replace staging with the answers.
 
     A failed request stages nothing; its codes go to the dead-letter table and the run carries on.
     """
     years = years or YearRange.permitted(run.today)
+    if prefixes is not None:
+        lists = CodeLists(lists.registry, select_dataset(lists.codes, prefixes))
     if not is_staged(warehouse, run):
         requests = plan_requests(listed_series(lists), years, batch_size=batch_size)
         with warehouse.update() as update:

@@ -5,7 +5,7 @@ from functools import partial
 
 from seriesmart.plans.dimensions import load_code_lists
 from seriesmart.plans.extract import extract_to_staging, staged_run
-from seriesmart.plans.refresh import loaded_runs, refresh_warehouse
+from seriesmart.plans.refresh import is_repeat, refresh_warehouse
 from seriesmart.runs import Run, YearRange
 from seriesmart.schemas import STAGING
 from seriesmart.session import run_together
@@ -29,7 +29,7 @@ def load_dataset(
     years = YearRange.permitted(run.today, start_year, end_year)
     lists = read_code_lists(warehouse.spark, lists_folder, prefixes, strict)
     merge_staging(warehouse, null_safe)
-    if run.run_id not in loaded_runs(warehouse):
+    if not is_repeat(warehouse, run):
         extract_to_staging(warehouse, lists, source, run, years)
         merge_staging(warehouse, null_safe)
 
@@ -43,7 +43,7 @@ def bootstrap_warehouse(
     """
     lists = read_code_lists(warehouse.spark, lists_folder, strict=strict)
     merge_staging(warehouse)
-    if run.run_id not in loaded_runs(warehouse):
+    if not is_repeat(warehouse, run):
         run_together(
             warehouse.spark,
             partial(load_code_lists, warehouse, lists),

@@ -6,6 +6,7 @@ rewrites the fact folders that it touches. A load that stops in between leaves t
 is finished by whichever job next writes facts.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
@@ -24,7 +25,10 @@ from seriesmart.schemas import ARCHIVE, DIMENSIONS, FACT, FACT_CHANGES, REJECTED
 from seriesmart.session import run_together
 from seriesmart.sources.warehouse import Update, Warehouse
 
+log = logging.getLogger(__name__)
+
 LOADED_RUNS = "loaded_runs"
+INHERITED_FACTS = "inherited_facts"
 PENDING_MERGE = "pending_merge"
 
 MAY_CHANGE = f"{merging.IS_REWRITTEN} OR {merging.MISSES_A_KEY}"
@@ -101,7 +105,7 @@ def begin_load(
 def finish_load(warehouse: Warehouse) -> None:
     """Merge the saved change set, if one is waiting, into the fact table.
 
-    An adopted table has no folders yet, so its first load writes all of it.
+    The first load into an inherited table writes all of it, as one row per key in folders.
     """
     pending = warehouse.mark(PENDING_MERGE)
     if pending is None:
@@ -110,8 +114,9 @@ def finish_load(warehouse: Warehouse) -> None:
     changes = warehouse.read(FACT_CHANGES).withColumn("fact_id", F.coalesce("fact_id", new_id))
     facts = warehouse.read(FACT)
     with warehouse.update() as update:
-        if warehouse.is_adopted(FACT):
+        if has_inherited_facts(warehouse):
             update.replace(FACT, merging.upsert_fact(facts, changes, may_repeat=True))
+            update.mark(INHERITED_FACTS, False)
         elif folders := pending["folders"]:
             merged = merging.upsert_fact(facts.where(in_folders(folders)), changes)
             update.replace_partitions(FACT, merged, folders)
@@ -123,6 +128,19 @@ def loaded_runs(warehouse: Warehouse) -> list[int]:
     return warehouse.mark(LOADED_RUNS, [])
 
 
+def has_inherited_facts(warehouse: Warehouse) -> bool:
+    """Whether the facts are still as another system left them, perhaps with repeated or null keys."""
+    return warehouse.is_adopted(FACT) or warehouse.mark(INHERITED_FACTS, False)
+
+
+def is_repeat(warehouse: Warehouse, run: Run) -> bool:
+    """Whether a run is loaded already. That is logged, in case its id was used again by mistake."""
+    repeated = run.run_id in loaded_runs(warehouse)
+    if repeated:
+        log.warning("run %d is loaded already, so nothing is fetched", run.run_id)
+    return repeated
+
+
 def make_ready(warehouse: Warehouse) -> None:
     """Create the star schema's absent tables and finish any load that stopped halfway."""
     warehouse.ensure_tables(*DIMENSIONS, FACT, ARCHIVE)
@@ -159,9 +177,8 @@ def save_changes(
     )
     counts = {outcome: sum(folder[f"n_{outcome}"] for folder in by_folder) for outcome in merging.OUTCOMES}
     folders = [(folder.prefix, folder.year) for folder in by_folder]
-    update.mark(
-        PENDING_MERGE, {"folders": folders, "block_sizes": list(sizes.items()), "last_fact_id": last_fact_id}
-    )
+    log.info("runs %s rewrite %d fact folders for these outcomes: %s", list(run_ids), len(folders), counts)
+    update.mark(PENDING_MERGE, {"folders": folders, "block_sizes": list(sizes.items()), "last_fact_id": last_fact_id})
     update.mark(LOADED_RUNS, [*loaded_runs(update.warehouse), *run_ids])
     update.set_last_id(FACT, last_fact_id + counts["new"])
     return ChangeSet(written.withColumn("position", position_of_slot(sizes)), counts)
@@ -177,13 +194,16 @@ def in_folders(folders: Sequence[tuple[str, int]]) -> Column:
 
 
 def _facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The stored facts that a load can change: those it may restate, and those that lack a key.
+    """The current facts that a load can change: those it may restate, and those that lack a key.
 
     The staged years prune folders. The span of the staged codes and the tests for null prune by Parquet
     statistics, so other datasets are skipped without trusting a row's prefix to match its series.
     """
     facts = warehouse.read(FACT)
-    if warehouse.is_adopted(FACT) or not warehouse.has_rows(FACT):
+    if has_inherited_facts(warehouse):
+        return merging.current_facts(facts)
+    facts = facts.withColumn("n_copies", F.lit(1))
+    if not warehouse.has_rows(FACT):
         return facts
     years, first, last = staged.agg(F.collect_set(F.year("date")), F.min("series"), F.max("series")).first()
     if not years:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.functions.evaluation import computed_once
 from seriesmart.operators.facts import compare_with_staged
 from seriesmart.operators.numbering import assign_surrogate_keys
 from seriesmart.operators.observations import LACKS_KEY, vintages
@@ -40,13 +41,12 @@ def replay_runs(warehouse: Warehouse, observations: DataFrame) -> None:
         unusable = pending.where(LACKS_KEY).withColumnRenamed("obs_id", "row_id")
         inputs = refresh.prepare_load(update, pending, unusable)
         compared = compare_with_staged(inputs.facts, _trails(pending), carried=["trail", "first_run"])
-        compared = compared.withColumns(
-            {
-                "superseded": F.expr(_SUPERSEDED),
-                "retrieval_date": F.coalesce("retrieval_date", time_of[F.col("first_run")]),
-            }
+        relevant = (
+            compared.withColumn("superseded", computed_once(_SUPERSEDED))
+            .where(f"{refresh.MAY_CHANGE} OR size(superseded) > 0")
+            .withColumn("retrieval_date", F.coalesce("retrieval_date", time_of[F.col("first_run")]))
+            .drop("trail")
         )
-        relevant = compared.drop("trail").where(f"{refresh.MAY_CHANGE} OR size(superseded) > 0")
         keyed = materialize(inputs.fill_keys(relevant))
         run_ids = sorted(micros_of)
         run_together(
@@ -63,15 +63,12 @@ def _run_times(micros_of: Mapping[int, int]) -> Column:
 
 
 def _trails(observations: DataFrame) -> DataFrame:
-    steps = F.sort_array(F.collect_list(F.struct("run_id", "data", "prefix")))
-    return (
-        vintages(observations)
-        .repartition(*SERIES_DATE)
-        .groupBy(*SERIES_DATE)
-        .agg(steps.alias("trail"))
-        .selectExpr(
-            "*", "trail[0].run_id AS first_run", "trail[0].prefix AS prefix", "element_at(trail, -1).data AS data"
-        )
+    by_key = vintages(observations).repartition(*SERIES_DATE).groupBy(*SERIES_DATE)
+    return by_key.agg(
+        F.sort_array(F.collect_list(F.struct("run_id", "data"))).alias("trail"),
+        F.min("run_id").alias("first_run"),
+        F.min_by("prefix", "run_id").alias("prefix"),
+        F.max_by("data", "run_id").alias("data"),
     )
 
 

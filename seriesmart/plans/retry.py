@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.operators.catalogue import batch_requests
+from seriesmart.operators.catalogue import BATCH_SIZE, batch_requests
 from seriesmart.operators.dimensions import new_by_composite_key
 from seriesmart.operators.joins import join_spread
 from seriesmart.operators.numbering import rank_within
 from seriesmart.plans.extract import append_dead_letters, is_staged, stage_requests
-from seriesmart.plans.refresh import loaded_runs
+from seriesmart.plans.refresh import is_repeat
 from seriesmart.runs import Run, YearRange
 from seriesmart.schemas import DEAD_LETTERS, SETTLED_LETTERS
 from seriesmart.session import run_together
@@ -52,19 +52,20 @@ def owed_letters(warehouse: Warehouse) -> DataFrame:
     return new_by_composite_key(warehouse.read(DEAD_LETTERS), settled, SETTLED_LETTERS.columns)
 
 
-def retry_failed_series(warehouse: Warehouse, source: Source, run: Run) -> None:
+def retry_failed_series(warehouse: Warehouse, source: Source, run: Run, batch_size: int = BATCH_SIZE) -> None:
     """Request each owed code once for the years it is owed, and replace staging with the answers.
 
-    The old letters are settled; a request that fails again leaves new ones under this run.
+    The old letters are settled; a request that fails again leaves new ones under this run. One bad code
+    can sink a whole request, so a smaller `batch_size` recovers the good codes around it.
     """
-    if is_staged(warehouse, run) or run.run_id in loaded_runs(warehouse):
+    if is_staged(warehouse, run) or is_repeat(warehouse, run):
         return
     letters = owed_letters(warehouse)
     first_year, last_year = letters.agg(F.min("start_year"), F.max("end_year")).first()
     if first_year is None:
         return
     owed = letters.selectExpr(*OWED_UNDER, "series AS series_code").distinct()
-    requests = batch_requests(rank_within(owed, OWED_UNDER, ["series_code"], "ordinal"), OWED_UNDER)
+    requests = batch_requests(rank_within(owed, OWED_UNDER, ["series_code"], "ordinal"), OWED_UNDER, batch_size)
     with warehouse.update() as update:
         run_together(
             warehouse.spark,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.codes import tidy_code
 from seriesmart.operators.catalogue import REQUIRED_LISTS, CodeLists, enumerate_series
+from seriesmart.operators.joins import measured
 from seriesmart.operators.keys import series_by_code
 from seriesmart.operators.observations import union_batches
 
@@ -21,7 +22,7 @@ def check_code_lists(lists: CodeLists) -> DataFrame:
         F.count("*").alias("n_rows"), F.count_distinct(F.struct("label")).alias("n_labels")
     )
     named = codes.where("code IS NOT NULL")
-    usual_widths = (
+    usual_widths = measured(
         named.groupBy(*LIST, F.length("code").alias("width"))
         .count()
         .groupBy(*LIST)

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.operators.joins import measured
 from seriesmart.operators.views import SERIES_PARTS, has_measure
-from seriesmart.sources.files import materialize
 
 ACROSS_MEASURES = ["prefix", "seasonal_code", "area_code", "sector_code", "date"]
 
@@ -77,7 +77,7 @@ def check_sector_totals(counts: DataFrame, sectors: DataFrame, allowance: float
              ELSE 'ok' END
     """
     return (
-        counts.join(materialize(sector_parents(sectors)), ["prefix", "sector_code"], "left")
+        counts.join(measured(sector_parents(sectors)), ["prefix", "sector_code"], "left")
         .selectExpr(*others, "date", f"{roles} AS (sector_code, own, child)")
         .where("sector_code IS NOT NULL")
         .groupBy(*SERIES_PARTS, "date")

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.operators.joins import join_spread
+from seriesmart.operators.joins import join_spread, measured
 from seriesmart.operators.keys import CODE_DIMENSIONS, Dimensions
 from seriesmart.operators.observations import union_batches
-from seriesmart.session import run_together
-from seriesmart.sources.files import materialize
 
 NATURAL_KEYS = {
     "series": ["series_code"],
@@ -24,14 +22,11 @@ EXPECTED = {
 
 def audit_fact_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per fact and faulty key: `missing`, `dangling`, at the `wrong_member` or at a `later_copy`."""
-    members = run_together(
-        facts.sparkSession,
-        *(lambda name=name: materialize(_members(dimensions, name)) for name in NATURAL_KEYS),
-    )
     joined = facts
     # The series rows are the widest, so they come last and travel through no other join's shuffle.
-    for name, lookup in reversed(list(zip(NATURAL_KEYS, members, strict=True))):
-        joined = join_spread(joined, lookup, [f"{name}_id"], spread_by="fact_id", counted_in=facts)
+    for name in reversed(NATURAL_KEYS):
+        members = measured(_members(dimensions, name))
+        joined = join_spread(joined, members, [f"{name}_id"], spread_by="fact_id", counted_in=facts)
     checks = ", ".join(f"'{name}_id', {name}_id, {_problem(name)}" for name in NATURAL_KEYS)
     stacked = f"stack({len(NATURAL_KEYS)}, {checks}) AS (key_name, key_value, problem)"
     return joined.selectExpr("fact_id", stacked).where("problem IS NOT NULL")
@@ -46,7 +41,7 @@ def _members(dimensions: Dimensions, name: str) -> DataFrame:
     if name == "series":
         codes = [*codes, "prefix", *(f"{other}_code" for other in CODE_DIMENSIONS)]
     member = f"struct({', '.join(codes)}, {id_column} > first_id AS is_later) AS {name}_member"
-    return rows.join(firsts, "natural_key").selectExpr(id_column, member)
+    return join_spread(rows, firsts, ["natural_key"], spread_by=id_column).selectExpr(id_column, member)
 
 
 def _problem(name: str) -> str:

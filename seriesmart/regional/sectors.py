@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import months_earlier
-from seriesmart.operators.joins import join_spread
+from seriesmart.operators.joins import join_spread, measured
 from seriesmart.operators.views import along_series, monthly_cells
 from seriesmart.sources.files import materialize
 
@@ -21,7 +21,7 @@ def location_quotients(cells: DataFrame, total_sector: str) -> DataFrame:
         .select("area_code", *SECTOR_DATE, "data", "total")
     )
     overall = with_totals.groupBy(*SECTOR_DATE).agg(F.expr("sum(data) / sum(total) AS overall_share"))
-    return join_spread(with_totals, overall, SECTOR_DATE, spread_by="area_code", how="inner").selectExpr(
+    return join_spread(with_totals, measured(overall), SECTOR_DATE, spread_by="area_code", how="inner").selectExpr(
         "area_code",
         *SECTOR_DATE,
         "data / total AS share",
@@ -53,7 +53,7 @@ def shift_share(cells: DataFrame) -> DataFrame:
             (F.sum("change").over(all_sectors) / F.sum("bases").over(all_sectors)).alias("overall_rate"),
         )
     )
-    rated = join_spread(pairs, rates, SECTOR_DATE, spread_by="area_code", how="inner")
+    rated = join_spread(pairs, measured(rates), SECTOR_DATE, spread_by="area_code", how="inner")
     return rated.groupBy("area_code", "date").agg(
         F.expr("sum(data - base) AS total_change"),
         F.expr("sum(base * overall_rate) AS overall_effect"),

@@ -13,8 +13,12 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A fact takes about five bytes in Parquet, so even a small file holds work for several cores.
+    # A row takes about five bytes in Parquet. So even a small file holds work for several cores, and a
+    # table takes far more memory as a broadcast than its files suggest.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # One load compiles several hundred classes, which the default cache of 100 would compile again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,6 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones fill the cores a large one leaves idle."""
     with ThreadPoolExecutor(len(jobs)) as pool:

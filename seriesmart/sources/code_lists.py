@@ -144,8 +144,9 @@ def write_code_lists(lists: CodeLists, folder: str) -> None:
         records.write.partitionBy("prefix").options(**_DIALECT).csv(f"{drafts}/{table.name}")
         for name in files.list_names(spark, f"{drafts}/{table.name}"):
             if name.startswith("prefix="):
-                target = f"{folder}/{name.removeprefix('prefix=')}/{table.name}_codes.csv"
-                _put_in_place(spark, f"{drafts}/{table.name}/{name}", target)
+                # Spark has escaped the prefix except for its dots, which could lead out of the folder.
+                dataset = name.removeprefix("prefix=").replace(".", "%2E")
+                _put_in_place(spark, f"{drafts}/{table.name}/{name}", f"{folder}/{dataset}/{table.name}_codes.csv")
 
     run_together(spark, write_registry, *(partial(write_list, table) for table in LISTS))
 

@@ -9,6 +9,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmart.session import is_local
+
 # The folder name that Spark gives to a null or empty partition value.
 EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -76,7 +78,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="seriesmart-"))
     return context.getCheckpointDir()

@@ -9,7 +9,7 @@ from seriesmart.operators.observations import union_batches
 from seriesmart.plans import extract
 from seriesmart.runs import YearRange
 from seriesmart.sources import code_lists, database, responses, snapshot, wide
-from seriesmart.sources.fetching import ANSWER_COLUMNS, TableSource
+from seriesmart.sources.fetching import TableSource
 from seriesmart.sources.snapshot import SNAPSHOT_RUN, read_table
 
 
@@ -77,10 +77,9 @@ def unpivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table after the logged responses' usable points are staged, one batch per response."""
-    points = responses.usable_points(_decoded(spark, data_dir)).withColumn("batch_id", F.col("response_id"))
+    """The staging table once it is filled with the answers of `fetch_series`."""
     with snapshot.empty_warehouse(spark).update() as update:
-        return extract.stage_observations(update, points.select(*ANSWER_COLUMNS), SNAPSHOT_RUN)
+        return extract.stage_observations(update, fetch_series(spark, data_dir), SNAPSHOT_RUN)
 
 
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:

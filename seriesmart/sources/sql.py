@@ -32,10 +32,9 @@ CONFORM_TYPES = f"WITH {RESPONSES} SELECT response_id, point_no, series, date, d
 UNPIVOT_SERIES = f"WITH {WIDE_CELLS} SELECT * FROM wide_cells"
 
 STAGE_OBSERVATIONS = f"""
-WITH {RESPONSES}
-SELECT row_number() OVER (ORDER BY prefix, start_year, end_year, response_id, point_no) AS incubator_id,
-       prefix, response_id AS batch_id, series, date, data, {RUN_TIME} AS retrieval_date, start_year, end_year
-FROM usable_points
+SELECT row_number() OVER (ORDER BY prefix, batch_id, point_no, date) AS incubator_id, * EXCLUDE (point_no),
+       {RUN_TIME} AS retrieval_date
+FROM ({FETCH_SERIES})
 """
 
 ENSURE_TABLES = """

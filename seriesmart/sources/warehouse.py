@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from seriesmart.schemas import Table
 from seriesmart.sources import files
 
+# A stream appends a folder per portion. At this many, they are gathered into one.
+MAX_APPENDED_FOLDERS = 100
+
 _PUBLISHING = threading.RLock()
 
 
@@ -158,7 +161,10 @@ class Update:
         self.state["adopted"][table.name] = path
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._set_folders(table, self.state["folders"].get(table.name, []), self._write(table, rows))
+        kept = self.state["folders"].get(table.name, [])
+        if len(kept) >= MAX_APPENDED_FOLDERS and not table.partition_by:
+            kept = self._write(table, self.warehouse._read_folders(table, kept).hint("rebalance"))
+        return self._set_folders(table, kept, self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         self.state["adopted"].pop(table.name, None)

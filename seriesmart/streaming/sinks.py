@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 
 from seriesmart import schemas
 from seriesmart.functions.dates import utc_hour
+from seriesmart.operators import observations as staged
 from seriesmart.operators.facts import current_facts
 from seriesmart.operators.keys import series_by_code
-from seriesmart.operators.observations import (
-    HAS_KEY,
-    LACKS_KEY,
-    RELEASE_ORDER,
-    last_write_wins,
-    union_batches,
-    vintages,
-)
+from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, union_batches
 from seriesmart.plans.extract import append_dead_letters, append_rejected_points
 from seriesmart.schemas import SERIES_DATE, Table
 from seriesmart.session import run_together
@@ -40,12 +34,13 @@ def live_facts(warehouse: Warehouse) -> DataFrame:
 
 def upsert_facts(update: Update, observations: DataFrame) -> None:
     """Keep each key's newest value. Facts remember their run, so a late row never replaces a newer one."""
+    usable = observations.where(HAS_KEY).select(*SERIES_DATE, "data", *RELEASE_ORDER)
     unusable = observations.where(LACKS_KEY).withColumnRenamed("obs_id", "row_id")
-    run_together(
-        update.warehouse.spark,
-        partial(_merge_live_facts, update, observations.where(HAS_KEY)),
-        partial(update.append, schemas.REJECTED_ROWS, unusable),
-    )
+    if update.warehouse.has_table(schemas.LIVE_FACTS):
+        merge = partial(_merge_newest, update, schemas.LIVE_FACTS, usable, RELEASE_ORDER)
+    else:
+        merge = partial(_start_live_facts, update, usable)
+    run_together(update.warehouse.spark, merge, partial(update.append, schemas.REJECTED_ROWS, unusable))
 
 
 def log_revisions(update: Update, observations: DataFrame) -> None:
@@ -53,26 +48,23 @@ def log_revisions(update: Update, observations: DataFrame) -> None:
 
     A late row can add, alter or cancel entries, so the log of the touched years is derived afresh.
     """
-    usable = observations.where(HAS_KEY)
-    years = _years(usable)
-    merged = _in_file_order(vintages(_with_stored(update, schemas.VINTAGES, years, usable)))
+    years = _years(observations.where(HAS_KEY))
+    both = _beside_stored(update, schemas.VINTAGES, years, staged.vintages(observations))
     by_run = Window.partitionBy(*FILE_ORDER).orderBy("run_id")
-    linked = merged.withColumns(
+    linked = staged.keep_last(both, [*FILE_ORDER, "run_id"], ["obs_id"]).withColumns(
         {"previous_run_id": F.lag("run_id").over(by_run), "old_data": F.lag("data").over(by_run)}
     )
-    written = update.replace_partitions(schemas.VINTAGES, linked, years)
-    revised = written.where("old_data <> data").withColumnRenamed("data", "new_data")
-    update.replace_partitions(schemas.REVISION_LOG, revised, years)
+    revised = _replace_years(update, schemas.VINTAGES, years, linked).where("old_data <> data")
+    _replace_years(update, schemas.REVISION_LOG, years, revised.withColumnRenamed("data", "new_data"))
 
 
 def ingest_responses(update: Update, log: DataFrame) -> None:
     """Keep the newest value per key of raw responses, setting failures and faulty points aside once."""
     with materialized(responses.parse_log(log)) as parsed:
         decoded = responses.decode_responses(parsed)
-        points = responses.staging_rows(decoded)
         run_together(
             update.warehouse.spark,
-            partial(_merge_newest, update, schemas.RESPONSE_FACTS, points, RESPONSE_ORDER),
+            partial(_merge_newest, update, schemas.RESPONSE_FACTS, responses.staging_rows(decoded), RESPONSE_ORDER),
             partial(append_dead_letters, update, parsed),
             partial(append_rejected_points, update, decoded),
         )
@@ -95,34 +87,34 @@ def count_by_hour(update: Update, observations: DataFrame) -> None:
     update.replace(table, union_batches(warehouse.read(table), added).groupBy(*HOUR_OF_DATASET).agg(*sums))
 
 
-def _merge_live_facts(update: Update, observations: DataFrame) -> None:
-    warehouse, table = update.warehouse, schemas.LIVE_FACTS
-    if warehouse.has_table(table):
-        _merge_newest(update, table, observations, RELEASE_ORDER)
-        return
+def _start_live_facts(update: Update, observations: DataFrame) -> None:
     # Loaded facts have no run, which sorts before every run; among themselves their ids decide.
-    loaded = warehouse.read(schemas.FACT).selectExpr(*SERIES_DATE, "data", "fact_id AS obs_id")
-    both = union_batches(loaded, observations).select(*SERIES_DATE, "data", *RELEASE_ORDER)
-    newest = last_write_wins(both).withColumn("obs_id", F.expr("if(run_id IS NULL, NULL, obs_id)"))
-    update.replace(table, _in_file_order(newest))
+    loaded = update.warehouse.read(schemas.FACT).selectExpr(*SERIES_DATE, "data", "fact_id AS obs_id")
+    newest = staged.last_write_wins(union_batches(loaded, observations))
+    rows = newest.withColumn("obs_id", F.expr("if(run_id IS NULL, NULL, obs_id)"))
+    update.replace(schemas.LIVE_FACTS, _in_file_order(rows))
 
 
 def _merge_newest(update: Update, table: Table, rows: DataFrame, order_by: Sequence[str]) -> None:
     years = _years(rows)
-    newest = last_write_wins(_with_stored(update, table, years, rows), order_by)
-    update.replace_partitions(table, _in_file_order(newest), years)
+    both = _beside_stored(update, table, years, staged.last_write_wins(rows, order_by))
+    _replace_years(update, table, years, staged.keep_last(both, FILE_ORDER, order_by))
 
 
-def _years(rows: DataFrame) -> list[tuple[int]]:
-    """The year folders that the rows fall in."""
-    return [(year,) for year in rows.agg(F.collect_set(F.year("date"))).first()[0]]
+def _years(rows: DataFrame) -> list[int]:
+    return rows.agg(F.collect_set(F.year("date"))).first()[0]
 
 
-def _with_stored(update: Update, table: Table, years: list[tuple[int]], rows: DataFrame) -> DataFrame:
-    stored = update.warehouse.read(table).where(F.col("year").isin([year for (year,) in years])).drop("year")
-    return union_batches(stored, rows).select(*stored.columns)
+def _beside_stored(update: Update, table: Table, years: list[int], winners: DataFrame) -> DataFrame:
+    """A portion's winners with the stored rows of their years, in the only shuffle that those rows need."""
+    stored = update.warehouse.read(table).where(F.col("year").isin(years))
+    return _in_file_order(union_batches(stored, winners).select(*table.columns))
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:
     """Even ranges of keys, so that the crowded recent years spread over tasks and old ones get one file."""
     return rows.withColumn("year", F.year("date")).repartitionByRange(*FILE_ORDER)
+
+
+def _replace_years(update: Update, table: Table, years: list[int], rows: DataFrame) -> DataFrame:
+    return update.replace_partitions(table, rows, [(year,) for year in years])

@@ -170,10 +170,13 @@ def test_a_code_is_owed_until_a_retry_succeeds(spark, warehouse, lists_folder):
         [("BBU0100003", 2, 2023), (FARMS, 2, 2023)]
     )
 
-    retry.retry_failed_series(warehouse, TableSource(answers), _run(3))
+    retry.retry_failed_series(warehouse, refusing, _run(3), batch_size=1)
+    assert rows_of(retry.owed_letters(warehouse), "series") == Counter([(FARMS,)])
+
+    retry.retry_failed_series(warehouse, TableSource(answers), _run(4))
     assert retry.owed_letters(warehouse).isEmpty()
     assert rows_of(warehouse.read(schemas.STAGING), "series", "data") == Counter([(FARMS, 2.0)])
-    assert warehouse.read(schemas.DEAD_LETTERS).count() == 4
+    assert warehouse.read(schemas.DEAD_LETTERS).count() == 5
 
 
 def test_staging_a_log_twice_sets_each_failure_aside_once(spark, warehouse):
@@ -197,15 +200,28 @@ def test_cells_without_a_series_or_date_are_quarantined(spark, warehouse):
     assert rows_of(warehouse.read(schemas.REJECTED_CELLS), "data") == Counter([(2.0,), (3.0,), (None,)])
 
 
-def test_archiving_and_repairing_an_inherited_table_happen_once(spark, warehouse, tmp_path):
+@pytest.fixture
+def inherited_facts(warehouse, tmp_path):
     rows = [
-        {"fact_id": fact_id, "prefix": "AA", "series": series, "date": OLD, "data": fact_id, "area_id": 99}
+        {"fact_id": fact_id, "prefix": "AA", "series": series, "date": OLD, "data": fact_id}
+        | dict.fromkeys(DIMENSION_KEYS, 99)
         for fact_id, series in ((1, NORTH), (2, NORTH), (3, None))
     ]
     pq.write_table(arrow_table(schemas.SNAPSHOT_TABLES["stored_facts"], rows), tmp_path / "facts.parquet")
     with warehouse.update() as update:
         update.adopt(FACT, str(tmp_path / "facts.parquet"))
 
+
+@pytest.mark.usefixtures("inherited_facts")
+def test_the_first_load_cleans_an_inherited_table_even_once_it_is_in_folders(spark, warehouse):
+    assert maintenance.write_fact_layout(warehouse).count() == 3
+    refresh.refresh_warehouse(warehouse, observed(spark, (1, FARMS, THIS_YEAR, 9.0)), _run(1))
+    assert rows_of(warehouse.read(FACT), "fact_id", "data", "area_id") == Counter([(2, 2.0, 99), (4, 9.0, None)])
+    assert not refresh.has_inherited_facts(warehouse)
+
+
+@pytest.mark.usefixtures("inherited_facts")
+def test_archiving_and_repairing_an_inherited_table_happen_once(spark, warehouse):
     for _ in range(2):
         maintenance.archive_all_changes(warehouse, observed(spark, (1, NORTH, OLD, None)), _run(1))
     assert rows_of(warehouse.read(ARCHIVE), "data", "area_id") == Counter([(2.0, 99)])

@@ -121,7 +121,8 @@ def test_every_way_a_staged_value_can_meet_a_stored_one(spark):
         if case[0] is not ABSENT
     ]
     staged = observed(spark, *((1, name, month(0), value) for name, case in cases.items() for value in case[1]))
-    compared = facts.compare_with_staged(frame(spark, schemas.FACT, stored), observations.newest_values(staged))
+    current = facts.current_facts(frame(spark, schemas.FACT, stored))
+    compared = facts.compare_with_staged(current, observations.newest_values(staged))
 
     assert rows_of(compared, "series", "data", "outcome") == Counter((name, *case[2:]) for name, case in cases.items())
     revised = Counter([(3.0,), (8.0,), (16777216.0,)])

@@ -32,6 +32,16 @@ def test_creating_tables_leaves_existing_rows_alone(spark, warehouse):
     assert (reopened.last_id(DIM_MEASURE), reopened.last_id(FACT)) == (4, 0)
 
 
+def test_many_small_appends_are_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("seriesmart.sources.warehouse.MAX_APPENDED_FOLDERS", 2)
+    for member_id in range(3):
+        with warehouse.update() as update:
+            update.append(DIM_MEASURE, _members(spark, DIM_MEASURE, member_id))
+    members = warehouse.read(DIM_MEASURE)
+    assert rows_of(members, "measure_id") == Counter([(0,), (1,), (2,)])
+    assert len({Path(path).parent for path in members.inputFiles()}) == 2
+
+
 def test_a_step_that_fails_publishes_nothing(spark, warehouse):
     with pytest.raises(ZeroDivisionError), warehouse.update() as update:
         update.append(DIM_MEASURE, _members(spark, DIM_MEASURE, 1))
