@@ -55,7 +55,7 @@ def _peer_steps(own: DataFrame) -> DataFrame:
     return (
         own.selectExpr("kind", f"inline({pairs}) AS (month_no, value, before)")
         .where("value > 0 AND before > 0")
-        .groupBy("kind", "month_no")
+        .groupBy("month_no", "kind")
         .agg(grid_median("ln(value / before)").alias("step"), F.count("*").alias("n_peers"))
         .where(f"n_peers >= {MIN_PEERS}")
         .groupBy("kind")

@@ -41,6 +41,11 @@ def along_series(key: Iterable[str] = ("series",)) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("month_no")
 
 
+def along_cells() -> WindowSpec:
+    """`along_series` for cells. Sorting is fastest when the first key has many values, so the area leads."""
+    return along_series(["area_code", *ACROSS_AREAS])
+
+
 def histories(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per series, with `month_no`, `data` and any other `columns` as arrays in calendar order."""
     names = ["month_no", "data", *columns]

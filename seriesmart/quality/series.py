@@ -1,6 +1,6 @@
 """Checks on whole series: which are published, which values stand out, and which series are copies."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.evaluation import computed_once
@@ -42,37 +42,27 @@ def series_coverage(points: DataFrame, series: DataFrame, ended_after_months: in
 
 def flag_outliers(points: DataFrame, months: int = 6, min_points: int = 5, limit: float = 6.0) -> DataFrame:
     """The points more than `limit` robust deviations from the median of the `months` on either side."""
+
+    def score(deviation: str) -> str:
+        return f"try_divide(data - local_median, {MAD_TO_SIGMA}D * {deviation})"
+
+    # Under half of the values lie between these two, so the median distance reaches at least the nearer.
+    # That clears most points before their distances are sorted.
+    low, high = "int(size(nearby) / 4)", "int(size(nearby) / 4) + int((size(nearby) + 1) / 2)"
+    least_deviation = f"least(local_median - get(nearby, {low}), get(nearby, {high}) - local_median)"
     return (
         points.withColumn("nearby", F.collect_list("data").over(along_series().rangeBetween(-months, months)))
         .where(f"size(nearby) >= {min_points}")
         .withColumn("nearby", computed_once("sort_array(nearby)"))
-        .withColumn("local_median", computed_once(median_of_sorted("nearby")))
-        .withColumn("deviation", computed_once(_median_distance(2 * months + 1)))
-        .withColumn("score", F.expr(f"try_divide(data - local_median, {MAD_TO_SIGMA}D * deviation)"))
-        .where(F.abs("score") > limit)
-        .select("series", "date", "data", "local_median", "score")
+        .withColumn("local_median", median_of_sorted("nearby"))
+        .where(f"coalesce(abs({score(least_deviation)}) > {limit}, data <> local_median)")
+        .withColumn("distances", computed_once("sort_array(transform(nearby, x -> abs(x - local_median)))"))
+        .withColumn("deviation", median_of_sorted("distances"))
+        .selectExpr("series", "date", "data", "local_median", f"{score('deviation')} AS score")
+        .where(f"abs(score) > {limit}")
     )
 
 
-def _median_distance(most_points: int) -> Column:
-    """The median distance of the sorted `nearby` values from `local_median`, without a second sort.
-
-    The k nearest values are neighbours in the array, so the k-th smallest distance is the least, over all
-    runs of k values, of the distance to the run's farther end.
-    """
-
-    def smallest(last: str) -> str:
-        runs = (
-            f"if({start} + {last} < size(nearby),"
-            f" greatest(local_median - nearby[{start}], nearby[{start} + {last}] - local_median), NULL)"
-            for start in range(most_points // 2 + 1)
-        )
-        return f"least({', '.join(runs)})"
-
-    lower, upper = smallest("shiftright(size(nearby) - 1, 1)"), smallest("shiftright(size(nearby), 1)")
-    return F.expr(f"({lower} + {upper}) / 2")
-
-
 def duplicate_series(points: DataFrame, min_points: int = 12) -> DataFrame:
     """The series whose whole history equals another's, each with the least code of its group as `leader`.
 

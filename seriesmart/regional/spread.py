@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import months_earlier
 from seriesmart.operators.numbering import rank_within
-from seriesmart.operators.views import ACROSS_AREAS, ON_FIRST_DAY, SERIES_PARTS, along_series, monthly_cells
+from seriesmart.operators.views import ACROSS_AREAS, ON_FIRST_DAY, SERIES_PARTS, along_cells, monthly_cells
 from seriesmart.regional.totals import with_area
 from seriesmart.sources.files import materialize
 
@@ -35,7 +35,7 @@ def area_rankings(cells: DataFrame, areas: DataFrame, whole_territory: int, top:
 def approx_area_percentiles(cells: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Estimated percentiles over the areas of every measure, sector and date, from mergeable summaries."""
     fractions = [percent / 100 for percent in percents]
-    summaries = cells.groupBy(*GROUP).agg(
+    summaries = cells.groupBy("date", *ACROSS_AREAS).agg(
         F.count("*").alias("n_areas"), F.percentile_approx("data", fractions, int(1 / RANK_ERROR)).alias("cuts")
     )
     columns = [f"cuts[{place}] AS p{percent}" for place, percent in enumerate(percents)]
@@ -44,7 +44,7 @@ def approx_area_percentiles(cells: DataFrame, percents: Sequence[int] = (10, 50,
 
 def diffusion_index(cells: DataFrame, spans: Sequence[int] = (1, 3, 12)) -> DataFrame:
     """The percentage of areas in which a measure rose over each span of months, counting flat ones half."""
-    earlier = {f"before_{span}": months_earlier("data", span, along_series(SERIES_PARTS)) for span in spans}
+    earlier = {f"before_{span}": months_earlier("data", span, along_cells()) for span in spans}
     counts = [
         F.expr(f"count_if(data {comparison} before_{span}) AS {direction}_{span}")
         for span in spans

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import months_earlier
 from seriesmart.operators.keys import areas_by_code
-from seriesmart.operators.views import ACROSS_AREAS, SERIES_PARTS, along_series, monthly_cells
+from seriesmart.operators.views import ACROSS_AREAS, along_cells, monthly_cells
 
 AREA = ["prefix", "area_code"]
 
@@ -40,7 +40,7 @@ def chained_state_index(cells: DataFrame, areas: DataFrame) -> DataFrame:
     Areas that start, stop or skip reporting therefore don't move it.
     """
     group = [*ACROSS_AREAS, "state"]
-    before = months_earlier("data", 1, along_series(SERIES_PARTS))
+    before = months_earlier("data", 1, along_cells())
     matched = monthly_cells(cells).where("data > 0").withColumn("before", before).where("before IS NOT NULL")
     links = (
         with_area(matched, areas, "state")

@@ -1,9 +1,10 @@
 """Running a stream into a warehouse exactly once, and feeding a stored table to a stream."""
 
+import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesmart.schemas import Table
@@ -42,18 +43,15 @@ def start_stream(
 
 
 def stream_through(warehouse: Warehouse, rows: DataFrame, table: Table, sink: Sink, portions: int = 3) -> None:
-    """Feed stored rows to `sink` as a stream, stopping it before the last portion and starting it again.
-
-    Rows are dealt to the portions at random, so old and new releases arrive in any order.
-    """
+    """Feed stored rows to `sink` as a stream that stops after each portion and restarts from its progress."""
     spark = warehouse.spark
     folder = files.scratch_folder(spark, "landing")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    rows.withColumn("portion", F.floor(F.rand(0) * portions)).write.partitionBy("portion").parquet(waiting)
-    names = [name for name in files.list_names(spark, waiting) if name.startswith("portion=")]
-    for delivery in filter(None, (names[:-1], names[-1:])):
-        n_files = len(files.list_names(spark, f"{waiting}/{delivery[0]}"))
-        for name in delivery:
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / portions)).parquet(waiting)
+    names = [name for name in files.list_names(spark, waiting) if name.startswith("part-")]
+    cuts = sorted({len(names) * place // portions for place in range(portions + 1)})
+    for start, end in pairwise(cuts):
+        for name in names[start:end]:
             files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        stream = read_inbox(spark, inbox, table, n_files)
+        stream = read_inbox(spark, inbox, table, files_per_portion=end - start)
         start_stream(Warehouse(spark, warehouse.root), sink.__name__, stream, sink).awaitTermination()
