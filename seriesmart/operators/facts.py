@@ -88,15 +88,15 @@ def archive_revisions(revisions: DataFrame, run: Run) -> DataFrame:
     return stamp_audit_time(rows, "archivedate", run.time).select(*ARCHIVE.columns)
 
 
-def upsert_fact(facts: DataFrame, changes: DataFrame, may_repeat: bool = False) -> DataFrame:
+def upsert_fact(facts: DataFrame, changes: DataFrame, inherited: bool = False) -> DataFrame:
     """The facts with `changes` in place of all rows of the same (series, date); the others stay.
 
-    `may_repeat` says that `facts` can hold a key many times, as an inherited table can.
+    `inherited` facts may hold a key many times, or rows without one, which are left out.
     """
-    replaced = changes.where("outcome <> 'new'").select(*SERIES_DATE)
-    facts = facts.where(HAS_KEY).withColumn("data", nan_to_null("data"))
-    if may_repeat:
-        kept = join_spread(facts, replaced, SERIES_DATE, spread_by="fact_id", how="left_anti")
+    replaced = changes.where("outcome <> 'new'")
+    if inherited:
+        usable = facts.where(HAS_KEY).withColumn("data", nan_to_null("data"))
+        kept = join_spread(usable, replaced.select(*SERIES_DATE), SERIES_DATE, spread_by="fact_id", how="left_anti")
     else:
-        kept = facts.join(replaced, SERIES_DATE, "left_anti")
+        kept = facts.join(replaced.select("fact_id"), "fact_id", "left_anti")
     return kept.select(*FACT_ROW).unionByName(changes.select(*FACT_ROW))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators.joins import join_spread
+from seriesmart.operators.observations import union_batches
+from seriesmart.schemas import DIMENSION_KEYS
 from seriesmart.sources.files import materialize
 
 CODE_DIMENSIONS = ("area", "sector", "measure")
@@ -84,13 +86,17 @@ def series_keys(dimensions: Dimensions) -> DataFrame:
 
 
 def fill_missing_keys(facts: DataFrame, keys: DataFrame, dates: DataFrame) -> DataFrame:
-    """Look up the null keys of facts with one row per (series, date). A key that is set never changes."""
-    by_code = series_by_code(keys).selectExpr("series", "series_id AS found_series_id")
-    by_id = keys.selectExpr("series_id", *(f"{key} AS found_{key}" for key in CODE_KEYS))
+    """Look up the null keys of facts with one row per (series, date). A key that is set never changes.
 
-    def fill(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.withColumns({column: F.coalesce(column, f"found_{column}") for column in columns})
-
-    filled = fill(facts.join(by_code, "series", "left"), "series_id")
-    filled = fill(filled.join(by_id, "series_id", "left"), *CODE_KEYS)
-    return fill(lookup_date_key(filled, dates, "found_date_id"), "date_id").select(*facts.columns)
+    Each fact goes through one join with the series at most. That takes three scans, so write `facts` first.
+    """
+    found = [f"{key} AS found_{key}" for key in ("series_id", *CODE_KEYS)]
+    is_complete = " AND ".join(f"{key} IS NOT NULL" for key in CODE_KEYS)
+    without_series, with_series = facts.where("series_id IS NULL"), facts.where("series_id IS NOT NULL")
+    looked_up = union_batches(
+        lookup_key(without_series, series_by_code(keys).selectExpr("series", *found)),
+        with_series.where(f"NOT ({is_complete})").join(keys.selectExpr("series_id", *found), "series_id", "left"),
+        with_series.where(is_complete),
+    )
+    filled = {key: F.coalesce(key, f"found_{key}") for key in DIMENSION_KEYS}
+    return lookup_date_key(looked_up, dates, "found_date_id").withColumns(filled).select(*facts.columns)

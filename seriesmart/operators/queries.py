@@ -184,5 +184,5 @@ def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts with the observations merged in, before new facts get their ids."""
     changes = _compared(spark, data_dir).where(facts.IS_REWRITTEN)
-    merged = facts.upsert_fact(read_table(spark, data_dir, "stored_facts"), materialize(changes), may_repeat=True)
+    merged = facts.upsert_fact(read_table(spark, data_dir, "stored_facts"), materialize(changes), inherited=True)
     return merged.select("fact_id", "prefix", *SERIES_DATE, "data")

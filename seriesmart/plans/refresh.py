@@ -23,6 +23,7 @@ from seriesmart.plans.dimensions import add_dates, read_dimensions
 from seriesmart.runs import Run
 from seriesmart.schemas import ARCHIVE, DIMENSIONS, FACT, FACT_CHANGES, REJECTED_ROWS, SERIES_DATE
 from seriesmart.session import run_together
+from seriesmart.sources.files import materialize
 from seriesmart.sources.warehouse import Update, Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,18 +36,6 @@ MAY_CHANGE = f"{merging.IS_REWRITTEN} OR {merging.MISSES_A_KEY}"
 DOES_CHANGE = f"{merging.IS_REWRITTEN} OR {merging.ALL_KEYS} IS DISTINCT FROM old_keys"
 
 
-class LoadInputs(NamedTuple):
-    """What a load reads from the warehouse: the facts in its reach and the lookups for their keys."""
-
-    facts: DataFrame
-    series_keys: DataFrame
-    dates: DataFrame
-    last_fact_id: int
-
-    def fill_keys(self, compared: DataFrame) -> DataFrame:
-        return fill_missing_keys(compared, self.series_keys, self.dates)
-
-
 class ChangeSet(NamedTuple):
     """The saved changes with their `position`, new facts first, and how many have each outcome."""
 
@@ -86,13 +75,11 @@ def begin_load(
         {"run_id": F.lit(run.run_id), "row_id": F.col(order_by[-1])}
     )
     with warehouse.update() as update:
-        inputs = prepare_load(update, staged, unusable)
-        compared = merging.compare_with_staged(inputs.facts, newest_values(staged, order_by))
-        # Sorting samples its input first. Behind this small shuffle, that doesn't repeat the comparison.
-        keyed = inputs.fill_keys(compared.where(MAY_CHANGE).repartition("series"))
+        compared = merging.compare_with_staged(facts_in_reach(warehouse, staged), newest_values(staged, order_by))
+        keyed = resolve_candidates(update, compared.where(MAY_CHANGE), staged, unusable)
         keyed = keyed.withColumn("retrieval_date", F.coalesce("retrieval_date", F.lit(run.time)))
         # With the archived rows right behind the new ones, one sort numbers both.
-        changes = save_changes(update, keyed, [~is_archived], inputs.last_fact_id, [run.run_id])
+        changes = save_changes(update, keyed, [~is_archived], [run.run_id])
         n_archived = sum(changes.counts[outcome] for outcome in merging.archived_outcomes(null_safe))
         if n_archived:
             last_id = warehouse.last_id(ARCHIVE)
@@ -115,7 +102,7 @@ def finish_load(warehouse: Warehouse) -> None:
     facts = warehouse.read(FACT)
     with warehouse.update() as update:
         if has_inherited_facts(warehouse):
-            update.replace(FACT, merging.upsert_fact(facts, changes, may_repeat=True))
+            update.replace(FACT, merging.upsert_fact(facts, changes, inherited=True))
             update.mark(INHERITED_FACTS, False)
         elif folders := pending["folders"]:
             merged = merging.upsert_fact(facts.where(in_folders(folders)), changes)
@@ -147,33 +134,34 @@ def make_ready(warehouse: Warehouse) -> None:
     finish_load(warehouse)
 
 
-def prepare_load(update: Update, staged: DataFrame, unusable: DataFrame) -> LoadInputs:
-    """Quarantine the unusable rows, extend the date dimension and gather the load's inputs."""
-    warehouse = update.warehouse
-    dimensions = read_dimensions(warehouse)
-    usable = staged.where(HAS_KEY)
-    facts, keys, new_dates, last_fact_id, _ = run_together(
-        warehouse.spark,
-        partial(_facts_in_reach, warehouse, usable),
+def resolve_candidates(update: Update, candidates: DataFrame, staged: DataFrame, unusable: DataFrame) -> DataFrame:
+    """Compute the compared facts that may change, once, and fill in their missing keys.
+
+    Meanwhile the unusable rows are quarantined and the date dimension gets the staged dates.
+    """
+    dimensions = read_dimensions(update.warehouse)
+    written, keys, new_dates, _ = run_together(
+        update.warehouse.spark,
+        partial(materialize, candidates),
         partial(series_keys, dimensions),
-        partial(add_dates, update, usable),
-        partial(warehouse.last_id, FACT),
+        partial(add_dates, update, staged.where(HAS_KEY)),
         partial(update.append, REJECTED_ROWS, unusable),
     )
-    return LoadInputs(facts, keys, dimensions.date.unionByName(new_dates), last_fact_id)
+    return fill_missing_keys(written, keys, dimensions.date.unionByName(new_dates))
 
 
-def save_changes(
-    update: Update, keyed: DataFrame, order_by: Order, last_fact_id: int, run_ids: Sequence[int]
-) -> ChangeSet:
+def save_changes(update: Update, keyed: DataFrame, order_by: Order, run_ids: Sequence[int]) -> ChangeSet:
     """Save the compared facts that change, and all that `finish_load` needs to know about them.
 
     New facts come first; within them and within the rest, the order is `order_by`, series and date.
     """
     order = [F.expr("outcome <> 'new'"), *order_by, *SERIES_DATE]
     written = update.replace(FACT_CHANGES, with_slots(keyed.where(DOES_CHANGE), order))
-    sizes, by_folder = run_together(
-        update.warehouse.spark, partial(block_sizes, written), merging.count_outcomes(written).collect
+    sizes, by_folder, last_fact_id = run_together(
+        update.warehouse.spark,
+        partial(block_sizes, written),
+        merging.count_outcomes(written).collect,
+        partial(update.warehouse.last_id, FACT),
     )
     counts = {outcome: sum(folder[f"n_{outcome}"] for folder in by_folder) for outcome in merging.OUTCOMES}
     folders = [(folder.prefix, folder.year) for folder in by_folder]
@@ -193,7 +181,7 @@ def in_folders(folders: Sequence[tuple[str, int]]) -> Column:
     return reduce(or_, tests)
 
 
-def _facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+def facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """The current facts that a load can change: those it may restate, and those that lack a key.
 
     The staged years prune folders. The span of the staged codes and the tests for null prune by Parquet
@@ -205,7 +193,8 @@ def _facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     facts = facts.withColumn("n_copies", F.lit(1))
     if not warehouse.has_rows(FACT):
         return facts
-    years, first, last = staged.agg(F.collect_set(F.year("date")), F.min("series"), F.max("series")).first()
+    usable = staged.where(HAS_KEY)
+    years, first, last = usable.agg(F.collect_set(F.year("date")), F.min("series"), F.max("series")).first()
     if not years:
         return facts.where(merging.MISSES_A_KEY)
     restated = F.col("year").isin(years) & F.col("series").between(first, last)

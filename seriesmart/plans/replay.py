@@ -13,7 +13,6 @@ from seriesmart.operators.observations import LACKS_KEY, vintages
 from seriesmart.plans import refresh
 from seriesmart.schemas import ARCHIVE, DIMENSION_KEYS, SERIES_DATE
 from seriesmart.session import run_together
-from seriesmart.sources.files import materialize
 from seriesmart.sources.warehouse import Update, Warehouse
 
 # Pairs each step of a key's trail with the value before it, and keeps the steps that revise a number.
@@ -39,19 +38,18 @@ def replay_runs(warehouse: Warehouse, observations: DataFrame) -> None:
     time_of = _run_times(micros_of)
     with warehouse.update() as update:
         unusable = pending.where(LACKS_KEY).withColumnRenamed("obs_id", "row_id")
-        inputs = refresh.prepare_load(update, pending, unusable)
-        compared = compare_with_staged(inputs.facts, _trails(pending), carried=["trail", "first_run"])
-        relevant = (
-            compared.withColumn("superseded", computed_once(_SUPERSEDED))
+        candidates = (
+            compare_with_staged(refresh.facts_in_reach(warehouse, pending), _trails(pending), ["trail", "first_run"])
+            .withColumn("superseded", computed_once(_SUPERSEDED))
             .where(f"{refresh.MAY_CHANGE} OR size(superseded) > 0")
             .withColumn("retrieval_date", F.coalesce("retrieval_date", time_of[F.col("first_run")]))
             .drop("trail")
         )
-        keyed = materialize(inputs.fill_keys(relevant))
+        keyed = refresh.resolve_candidates(update, candidates, pending, unusable)
         run_ids = sorted(micros_of)
         run_together(
             warehouse.spark,
-            partial(refresh.save_changes, update, keyed, ["first_run"], inputs.last_fact_id, run_ids),
+            partial(refresh.save_changes, update, keyed, ["first_run"], run_ids),
             partial(_archive, update, keyed, time_of, run_ids[0]),
         )
     refresh.finish_load(warehouse)

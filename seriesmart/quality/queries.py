@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesmart.datasets import HOUSEHOLDS, SECTOR_COUNTS, WORKPLACES
 from seriesmart.operators.views import has_measure
-from seriesmart.quality import code_lists, consistency, fetching, keys, series
+from seriesmart.quality import arrivals, code_lists, consistency, fetching, keys, series
 from seriesmart.quality.consistency import Identity
 from seriesmart.schemas import LOAD_SKETCHES
 from seriesmart.sources import snapshot
@@ -45,6 +45,16 @@ def fetch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.fetch_run_report(parse_log(read_table(spark, data_dir, "responses")))
 
 
+def series_missing_from_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that dropped out of a run, so that their facts went stale, and when they came back."""
+    return arrivals.series_missing_from_runs(read_table(spark, data_dir, "observations"))
+
+
+def conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that a single run staged with different values, and the value that a load keeps."""
+    return arrivals.conflicting_repeats(read_table(spark, data_dir, "observations"))
+
+
 def approx_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct series and keys at three levels, all from written sketches per dataset and run."""
     sketches = fetching.load_sketches(read_table(spark, data_dir, "observations"))

@@ -56,6 +56,26 @@ FROM logged LEFT JOIN asked USING (run_id, prefix) LEFT JOIN answered USING (run
 GROUP BY run_id, prefix
 """
 
+SERIES_MISSING_FROM_RUNS = """
+WITH seen AS (SELECT DISTINCT prefix, series, run_id FROM observations WHERE series IS NOT NULL),
+absences AS (
+    SELECT prefix, s.series, r.run_id,
+           max(s.run_id) FILTER (s.run_id <= r.run_id) AS last_seen,
+           min(s.run_id) FILTER (s.run_id > r.run_id) AS returned_in
+    FROM seen s JOIN (SELECT DISTINCT prefix, run_id FROM seen) r USING (prefix)
+    GROUP BY prefix, s.series, r.run_id HAVING last_seen < r.run_id)
+SELECT prefix, series, min(run_id) AS missing_from, returned_in, count(*) AS n_runs_missed
+FROM absences GROUP BY prefix, series, returned_in
+"""
+
+CONFLICTING_REPEATS = """
+SELECT run_id, series, date, count(*) AS n_rows, count(*) - count(value) AS n_withheld,
+       min(value) AS min_data, max(value) AS max_data, arg_max_null(value, obs_id) AS kept_data
+FROM (SELECT *, if(isnan(data), NULL, data) AS value FROM observations)
+WHERE series IS NOT NULL AND date IS NOT NULL
+GROUP BY run_id, series, date HAVING count(DISTINCT value) + sign(n_withheld) > 1
+"""
+
 AUDIT_FACT_KEYS = """
 WITH members AS (
     SELECT *, id > min(id) OVER (PARTITION BY key_name, natural_key) AS is_later

@@ -105,9 +105,11 @@ class TableSource:
     def _points(self, requests: DataFrame, years: YearRange) -> DataFrame:
         asked = requests.selectExpr(*REQUEST_KEY, "posexplode(series) AS (point_no, series)")
         rows = filter_year_range(self.observations, years).select("series", "date", "data", *RELEASE_ORDER)
-        # Dropping unrequested series early is free when it takes no shuffle. Otherwise the repeats of a
-        # hot series must collapse before any join.
+        # The repeats of a hot series must collapse before any shuffle. So unrequested series are dropped
+        # early by a broadcast if that fits, and otherwise only by the span of the requested codes.
         if fits_broadcast(asked):
             rows = rows.join(asked, "series", "left_semi")
+        else:
+            rows = rows.where(F.col("series").between(*asked.agg(F.min("series"), F.max("series")).first()))
         answered = asked.join(last_write_wins(rows), "series")
         return answered.where("year(date) BETWEEN start_year AND end_year").select(*ANSWER_COLUMNS)
