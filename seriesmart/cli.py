@@ -80,8 +80,12 @@ def _replay(warehouse: Warehouse, options: Options) -> None:
 
 def _adopt(warehouse: Warehouse, options: Options) -> None:
     """Start a table from another system's Parquet files, without copying or changing them."""
+    table, found = ADOPTABLE[options.table], dict(warehouse.spark.read.parquet(options.path).dtypes)
+    needed = {name: kind for name, kind in table.types.items() if name not in table.derived}
+    if lacking := [f"{name} {kind}" for name, kind in needed.items() if found.get(name) != kind]:
+        raise ValueError(f"{options.path} lacks the columns {', '.join(lacking)}")
     with warehouse.update() as update:
-        update.adopt(ADOPTABLE[options.table], options.path)
+        update.adopt(table, options.path)
 
 
 def _repair(warehouse: Warehouse, options: Options) -> None:

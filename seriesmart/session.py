@@ -7,10 +7,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+AT_STARTUP = {
+    # One load compiles several hundred classes, which the default cache of 100 would compile again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A row takes about five bytes in Parquet. So even a small file holds work for several cores, and a
@@ -19,18 +25,17 @@ DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # One load compiles several hundred classes, which the default cache of 100 would compile again and again.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session tuned for the warehouse jobs. No result depends on these settings."""
-    builder = SparkSession.builder.appName("seriesmart").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session tuned for the warehouse jobs. No result depends on the tuning."""
+    builder = SparkSession.builder.appName("seriesmart").config(map={**AT_STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in UNLESS_CONFIGURED.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -158,17 +158,20 @@ class Update:
         if self.state["folders"].get(table.name) or table.name in self.state["adopted"]:
             raise ValueError(f"table {table.name} already has rows")
         self.state["folders"][table.name] = []
-        self.state["adopted"][table.name] = path
+        self.state["adopted"][table.name] = files.absolute(self.warehouse.spark, path)
+        self.set_last_id(table, None)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table."""
         kept = self.state["folders"].get(table.name, [])
         if len(kept) >= MAX_APPENDED_FOLDERS and not table.partition_by:
             kept = self._write(table, self.warehouse._read_folders(table, kept).hint("rebalance"))
         return self._set_folders(table, kept, self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        self.state["adopted"].pop(table.name, None)
-        return self._set_folders(table, [], self._write(table, rows))
+        """Make `rows` the whole table. They may be derived from the table itself."""
+        self.clear(table)
+        return self.append(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[tuple]) -> DataFrame:
         """Put `rows` in place of the given partitions, which they must all lie in, and keep the others."""
@@ -187,7 +190,8 @@ class Update:
         """Save a small JSON value together with the writes."""
         self.state["marks"][name] = value
 
-    def set_last_id(self, table: Table, last_id: int) -> None:
+    def set_last_id(self, table: Table, last_id: int | None) -> None:
+        """Record the highest id given out, which spares later jobs a scan of the table."""
         self.mark(f"last_id/{table.name}", last_id)
 
     def _set_folders(self, table: Table, kept: list[str], written: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streams run on a snapshot's logs, in portions and with one restart. Each returns its final table."""
+"""The streams run on a snapshot's logs, restarting after each portion. Each returns its final table."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -11,7 +11,7 @@ from seriesmart.quality import fetching, queries
 from seriesmart.regional.places import link_area_identities
 from seriesmart.regional.raking import rake_sector_table
 from seriesmart.regional.spread import approx_area_percentiles
-from tests.support import frame, month, rows_of, run_sql
+from tests.support import frame, month, observed, rows_of, run_sql
 
 
 def test_load_counts_are_within_five_percent(spark, medium_dir):
@@ -29,6 +29,14 @@ def test_load_counts_are_within_five_percent(spark, medium_dir):
         np.testing.assert_allclose(result[name], expected[name], rtol=0.05)
 
 
+def test_load_counts_skip_unusable_rows_and_count_repeats_once(spark):
+    keys = [("", month(0)), ("", month(0)), ("AA", month(0)), (None, month(1)), ("AA", None)]
+    rows = observed(spark, *((run_id, *key, None) for run_id in (1, 2) for key in keys), (2, "AA", month(1), 1.0))
+    assert rows_of(fetching.approx_load_counts(fetching.load_sketches(rows))) == Counter(
+        [("AA", 1, 3, 2, 2), ("AA", 2, 4, 2, 3), ("AA", None, 7, 2, 3), (None, None, 7, 2, 3)]
+    )
+
+
 def test_hot_series_stand_out_among_far_more_than_the_sketch_tracks(spark):
     series = """
         CASE WHEN place < 60000 THEN 'third' WHEN place < 61000 THEN 'just in' WHEN place < 61799 THEN 'just out'

@@ -251,3 +251,12 @@ def test_the_command_line_from_lists_to_a_database(spark, warehouse, lists_folde
     exported = partial(spark.read.jdbc, database.url)
     labelled = exported("fact").join(exported("dim_area"), "area_id")
     assert rows_of(labelled, "area_text", "date", "data") == Counter([("North", OLD, 1.0)])
+
+
+def test_the_command_line_adopts_only_files_with_the_right_columns(warehouse, tmp_path):
+    path = str(tmp_path / "sectors.parquet")
+    pq.write_table(arrow_table(schemas.DIM_SECTOR, [(7, "000", "All", "BB")]), path)
+    with pytest.raises(ValueError, match="measure_id bigint, measure_code string"):
+        cli.main(["adopt", "dim_measure", path, "--warehouse", warehouse.root])
+    cli.main(["adopt", "dim_sector", path, "--warehouse", warehouse.root])
+    assert warehouse.last_id(schemas.DIM_SECTOR) == 7

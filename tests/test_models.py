@@ -198,6 +198,16 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, medium_dir):
     assert (result["distance"] ** 2).sum() < 0.5 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+def test_series_that_peak_in_the_same_month_share_a_cluster(spark):
+    series = {f"{peak} {size}": size * (3 + np.roll(SEASON, peak)) for peak in range(0, 10, 2) for size in (1, 50)}
+    odd = {"flat": np.ones(72), "negative": SEASON - 2, "too short": 3 + SEASON[:30]}
+    result = _pandas(patterns.cluster_seasonal_profiles(points_of(spark, series | odd)), "series")
+    assert list(result["series"]) == list(series)
+    assert list(result["cluster_no"][::2]) == list(result["cluster_no"][1::2])
+    assert set(result["cluster_no"]) == set(range(5))
+    np.testing.assert_allclose(result["distance"], 0, atol=1e-9)
+
+
 def test_common_factors_are_the_leading_singular_vectors(spark):
     logs = np.random.default_rng(5).normal(size=(30, 48)).cumsum(axis=1)
     series = {str(number): np.exp(own) for number, own in enumerate(logs)} | {"flat": np.ones(48)}

@@ -26,6 +26,15 @@ def test_ids_are_dense_and_follow_code_points(spread_spark, partitions):
     assert numbered.last_id == 2**40 + len(codes)
 
 
+def test_ids_stay_the_same_when_shuffle_output_is_lost(spread_spark):
+    rows = spread_spark.range(5000).selectExpr("id * 7919 % 5000 AS code").distinct()
+    numbered = numbering.assign_surrogate_keys(rows, "id", ["code"]).rows
+    # This is what Spark itself does when it loses an executor.
+    environment = spread_spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered) == Counter((code + 1, code) for code in range(5000))
+
+
 def test_ranks_and_medians_of_groups_that_span_blocks(spread_spark):
     chance = random.Random(1)
     sizes = {"huge": 400, None: 61, "pair": 2, "single": 1}
