@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from importlib import import_module
+from inspect import getmembers, isfunction
 
 from seriesmart import schemas
 from seriesmart.operators.catalogue import BATCH_SIZE
@@ -20,6 +22,17 @@ from seriesmart.streaming import runner, sinks
 
 Options = argparse.Namespace
 
+QUERY_PACKAGES = (
+    "plans",
+    "streaming",
+    "sources",
+    "operators",
+    "quality",
+    "revisions",
+    "timeseries",
+    "regional",
+    "models",
+)
 ADOPTABLE = {table.name: table for table in (*schemas.DIMENSIONS, schemas.FACT, schemas.ARCHIVE)}
 STREAMS = {
     "facts": (schemas.OBSERVATIONS, sinks.upsert_facts),
@@ -108,6 +121,22 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     runner.start_stream(warehouse, options.name, stream, sink, options.interval).awaitTermination()
 
 
+def _report(warehouse: Warehouse, options: Options) -> None:
+    """Run a ready-made query on the warehouse, or on a snapshot in its place, and write the result as Parquet."""
+    ready_made_queries()[options.name](warehouse.spark, warehouse.root).write.parquet(options.output)
+
+
+def ready_made_queries() -> dict[str, Callable]:
+    """The public functions of every package's `queries` module, by name."""
+    modules = (import_module(f"seriesmart.{package}.queries") for package in QUERY_PACKAGES)
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _run(options: Options) -> Run:
     time = options.at or datetime.now(UTC)
     return Run.at(time if time.tzinfo else time.replace(tzinfo=UTC))
@@ -171,6 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("inbox")
     command.add_argument("--interval", help="such as '5 minutes'; without it, stop when the inbox is read")
+    command = add(_report)
+    command.add_argument("name", choices=ready_made_queries(), metavar="QUERY", help="one of: %(choices)s")
+    command.add_argument("output", help="a folder that doesn't exist yet")
     return parser
 
 

@@ -6,6 +6,8 @@ part is a Gaussian process over the series' own dates, so gaps and quarterly ser
 The variances are chosen one after the other by likelihood, and outliers and shifts by their t-values.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,6 +28,8 @@ VARIANCES = {
 # The variance that leaves the starting level, slope and season free.
 DIFFUSE = 1e5
 CRITICAL_T = 5.0
+# A fit takes the cube of its length, so a series of over fifty years is fitted span by span.
+SPAN_POINTS = 600
 
 PARTS = ("trend", "seasonal", "calendar", "level_shift", "outlier", "adjusted")
 
@@ -57,9 +61,9 @@ def _adjust(months: np.ndarray, data: np.ndarray) -> tuple:
     is_multiplicative = np.mean(data > 0) > 0.9 and not (data < 0).any()
     # A stray zero becomes a very low value, which the model then takes out as an outlier.
     values = np.log(np.where(data > 0, data, np.median(data) / 1e3)) if is_multiplicative else data
-    centre = np.median(values)
-    trend, seasonal, calendar, level_shift, outlier = _decompose(values - centre, _kernels(months))
-    trend = trend + level_shift + centre
+    spans = np.array_split(np.arange(len(values)), math.ceil(len(values) / SPAN_POINTS))
+    trend, seasonal, calendar, jumps, outlier = np.hstack([_decompose(months[span], values[span]) for span in spans])
+    level_shift = jumps.cumsum()
     if not is_multiplicative:
         return False, trend, seasonal, calendar, level_shift, outlier, data - seasonal - calendar
     factors = np.exp([trend, seasonal, calendar, level_shift])
@@ -97,8 +101,10 @@ def _calendar_regressors(months: np.ndarray, period: int) -> np.ndarray:
     return np.column_stack([(weekdays - 2.5 * (days - weekdays)) / 3, leap_day])
 
 
-def _decompose(values: np.ndarray, kernels: Kernels) -> tuple[np.ndarray, ...]:
-    """Trend, season, calendar, shifts and outliers. Gross errors go first, or they would set the variances."""
+def _decompose(months: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Rows of trend, season, calendar, jumps and outliers. Gross errors go first, or they would set the variances."""
+    kernels, centre = _kernels(months), np.median(values)
+    values = values - centre
     variances = {name: start for name, (start, _) in VARIANCES.items()}
     covariance = sum(variances.get(name, 1) * kernel for name, kernel in kernels.items())
     cleaned = values - sum(_find_breaks(values, np.linalg.inv(covariance)))
@@ -115,7 +121,8 @@ def _decompose(values: np.ndarray, kernels: Kernels) -> tuple[np.ndarray, ...]:
     def part(*names: str) -> np.ndarray:
         return sum(variances.get(name, 1) * (kernels[name] @ weights) for name in names)
 
-    return part("line", "slope", "level"), part("fixed_season", "moving_season"), part("calendar"), shift, outlier
+    trend, jumps = centre + part("line", "slope", "level") + shift, np.diff(shift, prepend=0)
+    return np.array([trend, part("fixed_season", "moving_season"), part("calendar"), jumps, outlier])
 
 
 def _deviance(values: np.ndarray, covariance: np.ndarray) -> float:

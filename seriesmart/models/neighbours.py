@@ -28,6 +28,8 @@ TRIAL_SERIES = 400
 # The most similarities held in memory at once.
 BLOCK_ENTRIES = 1 << 22
 
+MATCHES = "series string, neighbour string, correlation double, cell int"
+
 
 def similar_series(
     points: DataFrame, first: date, last: date, k: int = 5, tolerance: float = 0.02, recall: float = 0.97
@@ -50,24 +52,28 @@ def nearest_neighbours(
     A share of about `recall` of the rows is within `tolerance` of what an exact search finds at that rank.
     """
     vectors = materialize(vectors)
-    # Of identical vectors, any k + 1 answer every search as well as all of them would.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("series"))
+    # Of vectors that agree to six decimals, any k + 1 answer every search as well as all of them would.
+    copies = Window.partitionBy(F.expr("transform(vector, x -> int(rint(x * 1e6)))")).orderBy("series")
+    copy_no = F.row_number().over(copies)
     candidates = materialize(vectors.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"))
     n_candidates = candidates.count()
     if n_candidates < 2:
         return vectors.selectExpr("series", "0 AS rank_no", "series AS neighbour", "0D AS correlation").limit(0)
     n_centres = min(math.ceil(n_candidates / cell_size), MAX_CENTRES)
-    centres = _draw(candidates.where("copy_no = 1"), n_centres, seed=1)
+    centres = _draw(candidates.where("copy_no = 1"), n_centres, n_candidates / (k + 1), seed=1)
     shared = vectors.sparkSession.sparkContext.broadcast(np.stack(centres["vector"]))
     filed = materialize(_into_cells(candidates, shared, 1))
-    probes = _probes_needed(_draw(vectors, TRIAL_SERIES, seed=2), filed, shared, k, tolerance, recall)
+    trial = _draw(vectors, TRIAL_SERIES, n_candidates, seed=2)
+    probes = _probes_needed(trial, filed, shared, k, tolerance, recall)
     return _best(_search(vectors, filed, shared, probes, k, shard_size), k)
 
 
-def _draw(vectors: DataFrame, count: int, seed: int) -> pd.DataFrame:
-    """`count` series chosen by hash, so that the choice doesn't depend on partitioning."""
-    drawn = vectors.select("series", "vector").orderBy(F.xxhash64(F.lit(seed), "series")).take(count)
-    return pd.DataFrame(drawn, columns=["series", "vector"])
+def _draw(vectors: DataFrame, count: int, at_least: float, seed: int) -> pd.DataFrame:
+    """`count` of `at_least` that many series, chosen by hash so that partitioning doesn't matter."""
+    ticket = F.expr(f"xxhash64({seed}, series) / pow(2, 64) + 0.5")
+    # Without this generous cut, every task would hand in `count` rows of its own.
+    likely = vectors.where(ticket <= (2 * count + 100) / at_least).select("series", "vector")
+    return pd.DataFrame(likely.orderBy(ticket).take(count), columns=likely.columns)
 
 
 def _top(left: np.ndarray, right: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,9 +104,6 @@ def _matches(searchers: pd.DataFrame, candidates: pd.DataFrame, count: int) -> p
     return matches[matches["series"] != matches["neighbour"]]
 
 
-MATCHES = "series string, neighbour string, correlation double, cell int"
-
-
 def _best(matches: DataFrame, count: int) -> DataFrame:
     nearest_first = Window.partitionBy("series").orderBy(F.desc("correlation"), "neighbour")
     return matches.withColumn("rank_no", F.row_number().over(nearest_first)).where(f"rank_no <= {count}")

@@ -15,7 +15,7 @@ MAX_AGE = 3
 MIN_EXAMPLES = 20
 
 
-def predict_revisions(observations: DataFrame, series: DataFrame, run_id: int) -> DataFrame:
+def predict_revisions(observations: DataFrame, series: DataFrame, run_id: int | None) -> DataFrame:
     """For each series in run `run_id`: its newest date, that `first_estimate`, and its `predicted` successor.
 
     Early estimates lean one way by measure. The prediction applies the median revision that newest figures
@@ -43,7 +43,7 @@ def predict_revisions(observations: DataFrame, series: DataFrame, run_id: int) -
 
 
 def backtest_revisions(observations: DataFrame, series: DataFrame) -> DataFrame:
-    """Predictions from the last run but one, beside the `actual` values of the last."""
+    """Predictions from the last run but one, beside the `actual` values of the last; none without two runs."""
     runs = observations.select("run_id").distinct().orderBy(F.desc("run_id")).take(2)
     last, previous = (runs[0].run_id, runs[1].run_id) if len(runs) == 2 else (None, None)
     actuals = estimates(observations.where(F.col("run_id") == last)).where("data > 0")

@@ -1,5 +1,6 @@
 """The jobs that fill staging: from a source, or from a log of its responses. Failures are set aside."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ from seriesmart.sources.files import materialize
 from seriesmart.sources.warehouse import Update, Warehouse
 from seriesmart.sources.wide import unpivot_series
 
+log = logging.getLogger(__name__)
+
 STAGED_RUN = "staged_run"
 
 
@@ -76,14 +79,15 @@ def stage_observations(update: Update, points: DataFrame, run: Run) -> DataFrame
 def set_aside(update: Update, answers: Answers) -> None:
     """Append the dead letters and rejected points of a source's answers to their tables."""
     if answers.dead_letters is not None:
-        update.append(schemas.DEAD_LETTERS, answers.dead_letters)
+        if n_failed := update.append(schemas.DEAD_LETTERS, answers.dead_letters).count():
+            log.warning("%d series were in failed requests and went to the dead letters", n_failed)
     if answers.rejected_points is not None:
         update.append(schemas.REJECTED_POINTS, answers.rejected_points)
 
 
-def stage_responses(warehouse: Warehouse, log: DataFrame) -> DataFrame:
+def stage_responses(warehouse: Warehouse, logged: DataFrame) -> DataFrame:
     """Replace the response staging table with the usable points of logged responses, parsing each once."""
-    parsed = materialize(responses.parse_log(log))
+    parsed = materialize(responses.parse_log(logged))
     decoded = responses.decode_responses(parsed)
     with warehouse.update() as update:
         staged, _, _ = run_together(

@@ -165,7 +165,8 @@ def save_changes(update: Update, keyed: DataFrame, order_by: Order, run_ids: Seq
     )
     counts = {outcome: sum(folder[f"n_{outcome}"] for folder in by_folder) for outcome in merging.OUTCOMES}
     folders = [(folder.prefix, folder.year) for folder in by_folder]
-    log.info("runs %s rewrite %d fact folders for these outcomes: %s", list(run_ids), len(folders), counts)
+    summary = ", ".join(f"{counts[outcome]} {outcome}" for outcome in ("new", *merging.CHANGED_OUTCOMES))
+    log.info("runs %s change %d fact folders: %s", list(run_ids), len(folders), summary)
     update.mark(PENDING_MERGE, {"folders": folders, "block_sizes": list(sizes.items()), "last_fact_id": last_fact_id})
     update.mark(LOADED_RUNS, [*loaded_runs(update.warehouse), *run_ids])
     update.set_last_id(FACT, last_fact_id + counts["new"])

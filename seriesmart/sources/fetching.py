@@ -1,5 +1,6 @@
 """Sources that answer request batches: a remote service called from the executors, or a table."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
@@ -14,10 +15,11 @@ from seriesmart.operators.observations import RELEASE_ORDER, filter_year_range,
 from seriesmart.runs import Run, YearRange
 from seriesmart.schemas import REQUESTS
 from seriesmart.sources import responses
-from seriesmart.sources.files import materialize
+from seriesmart.sources.files import materialize, scratch_folder
 
 REQUEST_KEY = ["prefix", "start_year", "end_year", "batch_id"]
 ANSWER_COLUMNS = [*REQUEST_KEY, "point_no", "series", "date", "data"]
+FETCHED = f"{REQUESTS.ddl}, body string, error string"
 
 # Takes series codes, a first and a last year, and returns a JSON body; raises if the request fails.
 Fetch = Callable[[Sequence[str], int, int], str]
@@ -54,19 +56,24 @@ def fetch_series(requests: DataFrame, fetch: Fetch, connections: int) -> DataFra
                 yield frame.iloc[[place]].assign(body=[body], error=[error])
 
     spread = requests.select(*REQUESTS.columns).repartition(connections, *REQUEST_KEY)
-    fetched = spread.mapInPandas(call, f"{REQUESTS.ddl}, body string, error string")
+    fetched = spread.mapInPandas(call, FETCHED)
     return fetched.withColumn("error", mask_credentials("error"))
 
 
 @dataclass(frozen=True)
 class ServiceSource:
-    """A remote service, reached through `fetch` from at most `connections` tasks at a time."""
+    """A remote service, reached through `fetch` from at most `connections` tasks at a time.
+
+    Paced fetching takes hours, so it goes in waves that are saved one by one. A lost executor then costs
+    about `requests_per_task` repeated requests.
+    """
 
     fetch: Fetch
     connections: int = 1
+    requests_per_task: int = 2000
 
     def answer(self, requests: DataFrame, run: Run, years: YearRange) -> Answers:
-        fetched = fetch_series(requests, self.fetch, self.connections).withColumns(
+        fetched = self._fetch_in_waves(requests).withColumns(
             {"response_id": F.monotonically_increasing_id(), "run_id": F.lit(run.run_id)}
         )
         log = materialize(responses.parse_bodies(stamp_audit_time(fetched, "fetched_at", run.time)))
@@ -77,6 +84,15 @@ class ServiceSource:
             responses.rejected_points(decoded),
         )
 
+    def _fetch_in_waves(self, requests: DataFrame) -> DataFrame:
+        n_waves = max(1, math.ceil(requests.count() / (self.connections * self.requests_per_task)))
+        wave_of_request = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(n_waves))
+        folder = scratch_folder(requests.sparkSession, "responses")
+        for wave in range(n_waves):
+            fetched = fetch_series(requests.where(wave_of_request == wave), self.fetch, self.connections)
+            fetched.write.mode("append").parquet(folder)
+        return requests.sparkSession.read.schema(FETCHED).parquet(folder)
+
 
 @dataclass(frozen=True)
 class TableSource:

@@ -22,16 +22,14 @@ def http_fetch(
 ) -> Fetch:
     """A `fetch` that posts `{"series": [...], "start_year": ..., "end_year": ...}` to `url?key=...`.
 
-    Each task waits `pause_seconds` after a request, failed or not, before its next one. The key lives only
-    in the returned function and is removed from the text of any failure.
+    It waits `pause_seconds` before each request. The key lives only in the returned function and is
+    removed from the text of any failure.
     """
     address = f"{url}{'&' if '?' in url else '?'}key={quote_plus(access_key)}"
     secrets = [text for text in (quote_plus(access_key), access_key) if text]
-    ready_at = 0.0
 
     def fetch(series: Sequence[str], start_year: int, end_year: int) -> str:
-        nonlocal ready_at
-        time.sleep(max(0.0, ready_at - time.time()))
+        time.sleep(pause_seconds)
         payload = json.dumps({"series": list(series), "start_year": start_year, "end_year": end_year})
         try:
             request = Request(address, payload.encode(), {"Content-Type": "application/json"})
@@ -42,7 +40,5 @@ def http_fetch(
             for secret in secrets:
                 message = message.replace(secret, MASK)
             raise ConnectionError(message) from None
-        finally:
-            ready_at = time.time() + pause_seconds
 
     return fetch

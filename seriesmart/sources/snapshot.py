@@ -1,7 +1,8 @@
 """A snapshot: one folder with the code lists, the fetch logs and the warehouse tables as Parquet.
 
 The ready-made queries in each package's `queries` module take a session and such a folder. They never
-change it: those that load or repair do so in a scratch warehouse.
+change it: those that load or repair do so in a scratch warehouse. The reports that need only facts and
+dimensions also take the folder of a warehouse.
 """
 
 from datetime import UTC, datetime
@@ -31,7 +32,10 @@ STORED_AS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the snapshot, under its declared schema."""
+    """One table of the snapshot under its declared schema, or its counterpart if the folder is a warehouse."""
+    for table, stored_as in STORED_AS.items():
+        if name == stored_as and (warehouse := Warehouse(spark, data_dir)).has_table(table):
+            return warehouse.read(table).select(*schemas.SNAPSHOT_TABLES[name].columns)
     return spark.read.schema(schemas.SNAPSHOT_TABLES[name].ddl).parquet(f"{data_dir}/{name}.parquet")
 
 

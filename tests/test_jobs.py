@@ -236,7 +236,7 @@ def test_archiving_and_repairing_an_inherited_table_happen_once(spark, warehouse
     assert warehouse.last_id(FACT) == 3
 
 
-def test_the_command_line_from_lists_to_a_database(spark, warehouse, lists_folder, tmp_path):
+def test_the_command_line_from_lists_to_a_database_and_a_report(spark, warehouse, lists_folder, tmp_path):
     mirror, database = str(tmp_path / "mirror"), embedded_database(spark)
     observed(spark, (1, NORTH, OLD, 1.0), (1, NORTH, THIS_YEAR, 2.0), (1, FARMS, OLD, 3.0)).write.parquet(mirror)
     (tmp_path / "address").write_text(database.url + "\n")
@@ -244,6 +244,7 @@ def test_the_command_line_from_lists_to_a_database(spark, warehouse, lists_folde
         f"dimensions --lists {lists_folder}",
         f"load AA --lists {lists_folder} --observations {mirror} --start-year 2000 --at 2024-05-01",
         f"export {tmp_path / 'address'}",
+        f"report series_coverage {tmp_path / 'coverage'}",
     )
     for command in commands:
         cli.main([*command.split(), "--warehouse", warehouse.root])
@@ -251,6 +252,8 @@ def test_the_command_line_from_lists_to_a_database(spark, warehouse, lists_folde
     exported = partial(spark.read.jdbc, database.url)
     labelled = exported("fact").join(exported("dim_area"), "area_id")
     assert rows_of(labelled, "area_text", "date", "data") == Counter([("North", OLD, 1.0)])
+    coverage = spark.read.parquet(str(tmp_path / "coverage"))
+    assert rows_of(coverage, "status") == Counter({("active",): 1, ("unpublished",): 3})
 
 
 def test_the_command_line_adopts_only_files_with_the_right_columns(warehouse, tmp_path):

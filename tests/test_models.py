@@ -72,6 +72,12 @@ def test_adjustment_recovers_planted_parts(spark):
     np.testing.assert_allclose(result["flat"]["adjusted"], 5)
 
 
+def test_a_very_long_series_is_adjusted_whole(spark):
+    centuries = np.tile(100 * np.exp(0.1 * SEASON[:12]), 150)
+    result = _pandas(adjustment.model_based_adjustment(points_of(spark, {"long": centuries})))
+    np.testing.assert_allclose(result["adjusted"], np.full(len(centuries), 100), rtol=1e-4)
+
+
 def test_forecasts_beat_repeating_last_year(spark, medium_dir):
     result = _pandas(queries.forecast_series(spark, medium_dir))
     unbroken = f"""
@@ -154,7 +160,8 @@ def test_neighbours_are_close_to_an_exact_search_even_with_many_copies(spark):
     chance = np.random.default_rng(3)
     kinds = chance.normal(size=(12, 36))
     clustered = kinds[chance.integers(12, size=700)] + chance.normal(0, 0.7, (700, 36))
-    vectors = _unit(np.vstack([clustered, chance.normal(size=(300, 36)), np.tile(kinds[0], (500, 1))]))
+    scaled_copies = np.outer(chance.uniform(1, 9, 500), kinds[0])
+    vectors = _unit(np.vstack([clustered, chance.normal(size=(300, 36)), scaled_copies]))
     rows = frame(spark, "series string, vector array<double>", [(str(n), own) for n, own in enumerate(vectors)])
     found = neighbours.nearest_neighbours(rows, k=5, tolerance=0.02, recall=0.97, cell_size=50, shard_size=100)
     result = _pandas(found).astype({"series": int, "neighbour": int}).sort_values(["series", "rank_no"])

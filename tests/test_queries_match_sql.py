@@ -1,20 +1,19 @@
 """Every ready-made query against its SQL, on a snapshot with awkward rows added and on an empty one."""
 
-import importlib
-import inspect
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from seriesmart.cli import QUERY_PACKAGES, ready_made_queries
 from seriesmart.schemas import SNAPSHOT_TABLES
 from tests.awkward import AWKWARD_ROWS
 from tests.support import assert_same_table, run_sql, write_snapshot
 
-WITH_SQL = ("plans", "streaming", "sources", "operators", "quality", "revisions", "timeseries", "regional")
-
 # The queries that split hot keys or number rows across blocks only when tables are too large to broadcast.
 PLANNED_BY_SIZE = (
     "refresh_warehouse",
@@ -32,19 +31,13 @@ PLANNED_BY_SIZE = (
     "stream_load_monitor",
 )
 
-
-def _queries(package: str) -> dict[str, Callable]:
-    module = importlib.import_module(f"seriesmart.{package}.queries")
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
-
-
-QUERIES = {name: query for package in (*WITH_SQL, "models") for name, query in _queries(package).items()}
+QUERIES = ready_made_queries()
 SQL = {
-    name: sql
-    for package in WITH_SQL
-    for name in _queries(package)
-    if (sql := getattr(importlib.import_module(f"seriesmart.{package}.sql"), name.upper(), None))
+    constant.lower(): sql
+    for package in QUERY_PACKAGES
+    if find_spec(f"seriesmart.{package}.sql")
+    for constant, sql in vars(import_module(f"seriesmart.{package}.sql")).items()
+    if constant.lower() in QUERIES
 }
 CASES = [
     *(("awkward", name) for name in QUERIES),

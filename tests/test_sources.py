@@ -87,7 +87,8 @@ def test_a_service_is_asked_once_per_batch_and_failures_are_set_aside(spark, tmp
 
     batches = [("AA", batch_id, codes, 2023, 2024) for batch_id, codes in enumerate([["A"], ["B", "C"], ["D"]])]
     requests = frame(spark, schemas.REQUESTS, batches)
-    answers = ServiceSource(fetch, connections=2).answer(requests, Run(7, moment(1)), YearRange(2023, 2024))
+    source = ServiceSource(fetch, connections=2, requests_per_task=1)
+    answers = source.answer(requests, Run(7, moment(1)), YearRange(2023, 2024))
 
     assert rows_of(answers.points, "series", "date", "data") == Counter([("A", date(2023, 1, 1), 1.5)])
     masked = "OSError: refused for key=***&retry=no"
@@ -115,7 +116,7 @@ def test_the_client_pauses_between_requests_and_hides_its_key(monkeypatch):
     assert fetch(["B"], 2023, 2024) == '{"series": []}'
     assert requests[1].full_url.endswith("?key=made+up%2Fkey")
     assert json.loads(requests[1].data) == {"series": ["B"], "start_year": 2023, "end_year": 2024}
-    assert pauses == [0, pytest.approx(service.PAUSE_SECONDS, abs=1)]
+    assert pauses == [service.PAUSE_SECONDS] * 2
 
 
 def test_exporting_twice_gives_the_same_table(spark):
