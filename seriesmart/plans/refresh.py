@@ -1,9 +1,9 @@
 """Applying staged rows to the star schema, in two published steps.
 
 `begin_load` compares the staged rows with the facts once and saves what must change, together with the
-archive, the new dates and the quarantined rows. `finish_load` needs only that saved change set, and
-rewrites the fact folders that it touches. A load that stops in between leaves the old facts readable and
-is finished by whichever job next writes facts.
+archive, the new dates and the quarantined rows. `finish_load` needs only that saved change set. It
+rewrites the folders in which a stored fact changes, and adds a file to those that only gain new facts.
+A load that stops in between leaves the old facts readable and is finished by whichever job next writes facts.
 """
 
 import logging
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators import facts as merging
+from seriesmart.operators.joins import fits_broadcast
 from seriesmart.operators.keys import fill_missing_keys, series_keys
 from seriesmart.operators.numbering import Order, block_sizes, position_of_slot, with_slots
 from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, newest_values
@@ -104,9 +105,9 @@ def finish_load(warehouse: Warehouse) -> None:
         if has_inherited_facts(warehouse):
             update.replace(FACT, merging.upsert_fact(facts, changes, inherited=True))
             update.mark(INHERITED_FACTS, False)
-        elif folders := pending["folders"]:
-            merged = merging.upsert_fact(facts.where(in_folders(folders)), changes)
-            update.replace_partitions(FACT, merged, folders)
+        elif pending["block_sizes"]:
+            merged = merging.upsert_fact(facts.where(_in_folders(pending["folders"])), changes)
+            update.replace_partitions(FACT, merged, pending["folders"])
         update.mark(PENDING_MERGE, None)
 
 
@@ -164,24 +165,16 @@ def save_changes(update: Update, keyed: DataFrame, order_by: Order, run_ids: Seq
         partial(update.warehouse.last_id, FACT),
     )
     counts = {outcome: sum(folder[f"n_{outcome}"] for folder in by_folder) for outcome in merging.OUTCOMES}
-    folders = [(folder.prefix, folder.year) for folder in by_folder]
+    stored = [f"n_{outcome}" for outcome in merging.OUTCOMES if outcome != "new"]
+    folders = [(folder.prefix, folder.year) for folder in by_folder if any(folder[name] for name in stored)]
     summary = ", ".join(f"{counts[outcome]} {outcome}" for outcome in ("new", *merging.CHANGED_OUTCOMES))
-    log.info("runs %s change %d fact folders: %s", list(run_ids), len(folders), summary)
+    log.info("runs %s rewrite %d fact folders: %s", list(run_ids), len(folders), summary)
     update.mark(PENDING_MERGE, {"folders": folders, "block_sizes": list(sizes.items()), "last_fact_id": last_fact_id})
     update.mark(LOADED_RUNS, [*loaded_runs(update.warehouse), *run_ids])
     update.set_last_id(FACT, last_fact_id + counts["new"])
     return ChangeSet(written.withColumn("position", position_of_slot(sizes)), counts)
 
 
-def in_folders(folders: Sequence[tuple[str, int]]) -> Column:
-    """A partition filter for the given (prefix, year) folders of the fact table."""
-    years_of: dict[str, list[int]] = {}
-    for prefix, year in folders:
-        years_of.setdefault(prefix, []).append(year)
-    tests = ((F.col("prefix") == prefix) & F.col("year").isin(years) for prefix, years in years_of.items())
-    return reduce(or_, tests)
-
-
 def facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """The current facts that a load can change: those it may restate, and those that lack a key.
 
@@ -199,4 +192,18 @@ def facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     if not years:
         return facts.where(merging.MISSES_A_KEY)
     restated = F.col("year").isin(years) & F.col("series").between(first, last)
-    return facts.where(restated).unionByName(facts.where(merging.MISSES_A_KEY).where(~restated))
+    within = facts.where(restated)
+    # A backfill has few series in all years. Picking them out by broadcast spares the rest a shuffle.
+    codes = usable.selectExpr("series", "true AS is_staged").distinct()
+    if fits_broadcast(codes):
+        within = within.join(codes, "series", "left").where(f"is_staged OR {merging.MISSES_A_KEY}").drop("is_staged")
+    return within.unionByName(facts.where(merging.MISSES_A_KEY).where(~restated))
+
+
+def _in_folders(folders: Sequence[tuple[str, int]]) -> Column:
+    """A partition filter for the given (prefix, year) folders of the fact table."""
+    years_of: dict[str, list[int]] = {}
+    for prefix, year in folders:
+        years_of.setdefault(prefix, []).append(year)
+    tests = ((F.col("prefix") == prefix) & F.col("year").isin(years) for prefix, years in years_of.items())
+    return reduce(or_, tests, F.lit(False))

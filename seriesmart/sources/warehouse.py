@@ -9,6 +9,7 @@ import copy
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from seriesmart.schemas import Table
 from seriesmart.sources import files
 
-# A stream appends a folder per portion. At this many, they are gathered into one.
+# Every append adds a folder. When a table or one of its partitions has this many, they are gathered into one.
 MAX_APPENDED_FOLDERS = 100
 
 _PUBLISHING = threading.RLock()
@@ -163,10 +164,9 @@ class Update:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table."""
-        kept = self.state["folders"].get(table.name, [])
-        if len(kept) >= MAX_APPENDED_FOLDERS and not table.partition_by:
-            kept = self._write(table, self.warehouse._read_folders(table, kept).hint("rebalance"))
-        return self._set_folders(table, kept, self._write(table, rows))
+        written = self._write(table, rows)
+        self.state["folders"][table.name] = self._gathered(table) + written
+        return self.warehouse._read_folders(table, written)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. They may be derived from the table itself."""
@@ -174,13 +174,13 @@ class Update:
         return self.append(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[tuple]) -> DataFrame:
-        """Put `rows` in place of the given partitions, which they must all lie in, and keep the others."""
+        """Put `rows` in place of the given partitions. Rows of any other partition are added to it."""
         if table.name in self.state["adopted"]:
             raise ValueError(f"adopted table {table.name} has no folders yet and must be replaced whole")
         replaced = {tuple("" if value is None else str(value) for value in values) for values in partitions}
         leaves = self.warehouse._leaves(table, self.state["folders"].get(table.name, []))
-        kept = [leaf for leaf in leaves if _partition_of(leaf) not in replaced]
-        return self._set_folders(table, kept, self._write(table, rows))
+        self.state["folders"][table.name] = [leaf for leaf in leaves if _partition_of(leaf) not in replaced]
+        return self.append(table, rows)
 
     def clear(self, table: Table) -> None:
         self.state["adopted"].pop(table.name, None)
@@ -194,9 +194,18 @@ class Update:
         """Record the highest id given out, which spares later jobs a scan of the table."""
         self.mark(f"last_id/{table.name}", last_id)
 
-    def _set_folders(self, table: Table, kept: list[str], written: list[str]) -> DataFrame:
-        self.state["folders"][table.name] = kept + written
-        return self.warehouse._read_folders(table, written)
+    def _gathered(self, table: Table) -> list[str]:
+        """The table's folders, after rewriting as one those of any partition that has too many."""
+        folders = self.state["folders"].get(table.name, [])
+        if len(folders) < MAX_APPENDED_FOLDERS:
+            return folders
+        leaves = list(self.warehouse._leaves(table, folders))
+        counts = Counter(map(_partition_of, leaves))
+        crowded = {leaf for leaf in leaves if counts[_partition_of(leaf)] >= MAX_APPENDED_FOLDERS}
+        if not crowded:
+            return leaves
+        rows = self.warehouse._read_folders(table, sorted(crowded)).hint("rebalance", *table.partition_by)
+        return [leaf for leaf in leaves if leaf not in crowded] + self._write(table, rows)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"version=v{self.version:09d}-{uuid.uuid4().hex[:12]}"

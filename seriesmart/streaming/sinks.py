@@ -23,6 +23,9 @@ RESPONSE_ORDER = ("run_id", "response_id", "point_no")
 FILE_ORDER = ["year", *SERIES_DATE]
 HOUR_OF_DATASET = ["prefix", "hour_start"]
 
+# A year is sparse in a portion if it has less than this share of its rows.
+SPARSE_SHARE = 0.02
+
 
 def live_facts(warehouse: Warehouse) -> DataFrame:
     """The streamed fact table. Until the first portion arrives, that is the loaded facts without a run."""
@@ -48,7 +51,7 @@ def log_revisions(update: Update, observations: DataFrame) -> None:
 
     A late row can add, alter or cancel entries, so the log of the touched years is derived afresh.
     """
-    years = _years(observations.where(HAS_KEY))
+    years = _years_to_rewrite(update, schemas.VINTAGES, observations.where(HAS_KEY))
     both = _beside_stored(update, schemas.VINTAGES, years, staged.vintages(observations))
     by_run = Window.partitionBy(*FILE_ORDER).orderBy("run_id")
     linked = staged.keep_last(both, [*FILE_ORDER, "run_id"], ["obs_id"]).withColumns(
@@ -96,13 +99,23 @@ def _start_live_facts(update: Update, observations: DataFrame) -> None:
 
 
 def _merge_newest(update: Update, table: Table, rows: DataFrame, order_by: Sequence[str]) -> None:
-    years = _years(rows)
+    years = _years_to_rewrite(update, table, rows)
     both = _beside_stored(update, table, years, staged.last_write_wins(rows, order_by))
     _replace_years(update, table, years, staged.keep_last(both, FILE_ORDER, order_by))
 
 
-def _years(rows: DataFrame) -> list[int]:
-    return rows.agg(F.collect_set(F.year("date"))).first()[0]
+def _years_to_rewrite(update: Update, table: Table, rows: DataFrame) -> list[int]:
+    """The years in which a portion may replace stored rows. Its rows of other years are simply added.
+
+    A new series brings a few rows for every past year, so such sparse years are checked for a stored key.
+    """
+    if not update.warehouse.has_rows(table):
+        return []
+    counts = dict(rows.groupBy(F.year("date")).count().collect())
+    sparse = [year for year, n_rows in counts.items() if n_rows < SPARSE_SHARE * sum(counts.values())]
+    keys = rows.where(F.year("date").isin(sparse)).select(*SERIES_DATE).distinct()
+    matched = update.warehouse.read(table).where(F.col("year").isin(sparse)).join(keys, SERIES_DATE, "left_semi")
+    return sorted(counts.keys() - sparse | {year for (year,) in matched.select("year").distinct().collect()})
 
 
 def _beside_stored(update: Update, table: Table, years: list[int], winners: DataFrame) -> DataFrame:

@@ -103,6 +103,17 @@ def test_loads_change_only_their_own_folders_and_happen_once(spark, warehouse, l
     assert "prefix=AA/year=2024" in rewritten
 
 
+def test_new_facts_join_their_folder_without_rewriting_it(spark, warehouse):
+    refresh.refresh_warehouse(warehouse, observed(spark, (1, NORTH, OLD, 1.0)), _run(1))
+    before = _files(warehouse, FACT)
+    refresh.refresh_warehouse(warehouse, observed(spark, (2, SOUTH, OLD, 2.0), (2, NORTH, OLD, 1.0)), _run(2))
+    assert before < _files(warehouse, FACT)
+
+    refresh.refresh_warehouse(warehouse, observed(spark, (3, SOUTH, OLD, 3.0)), _run(3))
+    assert len(_files(warehouse, FACT)) == 1
+    assert rows_of(warehouse.read(FACT), "fact_id", "data") == Counter([(1, 1.0), (2, 3.0)])
+
+
 def test_a_stopped_load_is_finished_by_the_next_and_keys_are_filled_once_known(spark, warehouse, lists_folder):
     unusable = [(1, None, OLD, 7.0), (1, NORTH, None, 8.0)]
     refresh.refresh_warehouse(warehouse, observed(spark, (1, NORTH, OLD, 1.0), *unusable), _run(1))

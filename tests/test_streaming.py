@@ -37,6 +37,18 @@ def test_a_late_row_never_replaces_a_newer_one(spark, warehouse, deliver):
     assert rows_of(warehouse.read(schemas.REJECTED_ROWS), "data") == Counter([(3.0,)])
 
 
+def test_a_sparse_year_is_rewritten_only_if_it_restates_a_key(spark, warehouse, deliver):
+    deliver(sinks.upsert_facts, observed(spark, (1, "AA", month(0), 1.0), (1, "AA", month(12), 1.0)))
+    before = set(sinks.live_facts(warehouse).inputFiles())
+    recent = [(2, "AA", month(48), 4.0)] * 100
+    deliver(sinks.upsert_facts, observed(spark, (2, "BB", month(0), 2.0), (2, "AA", month(12), 3.0), *recent))
+
+    facts = sinks.live_facts(warehouse)
+    assert rows_of(facts, "year", "data") == Counter([(2020, 1.0), (2020, 2.0), (2021, 3.0), (2024, 4.0)])
+    (kept,) = before & set(facts.inputFiles())
+    assert "year=2020" in kept
+
+
 def test_late_rows_alter_and_cancel_log_entries(spark, warehouse, deliver):
     rows = observed(
         spark,

@@ -42,6 +42,16 @@ def test_many_small_appends_are_gathered(spark, warehouse, monkeypatch):
     assert len({Path(path).parent for path in members.inputFiles()}) == 2
 
 
+def test_only_a_crowded_partition_is_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("seriesmart.sources.warehouse.MAX_APPENDED_FOLDERS", 2)
+    for series_id, prefix in enumerate(["quiet", "busy", "busy", "other"]):
+        with warehouse.update() as update:
+            update.append(FACT, _facts(spark, (prefix, series_id, date(2023, 1, 1))))
+    facts = warehouse.read(FACT)
+    assert (facts.count(), len(facts.inputFiles())) == (4, 3)
+    assert all("busy" in folder for folder in warehouse.superseded_folders(FACT))
+
+
 def test_a_step_that_fails_publishes_nothing(spark, warehouse):
     with pytest.raises(ZeroDivisionError), warehouse.update() as update:
         update.append(DIM_MEASURE, _members(spark, DIM_MEASURE, 1))
