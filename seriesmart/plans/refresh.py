@@ -16,10 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators import facts as merging
-from seriesmart.operators.joins import fits_broadcast
+from seriesmart.operators.joins import fits_broadcast, measured
 from seriesmart.operators.keys import fill_missing_keys, series_keys
 from seriesmart.operators.numbering import Order, block_sizes, position_of_slot, with_slots
-from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, newest_values
+from seriesmart.operators.observations import (
+    HAS_KEY,
+    LACKS_KEY,
+    RELEASE_ORDER,
+    newest_values,
+    staged_years,
+    union_batches,
+)
 from seriesmart.plans.dimensions import add_dates, read_dimensions
 from seriesmart.runs import Run
 from seriesmart.schemas import ARCHIVE, DIMENSIONS, FACT, FACT_CHANGES, REJECTED_ROWS, SERIES_DATE
@@ -179,7 +186,8 @@ def facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """The current facts that a load can change: those it may restate, and those that lack a key.
 
     The staged years prune folders. The span of the staged codes and the tests for null prune by Parquet
-    statistics, so other datasets are skipped without trusting a row's prefix to match its series.
+    statistics, so other datasets are skipped without trusting a row's prefix to match its series. In the
+    years that a load only touches, its series are picked out before the shuffle if they can be broadcast.
     """
     facts = warehouse.read(FACT)
     if has_inherited_facts(warehouse):
@@ -188,16 +196,20 @@ def facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     if not warehouse.has_rows(FACT):
         return facts
     usable = staged.where(HAS_KEY)
-    years, first, last = usable.agg(F.collect_set(F.year("date")), F.min("series"), F.max("series")).first()
-    if not years:
+    (dense, sparse), (first, last) = run_together(
+        warehouse.spark, partial(staged_years, usable, facts), usable.agg(F.min("series"), F.max("series")).first
+    )
+    if first is None:
         return facts.where(merging.MISSES_A_KEY)
-    restated = F.col("year").isin(years) & F.col("series").between(first, last)
-    within = facts.where(restated)
-    # A backfill has few series in all years. Picking them out by broadcast spares the rest a shuffle.
-    codes = usable.selectExpr("series", "true AS is_staged").distinct()
-    if fits_broadcast(codes):
-        within = within.join(codes, "series", "left").where(f"is_staged OR {merging.MISSES_A_KEY}").drop("is_staged")
-    return within.unionByName(facts.where(merging.MISSES_A_KEY).where(~restated))
+    codes = measured(usable.where(F.year("date").isin(sparse)).select("series").distinct())
+    if not fits_broadcast(codes):
+        dense, sparse = dense + sparse, []
+    keyed = facts.where(f"NOT ({merging.MISSES_A_KEY})").where(F.col("series").between(first, last))
+    return union_batches(
+        facts.where(merging.MISSES_A_KEY),
+        keyed.where(F.col("year").isin(dense)),
+        keyed.where(F.col("year").isin(sparse)).join(codes, "series", "left_semi"),
+    )
 
 
 def _in_folders(folders: Sequence[tuple[str, int]]) -> Column:

@@ -29,6 +29,7 @@ def replay_runs(warehouse: Warehouse, observations: DataFrame) -> None:
 
     A run's time is that of its last retrieved row. The facts are read and written once however many runs
     there are: each key carries the trail of its values, one per run, from which the archive follows.
+    Only the new dates' ids differ from separate loads, as they are numbered across all the runs.
     """
     refresh.make_ready(warehouse)
     pending = observations.where(~F.col("run_id").isin(refresh.loaded_runs(warehouse)))

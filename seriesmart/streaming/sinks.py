@@ -23,9 +23,6 @@ RESPONSE_ORDER = ("run_id", "response_id", "point_no")
 FILE_ORDER = ["year", *SERIES_DATE]
 HOUR_OF_DATASET = ["prefix", "hour_start"]
 
-# A year is sparse in a portion if it has less than this share of its rows.
-SPARSE_SHARE = 0.02
-
 
 def live_facts(warehouse: Warehouse) -> DataFrame:
     """The streamed fact table. Until the first portion arrives, that is the loaded facts without a run."""
@@ -107,15 +104,15 @@ def _merge_newest(update: Update, table: Table, rows: DataFrame, order_by: Seque
 def _years_to_rewrite(update: Update, table: Table, rows: DataFrame) -> list[int]:
     """The years in which a portion may replace stored rows. Its rows of other years are simply added.
 
-    A new series brings a few rows for every past year, so such sparse years are checked for a stored key.
+    Looking for a stored key costs less than a rewrite, so that is done for the years it only touches.
     """
     if not update.warehouse.has_rows(table):
         return []
-    counts = dict(rows.groupBy(F.year("date")).count().collect())
-    sparse = [year for year, n_rows in counts.items() if n_rows < SPARSE_SHARE * sum(counts.values())]
+    stored = update.warehouse.read(table)
+    dense, sparse = staged.staged_years(rows, stored)
     keys = rows.where(F.year("date").isin(sparse)).select(*SERIES_DATE).distinct()
-    matched = update.warehouse.read(table).where(F.col("year").isin(sparse)).join(keys, SERIES_DATE, "left_semi")
-    return sorted(counts.keys() - sparse | {year for (year,) in matched.select("year").distinct().collect()})
+    matched = stored.where(F.col("year").isin(sparse)).join(keys, SERIES_DATE, "left_semi")
+    return dense + matched.agg(F.collect_set("year")).first()[0]
 
 
 def _beside_stored(update: Update, table: Table, years: list[int], winners: DataFrame) -> DataFrame:

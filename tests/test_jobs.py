@@ -103,15 +103,17 @@ def test_loads_change_only_their_own_folders_and_happen_once(spark, warehouse, l
     assert "prefix=AA/year=2024" in rewritten
 
 
-def test_new_facts_join_their_folder_without_rewriting_it(spark, warehouse):
-    refresh.refresh_warehouse(warehouse, observed(spark, (1, NORTH, OLD, 1.0)), _run(1))
+def test_new_facts_join_their_folder_without_rewriting_it(spark, warehouse, lists_folder):
+    dimensions.build_dimensions(warehouse, lists_folder)
+    whole_year = [(1, NORTH, OLD.replace(month=number), 1.0) for number in range(1, 13)]
+    refresh.refresh_warehouse(warehouse, observed(spark, *whole_year), _run(1))
     before = _files(warehouse, FACT)
     refresh.refresh_warehouse(warehouse, observed(spark, (2, SOUTH, OLD, 2.0), (2, NORTH, OLD, 1.0)), _run(2))
     assert before < _files(warehouse, FACT)
 
     refresh.refresh_warehouse(warehouse, observed(spark, (3, SOUTH, OLD, 3.0)), _run(3))
     assert len(_files(warehouse, FACT)) == 1
-    assert rows_of(warehouse.read(FACT), "fact_id", "data") == Counter([(1, 1.0), (2, 3.0)])
+    assert rows_of(warehouse.read(FACT), "series", "data") == Counter({(NORTH, 1.0): 12, (SOUTH, 3.0): 1})
 
 
 def test_a_stopped_load_is_finished_by_the_next_and_keys_are_filled_once_known(spark, warehouse, lists_folder):

@@ -38,13 +38,15 @@ def test_a_late_row_never_replaces_a_newer_one(spark, warehouse, deliver):
 
 
 def test_a_sparse_year_is_rewritten_only_if_it_restates_a_key(spark, warehouse, deliver):
-    deliver(sinks.upsert_facts, observed(spark, (1, "AA", month(0), 1.0), (1, "AA", month(12), 1.0)))
+    deliver(sinks.upsert_facts, observed(spark, *((1, "AA", month(number), 1.0) for number in range(24))))
     before = set(sinks.live_facts(warehouse).inputFiles())
-    recent = [(2, "AA", month(48), 4.0)] * 100
-    deliver(sinks.upsert_facts, observed(spark, (2, "BB", month(0), 2.0), (2, "AA", month(12), 3.0), *recent))
+    portion = observed(spark, (2, "BB", month(0), 2.0), (2, "AA", month(12), 3.0), (2, "AA", month(48), 4.0))
+    deliver(sinks.upsert_facts, portion)
 
     facts = sinks.live_facts(warehouse)
-    assert rows_of(facts, "year", "data") == Counter([(2020, 1.0), (2020, 2.0), (2021, 3.0), (2024, 4.0)])
+    assert rows_of(facts, "year", "data") == Counter(
+        {(2020, 1.0): 12, (2020, 2.0): 1, (2021, 1.0): 11, (2021, 3.0): 1, (2024, 4.0): 1}
+    )
     (kept,) = before & set(facts.inputFiles())
     assert "year=2020" in kept
 
