@@ -89,19 +89,25 @@ def _robust_fit(regressors: np.ndarray, changes: np.ndarray) -> np.ndarray:
     """Coefficients by Cauchy-weighted ridge regression, with the ones the noise could explain shrunk away."""
     # Quarterly points cannot tell some harmonics from zero; those are left out.
     sizes = np.linalg.norm(regressors, axis=0)
-    scaled = regressors / np.where(sizes > 1e-9, sizes, np.inf)
+    sizes[sizes < 1e-9] = np.inf
+    scaled = regressors / sizes
     misses, penalties = changes, np.full(len(sizes), 1e-3)
+    variance = _deviation(misses) ** 2
     for _ in range(3):
-        variance = (MAD_TO_SIGMA * np.median(np.abs(misses))) ** 2 + 1e-12
-        weighted = scaled.T / (1 + misses**2 / (9 * variance))
+        weighted = scaled.T / (1 + misses**2 / (9 * variance + 1e-11))
         coefficients = np.linalg.solve(weighted @ scaled + np.diag(penalties), weighted @ changes)
         misses = changes - scaled @ coefficients
-        penalties = np.clip((MAD_TO_SIGMA * np.median(np.abs(misses))) ** 2 / (coefficients**2 + 1e-18), 1e-6, 1e6)
-    return coefficients / np.where(sizes > 1e-9, sizes, np.inf)
+        variance = _deviation(misses) ** 2
+        penalties = np.clip(variance / (coefficients**2 + 1e-18), 1e-6, 1e6)
+    return coefficients / sizes
+
+
+def _deviation(misses: np.ndarray) -> float:
+    return MAD_TO_SIGMA * np.median(np.abs(misses))
 
 
 def _spikes(values: np.ndarray) -> np.ndarray:
     steps = np.diff(values)
-    limit = SPIKE_DEVIATIONS * MAD_TO_SIGMA * np.median(np.abs(steps))
+    limit = SPIKE_DEVIATIONS * _deviation(steps)
     into, out_of = steps[:-1], steps[1:]
     return np.pad((np.minimum(np.abs(into), np.abs(out_of)) > limit) & (into * out_of < 0), 1)

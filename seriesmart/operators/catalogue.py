@@ -74,7 +74,8 @@ def enumerate_series(lists: CodeLists) -> DataFrame:
         by_code = listed.groupBy("prefix", F.col("code").alias(f"{name}_code"))
         return by_code.agg(F.min("label").alias(f"{name}_text"))
 
-    shares = lists.codes.sparkSession.sparkContext.defaultParallelism
+    tasks = lists.codes.sparkSession.sparkContext.defaultParallelism
+    shares = 4 * tasks
     areas = members("area").selectExpr("prefix", "area_code", f"pmod(hash(area_code), {shares}) AS share")
     kinds = (
         members("seasonal")
@@ -84,7 +85,7 @@ def enumerate_series(lists: CodeLists) -> DataFrame:
     )
     # The product is far larger than its inputs, so its tasks are fixed here and not left to their size.
     key = ["prefix", "share"]
-    combinations = areas.repartition(shares, *key).join(kinds.repartition(shares, *key), key)
+    combinations = areas.repartition(tasks, *key).join(kinds.repartition(tasks, *key), key)
     return combinations.drop("share").withColumn("series_code", compose_series_code())
 
 

@@ -15,8 +15,8 @@ OUTCOMES = ("new", "not_fetched", "unchanged", "revised", "withdrawn", "filled",
 CHANGED_OUTCOMES = ("revised", "withdrawn", "filled")
 
 ALL_KEYS = f"struct({', '.join(DIMENSION_KEYS)})"
-MISSES_A_KEY = " OR ".join(f"{key} IS NULL" for key in DIMENSION_KEYS)
-IS_REWRITTEN = f"outcome IN {('new', *CHANGED_OUTCOMES)} OR n_copies > 1"
+MISSES_A_KEY = f"({' OR '.join(f'{key} IS NULL' for key in DIMENSION_KEYS)})"
+IS_REWRITTEN = f"(outcome IN {('new', *CHANGED_OUTCOMES)} OR n_copies > 1)"
 
 _OUTCOME = """
     CASE WHEN fact_id IS NULL THEN 'new'

@@ -13,7 +13,7 @@ from seriesmart.runs import YearRange
 from seriesmart.schemas import SERIES_DATE
 
 HAS_KEY = "series IS NOT NULL AND date IS NOT NULL"
-LACKS_KEY = "series IS NULL OR date IS NULL"
+LACKS_KEY = "(series IS NULL OR date IS NULL)"
 
 # Rows of one release may arrive after the next release, so the run decides before the arrival order.
 RELEASE_ORDER = ("run_id", "obs_id")

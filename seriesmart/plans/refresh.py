@@ -36,10 +36,12 @@ from seriesmart.sources.warehouse import Update, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The marks under which loads keep their progress in the warehouse.
 LOADED_RUNS = "loaded_runs"
 INHERITED_FACTS = "inherited_facts"
 PENDING_MERGE = "pending_merge"
 
+# A fact that only lacks a key changes if the lookup finds one.
 MAY_CHANGE = f"{merging.IS_REWRITTEN} OR {merging.MISSES_A_KEY}"
 DOES_CHANGE = f"{merging.IS_REWRITTEN} OR {merging.ALL_KEYS} IS DISTINCT FROM old_keys"
 
@@ -204,7 +206,7 @@ def facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     codes = measured(usable.where(F.year("date").isin(sparse)).select("series").distinct())
     if not fits_broadcast(codes):
         dense, sparse = dense + sparse, []
-    keyed = facts.where(f"NOT ({merging.MISSES_A_KEY})").where(F.col("series").between(first, last))
+    keyed = facts.where(f"NOT {merging.MISSES_A_KEY}").where(F.col("series").between(first, last))
     return union_batches(
         facts.where(merging.MISSES_A_KEY),
         keyed.where(F.col("year").isin(dense)),

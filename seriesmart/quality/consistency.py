@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators.joins import measured
@@ -37,18 +37,17 @@ def check_measure_identities(cells: DataFrame, identities: Sequence[Identity]) -
         for code, column in column_of.items()
     ]
     side_by_side = cells.where(has_measure(needed)).groupBy(*ACROSS_MEASURES).agg(*values)
-    checks = [
-        F.struct(
+
+    def check(rule: Identity) -> Column:
+        formula = rule.formula.format_map({name: column_of[code] for name, code in rule.inputs.items()})
+        return F.struct(
             F.lit(rule.name).alias("rule_name"),
             F.when(F.col("prefix") == rule.prefix, F.col(column_of[rule.reported])).alias("reported"),
-            F.expr(rule.formula.format_map({name: column_of[code] for name, code in rule.inputs.items()})).alias(
-                "expected"
-            ),
+            F.expr(formula).alias("expected"),
             F.lit(rule.allowance).alias("allowance"),
         )
-        for rule in identities
-    ]
-    checked = side_by_side.select(*ACROSS_MEASURES, F.inline(F.array(*checks)))
+
+    checked = side_by_side.select(*ACROSS_MEASURES, F.inline(F.array(*map(check, identities))))
     return checked.where("abs(reported - expected) > allowance").drop("allowance")
 
 

@@ -24,12 +24,11 @@ MAX_PASSES = 100
 
 def rake_sector_table(cells: DataFrame, sectors: Sequence[str]) -> DataFrame:
     """The raked `estimate` of each cell, for the areas with all `sectors` now and twelve months before."""
-    places = range(len(sectors))
     table = materialize(_one_row_per_area(cells, sectors))
-    estimates = ", ".join(f"'{sectors[i]}', data_{i}, total * share_{i}" for i in places)
-    return _with_shares(table, _fit(table, len(sectors)), len(sectors)).selectExpr(
-        "date", "area_code", f"stack({len(sectors)}, {estimates}) AS (sector_code, data, estimate)"
-    )
+    fitted = _with_shares(table, _fit(table, len(sectors)), len(sectors))
+    estimates = (F.struct(F.lit(code), f"data_{i}", F.expr(f"total * share_{i}")) for i, code in enumerate(sectors))
+    rows = (estimate.cast("struct<sector_code: string, data: double, estimate: double>") for estimate in estimates)
+    return fitted.select("date", "area_code", F.inline(F.array(*rows)))
 
 
 def _one_row_per_area(cells: DataFrame, sectors: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The declared columns and folder layout of every table that the jobs read or write."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,19 +10,23 @@ DIMENSION_KEYS = ["series_id", "area_id", "sector_id", "measure_id", "date_id"]
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's column types, in order, and how its files are laid out.
+    """A table's columns, as `name type` pairs in which struct fields are `name: type`, and its layout.
 
     `derived` holds SQL expressions for the columns that exist only to name folders. A table with `sort_by`
     is shuffled by folder and sorted when it is written; the others are written as they arrive.
     """
 
     name: str
-    types: Mapping[str, str]
+    ddl: str
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(column.split(" ", 1) for column in re.split(r", (?=\w+ )", self.ddl))
+
     @property
     def columns(self) -> list[str]:
         return list(self.types)
@@ -30,195 +35,129 @@ class Table:
     def id_column(self) -> str:
         return self.columns[0]
 
-    @property
-    def ddl(self) -> str:
-        return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
-
-
-def _strings(*columns: str) -> dict[str, str]:
-    return dict.fromkeys(columns, "string")
-
 
-def _bigints(*columns: str) -> dict[str, str]:
-    return dict.fromkeys(columns, "bigint")
-
-
-_POINT = {"series": "string", "date": "date", "data": "double"}
-_RETRIEVED = {"retrieval_date": "timestamp"}
-_YEARS = {"start_year": "int", "end_year": "int"}
-_YEAR_OF_DATE = {"year": "year(date)"}
+_POINT = "series string, date date, data double"
+_KEYS = ", ".join(f"{key} bigint" for key in DIMENSION_KEYS)
+_YEARS = "start_year int, end_year int"
 
 # CSV code lists.
 
-REGISTRY = Table("datasets", _strings("prefix", "prefix_desc", "prefix_long"))
+REGISTRY = Table("datasets", "prefix string, prefix_desc string, prefix_long string")
 AREA_LIST = Table(
     "area",
-    {"area_type_code": "int", **_strings("area_code", "area_text", "state", "state_id", "area_fips_id")},
+    "area_type_code int, area_code string, area_text string, state string, state_id string, area_fips_id string",
 )
-SEASONAL_LIST = Table("seasonal", _strings("seasonal_code", "seasonal_text"))
-MEASURE_LIST = Table("measure", _strings("measure_code", "measure_text"))
-SECTOR_LIST = Table("sector", _strings("sector_code", "sector_text"))
+SEASONAL_LIST = Table("seasonal", "seasonal_code string, seasonal_text string")
+MEASURE_LIST = Table("measure", "measure_code string, measure_text string")
+SECTOR_LIST = Table("sector", "sector_code string, sector_text string")
 
 # Dimensions.
 
 DIM_SERIES = Table(
     "dim_series",
-    {
-        "series_id": "bigint",
-        **_strings("series_code", "prefix", "prefix_long", "prefix_desc", "seasonal_code", "seasonal_desc"),
-        **_strings("area_code", "sector_code", "sector_text", "measure_code", "measure_text"),
-    },
-)
-DIM_AREA = Table("dim_area", {"area_id": "bigint", **AREA_LIST.types, "prefix": "string"})
-DIM_SECTOR = Table("dim_sector", {"sector_id": "bigint", **SECTOR_LIST.types, "prefix": "string"})
-DIM_MEASURE = Table("dim_measure", {"measure_id": "bigint", **MEASURE_LIST.types, "prefix": "string"})
-DIM_DATE = Table(
-    "dim_date",
-    {"date_id": "bigint", "date_full": "date", "year": "int", "month": "int", "month_name": "string"},
-)
+    "series_id bigint, series_code string, prefix string, prefix_long string, prefix_desc string,"
+    " seasonal_code string, seasonal_desc string, area_code string, sector_code string, sector_text string,"
+    " measure_code string, measure_text string",
+)
+DIM_AREA = Table("dim_area", f"area_id bigint, {AREA_LIST.ddl}, prefix string")
+DIM_SECTOR = Table("dim_sector", f"sector_id bigint, {SECTOR_LIST.ddl}, prefix string")
+DIM_MEASURE = Table("dim_measure", f"measure_id bigint, {MEASURE_LIST.ddl}, prefix string")
+DIM_DATE = Table("dim_date", "date_id bigint, date_full date, year int, month int, month_name string")
 DIMENSIONS = (DIM_SERIES, DIM_AREA, DIM_SECTOR, DIM_MEASURE, DIM_DATE)
 
 # Fetching and staging.
 
-REQUESTS = Table("requests", {"prefix": "string", "batch_id": "bigint", "series": "array<string>", **_YEARS})
+REQUESTS = Table("requests", f"prefix string, batch_id bigint, series array<string>, {_YEARS}")
 RESPONSES = Table(
-    "responses",
-    {
-        **_bigints("response_id", "run_id"),
-        **REQUESTS.types,
-        "fetched_at": "timestamp",
-        **_strings("body", "error"),
-    },
+    "responses", f"response_id bigint, run_id bigint, {REQUESTS.ddl}, fetched_at timestamp, body string, error string"
 )
-OBSERVATIONS = Table(
-    "observations", {**_bigints("obs_id", "run_id"), "prefix": "string", **_POINT, **_RETRIEVED}
+WIDE_RESPONSES = Table(
+    "wide_responses",
+    "frame_id bigint, run_id bigint, prefix string, fetched_at timestamp, series array<string>,"
+    " frame array<struct<date: date, cells: array<double>>>",
 )
+OBSERVATIONS = Table("observations", f"obs_id bigint, run_id bigint, prefix string, {_POINT}, retrieval_date timestamp")
 STAGING = Table(
-    "staging",
-    {"incubator_id": "bigint", "prefix": "string", "batch_id": "bigint", **_POINT, **_RETRIEVED, **_YEARS},
+    "staging", f"incubator_id bigint, prefix string, batch_id bigint, {_POINT}, retrieval_date timestamp, {_YEARS}"
 )
 RESPONSE_STAGING = Table(
     "response_staging",
-    {
-        "response_id": "bigint",
-        "point_no": "int",
-        "run_id": "bigint",
-        "prefix": "string",
-        **_POINT,
-        **_RETRIEVED,
-    },
-)
-BACKFILL_REQUESTS = Table("backfill_requests", REQUESTS.types)
-BACKFILL_STAGING = Table("backfill_staging", {"prefix": "string", "point_no": "int", **_POINT, **_YEARS})
+    f"response_id bigint, point_no int, run_id bigint, prefix string, {_POINT}, retrieval_date timestamp",
+)
+BACKFILL_REQUESTS = Table("backfill_requests", REQUESTS.ddl)
+BACKFILL_STAGING = Table("backfill_staging", f"prefix string, point_no int, {_POINT}, {_YEARS}")
 
 # What is set aside.
 
 DEAD_LETTERS = Table(
     "dead_letters",
-    {
-        "response_id": "bigint",
-        "series": "string",
-        "run_id": "bigint",
-        "prefix": "string",
-        "batch_id": "bigint",
-        **_YEARS,
-        **_strings("reason", "error"),
-    },
+    f"response_id bigint, series string, run_id bigint, prefix string, batch_id bigint, {_YEARS},"
+    " reason string, error string",
 )
 SETTLED_LETTERS = Table(
-    "settled_letters",
-    {**_bigints("run_id", "response_id", "batch_id"), **_strings("prefix", "series"), **_YEARS},
+    "settled_letters", f"run_id bigint, response_id bigint, batch_id bigint, prefix string, series string, {_YEARS}"
 )
 REJECTED_POINTS = Table(
     "rejected_points",
-    {
-        **_bigints("run_id", "response_id"),
-        "point_no": "int",
-        **_strings("series", "raw_date", "raw_value", "reason"),
-    },
-)
-REJECTED_CELLS = Table(
-    "rejected_cells",
-    {"frame_id": "bigint", "line_no": "int", "column_no": "int", "prefix": "string", **_POINT},
+    "run_id bigint, response_id bigint, point_no int, series string, raw_date string, raw_value string, reason string",
 )
-REJECTED_ROWS = Table("rejected_rows", {**_bigints("run_id", "row_id"), "prefix": "string", **_POINT})
+REJECTED_CELLS = Table("rejected_cells", f"frame_id bigint, line_no int, column_no int, prefix string, {_POINT}")
+REJECTED_ROWS = Table("rejected_rows", f"run_id bigint, row_id bigint, prefix string, {_POINT}")
 
 # Facts and their history.
 
-FACT_ROW = {"fact_id": "bigint", "prefix": "string", **_POINT, **_bigints(*DIMENSION_KEYS), **_RETRIEVED}
+STORED_FACTS = Table("stored_facts", f"fact_id bigint, prefix string, {_POINT}, {_KEYS}, retrieval_date timestamp")
+FACT_ROW = STORED_FACTS.columns
 
 # Folders prune by dataset and date, the sort order by series_id and a Bloom filter by area_id. Sector,
 # measure and date ids have few values, so Parquet's dictionaries already prune by them.
 FACT = Table(
     "fact",
-    {**FACT_ROW, "year": "int"},
+    f"{STORED_FACTS.ddl}, year int",
     partition_by=("prefix", "year"),
     sort_by=("series_id", "date"),
     bloom_filters=("area_id",),
-    derived=_YEAR_OF_DATE,
+    derived={"year": "year(date)"},
 )
-REMOVED_FACTS = Table("removed_facts", {**FACT_ROW, "reason": "string"})
 ARCHIVE = Table(
     "archive",
-    {
-        "archive_id": "bigint",
-        **_POINT,
-        **_bigints(*DIMENSION_KEYS),
-        **_RETRIEVED,
-        "archivedate": "timestamp",
-        "change_type": "string",
-        "run_id": "bigint",
-    },
+    f"archive_id bigint, {_POINT}, {_KEYS}, retrieval_date timestamp, archivedate timestamp, change_type string,"
+    " run_id bigint",
     partition_by=("run_id",),
 )
 FACT_CHANGES = Table(
     "fact_changes",
-    {
-        **FACT_ROW,
-        "outcome": "string",
-        "old_data": "double",
-        "old_keys": f"struct<{', '.join(f'{key}: bigint' for key in DIMENSION_KEYS)}>",
-        "slot": "bigint",
-    },
+    f"{STORED_FACTS.ddl}, outcome string, old_data double,"
+    f" old_keys struct<{', '.join(f'{key}: bigint' for key in DIMENSION_KEYS)}>, slot bigint",
 )
+REMOVED_FACTS = Table("removed_facts", f"{STORED_FACTS.ddl}, reason string")
 
-# Tables that streams keep current.
+# Tables that streams keep current, and summaries of loads.
 
 
-def _by_year(name: str, types: Mapping[str, str]) -> Table:
-    return Table(name, {**types, "year": "int"}, partition_by=("year",), derived=_YEAR_OF_DATE)
+def _by_year(name: str, ddl: str) -> Table:
+    return Table(name, f"{ddl}, year int", partition_by=("year",), derived=FACT.derived)
 
 
-LIVE_FACTS = _by_year("live_facts", {**_POINT, **_bigints("run_id", "obs_id")})
+LIVE_FACTS = _by_year("live_facts", f"{_POINT}, run_id bigint, obs_id bigint")
 RESPONSE_FACTS = _by_year(
-    "response_facts", {**_POINT, **_bigints("run_id", "response_id"), "point_no": "int", **_RETRIEVED}
+    "response_facts", f"{_POINT}, run_id bigint, response_id bigint, point_no int, retrieval_date timestamp"
 )
 VINTAGES = _by_year(
     "vintages",
-    {**_POINT, **_bigints("run_id", "obs_id"), **_RETRIEVED, "previous_run_id": "bigint", "old_data": "double"},
+    f"{_POINT}, run_id bigint, obs_id bigint, retrieval_date timestamp, previous_run_id bigint, old_data double",
 )
 REVISION_LOG = _by_year(
     "revision_log",
-    {
-        "series": "string",
-        "date": "date",
-        **_bigints("run_id", "previous_run_id"),
-        "old_data": "double",
-        "new_data": "double",
-        **_RETRIEVED,
-    },
+    "series string, date date, run_id bigint, previous_run_id bigint, old_data double, new_data double,"
+    " retrieval_date timestamp",
 )
 HOURLY_COUNTS = Table(
     "hourly_counts",
-    {
-        "prefix": "string",
-        "hour_start": "timestamp",
-        **_bigints("n_rows", "n_withheld", "n_unusable", "n_unknown"),
-    },
+    "prefix string, hour_start timestamp, n_rows bigint, n_withheld bigint, n_unusable bigint, n_unknown bigint",
 )
 LOAD_SKETCHES = Table(
-    "load_sketches",
-    {"prefix": "string", **_bigints("run_id", "n_rows"), "series_sketch": "binary", "key_sketch": "binary"},
+    "load_sketches", "prefix string, run_id bigint, n_rows bigint, series_sketch binary, key_sketch binary"
 )
 
 # A snapshot is a folder with one `<name>.parquet` for each of these.
@@ -227,25 +166,16 @@ SNAPSHOT_TABLES = {
     table.name: table
     for table in (
         REGISTRY,
-        Table("code_lists", _strings("prefix", "list_name", "code", "code_text")),
-        Table("area_codes", {"prefix": "string", **AREA_LIST.types}),
+        Table("code_lists", "prefix string, list_name string, code string, code_text string"),
+        Table("area_codes", f"prefix string, {AREA_LIST.ddl}"),
         OBSERVATIONS,
         RESPONSES,
-        Table(
-            "wide_responses",
-            {
-                **_bigints("frame_id", "run_id"),
-                "prefix": "string",
-                "fetched_at": "timestamp",
-                "series": "array<string>",
-                "frame": "array<struct<date: date, cells: array<double>>>",
-            },
-        ),
-        Table("stored_facts", FACT_ROW),
-        Table("stored_series", DIM_SERIES.types),
-        Table("stored_areas", DIM_AREA.types),
-        Table("stored_sectors", DIM_SECTOR.types),
-        Table("stored_measures", DIM_MEASURE.types),
-        Table("stored_dates", DIM_DATE.types),
+        WIDE_RESPONSES,
+        STORED_FACTS,
+        Table("stored_series", DIM_SERIES.ddl),
+        Table("stored_areas", DIM_AREA.ddl),
+        Table("stored_sectors", DIM_SECTOR.ddl),
+        Table("stored_measures", DIM_MEASURE.ddl),
+        Table("stored_dates", DIM_DATE.ddl),
     )
 }

@@ -43,14 +43,11 @@ def decode_responses(parsed: DataFrame) -> DataFrame:
     """
     all_points = """
         flatten(transform(filter(entries, entry -> entry.points IS NOT NULL),
-            entry -> arrays_zip(array_repeat(entry.code, size(entry.points)), entry.points)))
+            entry -> transform(entry.points, point -> struct(entry.code AS code, point AS raw))))
     """
     columns = ["response_id", "run_id", "prefix", "batch_id", "start_year", "end_year"]
     exploded = parsed.selectExpr(*columns, "fetched_at", f"posexplode({all_points}) AS (point_no, point)")
-    named = exploded.withColumn(
-        "point", F.col("point").cast("struct<code: string, raw: struct<date: string, value: string>>")
-    )
-    raw = named.selectExpr(
+    raw = exploded.selectExpr(
         *columns,
         "fetched_at AS retrieval_date",
         "point_no",

@@ -208,7 +208,7 @@ def test_staging_a_log_twice_sets_each_failure_aside_once(spark, warehouse):
 
 def test_cells_without_a_series_or_date_are_quarantined(spark, warehouse):
     lines = [{"date": OLD, "cells": [1.0, 2.0]}, {"cells": [3.0]}]
-    frames = frame(spark, schemas.SNAPSHOT_TABLES["wide_responses"], [(1, 1, "AA", moment(1), ["A", None], lines)])
+    frames = frame(spark, schemas.WIDE_RESPONSES, [(1, 1, "AA", moment(1), ["A", None], lines)])
     assert rows_of(extract.unpivot_wide_responses(warehouse, frames), "data") == Counter([(1.0,)])
     assert rows_of(warehouse.read(schemas.REJECTED_CELLS), "data") == Counter([(2.0,), (3.0,), (None,)])
 
@@ -220,7 +220,7 @@ def inherited_facts(warehouse, tmp_path):
         | dict.fromkeys(DIMENSION_KEYS, 99)
         for fact_id, series in ((1, NORTH), (2, NORTH), (3, None))
     ]
-    pq.write_table(arrow_table(schemas.SNAPSHOT_TABLES["stored_facts"], rows), tmp_path / "facts.parquet")
+    pq.write_table(arrow_table(schemas.STORED_FACTS, rows), tmp_path / "facts.parquet")
     with warehouse.update() as update:
         update.adopt(FACT, str(tmp_path / "facts.parquet"))
 
