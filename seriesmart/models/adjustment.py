@@ -3,7 +3,8 @@
 A series, on the log scale if it is positive, is the sum of a trend with a wandering level and slope, a
 season that may move from year to year, calendar effects, single outliers, level shifts and noise. Each
 part is a Gaussian process over the series' own dates, so gaps and quarterly series need no special case.
-The variances are chosen one after the other by likelihood, and outliers and shifts by their t-values.
+The variances are chosen one after the other by likelihood, which leaves a series without a season alone.
+Outliers and shifts are chosen by their t-values.
 """
 
 import math
@@ -19,13 +20,15 @@ from seriesmart.operators.views import histories
 
 # For each random part: its variance to start from, and the others to try. Only their ratios matter.
 VARIANCES = {
+    "fast_season": (1e4, (1.0, 1e-3)),
+    "slow_season": (1e4, (10.0, 1e-3)),
     "moving_season": (1e-5, (0.01, 0.2)),
     "calendar": (1e-4, (1.0,)),
     "slope": (0.1, (1e-4, 2.0)),
     "level": (1.0, (0.01,)),
     "noise": (1.0, (0.1, 5.0)),
 }
-# The variance that leaves the starting level, slope and season free.
+# The variance that leaves the starting level and slope free.
 DIFFUSE = 1e5
 CRITICAL_T = 5.0
 # A fit takes the cube of its length, so a series of over fifty years is fitted span by span.
@@ -80,7 +83,8 @@ def _kernels(months: np.ndarray) -> Kernels:
     effects = _calendar_regressors(months, period)
     return {
         "line": DIFFUSE * (1 + np.outer(time, time) / 144),
-        "fixed_season": DIFFUSE * waves.mean(axis=1)[phase],
+        "slow_season": waves[:, :2].sum(axis=1)[phase],
+        "fast_season": waves[:, 2:].sum(axis=1)[phase],
         # The slow waves of a season move more freely than the fast ones.
         "moving_season": shared * (waves @ harmonics**-2.0)[phase],
         "calendar": effects @ effects.T,
@@ -122,7 +126,7 @@ def _decompose(months: np.ndarray, values: np.ndarray) -> np.ndarray:
         return sum(variances.get(name, 1) * (kernels[name] @ weights) for name in names)
 
     trend, jumps = centre + part("line", "slope", "level") + shift, np.diff(shift, prepend=0)
-    return np.array([trend, part("fixed_season", "moving_season"), part("calendar"), jumps, outlier])
+    return np.array([trend, part("slow_season", "fast_season", "moving_season"), part("calendar"), jumps, outlier])
 
 
 def _deviance(values: np.ndarray, covariance: np.ndarray) -> float:

@@ -45,7 +45,8 @@ def cluster_seasonal_profiles(points: DataFrame, n_clusters: int = 5, starts: in
     if profiles.isEmpty():
         return profiles.selectExpr("series", "0 AS cluster_no", "0D AS distance")
     features = profiles.withColumn("features", array_to_vector("vector"))
-    settings = {"k": n_clusters, "maxIter": 100, "tol": 1e-3, "predictionCol": "cluster_no"}
+    # The default block solver fails when there are fewer distinct profiles than clusters.
+    settings = {"k": n_clusters, "maxIter": 100, "tol": 1e-3, "solver": "row", "predictionCol": "cluster_no"}
     fits = (partial(KMeans(seed=seed, **settings).fit, features) for seed in range(starts))
     tightest = min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     clustered = tightest.transform(features)

@@ -72,6 +72,13 @@ def test_adjustment_recovers_planted_parts(spark):
     np.testing.assert_allclose(result["flat"]["adjusted"], 5)
 
 
+def test_a_series_without_a_season_is_left_alone(spark):
+    wandering = 100 * np.exp(np.random.default_rng(6).normal(0, 0.01, (9, 72)).cumsum(axis=1))
+    points = points_of(spark, {str(number): values for number, values in enumerate(wandering)})
+    result = _pandas(adjustment.model_based_adjustment(points))
+    assert _median_error(result["adjusted"], result["data"]) < 0.001
+
+
 def test_a_very_long_series_is_adjusted_whole(spark):
     centuries = np.tile(100 * np.exp(0.1 * SEASON[:12]), 150)
     result = _pandas(adjustment.model_based_adjustment(points_of(spark, {"long": centuries})))
@@ -215,6 +222,12 @@ def test_series_that_peak_in_the_same_month_share_a_cluster(spark):
     np.testing.assert_allclose(result["distance"], 0, atol=1e-9)
 
 
+def test_fewer_profiles_than_clusters(spark):
+    points = points_of(spark, {"summer": 3 + SEASON, "copy": 3 + SEASON, "winter": 3 - SEASON})
+    result = _pandas(patterns.cluster_seasonal_profiles(points))
+    assert (len(result), result["cluster_no"].nunique()) == (3, 2)
+
+
 def test_common_factors_are_the_leading_singular_vectors(spark):
     logs = np.random.default_rng(5).normal(size=(30, 48)).cumsum(axis=1)
     series = {str(number): np.exp(own) for number, own in enumerate(logs)} | {"flat": np.ones(48)}
