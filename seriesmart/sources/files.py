@@ -1,6 +1,5 @@
 """Small file operations on whichever file system Spark uses, and scratch tables in the shared folder."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,8 +8,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmart.session import is_local
-
 # The folder name that Spark gives to a null or empty partition value.
 EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -80,14 +77,9 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="seriesmart-"))
-    return context.getCheckpointDir()
+    """The checkpoint folder or, where none is set, Spark's SQL warehouse, which executors share as well."""
+    checkpoints = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return checkpoints or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
