@@ -36,6 +36,20 @@ class Spellings(NamedTuple):
     def take(self, rows: np.ndarray) -> "Spellings":
         return Spellings(self.symbols[rows], self.lengths[rows])
 
+    def with_gaps(self, n_rows: int, random: np.random.Generator) -> "Spellings":
+        """A copy in which each of the first rows has a random character inserted, if there is room for one."""
+        grown = (np.arange(len(self.lengths)) < n_rows) & (self.lengths > 3) & (self.lengths < MAX_LETTERS + 2)
+        rows, columns = np.flatnonzero(grown), np.arange(self.symbols.shape[1])
+        places, symbols = random.integers(2, self.lengths[rows] - 1), self.symbols.copy()
+        symbols[rows] = self.symbols[rows[:, None], columns - (columns > places[:, None])]
+        symbols[rows, places] = random.integers(FIRST_LETTER, 1 << SYMBOL_BITS, len(rows))
+        return Spellings(symbols, self.lengths + grown)
+
+    def stretches(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The row and a number for every `width` symbols in a row, of at most nine. A shorter row is one stretch."""
+        rows, starts = expand(np.maximum(self.lengths - width + 1, 1))
+        return rows, sum(self.symbols[rows, starts + n].astype(np.int64) << n * SYMBOL_BITS for n in range(width))
+
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For blocks of equally long rows: the rows, their subsequences, the weight of each, and the rows' norms."""
         for length in np.flatnonzero(np.bincount(self.lengths)):

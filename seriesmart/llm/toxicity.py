@@ -29,13 +29,17 @@ SAMPLE_ROWS = 3000
 SAMPLE_BYTES = 8 << 20
 N_LANDMARKS = 384
 
-PASSES = 4
+PASSES = 3
 NEGATIVES_PER_PASS = 1500
+# So many witnesses are also learned with a character inserted, at this weight.
+DISGUISED_PER_PASS = 1000
+DISGUISED_WEIGHT = 0.5
 COST = 4.0
-# In a toxic text, this share of the sentences is taken to be toxic, and at least one.
-TOXIC_SHARE = 0.08
-# Every so many of the sampled texts are hidden from the machine, to fit the curve on margins of unseen words.
-CALIBRATION_STRIDE = 4
+STEM_WIDTHS = (4, 6, 8)
+# A word's suspicion is the log ratio of `_first_guess` plus its margin. Besides a toxic text's worst sentence,
+# those are toxic that come this close to it and have this much.
+CLOSE_TO_WORST = 1.0
+MIN_SUSPICION = 1.5
 
 # So many single characters in a row are read as one word that was spaced out.
 MIN_SPACED_OUT = 4
@@ -159,36 +163,43 @@ def _fit(sentences: Sentences, toxic: np.ndarray, n_landmarks: int) -> ToxicityM
     random = np.random.default_rng(0)
     clean_words = np.flatnonzero(in_clean)
     negatives = random.permutation(clean_words)[:NEGATIVES_PER_PASS]
-    margins = _first_guess(spellings, in_toxic, in_clean)
+    margins = suspicion = guess = _first_guess(spellings, in_toxic, in_clean)
     for _ in range(PASSES):
-        positives, votes = np.unique(_toxic_witnesses(sentences, toxic, margins), return_counts=True)
+        positives, votes = np.unique(_toxic_witnesses(sentences, toxic, suspicion), return_counts=True)
         hardest = clean_words[np.argsort(-margins[clean_words], kind="stable")[:NEGATIVES_PER_PASS]]
         negatives = np.union1d(negatives, hardest)
         chosen = positives[np.lexsort((-margins[positives], -votes))][: n_landmarks // 2]
         others = np.append(hardest[: n_landmarks // 4], random.permutation(negatives))
         landmarks = spellings.take(np.unique(np.append(chosen, others)[:n_landmarks]))
-        examples = spellings.take(np.append(positives, negatives))
-        signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
-        coefficients, bias = _fit_machine(examples, signs, np.append(votes, in_clean[negatives]), landmarks)
+        disguised = random.choice(positives, min(votes.sum(), DISGUISED_PER_PASS), p=votes / votes.sum())
+        examples = spellings.take(np.concatenate([disguised, positives, negatives])).with_gaps(len(disguised), random)
+        signs = np.repeat([1.0, -1.0], [len(disguised) + len(positives), len(negatives)])
+        counts = np.concatenate([np.full(len(disguised), DISGUISED_WEIGHT), votes, in_clean[negatives]])
+        coefficients, bias = _fit_machine(examples, signs, counts, landmarks)
         margins = spellings.products(landmarks.weighted_sum(coefficients)) + bias
+        suspicion = guess + np.minimum(margins, 1)
     return ToxicityModel(landmarks, coefficients, bias, _fit_curve(sentences.evidence(margins), toxic))
 
 
 def _first_guess(spellings: Spellings, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """How much more often a word's subsequences stand in toxic texts than in clean ones."""
-    share = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
-    toxic, clean = spellings.weighted_sum(in_toxic * (1 - share)), spellings.weighted_sum(in_clean * share)
-    ratios = np.log((toxic + 0.5) / (clean + 0.5))
-    return spellings.products(ratios) / spellings.products(np.ones_like(ratios))
-
-
-def _toxic_witnesses(sentences: Sentences, toxic: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """The witnesses of the worst sentences of each toxic text."""
-    witnesses = sentences.witnesses(margins)
-    n_sentences = np.bincount(sentences.texts, minlength=sentences.n_texts)
-    texts, rank = expand(n_sentences)
-    worst_first = witnesses[np.lexsort((-margins[witnesses], sentences.texts))]
-    return worst_first[toxic[texts] & (rank < np.maximum(np.floor(TOXIC_SHARE * n_sentences[texts]), 1))]
+    """The log of how much more often than by chance a word's most telling stretch of letters stands in toxic texts."""
+    odds, guess = in_toxic.sum() / in_clean.sum(), np.full(len(in_toxic), -np.inf)
+    for width in STEM_WIDTHS:
+        words, stems = spellings.stretches(width)
+        stems = np.unique(stems, return_inverse=True)[1]
+        toxic, clean = (np.bincount(stems, counts[words]) for counts in (in_toxic, in_clean))
+        np.maximum.at(guess, words, np.log((toxic + 2) / (clean * odds + 2))[stems])
+    return guess
+
+
+def _toxic_witnesses(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray) -> np.ndarray:
+    """The witnesses of each toxic text's worst sentence, and of those that come close to it."""
+    witnesses = sentences.witnesses(suspicion)
+    texts, rank = expand(np.bincount(sentences.texts, minlength=sentences.n_texts))
+    worst_first = witnesses[np.lexsort((-suspicion[witnesses], sentences.texts))]
+    worst = suspicion[worst_first[np.arange(len(rank)) - rank]]
+    close = suspicion[worst_first] >= np.maximum(worst - CLOSE_TO_WORST, MIN_SUSPICION)
+    return worst_first[toxic[texts] & ((rank == 0) | close)]
 
 
 def _fit_machine(
