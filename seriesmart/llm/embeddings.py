@@ -91,7 +91,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, til
     classes = saved(classes.withColumn("node", F.monotonically_increasing_id()))
 
     def multiply(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
-        return _link_tiles(tiles, key[0].as_py(), key[1] == key[2], threshold)
+        return _link_tiles(tiles, key[0].as_py(), key[0] == key[1], threshold)
 
     tasks = _tile_pairs(classes, tile_values).groupBy("low", "high", F.size("embedding"))
     found = saved(tasks.applyInArrow(multiply, "node long, other long, n_links long"))
