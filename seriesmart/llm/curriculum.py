@@ -56,10 +56,11 @@ def plan_curriculum(
     pieces = saved(piece_totals(rows).withColumn("key", F.struct(F.col("piece.stream").alias("source"))))
 
     n_knots = _number_of_knots(schedules)
-    areas = accumulate((F.expr(f"(weights[{k}] + weights[{k + 1}]) / 2") for k in range(n_knots - 1)), initial=F.lit(0.0))
+    trapezoids = (F.expr(f"(weights[{k}] + weights[{k + 1}]) / 2") for k in range(n_knots - 1))
+    areas = accumulate(trapezoids, initial=F.lit(0.0))
     integrated = schedules.select(F.struct("source").alias("key"), "weights", F.array(*areas).alias("areas"))
     sources = pieces.select("key", "stream_size").distinct().join(integrated, "key", "left")
-    sources = saved(sources.withColumns({"area": F.coalesce(F.element_at("areas", -1), F.lit(0.0))}))
+    sources = saved(sources.withColumn("area", F.coalesce(F.element_at("areas", -1), F.lit(0.0))))
     sources = _with_targets(sources, budget, max_epochs)
     rates = sources.agg(*(F.expr(f"sum(try_divide(target * weights[{k}], area))") for k in range(n_knots))).first()
 

@@ -112,10 +112,11 @@ def _search_shard(phrases: Phrases, texts: pa.Array, earlier_spans: pa.ListArray
     lengths = (phrases.words[possible] >= 0).sum(axis=1)
     found, places = index.occurrences(in_shard[possible] + FIRST_WORD, lengths)
     docs = np.searchsorted(words.first + np.arange(len(words.first)), places, side="right") - 1
+    starts = places - docs
 
     earlier, earlier_docs = unlist(earlier_spans)
     before = [words.first[earlier_docs] + earlier.field(name).to_numpy() for name in ("start", "end")]
-    starts, ends = words.spans(np.append(places - docs, before[0]), np.append(places - docs + lengths[found], before[1]))
+    starts, ends = words.spans(np.append(starts, before[0]), np.append(starts + lengths[found], before[1]))
     owners = words.text_of(starts)
     return structs(
         n_words=words.counts,

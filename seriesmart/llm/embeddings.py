@@ -71,7 +71,9 @@ class Quantised(NamedTuple):
         return np.concatenate(dots) / (self.norms[left] * self.norms[right])
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tile_values: int = TILE_VALUES) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, threshold: float = THRESHOLD, tile_values: int = TILE_VALUES
+) -> DataFrame:
     """Add `n_links`, `component_id` and `kept` to (`vec_id`, `embedding`) rows.
 
     Two rows link if their cosine, in double precision, is `threshold` or more; identical vectors always do.
@@ -108,7 +110,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, til
 def _tile_pairs(classes: DataFrame, tile_values: int) -> DataFrame:
     """Each vector once for every pair of tiles (`low`, `high`) that its own `tile` belongs to."""
     n_values = classes.agg(F.sum(F.size("embedding"))).first()[0] or 0
-    n_tiles = max(math.ceil(n_values / tile_values), math.isqrt(4 * classes.sparkSession.sparkContext.defaultParallelism))
+    n_cores = classes.sparkSession.sparkContext.defaultParallelism
+    n_tiles = max(math.ceil(n_values / tile_values), math.isqrt(4 * n_cores))
     dealt = classes.selectExpr("node", "count", "embedding", f"int(pmod(xxhash64(digest), {n_tiles})) AS tile")
     met = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
     return met.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}).drop("partner")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.llm.arrays import lists, mix, offsets_of, structs, unlist
+from seriesmart.llm.arrays import mix, offsets_of, structs, unlist
 from seriesmart.llm.components import components, with_component_ids
 from seriesmart.llm.parity import BANDS, Sketcher, shingle_sets
 from seriesmart.llm.tables import ROW_KEY, fields, held_once, join_counted, row_key, saved
@@ -35,6 +35,8 @@ TILE_SHINGLES = 1 << 17
 # In a tile, a set counts as this many shingles more than it has, which bounds the number of tiny sets.
 SET_OVERHEAD = 64
 
+SCREENED = "n_shingles long, sum long, second_sum long, shingles array<long>"
+
 
 class SimilarPairs(NamedTuple):
     """`members`: (`doc_id`, `n_shingles`, `class_id`, `n_links`). `pairs`: (`class_id`, `other_id`, `jaccard`)."""
@@ -44,7 +46,10 @@ class SimilarPairs(NamedTuple):
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """(`doc_id`, `n_shingles`, `component_id`) for each row: the lowest id that links lead to, its own included.
 
@@ -56,12 +61,15 @@ def near_duplicate_groups(
     like any other, and its `component_id` is null if it reaches no id. An empty table gives no rows.
     """
     join = _Join.of(docs, shingle_words, threshold, tile_shingles)
-    labelled = saved(with_component_ids(join.sets.drop("shingles"), join.leaders()))
-    return join.for_every_row(labelled).selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) component_id")
+    labelled = join.for_every_row(saved(with_component_ids(join.sets.drop("shingles"), join.leaders())))
+    return labelled.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
 
 
 def similar_pairs(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    tile_shingles: int = TILE_SHINGLES,
 ) -> SimilarPairs:
     """Every link that `near_duplicate_groups` is defined by, without expanding identical sets into pairs.
 
@@ -82,7 +90,9 @@ def similar_pairs(
     return SimilarPairs(members, pairs.selectExpr("ids[0] AS class_id", "ids[1] AS other_id", "jaccard"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows of `docs` whose id is the lowest of its group. Rows with a null id stay, as do repeats of a kept id."""
     groups = near_duplicate_groups(docs, shingle_words, threshold)
     losers = groups.groupBy("doc_id").agg(F.expr("every(doc_id <> component_id) AS lost")).where("lost")
@@ -106,8 +116,9 @@ class _Join:
             raise ValueError("a shingle has at least one word, and the threshold is between 0.5 and 1")
         sketcher = Sketcher(Fraction(threshold).limit_denominator(10**6))
         rows = saved(_screened(docs, sketcher, shingle_words))
-        sets = rows.where("digest IS NOT NULL").groupBy("digest", F.col("n_shingles").alias("size"))
-        sets = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"), F.first("shingles").alias("shingles"))
+        sets = rows.where("digest IS NOT NULL").groupBy("digest").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("count"), F.first("shingles").alias("shingles")
+        )
         sets = saved(sets.withColumn("node", F.monotonically_increasing_id()))
         return cls(sketcher, tile_shingles, rows.drop("shingles"), sets, _buckets(sets, sketcher, tile_shingles))
 
@@ -120,10 +131,10 @@ class _Join:
         tiles = "explode(if(node = hub, sequence(0L, n_tiles - 1), array(pmod(xxhash64(node), n_tiles)))) AS tile"
         tasks = self.members.selectExpr("bucket", "node", "node AS leader", tiles)
         leaders = components(saved(self._compare(tasks.selectExpr("*", "tile low", "tile high"), spanning=True)))
-        crowded = self.members.where("n_tiles > 1")
+        crowded = self.members.where("n_tiles > 1").select("bucket", "node", "weight")
         if crowded.isEmpty():
             return leaders
-        crowded = saved(crowded.join(leaders, "node", "left").selectExpr("bucket", "node", "weight", "nvl(leader, node) leader"))
+        crowded = saved(crowded.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node")))
         parts = crowded.groupBy("bucket", "leader").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
         layouts = parts.groupBy("bucket").agg(
             F.max_by("leader", F.struct("weight", "leader")).alias("main"),
@@ -157,10 +168,11 @@ class _Join:
 def _screened(docs: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
     """Each row's `n_shingles` and, unless too many of its blocks are its alone, its `digest` and `shingles`."""
     sketch = text_udf(lambda texts: sketcher.blocks(*shingle_sets(texts, width)), BANDS)
-    blocks = docs.select(*row_key(), F.inline(sketch("text"))).select(*ROW_KEY, "band", F.explode("blocks").alias("block"))
+    bands = docs.select(*row_key(), F.inline(sketch("text")))
+    blocks = bands.select(*ROW_KEY, "band", F.explode("blocks").alias("block"))
     counts = held_once(blocks, ["block"]).groupBy(*ROW_KEY, "band").count()
     lone = saved(counts.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("band", "count")).alias("lone")))
-    screen = text_udf(partial(_screen, sketcher, width), "n_shingles long, sum long, second_sum long, shingles array<long>")
+    screen = text_udf(partial(_screen, sketcher, width), SCREENED)
     texts = docs.select("doc_id", "text", *row_key()).join(lone, ROW_KEY, "left")
     return texts.select("doc_id", fields(screen("text", "lone"))).selectExpr(
         "doc_id", "n_shingles", "if(size(shingles) > 0, struct(sum, second_sum), NULL) AS digest", "shingles"
@@ -176,20 +188,21 @@ def _screen(sketcher: Sketcher, width: int, texts: pa.Array, lone: pa.ListArray)
     may_link = np.bincount(sets[n_lone[sets, bands] <= allowed], minlength=len(texts)) > 0
     shingles, edges = shingles[np.repeat(may_link, sizes)], offsets_of(sizes * may_link)
     sums = [np.diff(np.cumsum(np.insert(values, 0, 0))[edges]).view(np.int64) for values in (shingles, mix(shingles))]
-    owners = np.repeat(np.arange(len(texts)), sizes * may_link)
-    return structs(n_shingles=sizes, sum=sums[0], second_sum=sums[1], shingles=lists(shingles.view(np.int64), owners, len(texts)))
+    kept = pa.ListArray.from_arrays(edges, shingles.view(np.int64))
+    return structs(n_shingles=sizes, sum=sums[0], second_sum=sums[1], shingles=kept)
 
 
 def _buckets(sets: DataFrame, sketcher: Sketcher, tile_shingles: int) -> DataFrame:
-    """(`bucket`, `node`, `weight`) rows, with the bucket's `n_tiles` and its `hub`, the set with the commonest blocks."""
+    """(`bucket`, `node`, `weight`) rows, with the bucket's `n_tiles` and its most typical set, the `hub`."""
 
     @F.arrow_udf(BANDS)
     def sketch(shingles: pa.Array) -> pa.Array:
         parts = [shingles[start : start + 256] for start in range(0, len(shingles), 256)]
         return pa.concat_arrays([sketcher.blocks(*_flat(part)) for part in parts])
 
-    bands = saved(sets.select("node", (F.col("size") + SET_OVERHEAD).alias("weight"), F.inline(sketch("shingles"))))
-    blocks = bands.selectExpr("node", "weight", "band", "size(blocks) - allowed - 1 AS spare", "explode(blocks) AS block")
+    weight = (F.size("shingles") + SET_OVERHEAD).alias("weight")
+    bands = saved(sets.select("node", weight, F.inline(sketch("shingles"))))
+    blocks = bands.selectExpr("node", "weight", "band", "size(blocks) - allowed - 1 spare", "explode(blocks) block")
     shared = blocks.groupBy("block").agg(F.count("*").alias("count"), F.min("node").alias("bucket")).where("count > 1")
     entries = saved(
         join_counted(blocks, saved(shared), "block")
@@ -213,7 +226,7 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
     tile = "if(leader = main, n_tiles + pmod(xxhash64(node), greatest(n_main_tiles, 1)), pmod(xxhash64(node), n_tiles))"
     partners = "explode(sequence(0L, n_tiles - 1 + if(leader = main, 0, n_main_tiles))) AS partner"
     met = members.selectExpr("bucket", "node", "leader", f"{tile} AS tile", partners)
-    return met.selectExpr("bucket", "node", "leader", "tile", "least(tile, partner) low", "greatest(tile, partner) high")
+    return met.selectExpr("* EXCEPT (partner)", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
 
 
 def _flat(shingles: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,7 +236,8 @@ def _flat(shingles: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 def _links(tiles: pa.Table, sketcher: Sketcher, spanning: bool) -> pa.Table:
     """The links within a tile or between two; if `spanning`, only those between sets that aren't connected yet."""
     shingles, sizes = _flat(tiles["shingles"].combine_chunks())
-    nodes, labels, tile, low, high = (tiles[name].to_numpy().copy() for name in ("node", "leader", "tile", "low", "high"))
+    nodes, tile, low, high = (tiles[name].to_numpy() for name in ("node", "tile", "low", "high"))
+    labels = tiles["leader"].to_numpy().copy()
     sketches, sets = sketcher.folded(shingles, sizes), np.split(shingles, offsets_of(sizes)[1:-1])
     waiting, links = tile == high, []
     for row in np.flatnonzero(tile == low):
@@ -233,7 +247,8 @@ def _links(tiles: pa.Table, sketcher: Sketcher, spanning: bool) -> pa.Table:
         others = others[distances <= sketcher.max_difference(sizes[row], sizes[others])]
         while len(others):
             other, others = others[0], others[1:]
-            shared = np.count_nonzero(sets[row].take(np.searchsorted(sets[row], sets[other]), mode="clip") == sets[other])
+            nearest = sets[row].take(np.searchsorted(sets[row], sets[other]), mode="clip")
+            shared = np.count_nonzero(nearest == sets[other])
             union = sizes[row] + sizes[other] - shared
             if union - shared <= sketcher.max_difference(sizes[row], sizes[other]):
                 links.append((*sorted((nodes[row], nodes[other])), shared / union))

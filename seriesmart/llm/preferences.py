@@ -52,10 +52,9 @@ class ChatFormat:
         return tiktoken.Encoding("chat", pat_str=self.split_pattern, mergeable_ranks=self.ranks, special_tokens=markers)
 
     def render(self, turns: Column) -> Column:
-        def rendered(turn: Column) -> Column:
-            return F.concat(F.lit(self.turn_start), turn["role"], F.lit("\n"), turn["text"], F.lit(f"{self.turn_end}\n"))
-
-        return F.array_join(F.transform(turns, rendered), "")
+        start, end = F.lit(self.turn_start), F.lit(f"{self.turn_end}\n")
+        rendered = F.transform(turns, lambda turn: F.concat(start, turn["role"], F.lit("\n"), turn["text"], end))
+        return F.array_join(rendered, "")
 
     def tokenize(self, turns: list[dict[str, str]]) -> tuple[list[int], list[bool]]:
         """The token ids, and a mask that is true for the text and the end marker of the trained role's turns."""

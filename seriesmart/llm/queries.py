@@ -6,8 +6,17 @@ Each takes a session and a folder with the Parquet tables `documents`, `benchmar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.llm import curriculum, decontamination, embeddings, jaccard, language, secrets, sharding
-from seriesmart.llm import substrings, toxicity
+from seriesmart.llm import (
+    curriculum,
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    secrets,
+    sharding,
+    substrings,
+    toxicity,
+)
 
 N_SHARDS = 16
 # Sources start out with equal weights and drift apart. Over the whole run they weigh 5, 2 and 1.
@@ -21,7 +30,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes, in which equal texts stay together."""
     docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", sharding.text_bytes().alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("key")
+        "doc_id",
+        sharding.text_bytes().alias("size"),
+        F.crc32("text").alias("text_crc32"),
+        F.xxhash64("text").alias("key"),
     )
     return sharding.assign_shards(docs, N_SHARDS, F.col("size"), F.col("key")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
@@ -90,7 +102,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     plan = curriculum.plan_curriculum(docs, curriculum.rotating_schedules(docs, SCHEDULES)).drop("text")
     first_readings = curriculum.training_order(plan, keep_unused=True).where("nvl(epoch, 0) = 0")
-    return first_readings.selectExpr("doc_id", "size", "source_size", "target", "size * size(positions) taken", "position")
+    taken = (F.col("size") * F.size("positions")).alias("taken")
+    return first_readings.select("doc_id", "size", "source_size", "target", taken, "position")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ Only built-in DataFrame functions touch the rows.
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +51,8 @@ def assign_shards(docs: DataFrame, n_shards: int, size: Column | None = None, gr
     keyed = packed(docs, size.alias("size"), group.alias("group"), F.col("doc_id"))
     rows, n_rows = assign_surrogate_keys(keyed, "place", ["group", "doc_id"])
 
-    groups = rows.groupBy("group").agg(F.sum("size").alias("size"), F.max("place").alias("place"), F.count("*"))
-    groups = in_pieces(saved(groups.drop("group").toDF("size", "place", "count")).withColumn("stream", F.lit(0)), n_rows)
+    groups = rows.groupBy("group").agg(*map(F.expr, ("sum(size) AS size", "max(place) AS place", "count(*) AS count")))
+    groups = in_pieces(saved(groups.drop("group")).withColumn("stream", F.lit(0)), n_rows)
     laid_out = with_starts(groups, piece_totals(groups))
     extents = saved(laid_out.selectExpr("start", "start + size AS end", "place - count AS rows_before", "place"))
 
@@ -105,7 +106,7 @@ def _minimax_cuts(edges: list[int], seen_groups: set[int], n_shards: int) -> tup
 
 def _groups_near(extents: DataFrame, cuts: list[int]) -> list[tuple[int, int, int, int]]:
     """The first and last group of cells that are narrow beside each cut and widen with the distance from it."""
-    halfway = [(left + right) // 2 for left, right in zip(cuts, cuts[1:], strict=False)]
+    halfway = [(left + right) // 2 for left, right in pairwise(cuts)]
     cells_per_doubling = max(CELLS_PER_LOOKUP / (2 * 63 * len(cuts)), 0.25)
     located = extents.select(F.struct("*").alias("extent"), _count_below(halfway, F.col("start")).alias("cut"))
     distance = F.col("extent.start") - _longs(cuts)[F.col("cut")]

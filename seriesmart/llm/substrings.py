@@ -1,7 +1,7 @@
 """Cutting long repeated passages out of a corpus, exactly.
 
 1. Recompression gives every window an anchor: a high-level symbol that all its occurrences have (see
-   `recompression`). About a dozen neighbouring windows share one. A window whose anchor occurs once in the corpus
+   `recompression`). About eight neighbouring windows share one. A window whose anchor occurs once in the corpus
    cannot repeat.
 2. The other windows are verified by a 128-bit fingerprint of their words.
 3. What neither step found to be unique is cut.
