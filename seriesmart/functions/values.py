@@ -26,6 +26,11 @@ def is_finite(column: str) -> Column:
     return F.expr(f"abs({column}) < double('inf')")
 
 
+def finite_or_null(column: str) -> Column:
+    """NaN and infinity as null, as in a SQL database."""
+    return F.when(is_finite(column), F.col(column))
+
+
 def parse_number(column: str) -> Column:
     """Text as a double if, trimmed of spaces, it is a plain decimal number; otherwise null."""
     text = F.trim(column)
@@ -48,9 +53,9 @@ def median_of_sorted(array: str) -> Column:
 
 
 def grid_median(log_change: str) -> Column:
-    """The aggregate median of log changes, to four decimals and within -1 to 1.
+    """The aggregate median of finite log changes of any size: to four decimals, and beyond 1 to four digits.
 
-    On that grid a group's state has at most 20,001 counters however many rows it has, and unlike a sketch
+    On that grid a group's state has at most 160,000 counters however many rows it has, and unlike a sketch
     the result doesn't depend on their order.
     """
-    return F.expr(f"median(int(rint(greatest(-1, least(1, {log_change})) * 1e4))) / 1e4")
+    return F.expr(f"sinh(median(int(rint(asinh({log_change}) * 1e4))) / 1e4)")

@@ -1,21 +1,24 @@
 """Seasonal adjustment with a structural model whose parts are estimated together.
 
 A series, on the log scale if it is positive, is the sum of a trend with a wandering level and slope, a
-season that may move from year to year, calendar effects, single outliers, level shifts and noise. Each
-part is a Gaussian process over the series' own dates, so gaps and quarterly series need no special case.
-The variances are chosen one after the other by likelihood, which leaves a series without a season alone.
-Outliers and shifts are chosen by their t-values.
+season that may move from year to year, calendar effects, single outliers, level shifts and noise. A Kalman
+smoother steps over the series' own dates, so a whole series of any length is fitted in linear time, and gaps and
+quarterly series need no special case. The variances are chosen one after the other by likelihood, which leaves a
+series without a season alone. Outliers and shifts are chosen by their t-values.
 """
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import month_start
 from seriesmart.functions.values import MAD_TO_SIGMA
+from seriesmart.models.arrays import similar_lengths
+from seriesmart.models.kalman import LEVEL, SLOPE, StateSpace
 from seriesmart.operators.views import histories
 
 # For each random part: its variance to start from, and the others to try. Only their ratios matter.
@@ -28,73 +31,100 @@ VARIANCES = {
     "level": (1.0, (0.01,)),
     "noise": (1.0, (0.1, 5.0)),
 }
-# The variance that leaves the starting level and slope free.
-DIFFUSE = 1e5
+# The variances that leave the starting level and slope free, and the size of an outlier or a shift.
+DIFFUSE, BREAK = 1e5, 1e8
 CRITICAL_T = 5.0
-# A fit takes the cube of its length, so a series of over fifty years is fitted span by span.
-SPAN_POINTS = 600
+# Breaks that are more than this many points apart hardly affect each other, and are taken in the same pass.
+BREAK_REACH = 24
+
+# After level and slope, the state has the cosine and sine of six waves, and two calendar effects.
+HARMONICS = np.repeat(np.arange(1, 7), 2)[:, None]
+SEASON, SLOW_SEASON, FAST_SEASON, CALENDAR = slice(2, 14), slice(2, 6), slice(6, 14), slice(14, 16)
 
 PARTS = ("trend", "seasonal", "calendar", "level_shift", "outlier", "adjusted")
+FLAGS = ("is_multiplicative", "is_modelled")
+
+
+class Batch(NamedTuple):
+    """Series side by side, on the last axis of each array. `breaks` marks their outliers, then their shifts."""
 
-# Covariances between a series' dates, by part.
-Kernels = dict[str, np.ndarray]
+    values: np.ndarray
+    gaps: np.ndarray
+    design: np.ndarray
+    variances: np.ndarray
+    breaks: np.ndarray
+
+    def only(self, series: np.ndarray) -> "Batch":
+        return Batch(*(array.take(series, axis=-1) for array in self))
+
+    def model(self) -> StateSpace:
+        variance, drift = dict(zip(VARIANCES, self.variances, strict=True)), np.zeros_like(self.design)
+        drift[:, LEVEL] = variance["level"] * self.gaps + BREAK * self.breaks[1]
+        # The slow waves of a season move more freely than the fast ones.
+        drift[:, SEASON] = (variance["moving_season"] * self.gaps)[:, None] / HARMONICS**2
+        drift[0, LEVEL], drift[0, SLOPE], drift[0, CALENDAR] = DIFFUSE, DIFFUSE / 144, variance["calendar"]
+        drift[0, SLOW_SEASON], drift[0, FAST_SEASON] = variance["slow_season"], variance["fast_season"]
+        return StateSpace(self.gaps, self.design, variance["noise"] + BREAK * self.breaks[0], drift, variance["slope"])
 
 
 def model_based_adjustment(points: DataFrame, min_years: int = 3) -> DataFrame:
-    """Each point with its parts and its seasonally `adjusted` value, for series of `min_years` or more.
+    """Every point with its parts and its seasonally `adjusted` value.
 
     Where `is_multiplicative`, `seasonal`, `calendar`, `level_shift` and `outlier` are factors, and
     otherwise amounts. The trend includes the level shifts. Only season and calendar are taken out of
-    `adjusted`, as statistics offices publish it.
+    `adjusted`, as statistics offices publish it. In a series of under `min_years` a season cannot be told from
+    noise, so it isn't `is_modelled`: its parts are neutral, and its trend and adjusted values are its data.
     """
 
-    @F.pandas_udf(", ".join(["is_multiplicative boolean", *(f"{part} array<double>" for part in PARTS)]))
+    @F.pandas_udf(", ".join([*(f"{flag} boolean" for flag in FLAGS), *(f"{part} array<double>" for part in PARTS)]))
     def fit(months: pd.Series, data: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(_adjust, months, data)), columns=["is_multiplicative", *PARTS])
+        return pd.DataFrame(_adjust(list(months), list(data), min_years), columns=[*FLAGS, *PARTS])
 
-    long_enough = histories(points).where(
-        f"size(data) >= {4 * min_years} AND element_at(month_no, -1) - month_no[0] >= {12 * min_years - 3}"
-    )
-    fitted = long_enough.withColumn("fit", fit("month_no", "data")).select("series", "month_no", "data", "fit.*")
-    months = fitted.select("series", "is_multiplicative", F.inline(F.arrays_zip("month_no", "data", *PARTS)))
-    return months.select("series", month_start("month_no").alias("date"), "data", *PARTS, "is_multiplicative")
+    fitted = histories(points).withColumn("fit", fit("month_no", "data")).select("series", "month_no", "data", "fit.*")
+    months = fitted.select("series", *FLAGS, F.inline(F.arrays_zip("month_no", "data", *PARTS)))
+    return months.select("series", month_start("month_no").alias("date"), "data", *PARTS, *FLAGS)
 
 
-def _adjust(months: np.ndarray, data: np.ndarray) -> tuple:
-    is_multiplicative = np.mean(data > 0) > 0.9 and not (data < 0).any()
+def _adjust(months: list[np.ndarray], data: list[np.ndarray], min_years: int) -> list[tuple]:
+    on_logs = [np.mean(own > 0) > 0.9 and not (own < 0).any() for own in data]
     # A stray zero becomes a very low value, which the model then takes out as an outlier.
-    values = np.log(np.where(data > 0, data, np.median(data) / 1e3)) if is_multiplicative else data
-    spans = np.array_split(np.arange(len(values)), math.ceil(len(values) / SPAN_POINTS))
-    trend, seasonal, calendar, jumps, outlier = np.hstack([_decompose(months[span], values[span]) for span in spans])
-    level_shift = jumps.cumsum()
-    if not is_multiplicative:
-        return False, trend, seasonal, calendar, level_shift, outlier, data - seasonal - calendar
-    factors = np.exp([trend, seasonal, calendar, level_shift])
-    return True, *factors, np.exp(outlier) * (data > 0), data / np.exp(seasonal + calendar)
-
-
-def _kernels(months: np.ndarray) -> Kernels:
-    period = 1 if (np.diff(months) % 3).any() else 3
-    time = (months - months[0]).astype(float)
-    apart = np.abs(np.subtract.outer(months, months))
-    shared, phase = np.minimum.outer(time, time), apart % 12
-    harmonics = np.arange(1, 6 // period + 1)
-    waves = np.cos(np.outer(np.arange(12), harmonics) * (np.pi / 6))
-    effects = _calendar_regressors(months, period)
-    return {
-        "line": DIFFUSE * (1 + np.outer(time, time) / 144),
-        "slow_season": waves[:, :2].sum(axis=1)[phase],
-        "fast_season": waves[:, 2:].sum(axis=1)[phase],
-        # The slow waves of a season move more freely than the fast ones.
-        "moving_season": shared * (waves @ harmonics**-2.0)[phase],
-        "calendar": effects @ effects.T,
-        "slope": shared**2 * (shared / 3 + apart / 2),
-        "level": shared,
-        "noise": np.eye(len(months)),
-    }
-
-
-def _calendar_regressors(months: np.ndarray, period: int) -> np.ndarray:
+    values = [
+        np.log(np.where(own > 0, own, np.median(own) / 1e3)) if logs else own
+        for own, logs in zip(data, on_logs, strict=True)
+    ]
+    is_modelled = [len(own) >= 4 * min_years and own[-1] - own[0] >= 12 * min_years - 3 for own in months]
+    parts = [np.outer([1, 0, 0, 0, 0], own) for own in values]
+    modelled = np.flatnonzero(is_modelled)
+    for rows in similar_lengths(np.array([len(values[row]) for row in modelled])):
+        decomposed = _decompose(*([own[row] for row in modelled[rows]] for own in (months, values)))
+        for column, row in enumerate(modelled[rows]):
+            parts[row] = np.ascontiguousarray(decomposed[:, : len(values[row]), column])
+    return list(map(_on_own_scale, on_logs, is_modelled, data, parts))
+
+
+def _on_own_scale(on_logs: bool, is_modelled: bool, data: np.ndarray, parts: np.ndarray) -> tuple:
+    _, seasonal, calendar, _, outlier = parts
+    if not on_logs:
+        return False, is_modelled, *parts, data - seasonal - calendar
+    return True, is_modelled, *np.exp(parts[:4]), np.exp(outlier) * (data > 0), data / np.exp(seasonal + calendar)
+
+
+def _side_by_side(months: list[np.ndarray], values: list[np.ndarray]) -> Batch:
+    lengths = np.array([len(own) for own in months])
+    steps = np.arange(lengths.max())[:, None]
+    observed, places = steps < lengths, np.minimum(steps, lengths - 1) + lengths.cumsum() - lengths
+    dates = np.concatenate(months).astype(np.int64)[places]
+    gaps = np.diff(dates, axis=0, prepend=dates[:1])
+    period = np.where((gaps % 3).any(axis=0), 1, 3)
+    waves = np.cos(np.arange(12) * HARMONICS * (np.pi / 6) - np.arange(12)[:, None] % 2 * (np.pi / 2))
+    seasons = waves[:, dates % 12] * (HARMONICS <= 6 // period)[:, None]
+    design = np.stack([observed, 0 * observed, *seasons, *_calendar_regressors(dates, period)], axis=1)
+    variances = np.outer([start for start, _ in VARIANCES.values()], np.ones(len(months)))
+    padded, no_breaks = np.concatenate(values)[places] * observed, np.zeros((2, *dates.shape), bool)
+    return Batch(padded, gaps.astype(float), design * observed[:, None], variances, no_breaks)
+
+
+def _calendar_regressors(months: np.ndarray, period: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per period, its surplus of weekdays over weekend days, and its leap day less the average one."""
     first = (months - 12 * 1970).astype("datetime64[M]")
     start, end = first.astype("datetime64[D]"), (first + period).astype("datetime64[D]")
@@ -102,64 +132,64 @@ def _calendar_regressors(months: np.ndarray, period: int) -> np.ndarray:
     to_february = (1 - months) % 12
     february_days = (first + to_february + 1).astype("datetime64[D]") - (first + to_february)
     leap_day = (to_february < period) * (february_days.astype(float) - 28.25)
-    return np.column_stack([(weekdays - 2.5 * (days - weekdays)) / 3, leap_day])
-
-
-def _decompose(months: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Rows of trend, season, calendar, jumps and outliers. Gross errors go first, or they would set the variances."""
-    kernels, centre = _kernels(months), np.median(values)
-    values = values - centre
-    variances = {name: start for name, (start, _) in VARIANCES.items()}
-    covariance = sum(variances.get(name, 1) * kernel for name, kernel in kernels.items())
-    cleaned = values - sum(_find_breaks(values, np.linalg.inv(covariance)))
-    least = _deviance(cleaned, covariance)
-    for name, (_, others) in VARIANCES.items():
+    return (weekdays - 2.5 * (days - weekdays)) / 3, leap_day
+
+
+def _decompose(months: list[np.ndarray], values: list[np.ndarray]) -> np.ndarray:
+    """Trend, season, calendar, shifts and outliers. Gross errors go first, or they would set the variances."""
+    centres = np.array([np.median(own) for own in values])
+    batch = _side_by_side(months, [own - centre for own, centre in zip(values, centres, strict=True)])
+    batch = _with_breaks(_with_likely_variances(_with_breaks(batch)))
+    model = batch.model()
+    smoothed = model.smooth(batch.values)
+    effects = model.states(smoothed) * batch.design
+    outliers, jumps = BREAK * batch.breaks * [smoothed.noise_pull, smoothed.state_pull[:, LEVEL]]
+    season, calendar = effects[:, SEASON].sum(axis=1), effects[:, CALENDAR].sum(axis=1)
+    return np.array([centres + effects[:, LEVEL], season, calendar, jumps.cumsum(axis=0), outliers])
+
+
+def _with_likely_variances(batch: Batch) -> Batch:
+    least = batch.model().deviance(batch.values)
+    for part, (_, others) in enumerate(VARIANCES.values()):
         for variance in others:
-            trial = covariance + (variance - variances[name]) * kernels[name]
-            if (deviance := _deviance(cleaned, trial)) < least:
-                least, covariance, variances[name] = deviance, trial, variance
-    precision = np.linalg.inv(covariance)
-    outlier, shift = _find_breaks(values, precision)
-    weights = precision @ (values - outlier - shift)
-
-    def part(*names: str) -> np.ndarray:
-        return sum(variances.get(name, 1) * (kernels[name] @ weights) for name in names)
-
-    trend, jumps = centre + part("line", "slope", "level") + shift, np.diff(shift, prepend=0)
-    return np.array([trend, part("slow_season", "fast_season", "moving_season"), part("calendar"), jumps, outlier])
-
-
-def _deviance(values: np.ndarray, covariance: np.ndarray) -> float:
-    """Minus twice the log likelihood of the values, at the best overall scale of the covariance."""
-    n = len(values)
-    # With the values as a border, one Cholesky factor holds both the determinant and the whitened values.
-    bordered = np.empty((n + 1, n + 1))
-    bordered[:n, :n] = covariance
-    bordered[n, :n] = bordered[:n, n] = values
-    bordered[n, n] = 2 * values @ values / min(VARIANCES["noise"][1]) + 1
-    factor = np.linalg.cholesky(bordered)
-    misfit = factor[n, :n] @ factor[n, :n] + np.finfo(float).tiny
-    return n * np.log(misfit) + 2 * np.log(factor.diagonal()[:n]).sum()
-
-
-def _find_breaks(values: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The effects of the outliers and of the level shifts, picked one at a time and then sized jointly."""
-    n = len(values)
+            trial = batch.variances.copy()
+            trial[part] = variance
+            deviance = batch._replace(variances=trial).model().deviance(batch.values)
+            batch = batch._replace(variances=np.where(deviance < least, trial, batch.variances))
+            least = np.minimum(least, deviance)
+    return batch
+
+
+def _with_breaks(batch: Batch) -> Batch:
+    """Mark the clearest outliers and shifts afresh, and fit again, until no series has a significant one left.
+
+    A large break inflates the noise enough to hide itself, so that is never taken to be more than before.
+    """
+    _, noise_before = _break_scores(batch)
+    batch, searching = batch._replace(breaks=np.zeros_like(batch.breaks)), np.arange(batch.values.shape[1])
+    while len(searching):
+        scores, noise = _break_scores(batch.only(searching))
+        found = _are_clearest(scores) & (scores > CRITICAL_T * np.minimum(noise, noise_before[searching]))
+        batch.breaks[..., searching] |= found
+        searching = searching[found.any(axis=(0, 1))]
+    return batch
+
+
+def _break_scores(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    """The evidence for one more outlier or shift at each point, and by series its spread where there is none."""
+    smoothed, observed = batch.model().smooth(batch.values), batch.design[:, LEVEL] > 0
+    information = np.array([smoothed.noise_information, smoothed.level_information])
     # A shift needs two points on either side to differ from an outlier.
-    candidates = np.hstack([np.eye(n), np.tri(n)[:, 2:-1]])
-    pulls = precision @ candidates
-    remaining = pulls.copy()
-    chosen: list[int] = []
-    while len(chosen) < n // 4:
-        information = np.einsum("ij,ij->j", candidates, remaining)
-        is_open = information > 1e-6
-        scores = np.abs(values @ remaining) / np.sqrt(np.where(is_open, information, np.inf))
-        noise = max(MAD_TO_SIGMA * np.median(scores[is_open]), 1e-4 * np.std(values))
-        best = int(scores.argmax())
-        if scores[best] <= CRITICAL_T * noise:
-            break
-        chosen.append(best)
-        remaining -= np.outer(remaining[:, best], candidates[:, best] @ remaining) / information[best]
-    sizes = np.zeros(candidates.shape[1])
-    sizes[chosen] = np.linalg.solve(candidates[:, chosen].T @ pulls[:, chosen], values @ pulls[:, chosen])
-    return sizes[:n], candidates[:, n:] @ sizes[n:]
+    is_open = np.array([observed, np.pad(observed[3:], ((2, 1), (0, 0)))]) & (information > 1e-6) & ~batch.breaks
+    pulls = np.abs([smoothed.noise_pull, smoothed.state_pull[:, LEVEL]])
+    scores = pulls / np.sqrt(np.where(is_open, information, np.inf))
+    typical = np.ma.median(np.ma.array(scores, mask=~is_open).reshape(-1, observed.shape[1]), axis=0).filled(0)
+    return scores, np.maximum(MAD_TO_SIGMA * typical, 1e-4 * batch.values.std(axis=0, where=observed))
+
+
+def _are_clearest(scores: np.ndarray) -> np.ndarray:
+    around = np.pad(scores.max(axis=0), ((BREAK_REACH, BREAK_REACH), (0, 0)))
+    leads_nearby = sliding_window_view(around, 2 * BREAK_REACH + 1, axis=0).argmax(axis=2) == BREAK_REACH
+    leads_kind = np.arange(2)[:, None, None] == scores.argmax(axis=0)
+    # A gross error echoes in the same month of other years, so far smaller scores wait for the next pass.
+    return leads_nearby & leads_kind & (scores > scores.max(axis=(0, 1)) / 2)

@@ -1,5 +1,7 @@
 """Moving between Spark's array columns, one row per series, and NumPy matrices."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -7,6 +9,16 @@ from pyspark.sql import DataFrame
 from seriesmart.functions.evaluation import computed_once
 from seriesmart.functions.values import FLAT_SPAN
 
+POINTS_PER_GROUP = 1 << 16
+
+
+def similar_lengths(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of rows to be solved together, so that a very long series doesn't pad all the others."""
+    size_classes = np.ceil(np.log2(lengths)).astype(int)
+    for size_class in np.unique(size_classes):
+        rows, group_size = np.flatnonzero(size_classes == size_class), max(POINTS_PER_GROUP >> size_class, 1)
+        yield from np.split(rows, range(group_size, len(rows), group_size))
+
 
 def on_calendar(months: pd.Series, values: pd.Series, first: np.ndarray | int, width: int) -> np.ndarray:
     """A row per series and a column per month from its `first` month on, with NaN where it has no value."""

@@ -1,5 +1,6 @@
 """Forecasts a year ahead from a robust seasonal random walk with damped drift, on the log scale."""
 
+import math
 from datetime import date
 from statistics import NormalDist
 
@@ -10,34 +11,38 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import month_no_of, month_start
 from seriesmart.functions.values import MAD_TO_SIGMA, nan_to_null
-from seriesmart.models.arrays import on_calendar
+from seriesmart.models.arrays import on_calendar, similar_lengths
 from seriesmart.operators.views import histories
 
 HORIZON = 12
 UNBROKEN_MONTHS = 36
-# Seasons drift, so the model looks back no further than this.
-MEMORY_YEARS = 10
+# Seasons drift, so each year counts this much less towards the season than the one after it.
+YEARLY_DISCOUNT = 0.9
 DRIFT_DAMPING = 0.97
 
 RESULTS = ("actual", "forecast", "lower_bound", "upper_bound")
 
 
 def forecast_series(points: DataFrame, start: date, coverage: float = 0.8) -> DataFrame:
-    """Twelve monthly forecasts from `start`, with intervals, learned from the positive points before it.
+    """Twelve monthly forecasts from `start`, with intervals, learned from all positive points before it.
 
     A series needs all of the last 36 months. Points from `start` on appear only as `actual`.
     """
-    origin, memory = month_no_of(start), 12 * MEMORY_YEARS
+    origin = month_no_of(start)
     quantile = NormalDist().inv_cdf((1 + coverage) / 2)
 
     @F.pandas_udf(", ".join(f"{name} array<double>" for name in RESULTS))
     def fit(months: pd.Series, data: pd.Series) -> pd.DataFrame:
-        values = on_calendar(months, data, origin - memory, memory + HORIZON)
-        centre, spread = _extrapolate(np.log(values[:, :memory]))
-        paths = (np.exp(centre + side * quantile * spread) for side in (0, -1, 1))
-        return pd.DataFrame(dict(zip(RESULTS, map(list, (values[:, memory:], *paths)), strict=True)))
-
-    usable = points.where(f"data > 0 AND month_no BETWEEN {origin - memory} AND {origin + HORIZON - 1}")
+        spans = np.array([12 * math.ceil((origin - own[0]) / 12) for own in months])
+        results = np.empty((len(RESULTS), len(months), HORIZON))
+        for rows in similar_lengths(spans):
+            past = spans[rows].max()
+            values = on_calendar(months.iloc[rows], data.iloc[rows], origin - past, past + HORIZON)
+            centre, spread = _extrapolate(np.log(values[:, :past]))
+            results[:, rows] = values[:, past:], *(np.exp(centre + side * quantile * spread) for side in (0, -1, 1))
+        return pd.DataFrame(dict(zip(RESULTS, map(list, results), strict=True)))
+
+    usable = points.where(f"data > 0 AND month_no < {origin + HORIZON}")
     recent = f"filter(month_no, month -> month BETWEEN {origin - UNBROKEN_MONTHS} AND {origin - 1})"
     unbroken = histories(usable).where(f"size({recent}) = {UNBROKEN_MONTHS}")
     fitted = unbroken.select("series", fit("month_no", "data").alias("fit")).select("series", "fit.*")
@@ -49,10 +54,9 @@ def forecast_series(points: DataFrame, start: date, coverage: float = 0.8) -> Da
 def _extrapolate(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The next twelve values of each row of whole years, and their standard errors."""
     steps = np.diff(logs, axis=1, prepend=np.nan).reshape(len(logs), -1, 12)
-    years = np.count_nonzero(~np.isnan(steps), axis=(1, 2))[:, None] / 12
     surprises = np.abs(np.diff(steps, axis=1)).reshape(len(logs), -1)
     noise = MAD_TO_SIGMA * np.nanmedian(surprises, axis=1, keepdims=True) / np.sqrt(2)
-    season = _season(steps, noise, years)
+    season = _season(steps, noise)
     adjusted = logs - np.tile(season, steps.shape[1])
     drift = np.nanmedian(adjusted[:, 3:] - adjusted[:, :-3], axis=1, keepdims=True) / 3
     # The median of the last three months ignores one bad value; the very last may pull it a little.
@@ -70,13 +74,15 @@ def _change_variance(adjusted: np.ndarray, drift: np.ndarray, months: int) -> np
     return (MAD_TO_SIGMA * np.nanmedian(misses, axis=1, keepdims=True)) ** 2
 
 
-def _season(steps: np.ndarray, noise: np.ndarray, years: np.ndarray) -> np.ndarray:
+def _season(steps: np.ndarray, noise: np.ndarray) -> np.ndarray:
     """Each month's seasonal offset, keeping of each harmonic only what stands out from the noise."""
     typical = np.nanmedian(steps, axis=1)
     limit = 1.5 * noise[:, :, None]
-    typical += np.nanmean(np.clip(steps - typical[:, None], -limit, limit), axis=1)
+    weights = ~np.isnan(steps) * YEARLY_DISCOUNT ** np.arange(steps.shape[1])[::-1, None]
+    weights /= weights.sum(axis=1, keepdims=True)
+    typical += np.nansum(weights * np.clip(steps - typical[:, None], -limit, limit), axis=1)
     harmonics = np.fft.rfft(typical, axis=1)
     harmonics[:, 0] = 0
-    power, noise_power = np.abs(harmonics) ** 2, 12 * noise**2 / years
+    power, noise_power = np.abs(harmonics) ** 2, noise**2 * (weights**2).sum(axis=(1, 2))[:, None]
     kept = np.divide(power - noise_power, power, out=np.zeros_like(power), where=power > noise_power)
     return np.cumsum(np.fft.irfft(harmonics * kept, 12, axis=1), axis=1)

@@ -1,38 +1,32 @@
 """Each series' most correlated other series, without comparing all pairs.
 
-Series are filed under the nearest of a set of centres, and each looks only into the cells of its few
-nearest centres. How many cells that takes depends on the data, so it is measured first, against an exact
-search for a fixed number of trial series. Every reported correlation is exact.
+A tree of random hyperplanes gives each series a path. The series are sorted by it and cut into buckets of a fixed
+size, within which they are ranked exactly, so no task grows with the data or with a crowd of copies. One tree
+misses the neighbours beyond its cuts, so the trees are doubled until that hardly improves the result any more, as
+measured on all series. Every reported correlation is exact.
 """
 
 import math
-from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.models.arrays import unit_growths
+from seriesmart.operators.numbering import assign_surrogate_keys
 from seriesmart.operators.views import unbroken_histories
 from seriesmart.sources.files import materialize
 
-CELL_SIZE = 512
-# Bounds the broadcast centres: 38 MB for three years of monthly changes.
-MAX_CENTRES = 131_072
-# A task compares about this many searchers with about this many candidates at most; larger cells are split.
-SHARD_SIZE = 4096
-TRIAL_SERIES = 400
-# The most similarities held in memory at once.
-BLOCK_ENTRIES = 1 << 22
+BUCKET_SIZE = 2048
+TREE_DEPTH = 62
 
-MATCHES = "series string, neighbour string, correlation double, cell int"
+MATCHES = "series string, neighbour string, correlation double"
 
 
 def similar_series(
-    points: DataFrame, first: date, last: date, k: int = 5, tolerance: float = 0.02, recall: float = 0.97
+    points: DataFrame, first: date, last: date, k: int = 5, tolerance: float = 0.02, recall: float = 0.95
 ) -> DataFrame:
     """The `k` nearest series, by correlation of monthly log changes, of each that is unbroken in the span."""
     vectors = unit_growths(unbroken_histories(points.where("data > 0"), first, last), 1)
@@ -40,144 +34,62 @@ def similar_series(
 
 
 def nearest_neighbours(
-    vectors: DataFrame,
-    k: int,
-    tolerance: float,
-    recall: float,
-    cell_size: int = CELL_SIZE,
-    shard_size: int = SHARD_SIZE,
+    vectors: DataFrame, k: int, tolerance: float, recall: float, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """For each (`series`, unit `vector`), `k` others by falling dot product.
 
-    A share of about `recall` of the rows is within `tolerance` of what an exact search finds at that rank.
+    The search ends when twice the trees leave a share `recall` of the rows within `tolerance` of what they were.
     """
+    if bucket_size < 2 * (k + 1):
+        raise ValueError("half a bucket must hold a series and its neighbours")
     vectors = materialize(vectors)
-    # Of vectors that agree to six decimals, any k + 1 answer every search as well as all of them would.
-    copies = Window.partitionBy(F.expr("transform(vector, x -> int(rint(x * 1e6)))")).orderBy("series")
-    copy_no = F.row_number().over(copies)
-    candidates = materialize(vectors.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}"))
-    n_candidates = candidates.count()
-    if n_candidates < 2:
-        return vectors.selectExpr("series", "0 AS rank_no", "series AS neighbour", "0D AS correlation").limit(0)
-    n_centres = min(math.ceil(n_candidates / cell_size), MAX_CENTRES)
-    centres = _draw(candidates.where("copy_no = 1"), n_centres, n_candidates / (k + 1), seed=1)
-    shared = vectors.sparkSession.sparkContext.broadcast(np.stack(centres["vector"]))
-    filed = materialize(_into_cells(candidates, shared, 1))
-    trial = _draw(vectors, TRIAL_SERIES, n_candidates, seed=2)
-    probes = _probes_needed(trial, filed, shared, k, tolerance, recall)
-    return _best(_search(vectors, filed, shared, probes, k, shard_size), k)
-
-
-def _draw(vectors: DataFrame, count: int, at_least: float, seed: int) -> pd.DataFrame:
-    """`count` of `at_least` that many series, chosen by hash so that partitioning doesn't matter."""
-    ticket = F.expr(f"xxhash64({seed}, series) / pow(2, 64) + 0.5")
-    # Without this generous cut, every task would hand in `count` rows of its own.
-    likely = vectors.where(ticket <= (2 * count + 100) / at_least).select("series", "vector")
-    return pd.DataFrame(likely.orderBy(ticket).take(count), columns=likely.columns)
-
-
-def _top(left: np.ndarray, right: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each left row, the positions and dot products of its `count` nearest right rows, nearest first."""
-    count = min(count, len(right))
-    positions, products = [], []
-    for block in np.array_split(left, math.ceil(len(left) * len(right) / BLOCK_ENTRIES)):
-        similarity = block @ right.T
-        nearest = np.argpartition(similarity, -count, axis=1)[:, -count:]
-        order = np.argsort(-np.take_along_axis(similarity, nearest, axis=1), axis=1, kind="stable")
-        positions.append(np.take_along_axis(nearest, order, axis=1))
-        products.append(np.take_along_axis(similarity, positions[-1], axis=1))
-    return np.vstack(positions), np.vstack(products)
-
-
-def _matches(searchers: pd.DataFrame, candidates: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each searcher's `count` nearest candidates other than itself, with the cell that each lies in."""
-    positions, products = _top(np.stack(searchers["vector"]), np.stack(candidates["vector"]), count + 1)
-    found = candidates.iloc[positions.ravel()]
-    matches = pd.DataFrame(
-        {
-            "series": np.repeat(searchers["series"].to_numpy(), positions.shape[1]),
-            "neighbour": found["series"].to_numpy(),
-            "correlation": np.clip(products.ravel(), -1, 1),
-            "cell": found["cell"].to_numpy(),
-        }
-    )
-    return matches[matches["series"] != matches["neighbour"]]
-
-
-def _best(matches: DataFrame, count: int) -> DataFrame:
-    nearest_first = Window.partitionBy("series").orderBy(F.desc("correlation"), "neighbour")
-    return matches.withColumn("rank_no", F.row_number().over(nearest_first)).where(f"rank_no <= {count}")
+    by_axis = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"), F.count("*")).collect()
+    centre, n_series = np.array([mean for _, mean, _ in sorted(by_axis)]), by_axis[0][2] if by_axis else 1
+    n_buckets = math.ceil(n_series / bucket_size)
 
+    def rank_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
+        return _matches(bucket, k)
 
-def _into_cells(
-    vectors: DataFrame, centres: Broadcast, probes: int, sizes: np.ndarray | None = None, enough: int = 0
-) -> DataFrame:
-    """A row per vector and each of its `probes` nearest cells, or more until they hold `enough` series."""
-
-    @F.pandas_udf("array<int>")
-    def nearest_cells(batch: pd.Series) -> pd.Series:
-        if sizes is None:
-            return pd.Series(list(_top(np.stack(batch), centres.value, probes)[0]))
-        occupied = np.flatnonzero(sizes)
-        cells = occupied[_top(np.stack(batch), centres.value[occupied], max(probes, enough))[0]]
-        counts = np.maximum(probes, 1 + (sizes[cells].cumsum(axis=1) < enough).sum(axis=1))
-        return pd.Series([own[:count] for own, count in zip(cells, counts, strict=True)])
-
-    return vectors.select("series", "vector", F.explode(nearest_cells("vector")).alias("cell"))
-
-
-def _probes_needed(
-    trial: pd.DataFrame, filed: DataFrame, centres: Broadcast, k: int, tolerance: float, recall: float
-) -> int:
-    """The fewest cells with which the trial series reach `recall`, from one exact pass over all candidates."""
-    kept = 8 * k
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_matches(trial, batch, kept) for batch in batches)
-
-    exact = _best(filed.mapInPandas(scan, MATCHES), kept).toArrow().to_pandas().sort_values("rank_no")
-    vector_of = dict(zip(trial["series"], trial["vector"], strict=True))
-    needed = []
-    for series, matches in exact.groupby("series"):
-        nearness = centres.value @ vector_of[series]
-        probes = (nearness[:, None] >= nearness[matches["cell"]]).sum(axis=0)
-        correlations = matches["correlation"].to_numpy()
-        for rank, correlation in enumerate(correlations[:k]):
-            needed.append(np.sort(probes[correlations >= correlation - tolerance])[rank])
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _search(
-    vectors: DataFrame, filed: DataFrame, centres: Broadcast, probes: int, k: int, shard_size: int
-) -> DataFrame:
-    """The best matches of each series in each cell that it probes.
+    def search(trees: range) -> DataFrame:
+        placed = assign_surrogate_keys(_paths(vectors, centre, trees), "place", ["tree", "path", "series"]).rows
+        bucket = F.expr(f"(place - 1) * {n_buckets} div {n_series}")
+        return placed.select("series", "vector", "place").groupBy(bucket).applyInPandas(rank_bucket, MATCHES)
 
-    A crowded cell is cut into shards of candidates and shards of searchers, and every shard of one side
-    meets every shard of the other, so no task grows with the cell and no candidate is skipped.
-    """
-    filed_counts = filed.groupBy("cell").count().toArrow()
-    sizes = np.zeros(len(centres.value), dtype=int)
-    sizes[filed_counts["cell"].to_numpy()] = filed_counts["count"].to_numpy()
-    searching = materialize(_into_cells(vectors, centres, probes, sizes, enough=k + 1))
-
-    def shards(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias(name))
-
-    # One row per centre.
-    grid = F.broadcast(materialize(shards(searching, "n_across").join(shards(filed, "n_down"), "cell")))
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(grid, "cell").selectExpr(
-            "series",
-            "vector",
-            "cell",
-            f"pmod(xxhash64(series), n_{own}) AS {own}",
-            f"explode(sequence(0L, n_{other} - 1)) AS {other}",
-        )
-
-    def compare(searchers: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame() if searchers.empty or candidates.empty else _matches(searchers, candidates, k)
-
-    shard = ["cell", "across", "down"]
-    paired = dealt(searching, "across", "down").groupBy(*shard).cogroup(dealt(filed, "down", "across").groupBy(*shard))
-    return paired.applyInPandas(compare, MATCHES)
+    if n_buckets == 1:
+        return _best(search(range(1)), k)
+    n_trees, settled = 2, 0.0
+    best = materialize(_best(search(range(n_trees)), k))
+    while settled < recall:
+        before = best.selectExpr("series", "rank_no", "correlation AS before")
+        best = materialize(_best(search(range(n_trees, 2 * n_trees)).unionByName(best.drop("rank_no")), k))
+        is_settled = F.expr(f"int(correlation - before <= {tolerance})")
+        n_trees, settled = 2 * n_trees, best.join(before, ["series", "rank_no"]).agg(F.avg(is_settled)).first()[0]
+    return best
+
+
+def _paths(vectors: DataFrame, centre: np.ndarray, trees: range) -> DataFrame:
+    """A row per vector and `tree`, whose `path` has a bit for the side of each of the tree's hyperplanes."""
+
+    @F.pandas_udf("array<long>")
+    def paths(batch: pd.Series) -> pd.Series:
+        centred, bits = np.stack(batch) - centre, 1 << np.arange(TREE_DEPTH)
+        planes = (np.random.default_rng(tree).normal(size=(len(centre), TREE_DEPTH)) for tree in trees)
+        return pd.Series(list(np.column_stack([(centred @ normals > 0) @ bits for normals in planes])))
+
+    return vectors.select("series", "vector", F.posexplode(paths("vector")).alias("tree", "path"))
+
+
+def _matches(bucket: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each series' `k` nearest others in the bucket."""
+    vectors, names, k = np.stack(bucket["vector"]), bucket["series"].to_numpy(), min(k, len(bucket) - 1)
+    similarity = vectors @ vectors.T
+    np.fill_diagonal(similarity, -np.inf)
+    nearest = np.argpartition(-similarity, k, axis=1)[:, :k]
+    found = np.clip(np.take_along_axis(similarity, nearest, axis=1), -1, 1)
+    return pd.DataFrame({"series": names.repeat(k), "neighbour": names[nearest.ravel()], "correlation": found.ravel()})
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("series").orderBy(F.desc("correlation"), "neighbour")
+    distinct = matches.repartition("series").dropDuplicates(["series", "neighbour"])
+    return distinct.withColumn("rank_no", F.row_number().over(nearest_first)).where(f"rank_no <= {k}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.models import adjustment, forecast, neighbours, patterns, revisions, trend, withheld
-from seriesmart.operators.views import monthly_facts
+from seriesmart.operators.views import monthly_facts, points
 from seriesmart.sources.snapshot import read_table, stored_points
 
 LAST_MONTH = date(2023, 9, 1)
@@ -22,6 +22,11 @@ def model_based_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjustment.model_based_adjustment(stored_points(spark, data_dir))
 
 
+def adjust_long_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decades of monthly takings seasonally adjusted, each series in one piece."""
+    return adjustment.model_based_adjustment(points(read_table(spark, data_dir, "long_histories")))
+
+
 def forecast_series(spark: SparkSession, data_dir: str, start: date = date(2022, 10, 1)) -> DataFrame:
     """A year of forecasts with 80% intervals for every monthly series, beside what then happened."""
     return forecast.forecast_series(stored_points(spark, data_dir), start)

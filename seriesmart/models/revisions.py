@@ -11,35 +11,36 @@ from seriesmart.sources.files import materialize
 
 # From the coarsest grouping to the finest. `age` counts how often the figure has been published.
 FEATURES = ["age", "prefix", "measure_code"]
-MAX_AGE = 3
-MIN_EXAMPLES = 20
+# In a group's estimate, that of the next coarser group counts as much as this many examples.
+PARENT_WEIGHT = 10
 
 
 def predict_revisions(observations: DataFrame, series: DataFrame, run_id: int | None) -> DataFrame:
     """For each series in run `run_id`: its newest date, that `first_estimate`, and its `predicted` successor.
 
     Early estimates lean one way by measure. The prediction applies the median revision that newest figures
-    got up to that run, from the finest group of `FEATURES` with enough examples. Later runs aren't read.
+    got up to that run, in their group of `FEATURES`. The fewer examples a group has, the closer it stays to the
+    coarser group around it. Later runs aren't read.
     """
     newest = materialize(_newest_figures(observations.where(F.col("run_id") <= run_id), series))
     medians = materialize(
         newest.where("next_estimate IS NOT NULL")
         .rollup(*FEATURES)
         .agg(
-            grid_median("ln(next_estimate / data)").alias("revision"),
+            grid_median("ln(next_estimate) - ln(data)").alias("revision"),
             F.count("*").alias("n_examples"),
             F.expr(f"{len(FEATURES)} - bit_count(grouping_id()) AS depth"),
         )
-        .where(f"n_examples >= {MIN_EXAMPLES}")
     )
-    figures = newest.where(F.col("run_id") == run_id)
-    depths = range(len(FEATURES), 0, -1)
-    for depth in depths:
-        group = f"struct({', '.join(FEATURES[:depth])}) AS group_{depth}"
-        learned = medians.where(f"depth = {depth}").selectExpr(group, f"revision AS revision_{depth}")
-        figures = figures.selectExpr("*", group).join(learned, f"group_{depth}", "left")
-    revision = f"coalesce({', '.join(f'revision_{depth}' for depth in depths)}, 0)"
-    return figures.selectExpr(*SERIES_DATE, "data AS first_estimate", f"data * exp({revision}) AS predicted")
+    overall = medians.where("depth = 0").select("revision").scalar()
+    figures = newest.where(F.col("run_id") == run_id).withColumn("expected", F.coalesce(overall, F.lit(0.0)))
+    shrunk = f"expected + coalesce((revision - expected) * n_examples / (n_examples + {PARENT_WEIGHT}), 0)"
+    for depth in range(1, len(FEATURES) + 1):
+        group = F.struct(*FEATURES[:depth]).alias("group")
+        learned = medians.where(f"depth = {depth}").select(group, "revision", "n_examples")
+        figures = figures.select("*", group).join(learned, "group", "left")
+        figures = figures.withColumn("expected", F.expr(shrunk)).drop(*learned.columns)
+    return figures.selectExpr(*SERIES_DATE, "data AS first_estimate", "data * exp(expected) AS predicted")
 
 
 def backtest_revisions(observations: DataFrame, series: DataFrame) -> DataFrame:
@@ -57,12 +58,12 @@ def backtest_revisions(observations: DataFrame, series: DataFrame) -> DataFrame:
 def _newest_figures(observations: DataFrame, series: DataFrame) -> DataFrame:
     """Per series and run, the estimate of the latest date, with its features and the estimate after it."""
     in_order = Window.partitionBy("series").orderBy("date", "run_id")
-    repeats = (F.lag("date", back).over(in_order).eqNullSafe(F.col("date")) for back in range(1, MAX_AGE))
+    first_of_date = F.rank().over(Window.partitionBy("series").orderBy("date"))
     is_followed = F.lead("date").over(in_order) == F.col("date")
     described = estimates(observations).where("data > 0")
     described = described.withColumns(
         {
-            "age": sum((repeat.cast("int") for repeat in repeats), F.lit(1)),
+            "age": F.row_number().over(in_order) - first_of_date + 1,
             "next_estimate": F.when(is_followed, F.lead("data").over(in_order)),
         }
     )

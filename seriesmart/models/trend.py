@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import month_start
 from seriesmart.functions.values import nan_to_null
-from seriesmart.models.arrays import on_calendar
+from seriesmart.models.arrays import on_calendar, similar_lengths
 from seriesmart.operators.views import histories
 
 # The customary weight of smoothness for monthly data.
@@ -26,10 +26,7 @@ def smooth_trend(points: DataFrame, smoothing: float = MONTHLY_SMOOTHING, min_po
         first = np.array([own[0] for own in months])
         spans = np.array([own[-1] for own in months]) - first + 1
         fitted = [None] * len(months)
-        # Series of similar span are solved together, so that a very long one doesn't pad all the others.
-        size_classes = np.ceil(np.log2(spans))
-        for size_class in np.unique(size_classes):
-            rows = np.flatnonzero(size_classes == size_class)
+        for rows in similar_lengths(spans):
             values = on_calendar(months.iloc[rows], data.iloc[rows], first[rows], spans[rows].max())
             trends = _solve(values, spans[rows], smoothing)
             for row, own_values, trend in zip(rows, values, trends, strict=True):

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import month_start
@@ -12,7 +12,8 @@ from seriesmart.operators.keys import lookup_key, series_by_code
 from seriesmart.operators.views import ACROSS_AREAS, histories
 from seriesmart.sources.files import materialize
 
-MIN_PEERS = 5
+# In the movement of a kind of series, that of all series counts as much as this many of its own.
+PARENT_WEIGHT = 2
 # A known value this many deviations from both its neighbours is taken for an error and not leaned on.
 SPIKE_DEVIATIONS = 6.0
 
@@ -50,14 +51,20 @@ def estimate_withheld_values(
 
 
 def _peer_steps(own: DataFrame) -> DataFrame:
-    """Per kind of series, the median log change into each month, as two arrays in calendar order."""
+    """Per kind of series, the median log change into each month, as two arrays in calendar order.
+
+    A kind with few series leans on the median of all, and one with a single series has nothing else.
+    """
     pairs = "arrays_zip(slice(month_no, 2, size(data)), slice(data, 2, size(data)), data)"
+    of_all = F.max(F.when(F.isnull("kind"), F.col("step"))).over(Window.partitionBy("month_no"))
+    trust = F.expr(f"(n_peers - 1) / (n_peers - 1 + {PARENT_WEIGHT})")
     return (
         own.selectExpr("kind", f"inline({pairs}) AS (month_no, value, before)")
         .where("value > 0 AND before > 0")
-        .groupBy("month_no", "kind")
-        .agg(grid_median("ln(value / before)").alias("step"), F.count("*").alias("n_peers"))
-        .where(f"n_peers >= {MIN_PEERS}")
+        .groupingSets([["month_no", "kind"], ["month_no"]], "month_no", "kind")
+        .agg(grid_median("ln(value) - ln(before)").alias("step"), F.count("*").alias("n_peers"))
+        .withColumn("step", trust * F.col("step") + (1 - trust) * of_all)
+        .where("kind IS NOT NULL")
         .groupBy("kind")
         .agg(F.sort_array(F.collect_list(F.struct("month_no", "step"))).alias("path"))
         .selectExpr("kind", "path.month_no AS peer_months", "path.step AS peer_steps")
@@ -82,7 +89,10 @@ def _fill(
     trusted = ~_spikes(rest)
     filled = explained + np.interp(months, months[used][trusted], rest[trusted])
     filled = np.clip(filled, values.min() - np.ptp(values), values.max() + np.ptp(values))
-    return np.where(wanted, np.exp(filled) if is_positive else filled, np.nan)
+    filled = np.exp(filled) if is_positive else filled
+    # Values near the limits of a double overflow in the fit. The last known one then has to do.
+    last_known = data[np.maximum.accumulate(known * np.arange(len(data)))]
+    return np.where(wanted, np.where(np.isfinite(filled), filled, last_known), np.nan)
 
 
 def _robust_fit(regressors: np.ndarray, changes: np.ndarray) -> np.ndarray:

@@ -84,6 +84,7 @@ RESPONSE_STAGING = Table(
     "response_staging",
     f"response_id bigint, point_no int, run_id bigint, prefix string, {_POINT}, retrieval_date timestamp",
 )
+SERVICE_STAGING = Table("service_staging", f"service string, body_id bigint, point_no int, {_POINT}")
 BACKFILL_REQUESTS = Table("backfill_requests", REQUESTS.ddl)
 BACKFILL_STAGING = Table("backfill_staging", f"prefix string, point_no int, {_POINT}, {_YEARS}")
 
@@ -101,6 +102,11 @@ REJECTED_POINTS = Table(
     "rejected_points",
     "run_id bigint, response_id bigint, point_no int, series string, raw_date string, raw_value string, reason string",
 )
+FAILED_BODIES = Table("failed_bodies", "service string, body_id bigint, reason string, error string")
+REJECTED_SERVICE_POINTS = Table(
+    "rejected_service_points",
+    "service string, body_id bigint, point_no int, series string, raw_date string, raw_value string, reason string",
+)
 REJECTED_CELLS = Table("rejected_cells", f"frame_id bigint, line_no int, column_no int, prefix string, {_POINT}")
 REJECTED_ROWS = Table("rejected_rows", f"run_id bigint, row_id bigint, prefix string, {_POINT}")
 
@@ -127,10 +133,20 @@ ARCHIVE = Table(
 )
 FACT_CHANGES = Table(
     "fact_changes",
-    f"{STORED_FACTS.ddl}, outcome string, old_data double,"
+    f"{STORED_FACTS.ddl}, outcome string, old_prefix string, old_data double,"
     f" old_keys struct<{', '.join(f'{key}: bigint' for key in DIMENSION_KEYS)}>, slot bigint",
 )
 REMOVED_FACTS = Table("removed_facts", f"{STORED_FACTS.ddl}, reason string")
+JOURNAL = Table(
+    "journal",
+    f"{_POINT}, old_data double, is_new boolean, load_no int, run_time timestamp, null_safe boolean, run_id bigint",
+    partition_by=("run_id",),
+)
+RETRACTED_ROWS = Table(
+    "retracted_rows",
+    f"retracted_run_id bigint, table_name string, row_id bigint, prefix string, {_POINT}, {_KEYS},"
+    " retrieval_date timestamp, archivedate timestamp, change_type string, run_id bigint",
+)
 
 # Tables that streams keep current, and summaries of loads.
 
@@ -143,14 +159,11 @@ LIVE_FACTS = _by_year("live_facts", f"{_POINT}, run_id bigint, obs_id bigint")
 RESPONSE_FACTS = _by_year(
     "response_facts", f"{_POINT}, run_id bigint, response_id bigint, point_no int, retrieval_date timestamp"
 )
-VINTAGES = _by_year(
-    "vintages",
-    f"{_POINT}, run_id bigint, obs_id bigint, retrieval_date timestamp, previous_run_id bigint, old_data double",
-)
+VINTAGES = _by_year("vintages", f"{_POINT}, run_id bigint, obs_id bigint, retrieval_date timestamp")
 REVISION_LOG = _by_year(
     "revision_log",
     "series string, date date, run_id bigint, previous_run_id bigint, old_data double, new_data double,"
-    " retrieval_date timestamp",
+    " retrieval_date timestamp, sign bigint",
 )
 HOURLY_COUNTS = Table(
     "hourly_counts",
@@ -177,5 +190,6 @@ SNAPSHOT_TABLES = {
         Table("stored_sectors", DIM_SECTOR.ddl),
         Table("stored_measures", DIM_MEASURE.ddl),
         Table("stored_dates", DIM_DATE.ddl),
+        Table("long_histories", f"fact_id bigint, {_POINT}"),
     )
 }

@@ -151,4 +151,5 @@ AWKWARD_ROWS = {
     "stored_sectors": [(9001, None, "No code", "QW"), (9002, "20", "Same stem", "QW")],
     "stored_measures": [(9001, "04", None, "QW"), (9002, "04", "No prefix", None)],
     "stored_dates": [{"date_id": 9001}, {"date_id": 9002, "date_full": month(3)}],
+    "long_histories": [(BIG_ID + n, "CENTURIES", month(-600 * n), (-1.0) ** n * n) for n in range(8)],
 }

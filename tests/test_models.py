@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesmart import schemas
 from seriesmart.models import adjustment, forecast, neighbours, patterns, queries, revisions, trend, withheld
+from seriesmart.models.kalman import StateSpace
 from seriesmart.operators.sql import KEPT, POINTS
 from seriesmart.operators.views import monthly_facts
 from tests.support import facts_of, frame, month, observed, points_of, run_sql
@@ -60,7 +61,8 @@ def test_adjustment_recovers_planted_parts(spark):
     series = {"planted": planted, "quarterly": quarterly, "flat": np.full(40, 5.0), "too short": TIME[:20]}
     result = dict(list(_pandas(adjustment.model_based_adjustment(points_of(spark, series)), "date").groupby("series")))
 
-    assert set(result) == {"planted", "quarterly", "flat"}
+    assert {name for name, own in result.items() if own["is_modelled"].all()} == {"planted", "quarterly", "flat"}
+    np.testing.assert_array_equal(result["too short"]["adjusted"], TIME[:20])
     found, present = result["planted"], ~np.isnan(planted)
     np.testing.assert_allclose(np.log(found["seasonal"]), moving[present], atol=0.02)
     np.testing.assert_allclose(np.log(found["calendar"]), calendar[present], atol=0.004)
@@ -85,6 +87,41 @@ def test_a_very_long_series_is_adjusted_whole(spark):
     np.testing.assert_allclose(result["adjusted"], np.full(len(centuries), 100), rtol=1e-4)
 
 
+def test_a_shift_is_found_wherever_it_lies_in_a_long_series(spark):
+    time = np.arange(602)
+    calm = 100 * np.exp(0.1 * np.sin(time * np.pi / 6) + np.random.default_rng(7).normal(0, 0.003, 602))
+    series = {str(start): calm * np.where(time >= start, 1.5, 1) for start in (2, 301, 600)}
+    result = _pandas(adjustment.model_based_adjustment(points_of(spark, series)), "date")
+    for start, own in result.groupby("series"):
+        np.testing.assert_allclose(own["level_shift"], series[start] / calm, rtol=0.01)
+
+
+def test_the_smoother_equals_conditioning_a_dense_gaussian():
+    chance = np.random.default_rng(8)
+    time = np.r_[0, chance.integers(1, 4, 29).cumsum()].astype(float)
+    values, regressor, gaps = chance.normal(size=30), chance.normal(size=30), np.diff(time, prepend=0)
+    design = np.column_stack([np.ones(30), np.zeros(30), regressor])
+    drift = np.vstack([[9.0, 4.0, 2.0], np.outer(gaps[1:], [0.5, 0, 0.1])])
+    model = StateSpace(gaps[:, None], design[..., None], np.ones((30, 1)), drift[..., None], np.array([0.3]))
+
+    shared, apart = np.minimum.outer(time, time), np.abs(np.subtract.outer(time, time))
+    level = 9 + 4 * np.outer(time, time) + 0.5 * shared + 0.3 * shared**2 * (shared / 3 + apart / 2)
+    precision = np.linalg.inv(level + (2 + 0.1 * shared) * np.outer(regressor, regressor) + np.eye(30))
+    smoothed = model.smooth(values[:, None])
+    np.testing.assert_allclose(model.states(smoothed)[:, 0, 0], level @ precision @ values, atol=1e-6)
+    np.testing.assert_allclose(smoothed.level_information[:, 0], np.diag(np.tri(30).T @ precision @ np.tri(30)))
+    deviance = 30 * np.log(values @ precision @ values) - np.linalg.slogdet(precision)[1]
+    np.testing.assert_allclose(model.deviance(values[:, None]), deviance)
+
+
+def test_forecasts_learn_from_the_whole_past(spark):
+    wandering = np.exp(np.random.default_rng(9).normal(0, 0.01, 360).cumsum())
+    series = {"whole": wandering, "calmer youth": np.r_[np.ones(60), wandering[60:]]}
+    result = _pandas(forecast.forecast_series(points_of(spark, series), month(360)))
+    widths = (result["upper_bound"] / result["lower_bound"]).groupby(result["series"]).mean()
+    assert widths["calmer youth"] < widths["whole"]
+
+
 def test_forecasts_beat_repeating_last_year(spark, medium_dir):
     result = _pandas(queries.forecast_series(spark, medium_dir))
     unbroken = f"""
@@ -124,12 +161,13 @@ def test_predicted_revisions_beat_leaving_the_estimate(spark, medium_dir):
     )
 
 
-def test_revisions_are_learned_without_the_last_run(spark):
-    releases = [(1, 0, 100.0), (2, 0, 102.0), (2, 1, 200.0), (2, 2, -1.0), (3, 1, 999.0)]
-    rows = [(run_id, f"AA{n}", month(number), data) for n in range(25) for run_id, number, data in releases]
+@pytest.mark.parametrize(("n_series", "factor"), [(25, 1.02), (3, 10.0)])
+def test_revisions_of_any_size_are_learned_without_the_last_run(spark, n_series, factor):
+    releases = [(1, 0, 100.0), (2, 0, 100 * factor), (2, 1, 200.0), (2, 2, -1.0), (3, 1, 999.0)]
+    rows = [(run_id, f"AA{n}", month(number), data) for n in range(n_series) for run_id, number, data in releases]
     result = _pandas(revisions.backtest_revisions(observed(spark, *rows), frame(spark, schemas.DIM_SERIES)))
-    assert len(result) == 25 and set(result["date"]) == {month(1)} and set(result["actual"]) == {999.0}
-    np.testing.assert_allclose(result["predicted"], 204, rtol=1e-4)
+    assert len(result) == n_series and set(result["date"]) == {month(1)} and set(result["actual"]) == {999.0}
+    np.testing.assert_allclose(result["predicted"], 200 * factor, rtol=1e-4)
 
 
 def test_estimates_of_hidden_values_beat_straight_lines(spark, medium_dir):
@@ -170,7 +208,7 @@ def test_neighbours_are_close_to_an_exact_search_even_with_many_copies(spark):
     scaled_copies = np.outer(chance.uniform(1, 9, 500), kinds[0])
     vectors = _unit(np.vstack([clustered, chance.normal(size=(300, 36)), scaled_copies]))
     rows = frame(spark, "series string, vector array<double>", [(str(n), own) for n, own in enumerate(vectors)])
-    found = neighbours.nearest_neighbours(rows, k=5, tolerance=0.02, recall=0.97, cell_size=50, shard_size=100)
+    found = neighbours.nearest_neighbours(rows, k=5, tolerance=0.02, recall=0.97, bucket_size=100)
     result = _pandas(found).astype({"series": int, "neighbour": int}).sort_values(["series", "rank_no"])
 
     exact = vectors @ vectors.T
