@@ -32,7 +32,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         sharding.text_bytes().alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.xxhash64("text").alias("key"),
     )
     return sharding.assign_shards(docs, N_SHARDS, F.col("size"), F.col("key")).selectExpr(

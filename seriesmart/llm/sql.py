@@ -15,12 +15,12 @@ BENCHMARK_OVERLAP = r"""
     places AS (
         SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split WHERE item_id IS NULL),
     ahead AS (
-        SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+        SELECT *, string_agg(word || ' ', '') OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS rest
         FROM places),
     hits AS (
-        SELECT doc_id, item_id, unnest(range(place, place + p.width)) AS place
-        FROM ahead, (SELECT DISTINCT width FROM phrases) w
-        JOIN phrases p ON p.width = w.width AND p.phrase = array_to_string(ahead.words[1 : w.width], ' ')),
+        SELECT doc_id, item_id, unnest(range(place, place + width)) AS place
+        FROM ahead JOIN phrases ON word = split_part(phrase, ' ', 1) AND starts_with(rest, phrase || ' ')),
     found AS (
         SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
         FROM hits GROUP BY doc_id)
