@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesmart.sources.files import materialized
 
 MAX_LABELS = 1000
+MAX_SHARE = 0.1
 
 
 def balanced_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
@@ -26,9 +27,12 @@ def balanced_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 
 
 def collect_texts(sample: DataFrame, max_bytes: int) -> tuple[pa.Array, pa.Array]:
-    """The whole texts and the labels of a sample, in order of priority, as far as they fit into `max_bytes`."""
+    """The whole texts and the labels of a sample, in order of priority, as far as they fit into `max_bytes`.
+
+    A text that would crowd out the others, by taking over `MAX_SHARE` of that, is passed over.
+    """
     sized = sample.select("text", "label", "priority", F.octet_length("text").alias("bytes"))
-    with materialized(sized.where(F.col("bytes").between(1, max_bytes))) as stored:
+    with materialized(sized.where(F.col("bytes").between(1, MAX_SHARE * max_bytes))) as stored:
         sizes = stored.select("priority", "bytes").toArrow().sort_by("priority")
         too_many = sizes["priority"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) > max_bytes]
         table = stored.where(F.col("priority") < float(too_many.min(initial=np.inf))).toArrow()

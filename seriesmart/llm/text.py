@@ -20,19 +20,19 @@ LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def text_udf(function: Callable[..., pa.Array], returns: str, piece_bytes: int = 1 << 19) -> Callable[..., Column]:
-    """An Arrow UDF whose first argument is a text, with null read as empty.
+    """An Arrow UDF whose first argument is a text, with null read as empty and bytes that aren't UTF-8 as U+FFFD.
 
     `function` gets whole rows, about `piece_bytes` of text at a time. That bounds its working memory whatever
     the session's batch size is.
     """
 
+    @F.arrow_udf(returns)
     def in_pieces(*columns: pa.Array) -> pa.Array:
-        texts, others = columns[0].fill_null(""), columns[1:]
-        pieces = np.cumsum(pc.binary_length(texts).to_numpy() + 1) // piece_bytes
-        edges = [0, *np.flatnonzero(opens_run(pieces))[1:], len(texts)]
-        return pa.concat_arrays([function(*(c[start:end] for c in (texts, *others))) for start, end in pairwise(edges)])
+        pieces = np.cumsum(pc.binary_length(columns[0]).to_numpy() + 1) // piece_bytes
+        edges = [0, *np.flatnonzero(opens_run(pieces))[1:], len(pieces)]
+        return pa.concat_arrays([function(*(own[start:end] for own in columns)) for start, end in pairwise(edges)])
 
-    return F.arrow_udf(in_pieces, returns)
+    return lambda text, *others: in_pieces(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *others)
 
 
 def joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -58,3 +58,9 @@ def test_repeated_rows_and_none(spark):
     docs = documents(spark, ["secret=abcdef"] * 2, [None, None])
     assert [row["redacted_text"] for row in collected(secrets.scan_secrets(docs))] == ["secret=[assign]"] * 2
     assert secrets.scan_secrets(docs.limit(0)).isEmpty()
+
+
+def test_bytes_that_are_not_utf8_count_as_one_character_each(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, string(unhex('FF')) || ' secret=abcdef' AS text")
+    assert secrets.scan_secrets(docs).selectExpr("inline(secrets)").collect() == [("assign", 9, 15)]
