@@ -5,13 +5,16 @@ from datetime import date
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+ISO_FORMAT = "yyyy-MM-dd"
 ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
-def parse_date(column: str) -> Column:
-    """Text as a date if it is a real date in exactly the form yyyy-MM-dd; otherwise null."""
+def parse_date(column: str, pattern: str = ISO_FORMAT) -> Column:
+    """Text as a date if it is a real date in exactly the form of Spark's `pattern`; otherwise null."""
     text = F.col(column)
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    if pattern == ISO_FORMAT:
+        return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return F.try_to_date(text, pattern)
 
 
 def date_parts(column: str) -> dict[str, Column]:

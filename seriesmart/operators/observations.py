@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.functions.dates import parse_date
+from seriesmart.functions.dates import ISO_FORMAT, parse_date
 from seriesmart.functions.values import nan_to_null, parse_number
 from seriesmart.runs import YearRange
 from seriesmart.schemas import SERIES_DATE
@@ -18,9 +18,6 @@ LACKS_KEY = "(series IS NULL OR date IS NULL)"
 # Rows of one release may arrive after the next release, so the run decides before the arrival order.
 RELEASE_ORDER = ("run_id", "obs_id")
 
-# Staged rows are sparse in a year that has over this many stored rows for each of them.
-SPARSE_RATIO = 5
-
 
 def select_dataset(rows: DataFrame, prefixes: str | Sequence[str]) -> DataFrame:
     """The rows of one dataset or of several."""
@@ -42,21 +39,12 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
-def staged_years(staged: DataFrame, stored: DataFrame) -> tuple[list[int], list[int]]:
-    """The years that the staged rows cover densely, and those they only touch, in a table with a `year`.
-
-    A release restates the last two years, and each new series adds a few rows to every year before.
-    """
-    both = union_batches(staged.selectExpr("year(date) AS year", "true AS is_staged"), stored.select("year"))
-    is_sparse = F.expr(f"count_if(is_staged IS NULL) > {SPARSE_RATIO} * count(is_staged) AS is_sparse")
-    years = both.groupBy("year").agg(is_sparse, F.bool_or("is_staged").alias("is_staged")).where("is_staged").collect()
-    return [row.year for row in years if not row.is_sparse], [row.year for row in years if row.is_sparse]
-
-
-def conform_types(rows: DataFrame, raw_date: str = "date", raw_value: str = "data") -> DataFrame:
+def conform_types(
+    rows: DataFrame, raw_date: str = "date", raw_value: str = "data", date_format: str = ISO_FORMAT
+) -> DataFrame:
     """Give the rows a `date` and a double `data`. NaN, and text that is neither, become null."""
     types = dict(rows.dtypes)
-    day = parse_date(raw_date) if types[raw_date] == "string" else F.to_date(raw_date)
+    day = parse_date(raw_date, date_format) if types[raw_date] == "string" else F.to_date(raw_date)
     value = parse_number(raw_value) if types[raw_value] == "string" else nan_to_null(f"double({raw_value})")
     return rows.withColumns({"date": day, "data": value})
 

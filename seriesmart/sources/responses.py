@@ -1,43 +1,99 @@
-"""Decoding the JSON responses of the statistics service, and sorting out what cannot be used.
+"""Decoding the JSON responses of statistics services, and sorting out what cannot be used.
 
-A body looks like `{"series": [{"code": "...", "points": [{"date": "2024-04-01", "value": "12.5"}]}]}`.
-A response is good if it has no error and its body is a valid JSON object with a `series` array.
+By default a body looks like `{"series": [{"code": "...", "points": [{"date": "2024-04-01", "value": "12.5"}]}]}`;
+a `BodyShape` describes any other. A response is good if it has no error and its body is a valid JSON object that
+holds the array of entries.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmart.functions.dates import ISO_FORMAT
 from seriesmart.functions.evaluation import computed_once
 from seriesmart.functions.values import is_withheld, mask_credentials
 from seriesmart.operators.observations import conform_types
 from seriesmart.schemas import DEAD_LETTERS, REJECTED_POINTS, RESPONSE_STAGING
 
-ENTRIES_SCHEMA = "array<struct<code: string, points: array<struct<date: string, value: string>>>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_SEAL = "_seal"
+
+
+@dataclass(frozen=True)
+class BodyShape:
+    """Where a service puts things, as field names joined by dots, and Spark's pattern for its dates.
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    `entries` leads from the body to an array. `code` and `points` start at one of its elements, and `date` and
+    `value` at an element of `points`.
+    """
 
+    entries: str = "series"
+    code: str = "code"
+    points: str = "points"
+    date: str = "date"
+    value: str = "value"
+    date_format: str = ISO_FORMAT
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Replace `body` with its `entries`, which are null if the response failed."""
-    # Spark's parser stops at the end of the first value. Inside an array with a known last element, any
-    # text after the body is a syntax error.
-    framed = F.expr("if(error IS NULL, '[' || body || ',null]', NULL)")
-    strict = F.from_json(framed, f"array<struct<series: {ENTRIES_SCHEMA}>>", _STRICT_JSON)
-    # That parser gives up on a whole array when one element has the wrong shape. The slower variant
-    # parser nulls just that element, so it gets the few bodies that are valid and yet gave nothing.
-    tolerant = f"try_variant_get(try_parse_json(body), '$.series', '{ENTRIES_SCHEMA}')"
-    entries = f"if(size(pair) = 2, coalesce(pair[0].series, {tolerant}), NULL)"
-    parsed = responses.withColumn("pair", computed_once(strict)).withColumn("entries", computed_once(entries))
-    return parsed.drop("body", "pair")
 
+def parse_bodies(responses: DataFrame, shape: BodyShape = BodyShape()) -> DataFrame:
+    """Replace `body` with its `entries` of `code` and (`date`, `value`) `points`; null if the response failed.
 
-def parse_log(log: DataFrame) -> DataFrame:
+    An entry or a point of the wrong shape stays in its place with null fields, and costs no other.
+    """
+    point = _struct_type({shape.date: "string", shape.value: "string"})
+    entry = _struct_type({shape.code: "string", shape.points: f"array<{point}>"})
+    sealed_type = f"array<{_struct_type({shape.entries: f'array<{entry}>', _SEAL: 'long'})}>"
+    # Spark's parsers stop at the end of the first value. Between two seals that depend on the whole body, any
+    # text after that value is a syntax error or displaces a seal.
+    checksum = F.xxhash64("body")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), checksum.cast("string"), F.lit("}"))
+    parts = F.lit('{"sealed":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}")
+    framed = F.when(F.isnull("error"), F.concat(*parts))
+    strict = F.from_json(framed, f"sealed {sealed_type}, misfit string", _STRICT_JSON)
+    # That parser gives up on a whole array when one element has the wrong shape. The slower variant parser
+    # nulls just that element, so it gets the few bodies that didn't fit.
+    tolerant = F.try_variant_get(F.try_parse_json(framed), "$.sealed", sealed_type)
+    parsed = responses.withColumn("strict", computed_once(strict))
+    sealed = F.when(F.isnull("strict.misfit"), F.col("strict.sealed")).otherwise(tolerant)
+    first, body, last = (F.get("sealed", place) for place in range(3))
+    is_whole = (F.size("sealed") == 3) & (first[_SEAL] == checksum) & (last[_SEAL] == checksum)
+
+    def plain_point(own: Column) -> Column:
+        return F.struct(_at(own, shape.date).alias("date"), _at(own, shape.value).alias("value"))
+
+    def plain_entry(own: Column) -> Column:
+        points = F.transform(_at(own, shape.points), plain_point)
+        return F.struct(_at(own, shape.code).alias("code"), points.alias("points"))
+
+    entries = F.when(is_whole, F.transform(_at(body, shape.entries), plain_entry))
+    parsed = parsed.withColumn("sealed", computed_once(sealed)).withColumn("entries", computed_once(entries))
+    return parsed.drop("body", "strict", "sealed")
+
+
+def _struct_type(types: Mapping[str, str]) -> str:
+    """The nested struct in which each dotted path has the given type."""
+    children: dict[str, dict[str, str]] = {}
+    for path, kind in types.items():
+        name, _, rest = path.partition(".")
+        children.setdefault(name.replace("`", "``"), {})[rest] = kind
+    fields = (f"`{name}`: {below.get('') or _struct_type(below)}" for name, below in children.items())
+    return f"struct<{', '.join(fields)}>"
+
+
+def _at(struct: Column, path: str) -> Column:
+    return reduce(lambda parent, name: parent[name], path.split("."), struct)
+
+
+def parse_log(log: DataFrame, shape: BodyShape = BodyShape()) -> DataFrame:
     """`parse_bodies` for a log in which a response may have been delivered several times."""
-    return parse_bodies(log.dropDuplicates(["response_id"]))
+    return parse_bodies(log.dropDuplicates(["response_id"]), shape)
 
 
-def decode_responses(parsed: DataFrame) -> DataFrame:
-    """One row per point of the good responses, with its raw and typed values and its `fault`, if any.
+def typed_points(parsed: DataFrame, *carried: str, date_format: str = ISO_FORMAT) -> DataFrame:
+    """One row per point of the good responses, with the `carried` columns and its raw and typed values.
 
     `point_no` counts a response's points from 0 in body order, across its entries.
     """
@@ -45,23 +101,28 @@ def decode_responses(parsed: DataFrame) -> DataFrame:
         flatten(transform(filter(entries, entry -> entry.points IS NOT NULL),
             entry -> transform(entry.points, point -> struct(entry.code AS code, point AS raw))))
     """
-    columns = ["response_id", "run_id", "prefix", "batch_id", "start_year", "end_year"]
-    exploded = parsed.selectExpr(*columns, "fetched_at", f"posexplode({all_points}) AS (point_no, point)")
-    raw = exploded.selectExpr(
-        *columns,
-        "fetched_at AS retrieval_date",
-        "point_no",
-        "point.code AS series",
-        "point.raw.date AS raw_date",
-        "point.raw.value AS raw_value",
+    raw = parsed.selectExpr(*carried, f"posexplode({all_points}) AS (point_no, point)").selectExpr(
+        *carried, "point_no", "point.code AS series", "point.raw.date AS raw_date", "point.raw.value AS raw_value"
     )
+    return conform_types(raw, "raw_date", "raw_value", date_format)
+
+
+def with_faults(points: DataFrame, is_requested: str = "true") -> DataFrame:
+    """Add each point's first `fault`, if it has any."""
     fault = (
         F.when(F.isnull("series"), "no_series")
         .when(F.isnull("date"), "bad_date")
-        .when(F.expr("year(date) NOT BETWEEN start_year AND end_year"), "out_of_range")
+        .when(~F.expr(is_requested), "out_of_range")
         .when(F.isnull("data") & ~is_withheld("raw_value"), "bad_value")
     )
-    return conform_types(raw, "raw_date", "raw_value").withColumn("fault", fault)
+    return points.withColumn("fault", fault)
+
+
+def decode_responses(parsed: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
+    """The `typed_points` of answers to requests, with their faults."""
+    carried = ["response_id", "run_id", "prefix", "batch_id", "start_year", "end_year", "retrieval_date"]
+    points = typed_points(parsed.withColumnRenamed("fetched_at", "retrieval_date"), *carried, date_format=date_format)
+    return with_faults(points, "year(date) BETWEEN start_year AND end_year")
 
 
 def usable_points(decoded: DataFrame) -> DataFrame:
@@ -79,15 +140,16 @@ def rejected_points(decoded: DataFrame) -> DataFrame:
     return faulty.select(*REJECTED_POINTS.columns)
 
 
+def with_reason(failed: DataFrame) -> DataFrame:
+    """Add why each response failed, and free its error of credentials."""
+    reason = F.expr("if(error IS NULL, 'bad_body', 'error')")
+    return failed.withColumns({"reason": reason, "error": mask_credentials("error")})
+
+
 def quarantine_failures(failed: DataFrame) -> DataFrame:
     """One dead letter per failed request and distinct code that it asked for, free of credentials."""
-    return (
-        failed.withColumn("series", F.explode(F.array_distinct("series")))
-        .where("series IS NOT NULL")
-        .withColumn("reason", F.expr("if(error IS NULL, 'bad_body', 'error')"))
-        .withColumn("error", mask_credentials("error"))
-        .select(*DEAD_LETTERS.columns)
-    )
+    codes = failed.withColumn("series", F.explode(F.array_distinct("series"))).where("series IS NOT NULL")
+    return with_reason(codes).select(*DEAD_LETTERS.columns)
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
