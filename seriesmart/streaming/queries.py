@@ -23,13 +23,13 @@ def stream_upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of old and new values that a stream of the observations leaves."""
     warehouse = _streamed(spark, data_dir, schemas.OBSERVATIONS, sinks.log_revisions)
-    return warehouse.read(schemas.REVISION_LOG).drop("year")
+    return sinks.revision_log(warehouse).drop("year")
 
 
 def stream_responses_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest value per series and period from a stream of the raw responses."""
     warehouse = _streamed(spark, data_dir, schemas.RESPONSES, sinks.ingest_responses)
-    return warehouse.read(schemas.RESPONSE_FACTS).drop("run_id", "point_no", "year")
+    return sinks.response_facts(warehouse).drop("run_id", "point_no", "year")
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
-"""What each stream does with a portion. No result depends on how the stream is cut or ordered."""
+"""What each stream does with a portion. No result depends on how the stream is cut or ordered.
 
-from collections.abc import Sequence
+A portion only appends what it changes, so read the streams' tables through the functions here, which merge those
+additions. A year is rewritten in merged form once it has grown to `MAX_GROWTH` times its last merged size. So over
+time the rows written stay in proportion to the rows that arrive, however small the portions are.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -16,58 +21,77 @@ from seriesmart.plans.extract import append_dead_letters, append_rejected_points
 from seriesmart.schemas import SERIES_DATE, Table
 from seriesmart.session import run_together
 from seriesmart.sources import responses
-from seriesmart.sources.files import materialized
+from seriesmart.sources.files import materialize
 from seriesmart.sources.warehouse import Update, Warehouse, empty_table
 
 RESPONSE_ORDER = ("run_id", "response_id", "point_no")
 FILE_ORDER = ["year", *SERIES_DATE]
 HOUR_OF_DATASET = ["prefix", "hour_start"]
+MAX_GROWTH = 3
 
 
 def live_facts(warehouse: Warehouse) -> DataFrame:
     """The streamed fact table. Until the first portion arrives, that is the loaded facts without a run."""
     if warehouse.has_table(schemas.LIVE_FACTS):
-        return warehouse.read(schemas.LIVE_FACTS)
+        return _newest_releases(warehouse.read(schemas.LIVE_FACTS)).select(*schemas.LIVE_FACTS.columns)
     loaded = current_facts(warehouse.read(schemas.FACT)).selectExpr(*SERIES_DATE, "data", "year(date) AS year")
     return union_batches(empty_table(warehouse.spark, schemas.LIVE_FACTS), loaded)
 
 
+def response_facts(warehouse: Warehouse) -> DataFrame:
+    """The newest value of each key in the streamed responses."""
+    return _newest_responses(warehouse.read(schemas.RESPONSE_FACTS)).select(*schemas.RESPONSE_FACTS.columns)
+
+
+def revision_log(warehouse: Warehouse) -> DataFrame:
+    """The entries of the streamed log that no late row has cancelled."""
+    return _net_entries(warehouse.read(schemas.REVISION_LOG)).drop("sign")
+
+
 def upsert_facts(update: Update, observations: DataFrame) -> None:
     """Keep each key's newest value. Facts remember their run, so a late row never replaces a newer one."""
     usable = observations.where(HAS_KEY).select(*SERIES_DATE, "data", *RELEASE_ORDER)
     unusable = observations.where(LACKS_KEY).withColumnRenamed("obs_id", "row_id")
-    if update.warehouse.has_table(schemas.LIVE_FACTS):
-        merge = partial(_merge_newest, update, schemas.LIVE_FACTS, usable, RELEASE_ORDER)
-    else:
-        merge = partial(_start_live_facts, update, usable)
-    run_together(update.warehouse.spark, merge, partial(update.append, schemas.REJECTED_ROWS, unusable))
+    if not update.warehouse.has_table(schemas.LIVE_FACTS):
+        # Loaded facts have no run, which sorts before every run; among themselves their ids decide.
+        loaded = update.warehouse.read(schemas.FACT).selectExpr(*SERIES_DATE, "data", "fact_id AS obs_id")
+        usable = union_batches(loaded, usable)
+    newest = staged.last_write_wins(usable).withColumn("obs_id", F.expr("if(run_id IS NULL, NULL, obs_id)"))
+    run_together(
+        update.warehouse.spark,
+        partial(_append, update, schemas.LIVE_FACTS, newest, _newest_releases),
+        partial(update.append, schemas.REJECTED_ROWS, unusable),
+    )
 
 
 def log_revisions(update: Update, observations: DataFrame) -> None:
     """Keep each run's vintages and a log of the numbers that they revise.
 
-    A late row can add, alter or cancel entries, so the log of the touched years is derived afresh.
+    A late row can add, alter or cancel entries. So the log of the portion's keys is derived with and without it,
+    and the difference is appended, with `sign` -1 for an entry that no longer holds.
     """
-    years = _years_to_rewrite(update, schemas.VINTAGES, observations.where(HAS_KEY))
-    both = _beside_stored(update, schemas.VINTAGES, years, staged.vintages(observations))
-    by_run = Window.partitionBy(*FILE_ORDER).orderBy("run_id")
-    linked = staged.keep_last(both, [*FILE_ORDER, "run_id"], ["obs_id"]).withColumns(
-        {"previous_run_id": F.lag("run_id").over(by_run), "old_data": F.lag("data").over(by_run)}
-    )
-    revised = _replace_years(update, schemas.VINTAGES, years, linked).where("old_data <> data")
-    _replace_years(update, schemas.REVISION_LOG, years, revised.withColumnRenamed("data", "new_data"))
+    stored = update.warehouse.read(schemas.VINTAGES)
+    arrived, years = _append(update, schemas.VINTAGES, staged.vintages(observations), staged.vintages)
+    earlier = stored.where(F.col("year").isin(years)).join(arrived, SERIES_DATE, "left_semi")
+    both_ways = union_batches(earlier.selectExpr("*", "explode(array(-1, 1)) sign"), arrived.selectExpr("*", "1 sign"))
+    by_run = Window.partitionBy(*SERIES_DATE, "sign").orderBy("run_id")
+    linked = staged.keep_last(both_ways.repartition(*SERIES_DATE), [*SERIES_DATE, "sign", "run_id"], ["obs_id"])
+    before = {"previous_run_id": F.lag("run_id").over(by_run), "old_data": F.lag("data").over(by_run)}
+    revised = linked.withColumns(before).where("old_data <> data").withColumnRenamed("data", "new_data")
+    _append(update, schemas.REVISION_LOG, _net_entries(revised), _net_entries)
 
 
 def ingest_responses(update: Update, log: DataFrame) -> None:
     """Keep the newest value per key of raw responses, setting failures and faulty points aside once."""
-    with materialized(responses.parse_log(log)) as parsed:
-        decoded = responses.decode_responses(parsed)
-        run_together(
-            update.warehouse.spark,
-            partial(_merge_newest, update, schemas.RESPONSE_FACTS, responses.staging_rows(decoded), RESPONSE_ORDER),
-            partial(append_dead_letters, update, parsed),
-            partial(append_rejected_points, update, decoded),
-        )
+    parsed = materialize(responses.parse_log(log))
+    decoded = responses.decode_responses(parsed)
+    newest = _newest_responses(responses.staging_rows(decoded).drop("prefix"))
+    run_together(
+        update.warehouse.spark,
+        partial(_append, update, schemas.RESPONSE_FACTS, newest, _newest_responses),
+        partial(append_dead_letters, update, parsed),
+        partial(append_rejected_points, update, decoded),
+    )
 
 
 def count_by_hour(update: Update, observations: DataFrame) -> None:
@@ -87,44 +111,39 @@ def count_by_hour(update: Update, observations: DataFrame) -> None:
     update.replace(table, union_batches(warehouse.read(table), added).groupBy(*HOUR_OF_DATASET).agg(*sums))
 
 
-def _start_live_facts(update: Update, observations: DataFrame) -> None:
-    # Loaded facts have no run, which sorts before every run; among themselves their ids decide.
-    loaded = update.warehouse.read(schemas.FACT).selectExpr(*SERIES_DATE, "data", "fact_id AS obs_id")
-    newest = staged.last_write_wins(union_batches(loaded, observations))
-    rows = newest.withColumn("obs_id", F.expr("if(run_id IS NULL, NULL, obs_id)"))
-    update.replace(schemas.LIVE_FACTS, _in_file_order(rows))
-
+def _newest_releases(rows: DataFrame) -> DataFrame:
+    return staged.last_write_wins(rows, RELEASE_ORDER)
 
-def _merge_newest(update: Update, table: Table, rows: DataFrame, order_by: Sequence[str]) -> None:
-    years = _years_to_rewrite(update, table, rows)
-    both = _beside_stored(update, table, years, staged.last_write_wins(rows, order_by))
-    _replace_years(update, table, years, staged.keep_last(both, FILE_ORDER, order_by))
 
+def _newest_responses(rows: DataFrame) -> DataFrame:
+    return staged.last_write_wins(rows, RESPONSE_ORDER)
 
-def _years_to_rewrite(update: Update, table: Table, rows: DataFrame) -> list[int]:
-    """The years in which a portion may replace stored rows. Its rows of other years are simply added.
 
-    Looking for a stored key costs less than a rewrite, so that is done for the years it only touches.
-    """
-    if not update.warehouse.has_rows(table):
-        return []
-    stored = update.warehouse.read(table)
-    dense, sparse = staged.staged_years(rows, stored)
-    keys = rows.where(F.year("date").isin(sparse)).select(*SERIES_DATE).distinct()
-    matched = stored.where(F.col("year").isin(sparse)).join(keys, SERIES_DATE, "left_semi")
-    return dense + matched.agg(F.collect_set("year")).first()[0]
+def _net_entries(entries: DataFrame) -> DataFrame:
+    columns = [name for name in schemas.REVISION_LOG.columns if name != "sign"]
+    return entries.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
 
 
-def _beside_stored(update: Update, table: Table, years: list[int], winners: DataFrame) -> DataFrame:
-    """A portion's winners with the stored rows of their years, in the only shuffle that those rows need."""
-    stored = update.warehouse.read(table).where(F.col("year").isin(years))
-    return _in_file_order(union_batches(stored, winners).select(*table.columns))
+def _append(
+    update: Update, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, list[int]]:
+    """Add `rows` to a table, `merge` the years that have grown too much, and return the rows with their years."""
+    stored, mark = update.warehouse.read(table), f"rows_by_year/{table.name}"
+    added = update.append(table, _in_file_order(rows))
+    sizes = {year: (merged, total) for year, merged, total in update.warehouse.mark(mark, [])}
+    counts = dict(added.groupBy("year").count().collect())
+    for year, count in counts.items():
+        merged, total = sizes.get(year, (count, 0))
+        sizes[year] = merged, total + count
+    if overgrown := [year for year in counts if sizes[year][1] >= MAX_GROWTH * sizes[year][0]]:
+        whole = stored.unionByName(added).where(F.col("year").isin(overgrown))
+        rewritten = update.replace_partitions(table, _in_file_order(merge(whole)), zip(overgrown))
+        left = dict(rewritten.groupBy("year").count().collect())
+        sizes |= {year: (left.get(year, 0),) * 2 for year in overgrown}
+    update.mark(mark, [[year, *size] for year, size in sizes.items()])
+    return added, list(counts)
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:
-    """Even ranges of keys, so that the crowded recent years spread over tasks and old ones get one file."""
-    return rows.withColumn("year", F.year("date")).repartitionByRange(*FILE_ORDER)
-
-
-def _replace_years(update: Update, table: Table, years: list[int], rows: DataFrame) -> DataFrame:
-    return update.replace_partitions(table, rows, [(year,) for year in years])
+    """Sorted files, so that the crowded recent years spread over tasks and old ones get one file."""
+    return rows.withColumn("year", F.year("date")).hint("rebalance", "year").sortWithinPartitions(*FILE_ORDER)

@@ -37,18 +37,21 @@ def test_a_late_row_never_replaces_a_newer_one(spark, warehouse, deliver):
     assert rows_of(warehouse.read(schemas.REJECTED_ROWS), "data") == Counter([(3.0,)])
 
 
-def test_a_sparse_year_is_rewritten_only_if_it_restates_a_key(spark, warehouse, deliver):
-    deliver(sinks.upsert_facts, observed(spark, *((1, "AA", month(number), 1.0) for number in range(24))))
-    before = set(sinks.live_facts(warehouse).inputFiles())
-    portion = observed(spark, (2, "BB", month(0), 2.0), (2, "AA", month(12), 3.0), (2, "AA", month(48), 4.0))
-    deliver(sinks.upsert_facts, portion)
-
-    facts = sinks.live_facts(warehouse)
-    assert rows_of(facts, "year", "data") == Counter(
-        {(2020, 1.0): 12, (2020, 2.0): 1, (2021, 1.0): 11, (2021, 3.0): 1, (2024, 4.0): 1}
+def test_a_portion_writes_only_its_own_rows_until_a_year_has_grown_enough(spark, warehouse, deliver):
+    def releases(run_id, months):
+        return observed(spark, *((run_id, "AA", month(number), float(run_id)) for number in months))
+
+    deliver(sinks.upsert_facts, releases(1, range(13)))
+    before = set(warehouse.read(schemas.LIVE_FACTS).inputFiles())
+    deliver(sinks.upsert_facts, releases(3, [0, 12]))
+    stored = warehouse.read(schemas.LIVE_FACTS)
+    assert before < set(stored.inputFiles()) and stored.count() == 15
+
+    deliver(sinks.upsert_facts, releases(2, [12]))
+    assert rows_of(warehouse.read(schemas.LIVE_FACTS), "year") == Counter({(2020,): 13, (2021,): 1})
+    assert rows_of(sinks.live_facts(warehouse), "year", "data") == Counter(
+        {(2020, 1.0): 11, (2020, 3.0): 1, (2021, 3.0): 1}
     )
-    (kept,) = before & set(facts.inputFiles())
-    assert "year=2020" in kept
 
 
 def test_late_rows_alter_and_cancel_log_entries(spark, warehouse, deliver):
@@ -63,7 +66,7 @@ def test_late_rows_alter_and_cancel_log_entries(spark, warehouse, deliver):
     )
 
     def log():
-        return rows_of(warehouse.read(schemas.REVISION_LOG), "series", "previous_run_id", "run_id")
+        return rows_of(sinks.revision_log(warehouse), "series", "previous_run_id", "run_id")
 
     deliver(sinks.log_revisions, rows.where("obs_id <= 4"))
     assert log() == Counter([("altered", 1, 3), ("cancelled", 1, 2)])
