@@ -13,6 +13,7 @@ from seriesmart.runs import YearRange
 
 # The most series that the source accepts in one request.
 BATCH_SIZE = 50
+SERIES_PER_TASK = 1_000_000
 
 SMALL_LISTS = ("seasonal", "measure", "sector")
 REQUIRED_LISTS = ("area", "seasonal", "measure")
@@ -74,7 +75,7 @@ def enumerate_series(lists: CodeLists) -> DataFrame:
         by_code = listed.groupBy("prefix", F.col("code").alias(f"{name}_code"))
         return by_code.agg(F.min("label").alias(f"{name}_text"))
 
-    tasks = lists.codes.sparkSession.sparkContext.defaultParallelism
+    tasks = _tasks_for_product(lists)
     shares = 4 * tasks
     areas = members("area").selectExpr("prefix", "area_code", f"pmod(hash(area_code), {shares}) AS share")
     kinds = (
@@ -89,6 +90,14 @@ def enumerate_series(lists: CodeLists) -> DataFrame:
     return combinations.drop("share").withColumn("series_code", compose_series_code())
 
 
+def _tasks_for_product(lists: CodeLists) -> int:
+    """Enough tasks for the product of the lists' lengths, and no fewer than there are cores."""
+    product = " * ".join(f"double(count_if(list_name = '{name}'))" for name in ("area", *SMALL_LISTS))
+    sizes = lists.codes.groupBy("prefix").agg(F.expr(product).alias("n_series"))
+    n_series = sizes.agg(F.sum("n_series")).first()[0] or 0
+    return max(int(n_series // SERIES_PER_TASK), lists.codes.sparkSession.sparkContext.defaultParallelism)
+
+
 def distinct_series(combinations: DataFrame) -> DataFrame:
     """Keep the first combination of each code; parts of uneven width can spell one code in several ways."""
     labels = [name for name in combinations.columns if name not in (*SERIES_ORDER, "series_code")]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.sources.files import materialize
@@ -11,10 +11,15 @@ from seriesmart.sources.files import materialize
 HOT_SHARE = 0.25
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the table's estimated size is within the `broadcast_limit`."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -33,17 +38,21 @@ def join_spread(
     spread_by: str,
     how: str = "left",
     counted_in: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, key, how)` for an inner or left join, without a task that gets a whole hot key.
 
     A lookup table that Spark will broadcast needs no help. Otherwise the rows of each hot key, null
     included, are split by a hash of `spread_by`, and only those keys' lookup rows are repeated.
-    `counted_in` may name a cheaper table with the same keys as `rows`, in which to find the hot ones.
+    `counted_in` may name a cheaper table with the same keys as `rows`, in which to find the hot ones, and
+    `hot` may give the `hot_keys` if they are known.
     """
     key = list(key)
     if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    hot = _hot_keys(rows if counted_in is None else counted_in, key)
+    if hot is None:
+        hot = hot_keys(rows if counted_in is None else counted_in, key)
+    hot = hot.select(F.struct(*key).alias("hot_key"), "ways")
 
     def with_ways(table: DataFrame) -> DataFrame:
         return table.join(F.broadcast(hot), F.struct(*key) == F.col("hot_key"), "left").drop("hot_key")
@@ -53,9 +62,15 @@ def join_spread(
     return split.drop("ways").join(repeated.drop("ways"), [*key, "salt"], how).drop("salt")
 
 
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The hot keys and how many ways to split each: at most `shuffle partitions / HOT_SHARE` rows."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(1.0, rows.count() / partitions * HOT_SHARE)
-    counts = rows.groupBy(*key).agg(F.ceil(F.count("*") / limit).alias("ways"))
-    return materialize(counts.where("ways > 1").select(F.struct(*key).alias("hot_key"), "ways"))
+def hot_keys(rows: DataFrame, key: Sequence[str], n_joins: int = 1) -> DataFrame:
+    """The hot keys and how many `ways` to split each, from one scan: at most `shuffle partitions / HOT_SHARE` rows.
+
+    `rows` may be the stacked keys of `n_joins` joins, which then have that many each.
+    """
+    n_shares = int(n_joins * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE)
+    counts = rows.groupBy(*key).count().rollup(F.struct(*key).alias("key")).agg(F.sum("count").alias("count"))
+    # The rollup's total is the largest of these counts.
+    largest = materialize(counts.orderBy(F.desc("count")).limit(n_shares + 1))
+    share = F.greatest(largest.agg(F.max("count")).scalar() / n_shares, F.lit(1.0))
+    split = largest.where("key IS NOT NULL").select("key.*", F.ceil(F.col("count") / share).alias("ways"))
+    return split.where("ways > 1")

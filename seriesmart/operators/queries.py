@@ -1,8 +1,11 @@
 """Each building block of the jobs run by itself on a snapshot, to inspect or time a single step."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart.datasets import VACANCIES, WORKPLACES
 from seriesmart.functions import codes, dates
 from seriesmart.operators import catalogue, dimensions, facts, keys, numbering, observations
 from seriesmart.runs import YearRange
@@ -31,9 +34,8 @@ def _last_id(table: DataFrame) -> int:
     return table.agg(F.max(table.columns[0])).first()[0] or 0
 
 
-def select_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations of the datasets that the registry names."""
-    (prefixes,) = read_table(spark, data_dir, "datasets").agg(F.collect_set("prefix")).first()
+def select_dataset(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = (WORKPLACES, VACANCIES)) -> DataFrame:
+    """The observations of two of the datasets."""
     return observations.select_dataset(read_table(spark, data_dir, "observations"), prefixes)
 
 

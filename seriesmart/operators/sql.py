@@ -154,7 +154,7 @@ new_areas AS (
         WHERE s.prefix = a.prefix AND s.area_code = a.area_code AND s.area_text IS NOT DISTINCT FROM a.area_text))
 """
 
-SELECT_DATASET = "SELECT * FROM observations WHERE prefix IN (SELECT prefix FROM datasets)"
+SELECT_DATASET = "SELECT * FROM observations WHERE prefix IN ('QW', 'VR')"
 
 FILTER_YEAR_RANGE = "SELECT * FROM observations WHERE year(date) IN (2023, 2024)"
 

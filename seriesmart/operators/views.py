@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import month_no
 from seriesmart.functions.values import is_finite
-from seriesmart.operators.joins import join_spread
+from seriesmart.operators.joins import fits_broadcast, join_spread, measured
 from seriesmart.operators.observations import keep_last
 from seriesmart.schemas import SERIES_DATE
 
@@ -69,14 +69,19 @@ def has_measure(measures: Mapping[str, Iterable[str]]) -> Column:
     return reduce(or_, tests)
 
 
-def cells(facts: DataFrame, series: DataFrame) -> DataFrame:
+def cells(facts: DataFrame, series: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The last inserted fact per (`SERIES_PARTS`, date), if finite, with the parts taken from `series`.
 
-    Filters on the parts or the date of the result reach the scans of both tables.
+    Give a condition on the parts as `wanted`, not as a later filter. It then decides whether the series can be
+    broadcast. If they cannot, the span of their ids still prunes the facts, as ids follow dataset and measure.
     """
     parts = series.select("series_id", *SERIES_PARTS)
     parts = parts.where(" AND ".join(f"{part} IS NOT NULL" for part in SERIES_PARTS))
     dated = facts.where("date IS NOT NULL").select("fact_id", "series_id", "date", "data")
+    if wanted is not None:
+        parts = measured(parts.where(wanted))
+        if not fits_broadcast(parts):
+            dated = dated.where(F.col("series_id").between(*parts.agg(F.min("series_id"), F.max("series_id")).first()))
     coded = join_spread(dated, parts, ["series_id"], spread_by="fact_id", how="inner")
     newest = keep_last(coded.drop("series_id"), [*SERIES_PARTS, "date"], ["fact_id"])
     return newest.where(is_finite("data")).drop("fact_id")

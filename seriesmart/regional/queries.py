@@ -1,6 +1,6 @@
 """The comparisons across areas, run on a snapshot's stored facts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart import datasets
@@ -13,29 +13,33 @@ def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_areas")
 
 
-def _as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_cells(spark, data_dir).where(F.col("seasonal_code") == datasets.AS_REPORTED)
+def _as_reported(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
+    return stored_cells(spark, data_dir, wanted & (F.col("seasonal_code") == datasets.AS_REPORTED))
 
 
-def _filled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _as_reported(spark, data_dir).where(has_measure({datasets.WORKPLACES: [datasets.FILLED_POSTS]}))
+def _filled_posts(spark: SparkSession, data_dir: str, *only_sectors: str) -> DataFrame:
+    wanted = has_measure({datasets.WORKPLACES: [datasets.FILLED_POSTS]})
+    return _as_reported(spark, data_dir, wanted & F.col("sector_code").isin(*only_sectors) if only_sectors else wanted)
 
 
 def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local counts by state and kind of area, with subtotals and a grand total."""
-    counts = stored_cells(spark, data_dir).where(has_measure(datasets.COUNT_MEASURES))
+    counts = stored_cells(spark, data_dir, has_measure(datasets.COUNT_MEASURES))
     return totals.state_rollup(counts, _areas(spark, data_dir), datasets.WHOLE_TERRITORY)
 
 
 def chained_state_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly index of work per state that areas joining or leaving don't distort."""
-    employment = stored_cells(spark, data_dir).where(has_measure(datasets.EMPLOYMENT_MEASURES))
+    employment = stored_cells(spark, data_dir, has_measure(datasets.EMPLOYMENT_MEASURES))
     return totals.chained_state_index(employment, _areas(spark, data_dir))
 
 
 def place_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three datasets side by side, with one row per place and period."""
-    panel = totals.place_panel(_as_reported(spark, data_dir), _areas(spark, data_dir), datasets.PANEL_COLUMNS)
+    wanted = F.array("prefix", "sector_code", "measure_code").isin(
+        [F.lit(list(codes)) for codes in datasets.PANEL_COLUMNS.values()]
+    )
+    panel = totals.place_panel(_as_reported(spark, data_dir, wanted), _areas(spark, data_dir), datasets.PANEL_COLUMNS)
     return panel.withColumn("seekers_per_post", F.expr("if(open_posts > 0, seeking_work / open_posts, NULL)"))
 
 
@@ -61,13 +65,12 @@ def location_quotients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shift_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's yearly change in filled posts as overall growth, sector mix and local effect."""
-    main_sectors = _filled_posts(spark, data_dir).where(F.col("sector_code").isin(*datasets.MAIN_SECTORS))
-    return sectors.shift_share(main_sectors)
+    return sectors.shift_share(_filled_posts(spark, data_dir, *datasets.MAIN_SECTORS))
 
 
 def rake_sector_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last year's filled posts by area and sector, scaled to this year's area and sector totals."""
-    return raking.rake_sector_table(_filled_posts(spark, data_dir), datasets.MAIN_SECTORS)
+    return raking.rake_sector_table(_filled_posts(spark, data_dir, *datasets.MAIN_SECTORS), datasets.MAIN_SECTORS)
 
 
 def link_area_identities(spark: SparkSession, data_dir: str) -> DataFrame:

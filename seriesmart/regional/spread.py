@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import months_earlier
-from seriesmart.operators.numbering import rank_within
+from seriesmart.operators.joins import join_spread, measured
 from seriesmart.operators.views import ACROSS_AREAS, ON_FIRST_DAY, SERIES_PARTS, along_cells, monthly_cells
 from seriesmart.regional.totals import with_area
 from seriesmart.sources.files import materialize
@@ -18,18 +18,27 @@ RANK_ERROR = 0.001
 
 
 def area_rankings(cells: DataFrame, areas: DataFrame, whole_territory: int, top: int = 10) -> DataFrame:
-    """The `top` local areas of every measure, sector and month, with their rank among all a year before."""
+    """The `top` local areas of every measure, sector and month, with their rank among all a year before.
+
+    No group is sorted whole: each task hands in its own leaders, and an earlier rank is a count of better cells.
+    """
     typed = with_area(cells.where(ON_FIRST_DAY), areas, "area_type_code")
-    local = typed.where(f"area_type_code IS DISTINCT FROM {whole_territory}").drop("area_type_code")
-    ranked = rank_within(local, GROUP, [F.desc("data"), "area_code"], "rank_no")
-    year_before = ranked.selectExpr(*SERIES_PARTS, "add_months(date, 12) AS date", "rank_no AS rank_year_before")
+    local = materialize(typed.where(f"area_type_code IS DISTINCT FROM {whole_territory}").drop("area_type_code"))
+    highest_first = Window.partitionBy(*GROUP).orderBy(F.desc("data"), "area_code")
+    leaders = materialize(local.withColumn("rank_no", F.row_number().over(highest_first)).where(f"rank_no <= {top}"))
+
     cell = [*SERIES_PARTS, "date"]
-    leaders = materialize(ranked.where(f"rank_no <= {top}"))
-    # The leaders are few, so picking their earlier ranks out first spares the others a shuffle.
-    compared = leaders.join(year_before.join(leaders, cell, "left_semi"), cell, "left")
-    return with_area(compared, areas, "area_text").selectExpr(
-        *GROUP, "int(rank_no) AS rank_no", "area_code", "area_text", "data", "rank_year_before"
+    earlier = local.join(leaders.selectExpr(*SERIES_PARTS, "add_months(date, -12) AS date"), cell, "left_semi")
+    marks = earlier.groupBy(*GROUP).agg(F.collect_list(F.struct("area_code", "data")).alias("marks"))
+    is_reached = "data > mark.data OR data = mark.data AND area_code <= mark.area_code"
+    ranks_before = (
+        join_spread(local, measured(marks), GROUP, spread_by="area_code", how="inner")
+        .withColumn("area_code", F.expr(f"explode(filter(marks, mark -> {is_reached}).area_code)"))
+        .groupBy(*SERIES_PARTS, F.add_months("date", 12).alias("date"))
+        .agg(F.count("*").alias("rank_year_before"))
     )
+    compared = with_area(leaders, areas, "area_text").join(ranks_before, cell, "left")
+    return compared.select(*GROUP, "rank_no", "area_code", "area_text", "data", "rank_year_before")
 
 
 def approx_area_percentiles(cells: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:

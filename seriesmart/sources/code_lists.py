@@ -127,8 +127,11 @@ def tag_prefix(scan: DataFrame, table: Table) -> DataFrame:
     return scan.withColumn("prefix", F.regexp_replace(name, f"^{files.EMPTY_FOLDER_NAME}$", ""))
 
 
-def write_code_lists(lists: CodeLists, folder: str) -> None:
-    """Export code lists into a new or empty folder, so that every value reads back exactly."""
+def write_code_lists(lists: CodeLists, folder: str, capitalised: Sequence[Table] = ()) -> None:
+    """Export code lists into a new or empty folder, so that every value reads back exactly.
+
+    The `capitalised` lists get file names such as `Measure_Codes.csv`.
+    """
     spark = lists.codes.sparkSession
     drafts = f"{folder}/_drafts"
 
@@ -142,11 +145,12 @@ def write_code_lists(lists: CodeLists, folder: str) -> None:
         records = records.withColumnsRenamed({"code": f"{table.name}_code", "label": f"{table.name}_text"})
         records = records.select("prefix", *table.columns).hint("rebalance", "prefix")
         records.write.partitionBy("prefix").options(**_DIALECT).csv(f"{drafts}/{table.name}")
+        stem = f"{table.name}_codes".title() if table in capitalised else f"{table.name}_codes"
         for name in files.list_names(spark, f"{drafts}/{table.name}"):
             if name.startswith("prefix="):
                 # Spark has escaped the prefix except for its dots, which could lead out of the folder.
                 dataset = name.removeprefix("prefix=").replace(".", "%2E")
-                _put_in_place(spark, f"{drafts}/{table.name}/{name}", f"{folder}/{dataset}/{table.name}_codes.csv")
+                _put_in_place(spark, f"{drafts}/{table.name}/{name}", f"{folder}/{dataset}/{stem}.csv")
 
     run_together(spark, write_registry, *(partial(write_list, table) for table in LISTS))
 

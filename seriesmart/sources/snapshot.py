@@ -7,7 +7,7 @@ dimensions also take the folder of a warehouse.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from seriesmart import schemas
 from seriesmart.operators import views
@@ -47,8 +47,8 @@ def stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.points(read_table(spark, data_dir, "stored_facts"))
 
 
-def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.cells(*(read_table(spark, data_dir, name) for name in ("stored_facts", "stored_series")))
+def stored_cells(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> DataFrame:
+    return views.cells(*(read_table(spark, data_dir, name) for name in ("stored_facts", "stored_series")), wanted)
 
 
 def listed_codes(spark: SparkSession, data_dir: str) -> CodeLists:
@@ -59,7 +59,7 @@ def listed_codes(spark: SparkSession, data_dir: str) -> CodeLists:
 def code_list_folder(spark: SparkSession, data_dir: str) -> str:
     """Export the snapshot's code lists to a scratch folder of CSV files, and return its path."""
     folder = scratch_folder(spark, "lists")
-    write_code_lists(listed_codes(spark, data_dir), folder)
+    write_code_lists(listed_codes(spark, data_dir), folder, capitalised=(schemas.MEASURE_LIST, schemas.SEASONAL_LIST))
     return folder
 
 

@@ -53,10 +53,26 @@ def test_years_reach_the_parquet_scan(plan_of):
 
 def test_cells_read_only_the_series_and_columns_they_need(plan_of):
     plan = plan_of(regional.place_panel)
-    assert "EqualTo(seasonal_code,R)" in plan
+    assert "GreaterThanOrEqual(series_id," in plan
     assert "ReadSchema: struct<fact_id:bigint,date:date,data:double,series_id:bigint>" in plan
 
 
+@pytest.mark.parametrize("query", [regional.location_quotients, regional.place_panel, quality.audit_fact_keys])
+def test_the_facts_are_scanned_twice_at_most(spread_spark, small_dir, query):
+    history = spread_spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spread_spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList()
+
+    spread_spark.range(1).count()
+    first = executions().last().executionId() + 1
+    query(spread_spark, small_dir).toArrow()
+    graphs = (history.planGraph(n).allNodes() for n in range(first, executions().last().executionId() + 1))
+    nodes = [graph.apply(place).desc() for graph in graphs for place in range(graph.size())]
+    assert 1 <= sum(node.startswith("FileScan") and "stored_facts" in node for node in nodes) <= 2
+
+
 def test_top_revisions_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 20, Partial" in plan_of(revisions.largest_revisions)
 
