@@ -1,6 +1,7 @@
 """Build and maintain a warehouse of statistical time series."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -9,13 +10,15 @@ from inspect import getmembers, isfunction
 
 from seriesmart import schemas
 from seriesmart.operators.catalogue import BATCH_SIZE
-from seriesmart.plans import backfill, dimensions, load, maintenance, refresh, replay, retry
+from seriesmart.plans import adoption, backfill, dimensions, load, maintenance, refresh, replay, retraction, retry, sync
+from seriesmart.plans.isolation import IsolatingSource
 from seriesmart.runs import Run
 from seriesmart.session import build_session
 from seriesmart.sources.code_lists import read_code_lists
 from seriesmart.sources.database import Database, write_jdbc
 from seriesmart.sources.fetching import ServiceSource, Source, TableSource
-from seriesmart.sources.files import read_text
+from seriesmart.sources.files import exists, read_text
+from seriesmart.sources.responses import BodyShape
 from seriesmart.sources.service import PAUSE_SECONDS, http_fetch
 from seriesmart.sources.warehouse import Warehouse
 from seriesmart.streaming import runner, sinks
@@ -91,6 +94,29 @@ def _replay(warehouse: Warehouse, options: Options) -> None:
     replay.replay_runs(warehouse, _table_source(warehouse, options).observations)
 
 
+def _frames(warehouse: Warehouse, options: Options) -> None:
+    """Merge a Parquet table of frames with one column per series into the facts as one load."""
+    frames = warehouse.spark.read.schema(schemas.WIDE_RESPONSES.ddl).parquet(options.frames)
+    load.load_wide_frames(warehouse, frames, _run(options), options.archive_nulls)
+
+
+def _journal(warehouse: Warehouse, options: Options) -> None:
+    """Have all later loads record what they stage, so that they can be retracted."""
+    retraction.keep_journal(warehouse)
+
+
+def _retract(warehouse: Warehouse, options: Options) -> None:
+    """Take a run out of the facts and the archive."""
+    retraction.retract_run(warehouse, options.run_id)
+
+
+def _migrate(warehouse: Warehouse, options: Options) -> None:
+    """Fill an empty warehouse from a SQL warehouse's dump: a folder with one `<table>.parquet` for each table."""
+    spark, paths = warehouse.spark, {name: f"{options.dump}/{name}.parquet" for name in ADOPTABLE}
+    old = {name: spark.read.parquet(path) for name, path in paths.items() if exists(spark, path)}
+    adoption.adopt_sql_warehouse(warehouse, old)
+
+
 def _adopt(warehouse: Warehouse, options: Options) -> None:
     """Start a table from another system's Parquet files, without copying or changing them."""
     table, found = ADOPTABLE[options.table], dict(warehouse.spark.read.parquet(options.path).dtypes)
@@ -108,12 +134,17 @@ def _repair(warehouse: Warehouse, options: Options) -> None:
 
 def _export(warehouse: Warehouse, options: Options) -> None:
     """Replace the facts, the archive and the dimensions in a SQL database."""
-    database = Database(read_text(warehouse.spark, options.address_file).strip(), connections=options.connections)
+    database = _database(warehouse, options)
     maintenance.export_to_database(warehouse.read(schemas.FACT), database)
     for table in (*schemas.DIMENSIONS, schemas.ARCHIVE):
         write_jdbc(warehouse.read(table), database, table.name, "overwrite")
 
 
+def _sync(warehouse: Warehouse, options: Options) -> None:
+    """Send a SQL database the rows that are new or changed since the last sync."""
+    sync.sync_sql_copy(warehouse, _database(warehouse, options), options.name)
+
+
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     table, sink = STREAMS[options.name]
@@ -142,20 +173,26 @@ def _run(options: Options) -> Run:
     return Run.at(time if time.tzinfo else time.replace(tzinfo=UTC))
 
 
+def _database(warehouse: Warehouse, options: Options) -> Database:
+    return Database(read_text(warehouse.spark, options.address_file).strip(), connections=options.connections)
+
+
 def _table_source(warehouse: Warehouse, options: Options) -> TableSource:
     return TableSource(warehouse.spark.read.schema(schemas.OBSERVATIONS.ddl).parquet(options.observations))
 
 
 def _source(warehouse: Warehouse, options: Options) -> Source:
     if options.observations:
-        return _table_source(warehouse, options)
-    url, key_file = options.service
-    fetch = http_fetch(url, read_text(warehouse.spark, key_file).strip(), options.pause)
-    return ServiceSource(fetch, options.connections)
+        source = _table_source(warehouse, options)
+    else:
+        url, key_file = options.service
+        fetch = http_fetch(url, read_text(warehouse.spark, key_file).strip(), options.pause)
+        source = ServiceSource(fetch, options.connections, shape=BodyShape(**options.shape))
+    return IsolatingSource(source) if options.isolate else source
 
 
 def build_parser() -> argparse.ArgumentParser:
-    lists, source, run, nulls = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lists, source, run, nulls, database = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lists.add_argument("--lists", required=True, help="folder of the CSV code lists")
     lists.add_argument(
         "--skip-incomplete", dest="strict", action="store_false", help="only warn about missing lists"
@@ -165,6 +202,10 @@ def build_parser() -> argparse.ArgumentParser:
     either.add_argument("--service", nargs=2, metavar=("URL", "KEY_FILE"), help="service that answers them")
     source.add_argument("--connections", type=int, default=1, help="requests to the service at a time")
     source.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between two requests")
+    source.add_argument("--shape", type=json.loads, default={}, help="the fields of a BodyShape, as a JSON object")
+    source.add_argument("--isolate", action="store_true", help="halve failed requests to find the broken codes")
+    database.add_argument("address_file", help="file with the database's JDBC address, login included")
+    database.add_argument("--connections", type=int, default=8)
     run.add_argument("--at", type=datetime.fromisoformat, help="the run's time and identity; default: now")
     nulls.add_argument("--archive-nulls", action="store_true", help="archive withdrawn and filled values too")
 
@@ -189,13 +230,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="1 isolates the codes that fail")
     add(_refresh, run, nulls).add_argument("observations")
     add(_replay).add_argument("observations")
+    add(_frames, run, nulls).add_argument("frames")
+    add(_journal)
+    add(_retract).add_argument("run_id", type=int)
+    add(_migrate).add_argument("dump")
     command = add(_adopt)
     command.add_argument("table", choices=ADOPTABLE)
     command.add_argument("path")
     add(_repair)
-    command = add(_export)
-    command.add_argument("address_file", help="file with the database's JDBC address, login included")
-    command.add_argument("--connections", type=int, default=8)
+    add(_export, database)
+    add(_sync, database).add_argument("--name", default="copy", help="tells several databases apart")
     command = add(_stream)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("inbox")

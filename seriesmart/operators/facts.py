@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.values import nan_to_null
 from seriesmart.operators.joins import join_spread
-from seriesmart.operators.observations import HAS_KEY, last_write_wins, stamp_audit_time
+from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, last_write_wins, stamp_audit_time
 from seriesmart.runs import Run
 from seriesmart.schemas import ARCHIVE, DIMENSION_KEYS, FACT_ROW, SERIES_DATE
 
@@ -16,7 +16,10 @@ CHANGED_OUTCOMES = ("revised", "withdrawn", "filled")
 
 ALL_KEYS = f"struct({', '.join(DIMENSION_KEYS)})"
 MISSES_A_KEY = f"({' OR '.join(f'{key} IS NULL' for key in DIMENSION_KEYS)})"
-IS_REWRITTEN = f"(outcome IN {('new', *CHANGED_OUTCOMES)} OR n_copies > 1)"
+IS_REWRITTEN = "(outcome = 'new' OR data IS DISTINCT FROM old_data OR prefix <> old_prefix OR n_copies > 1)"
+
+# The prefix of an adopted fact whose dataset isn't known, until a load restates it.
+UNKNOWN_PREFIX = "(unknown)"
 
 _OUTCOME = """
     CASE WHEN fact_id IS NULL THEN 'new'
@@ -24,7 +27,7 @@ _OUTCOME = """
          WHEN data IS NULL AND staged_data IS NULL THEN 'still_missing'
          WHEN staged_data IS NULL THEN 'withdrawn'
          WHEN data IS NULL THEN 'filled'
-         WHEN data = staged_data THEN 'unchanged'
+         WHEN data = staged_data OR {is_rounded} AND data = double(float(staged_data)) THEN 'unchanged'
          ELSE 'revised' END
 """
 
@@ -38,24 +41,33 @@ def current_facts(facts: DataFrame) -> DataFrame:
     return last_write_wins(packed, ["fact_id"], *extras).select("*", "details.*").drop("details")
 
 
-def compare_with_staged(current: DataFrame, newest: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def is_rounded(rounded_up_to: int | None) -> str:
+    """SQL for whether a fact was taken over in single precision, as those up to the given id were."""
+    return "false" if rounded_up_to is None else f"coalesce(fact_id <= {rounded_up_to}L, false)"
+
+
+def compare_with_staged(
+    current: DataFrame, newest: DataFrame, carried: Sequence[str] = (), rounded_up_to: int | None = None
+) -> DataFrame:
     """One row per (series, date) on either side: the fact as a load would leave it, and its `outcome`.
 
     Both sides have one row per key, as from `current_facts` and `newest_values`, whose shuffles the join
     reuses. The `carried` columns of `newest` are passed on. A staged value replaces the stored one even
-    if it is null. `old_data` and `old_keys` are what was stored; new facts have no ids yet.
+    if it is null. The `old_` columns are what was stored; new facts have no ids yet. A fact that `is_rounded`
+    counts as unchanged if the staged value rounds to it.
     """
     staged = newest.selectExpr(
         *SERIES_DATE, "prefix AS staged_prefix", "data AS staged_data", "true AS is_staged", *carried
     )
     return current.join(staged, SERIES_DATE, "full").selectExpr(
         "fact_id",
-        "coalesce(prefix, staged_prefix) AS prefix",
+        f"coalesce(nullif(prefix, '{UNKNOWN_PREFIX}'), staged_prefix, prefix) AS prefix",
         *SERIES_DATE,
         "if(is_staged, staged_data, data) AS data",
         *DIMENSION_KEYS,
         "retrieval_date",
-        f"{_OUTCOME} AS outcome",
+        f"{_OUTCOME.format(is_rounded=is_rounded(rounded_up_to))} AS outcome",
+        "coalesce(prefix, staged_prefix) AS old_prefix",
         "data AS old_data",
         f"{ALL_KEYS} AS old_keys",
         "coalesce(n_copies, 0) AS n_copies",
@@ -88,6 +100,11 @@ def archive_revisions(revisions: DataFrame, run: Run) -> DataFrame:
     return stamp_audit_time(rows, "archivedate", run.time).select(*ARCHIVE.columns)
 
 
+def keyless_facts(facts: DataFrame) -> DataFrame:
+    """The facts without a series or a date, with the `reason` under which they are set aside."""
+    return facts.where(LACKS_KEY).selectExpr(*FACT_ROW, "'no_series_or_date' AS reason")
+
+
 def upsert_fact(facts: DataFrame, changes: DataFrame, inherited: bool = False) -> DataFrame:
     """The facts with `changes` in place of all rows of the same (series, date); the others stay.
 

@@ -16,6 +16,7 @@ from seriesmart.sources.files import materialize
 
 CODE_DIMENSIONS = ("area", "sector", "measure")
 CODE_KEYS = [f"{name}_id" for name in CODE_DIMENSIONS]
+_HAS_CODE_KEYS = f"({' AND '.join(f'{key} IS NOT NULL' for key in CODE_KEYS)})"
 
 
 class Dimensions(NamedTuple):
@@ -79,10 +80,16 @@ def resolve_keys(rows: DataFrame, dimensions: Dimensions, row_id: str | None = N
     return lookup_date_key(lookup_key(rows, by_code, row_id), dimensions.date)
 
 
-def series_keys(dimensions: Dimensions) -> DataFrame:
-    """Every series row's code and four ids, computed once for `fill_missing_keys`."""
-    series = lookup_key_via_series(dimensions.series, dimensions)
-    return materialize(series.select("series_code", "series_id", *CODE_KEYS))
+def series_keys(dimensions: Dimensions, facts: DataFrame) -> DataFrame:
+    """The code and four ids of the series rows that `fill_missing_keys` needs for the facts, computed once."""
+    lacking = facts.where(f"series_id IS NULL OR NOT {_HAS_CODE_KEYS}")
+    codes = lacking.where("series_id IS NULL").selectExpr("series AS series_code").distinct()
+    needed = union_batches(
+        dimensions.series.join(codes, "series_code", "left_semi"),
+        dimensions.series.join(lacking.select("series_id").distinct(), "series_id", "left_semi"),
+    )
+    series = lookup_key_via_series(needed, dimensions)
+    return materialize(series.select("series_code", "series_id", *CODE_KEYS).distinct())
 
 
 def fill_missing_keys(facts: DataFrame, keys: DataFrame, dates: DataFrame) -> DataFrame:
@@ -91,12 +98,11 @@ def fill_missing_keys(facts: DataFrame, keys: DataFrame, dates: DataFrame) -> Da
     Each fact goes through one join with the series at most. That takes three scans, so write `facts` first.
     """
     found = [f"{key} AS found_{key}" for key in ("series_id", *CODE_KEYS)]
-    is_complete = " AND ".join(f"{key} IS NOT NULL" for key in CODE_KEYS)
     without_series, with_series = facts.where("series_id IS NULL"), facts.where("series_id IS NOT NULL")
     looked_up = union_batches(
         lookup_key(without_series, series_by_code(keys).selectExpr("series", *found)),
-        with_series.where(f"NOT ({is_complete})").join(keys.selectExpr("series_id", *found), "series_id", "left"),
-        with_series.where(is_complete),
+        with_series.where(f"NOT {_HAS_CODE_KEYS}").join(keys.selectExpr("series_id", *found), "series_id", "left"),
+        with_series.where(_HAS_CODE_KEYS),
     )
     filled = {key: F.coalesce(key, f"found_{key}") for key in DIMENSION_KEYS}
     return lookup_date_key(looked_up, dates, "found_date_id").withColumns(filled).select(*facts.columns)

@@ -2,7 +2,7 @@
 
 from seriesmart.operators.catalogue import CodeLists, plan_requests
 from seriesmart.plans.dimensions import add_members
-from seriesmart.plans.extract import set_aside
+from seriesmart.plans.extract import ask, set_aside, settle_answered
 from seriesmart.plans.refresh import is_repeat, make_ready, refresh_warehouse
 from seriesmart.runs import FIRST_YEAR, Run, YearRange
 from seriesmart.schemas import BACKFILL_REQUESTS, BACKFILL_STAGING
@@ -46,8 +46,10 @@ def _finish_backfill(warehouse: Warehouse, source: Source) -> None:
     for window in _windows(run):
         if window.end > warehouse.mark(FETCHED_UP_TO):
             with warehouse.update() as update:
-                answers = source.answer(requests.where(f"start_year = {window.start}"), run, window)
+                asked = requests.where(f"start_year = {window.start}")
+                answers = ask(warehouse, source, asked, run, window)
                 update.append(BACKFILL_STAGING, answers.points)
                 set_aside(update, answers)
+                settle_answered(update, asked, answers)
                 update.mark(FETCHED_UP_TO, window.end)
     refresh_warehouse(warehouse, warehouse.read(BACKFILL_STAGING), run, ["point_no"])

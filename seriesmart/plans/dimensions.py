@@ -13,6 +13,7 @@ from seriesmart.operators.numbering import Numbered, assign_surrogate_keys
 from seriesmart.schemas import DIM_AREA, DIM_DATE, DIM_MEASURE, DIM_SECTOR, DIM_SERIES, DIMENSIONS, Table
 from seriesmart.session import run_together
 from seriesmart.sources.code_lists import read_code_lists
+from seriesmart.sources.files import scratch_scope
 from seriesmart.sources.warehouse import Update, Warehouse, empty_table
 
 CODE_TABLES = {"area": DIM_AREA, "sector": DIM_SECTOR, "measure": DIM_MEASURE}
@@ -29,6 +30,7 @@ def read_dimensions(warehouse: Warehouse) -> Dimensions:
     return Dimensions(*(warehouse.read(table) for table in DIMENSIONS))
 
 
+@scratch_scope()
 def build_dimensions(warehouse: Warehouse, lists_folder: str, strict: bool = True) -> AddedMembers:
     """Load the CSV lists of every registered dataset into the four code dimensions.
 

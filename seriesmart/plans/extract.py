@@ -1,7 +1,7 @@
 """The jobs that fill staging: from a source, or from a log of its responses. Failures are set aside."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from seriesmart import schemas
 from seriesmart.operators.catalogue import BATCH_SIZE, CodeLists, listed_series, plan_requests
 from seriesmart.operators.dimensions import new_by_composite_key
 from seriesmart.operators.numbering import assign_surrogate_keys
-from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, select_dataset, stamp_audit_time
+from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, select_dataset, stamp_audit_time, union_batches
 from seriesmart.runs import Run, YearRange
 from seriesmart.session import run_together
 from seriesmart.sources import responses
@@ -36,15 +36,16 @@ def extract_to_staging(
 ) -> DataFrame:
     """Request every possible series of one dataset, several or all, and replace staging with the answers.
 
-    A failed request stages nothing; its codes go to the dead-letter table and the run carries on.
+    A failed request stages nothing; its codes go to the dead-letter table and the run carries on. A good
+    one settles the earlier dead letters whose years it covers.
     """
     years = years or YearRange.permitted(run.today)
     if prefixes is not None:
         lists = CodeLists(lists.registry, select_dataset(lists.codes, prefixes))
     if not is_staged(warehouse, run):
-        requests = plan_requests(listed_series(lists), years, batch_size=batch_size)
         with warehouse.update() as update:
-            stage_requests(update, requests, source, run, years)
+            requests = plan_requests(listed_series(lists), years, batch_size=batch_size)
+            settle_answered(update, *stage_requests(update, requests, source, run, years))
     return warehouse.read(schemas.STAGING)
 
 
@@ -56,17 +57,43 @@ def staged_run(warehouse: Warehouse) -> Run | None:
 
 def is_staged(warehouse: Warehouse, run: Run) -> bool:
     staged = staged_run(warehouse)
-    return staged is not None and staged.run_id == run.run_id
+    return staged is not None and (staged.run_id, staged.scope) == (run.run_id, run.scope)
 
 
-def stage_requests(update: Update, requests: DataFrame, source: Source, run: Run, years: YearRange) -> None:
-    """Record a run's requests, put them to the source, and stage or set aside what comes back."""
-    answers = source.answer(update.replace(schemas.REQUESTS, requests), run, years)
+def ask(warehouse: Warehouse, source: Source, requests: DataFrame, run: Run, years: YearRange) -> Answers:
+    """The source's answers. What it saves on the way lies in the warehouse, where a restarted job finds it."""
+    return source.answer(requests, run, years, f"{warehouse.root}/_responses")
+
+
+def stage_requests(
+    update: Update, requests: DataFrame, source: Source, run: Run, years: YearRange
+) -> tuple[DataFrame, Answers]:
+    """Record a run's requests, put them to the source, and stage or set aside what comes back. Returns both."""
+    requests = update.replace(schemas.REQUESTS, requests)
+    answers = ask(update.warehouse, source, requests, run, years)
     run_together(
         update.warehouse.spark,
         partial(stage_observations, update, answers.points, run),
         partial(set_aside, update, answers),
     )
+    return requests, answers
+
+
+def owed_letters(warehouse: Warehouse) -> DataFrame:
+    """The dead letters that nothing has made up for."""
+    settled = warehouse.read(schemas.SETTLED_LETTERS)
+    return new_by_composite_key(warehouse.read(schemas.DEAD_LETTERS), settled, schemas.SETTLED_LETTERS.columns)
+
+
+def settle_answered(update: Update, requests: DataFrame, answers: Answers) -> None:
+    """Settle the letters from before this update whose code and years one of the good requests covers."""
+    if not update.warehouse.has_rows(schemas.DEAD_LETTERS):
+        return
+    if answers.dead_letters is not None:
+        requests = requests.join(answers.dead_letters, REQUEST_KEY, "left_anti")
+    good = requests.selectExpr("explode(series) AS series", "start_year AS first_year", "end_year AS last_year")
+    asked = good.join(owed_letters(update.warehouse), "series")
+    update.append(schemas.SETTLED_LETTERS, asked.where("first_year <= start_year AND end_year <= last_year"))
 
 
 def stage_observations(update: Update, points: DataFrame, run: Run) -> DataFrame:
@@ -87,9 +114,9 @@ def set_aside(update: Update, answers: Answers) -> None:
 
 def stage_responses(warehouse: Warehouse, logged: DataFrame) -> DataFrame:
     """Replace the response staging table with the usable points of logged responses, parsing each once."""
-    parsed = materialize(responses.parse_log(logged))
-    decoded = responses.decode_responses(parsed)
     with warehouse.update() as update:
+        parsed = materialize(responses.parse_log(logged))
+        decoded = responses.decode_responses(parsed)
         staged, _, _ = run_together(
             warehouse.spark,
             partial(update.replace, schemas.RESPONSE_STAGING, responses.staging_rows(decoded)),
@@ -99,6 +126,34 @@ def stage_responses(warehouse: Warehouse, logged: DataFrame) -> DataFrame:
     return staged
 
 
+def stage_described_services(
+    warehouse: Warehouse, services: Mapping[str, tuple[DataFrame, responses.BodyShape]]
+) -> DataFrame:
+    """Replace the service staging table with the points of each service's (`body_id`, `body`, `error`) rows.
+
+    A repeated body counts once. Failed responses and unusable bodies are set aside, and so is every point that
+    lacks a code or a date. An unreadable value is staged as withheld, and noted there as well.
+    """
+
+    def decode(name: str, bodies: DataFrame, shape: responses.BodyShape) -> tuple[DataFrame, DataFrame]:
+        distinct = bodies.select("body_id", "body", "error").dropDuplicates(["body_id"])
+        parsed = materialize(responses.parse_bodies(distinct, shape)).withColumn("service", F.lit(name))
+        return parsed, responses.typed_points(parsed, "service", "body_id", date_format=shape.date_format)
+
+    with warehouse.update() as update:
+        decoded = run_together(warehouse.spark, *(partial(decode, name, *own) for name, own in services.items()))
+        parsed, points = (union_batches(*tables) for tables in zip(*decoded, strict=True))
+        failed = responses.with_reason(parsed.where("entries IS NULL"))
+        faulty = responses.with_faults(points).where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
+        staged, _, _ = run_together(
+            warehouse.spark,
+            partial(update.replace, schemas.SERVICE_STAGING, points.where(HAS_KEY)),
+            partial(_append_once, update, schemas.FAILED_BODIES, failed, "service", "body_id"),
+            partial(_append_once, update, schemas.REJECTED_SERVICE_POINTS, faulty, "service", "body_id"),
+        )
+    return staged
+
+
 def append_dead_letters(update: Update, parsed: DataFrame) -> DataFrame:
     """Append the dead letters of the failed responses that aren't recorded yet, and return them."""
     return _append_once(update, schemas.DEAD_LETTERS, responses.dead_letters(parsed), "run_id", "response_id")
@@ -112,12 +167,29 @@ def append_rejected_points(update: Update, decoded: DataFrame) -> DataFrame:
 
 def unpivot_wide_responses(warehouse: Warehouse, frames: DataFrame) -> DataFrame:
     """The cells of wide frames as observations; those without a series or date are quarantined."""
-    is_faulty = F.exists("series", F.isnull) | F.exists("frame", lambda line: F.isnull(line["date"]))
     with warehouse.update() as update:
-        unusable = unpivot_series(frames.where(is_faulty)).where(LACKS_KEY)
-        _append_once(update, schemas.REJECTED_CELLS, unusable, "frame_id")
+        _append_once(update, schemas.REJECTED_CELLS, _unusable_cells(frames), "frame_id")
     return unpivot_series(frames).where(HAS_KEY)
 
 
+def stage_wide_frames(warehouse: Warehouse, frames: DataFrame, run: Run) -> None:
+    """Replace staging with the cells of wide frames, gaps included, in the order of run, frame, line and column."""
+    with warehouse.update() as update:
+        cells = unpivot_series(frames, "run_id").where(HAS_KEY)
+        numbered = assign_surrogate_keys(cells, "incubator_id", ["run_id", "frame_id", "line_no", "column_no"]).rows
+        rows = numbered.withColumns({"batch_id": F.col("frame_id"), "start_year": F.lit(None), "end_year": F.lit(None)})
+        run_together(
+            warehouse.spark,
+            partial(update.replace, schemas.STAGING, stamp_audit_time(rows, "retrieval_date", run.time)),
+            partial(update.append, schemas.REJECTED_CELLS, _unusable_cells(frames)),
+        )
+        update.mark(STAGED_RUN, run.to_json())
+
+
+def _unusable_cells(frames: DataFrame) -> DataFrame:
+    is_faulty = F.exists("series", F.isnull) | F.exists("frame", lambda line: F.isnull(line["date"]))
+    return unpivot_series(frames.where(is_faulty)).where(LACKS_KEY)
+
+
 def _append_once(update: Update, table: schemas.Table, rows: DataFrame, *origin: str) -> DataFrame:
     return update.append(table, new_by_composite_key(rows, update.warehouse.read(table), origin))

@@ -1,19 +1,24 @@
 """The load command from end to end: fetch datasets for a range of years and merge them into the facts."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from seriesmart.plans.dimensions import load_code_lists
-from seriesmart.plans.extract import extract_to_staging, staged_run
-from seriesmart.plans.refresh import is_repeat, refresh_warehouse
+from seriesmart.plans.extract import extract_to_staging, stage_wide_frames, staged_run
+from seriesmart.plans.refresh import finish_load, is_loaded, is_repeat, refresh_warehouse
 from seriesmart.runs import Run, YearRange
 from seriesmart.schemas import STAGING
 from seriesmart.session import run_together
 from seriesmart.sources.code_lists import read_code_lists
 from seriesmart.sources.fetching import Source
+from seriesmart.sources.files import scratch_scope
 from seriesmart.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def load_dataset(
     warehouse: Warehouse,
     lists_folder: str,
@@ -25,8 +30,13 @@ def load_dataset(
     null_safe: bool = False,
     strict: bool = True,
 ) -> None:
-    """Fetch one dataset or several, by default for last year and this year, and merge the answers."""
+    """Fetch one dataset or several, by default for last year and this year, and merge the answers.
+
+    Repeating a call changes nothing, but the same run may go on to other datasets or years.
+    """
     years = YearRange.permitted(run.today, start_year, end_year)
+    datasets = [prefixes] if isinstance(prefixes, str) else sorted(set(prefixes))
+    run = replace(run, scope=f"{datasets} from {years.start} to {years.end}")
     lists = read_code_lists(warehouse.spark, lists_folder, prefixes, strict)
     merge_staging(warehouse, null_safe)
     if not is_repeat(warehouse, run):
@@ -34,6 +44,19 @@ def load_dataset(
         merge_staging(warehouse, null_safe)
 
 
+def load_wide_frames(warehouse: Warehouse, frames: DataFrame, run: Run, null_safe: bool = False) -> None:
+    """Stage answers that come as frames with one column per series, and merge them into the facts.
+
+    Of a key's cells the last counts, even a gap. `wide.as_frames` turns a single wide DataFrame into such frames.
+    """
+    run = replace(run, scope=run.scope or "frames")
+    merge_staging(warehouse, null_safe)
+    if not is_repeat(warehouse, run):
+        stage_wide_frames(warehouse, frames, run)
+        merge_staging(warehouse, null_safe)
+
+
+@scratch_scope()
 def bootstrap_warehouse(
     warehouse: Warehouse, lists_folder: str, source: Source, run: Run, strict: bool = True
 ) -> None:
@@ -57,5 +80,6 @@ def merge_staging(warehouse: Warehouse, null_safe: bool = False) -> None:
 
     Loads also call this first, so that rows which a stopped run left in staging aren't replaced unmerged.
     """
-    if run := staged_run(warehouse):
+    finish_load(warehouse)
+    if (run := staged_run(warehouse)) and not is_loaded(warehouse, run):
         refresh_warehouse(warehouse, warehouse.read(STAGING), run, ["incubator_id"], null_safe)

@@ -1,13 +1,18 @@
 """The warehouse jobs run on a snapshot. Each works in a scratch warehouse and returns what it wrote."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart import schemas
+from seriesmart.functions.values import finite_or_null
 from seriesmart.operators.facts import CHANGED_OUTCOMES
 from seriesmart.operators.labels import label_by_keys
 from seriesmart.operators.observations import union_batches
-from seriesmart.plans import backfill, dimensions, extract, load, maintenance, refresh, replay, retry
+from seriesmart.plans import backfill, dimensions, extract, load, maintenance, refresh, replay, retraction, retry, sync
+from seriesmart.plans.isolation import IsolatingSource
+from seriesmart.runs import Run
 from seriesmart.schemas import SERIES_DATE
 from seriesmart.sources import responses, snapshot
 from seriesmart.sources.database import Database, embedded_database
@@ -23,6 +28,32 @@ def _source(spark: SparkSession, data_dir: str, refuses: str | None = None) -> T
     return TableSource(read_table(spark, data_dir, "observations"), refuses)
 
 
+def _laid_out(spark: SparkSession, data_dir: str, facts: DataFrame | None = None) -> Warehouse:
+    """The stored warehouse with one fact per key, in folders, as any load leaves it."""
+    warehouse = snapshot.stored_warehouse(spark, data_dir)
+    with warehouse.update() as update:
+        maintenance.take_over_facts(update, warehouse.read(schemas.FACT) if facts is None else facts)
+    return warehouse
+
+
+def _newest_runs(observations: DataFrame, count: int) -> list[int]:
+    return [row.run_id for row in observations.select("run_id").distinct().orderBy(F.desc("run_id")).take(count)]
+
+
+def _facts_with_outcomes(warehouse: Warehouse) -> DataFrame:
+    """All facts, with what the last load did to each and the value that it archived."""
+    fetched = warehouse.read(schemas.STAGING).selectExpr(*SERIES_DATE, "1 AS effect")
+    changes = warehouse.read(schemas.FACT_CHANGES).selectExpr(
+        *SERIES_DATE,
+        f"CASE WHEN outcome = 'new' THEN 3 WHEN outcome IN {CHANGED_OUTCOMES} THEN 2 ELSE 0 END AS effect",
+        "if(outcome = 'revised', old_data, NULL) AS archived_data",
+    )
+    effects = union_batches(fetched, changes).groupBy(*SERIES_DATE)
+    effects = effects.agg(F.max("effect").alias("effect"), F.max("archived_data").alias("archived_data"))
+    outcome = F.expr("array('kept', 'unchanged', 'updated', 'inserted')[coalesce(effect, 0)]")
+    return warehouse.read(schemas.FACT).join(effects, SERIES_DATE, "left").withColumn("outcome", outcome)
+
+
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series dimension that the CSV code lists give an empty warehouse."""
     warehouse = snapshot.empty_warehouse(spark)
@@ -125,22 +156,38 @@ def load_dataset(
     warehouse = snapshot.stored_warehouse(spark, data_dir)
     folder, source = snapshot.code_list_folder(spark, data_dir), _source(spark, data_dir)
     load.load_dataset(warehouse, folder, source, SNAPSHOT_RUN, prefix, start_year, end_year, strict=False)
-    fetched = warehouse.read(schemas.STAGING).selectExpr(*SERIES_DATE, "true AS was_fetched")
-    changes = warehouse.read(schemas.FACT_CHANGES).selectExpr(*SERIES_DATE, "outcome AS change")
-    archived = warehouse.read(schemas.ARCHIVE).selectExpr(*SERIES_DATE, "data AS archived_data")
-    outcome = f"""
-        CASE WHEN change = 'new' THEN 'inserted'
-             WHEN change IN {CHANGED_OUTCOMES} THEN 'updated'
-             WHEN was_fetched THEN 'unchanged'
-             ELSE 'kept' END AS outcome
-    """
-    return (
-        warehouse.read(schemas.FACT)
-        .join(fetched, SERIES_DATE, "left")
-        .join(changes, SERIES_DATE, "left")
-        .join(archived, SERIES_DATE, "left")
-        .selectExpr(*SERIES_DATE, "data", outcome, "archived_data")
-    )
+    return _facts_with_outcomes(warehouse).select(*SERIES_DATE, "data", "outcome", "archived_data")
+
+
+def load_wide_frames(
+    spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 8, 1, tzinfo=UTC)
+) -> DataFrame:
+    """All facts after the wide frames are loaded, with what the load did to each and the value it archived."""
+    warehouse = _laid_out(spark, data_dir)
+    load.load_wide_frames(warehouse, read_table(spark, data_dir, "wide_responses"), Run.at(time))
+    columns = ["fact_id", "prefix", *SERIES_DATE, "data", "retrieval_date", "outcome", "archived_data"]
+    return _facts_with_outcomes(warehouse).select(*columns)
+
+
+def load_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that the newest run adds or changes in a warehouse that is laid out already."""
+    warehouse, observations = _laid_out(spark, data_dir), read_table(spark, data_dir, "observations")
+    staged = observations.where(F.col("run_id").isin(_newest_runs(observations, 1)))
+    refresh.refresh_warehouse(warehouse, staged, SNAPSHOT_RUN)
+    changes = warehouse.read(schemas.FACT_CHANGES).where(F.col("outcome").isin("new", *CHANGED_OUTCOMES))
+    loaded = warehouse.read(schemas.FACT).join(changes.select(*SERIES_DATE, "old_data"), SERIES_DATE)
+    return loaded.select("fact_id", "prefix", *SERIES_DATE, "data", "old_data")
+
+
+def retract_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts and archive after all runs are loaded and the last but one is taken out again."""
+    warehouse, observations = snapshot.stored_warehouse(spark, data_dir), read_table(spark, data_dir, "observations")
+    retraction.keep_journal(warehouse)
+    replay.replay_runs(warehouse, observations)
+    for run_id in _newest_runs(observations, 2)[1:]:
+        retraction.retract_run(warehouse, run_id)
+    tables = (warehouse.read(own).withColumn("table_name", F.lit(own.name)) for own in (schemas.FACT, schemas.ARCHIVE))
+    return union_batches(*tables).select("table_name", *SERIES_DATE, "run_id", "data")
 
 
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +218,19 @@ def retry_failed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.select(*REQUEST_KEY, *SERIES_DATE, "data")
 
 
+def isolate_broken_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code of the refused batches: broken, without figures, or with the figures that were recovered."""
+    warehouse, lists = snapshot.empty_warehouse(spark), snapshot.listed_codes(spark, data_dir).usable()
+    source = IsolatingSource(_source(spark, data_dir, refuses=MALFORMED_CODE))
+    staged = extract.extract_to_staging(warehouse, lists, source, SNAPSHOT_RUN)
+    letters = warehouse.read(schemas.DEAD_LETTERS)
+    refused = warehouse.read(schemas.REQUESTS).join(letters, REQUEST_KEY, "left_semi")
+    recovered = staged.selectExpr(*SERIES_DATE, "data", "'recovered' AS status")
+    fates = union_batches(recovered, letters.selectExpr("series", "'broken' AS status"))
+    codes = refused.selectExpr("prefix", "batch_id", "explode(series) AS series").join(fates, "series", "left")
+    return codes.selectExpr("prefix", "batch_id", *SERIES_DATE, "data", "coalesce(status, 'no_data') AS status")
+
+
 def archive_all_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived old row of every stored fact that the observations revise, withdraw or fill in."""
     warehouse = snapshot.stored_warehouse(spark, data_dir)
@@ -194,3 +254,23 @@ def export_to_database(spark: SparkSession, data_dir: str, database: Database |
     facts = read_table(spark, data_dir, "stored_facts")
     exported = maintenance.export_to_database(facts, database or embedded_database(spark))
     return exported.select("fact_id", "prefix", *SERIES_DATE, "data", "series_id", "retrieval_date")
+
+
+def sync_sql_copy(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The facts, archive and new dates in `database` after two loads, with the sync that last sent each."""
+    database = database or embedded_database(spark)
+    facts, observations = (
+        read_table(spark, data_dir, name).withColumn("data", finite_or_null("data"))
+        for name in ("stored_facts", "observations")
+    )
+    warehouse = _laid_out(spark, data_dir, facts)
+    last_stored_date, is_last = warehouse.last_id(schemas.DIM_DATE), F.col("run_id").isin(_newest_runs(observations, 1))
+    for number, rows in enumerate((observations.where(~is_last), observations.where(is_last)), start=1):
+        refresh.refresh_warehouse(warehouse, rows, Run(number, SNAPSHOT_RUN.time))
+        sync.sync_sql_copy(warehouse, database)
+    copies = [
+        sync.read_copy(warehouse, database, own).selectExpr(f"'{own.name}' table_name", *SERIES_DATE, "data", "sync_no")
+        for own in (schemas.FACT, schemas.ARCHIVE)
+    ]
+    dates = sync.read_copy(warehouse, database, schemas.DIM_DATE).where(F.col("date_id") > last_stored_date)
+    return union_batches(*copies, dates.selectExpr("'date' AS table_name", "date_full AS date", "sync_no"))

@@ -7,29 +7,34 @@ A load that stops in between leaves the old facts readable and is finished by wh
 """
 
 import logging
+from bisect import bisect_right
 from collections.abc import Sequence
 from functools import partial, reduce
-from operator import or_
+from itertools import accumulate
+from operator import itemgetter, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators import facts as merging
-from seriesmart.operators.joins import fits_broadcast, measured
+from seriesmart.operators.joins import broadcast_limit
 from seriesmart.operators.keys import fill_missing_keys, series_keys
 from seriesmart.operators.numbering import Order, block_sizes, position_of_slot, with_slots
-from seriesmart.operators.observations import (
-    HAS_KEY,
-    LACKS_KEY,
-    RELEASE_ORDER,
-    newest_values,
-    staged_years,
-    union_batches,
-)
+from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, newest_values, union_batches
 from seriesmart.plans.dimensions import add_dates, read_dimensions
 from seriesmart.runs import Run
-from seriesmart.schemas import ARCHIVE, DIMENSIONS, FACT, FACT_CHANGES, REJECTED_ROWS, SERIES_DATE
+from seriesmart.schemas import (
+    ARCHIVE,
+    DIM_DATE,
+    DIMENSIONS,
+    FACT,
+    FACT_CHANGES,
+    JOURNAL,
+    REJECTED_ROWS,
+    REMOVED_FACTS,
+    SERIES_DATE,
+)
 from seriesmart.session import run_together
 from seriesmart.sources.files import materialize
 from seriesmart.sources.warehouse import Update, Warehouse
@@ -38,8 +43,16 @@ log = logging.getLogger(__name__)
 
 # The marks under which loads keep their progress in the warehouse.
 LOADED_RUNS = "loaded_runs"
+LOADED_SCOPES = "loaded_scopes"
+ARCHIVED_RUNS = "archived_runs"
 INHERITED_FACTS = "inherited_facts"
+ROUNDED_UP_TO = "rounded_up_to"
 PENDING_MERGE = "pending_merge"
+KEYS_LOOKED_UP_IN = "keys_looked_up_in"
+JOURNAL_STARTS_AT = "journal_starts_at"
+
+# A generous size for a series code in a broadcast table.
+BYTES_PER_CODE = 100
 
 # A fact that only lacks a key changes if the lookup finds one.
 MAY_CHANGE = f"{merging.IS_REWRITTEN} OR {merging.MISSES_A_KEY}"
@@ -77,21 +90,29 @@ def begin_load(
     null_safe: bool = False,
 ) -> None:
     """The first step of `refresh_warehouse`: write everything but the facts, unless the run has done so."""
-    if run.run_id in loaded_runs(warehouse):
+    if is_repeat(warehouse, run):
         return
     make_ready(warehouse)
-    is_archived = F.col("outcome").isin(*merging.archived_outcomes(null_safe))
+    is_due = F.col("outcome").isin(*merging.archived_outcomes(null_safe))
     unusable = staged.where(LACKS_KEY).withColumns(
         {"run_id": F.lit(run.run_id), "row_id": F.col(order_by[-1])}
     )
     with warehouse.update() as update:
-        compared = merging.compare_with_staged(facts_in_reach(warehouse, staged), newest_values(staged, order_by))
+        compared = compare(update, staged, newest_values(staged, order_by))
+        if keeps_journal(warehouse):
+            compared = materialize(compared)
+            load = {"load_no": len(loaded_runs(warehouse)), "run_id": run.run_id, "run_time": run.time}
+            entries = compared.withColumns({name: F.lit(value) for name, value in load.items()})
+            entries = entries.withColumns({"is_new": F.expr("outcome = 'new'"), "null_safe": F.lit(null_safe)})
+            update.append(JOURNAL, entries.where("outcome <> 'not_fetched'"))
+        if run.scope:
+            update.mark(LOADED_SCOPES, [*warehouse.mark(LOADED_SCOPES, []), [run.run_id, run.scope]])
         keyed = resolve_candidates(update, compared.where(MAY_CHANGE), staged, unusable)
         keyed = keyed.withColumn("retrieval_date", F.coalesce("retrieval_date", F.lit(run.time)))
         # With the archived rows right behind the new ones, one sort numbers both.
-        changes = save_changes(update, keyed, [~is_archived], [run.run_id])
+        changes = save_changes(update, keyed, [~is_due], [run.run_id])
         n_archived = sum(changes.counts[outcome] for outcome in merging.archived_outcomes(null_safe))
-        if n_archived:
+        if n_archived and run.run_id not in warehouse.mark(ARCHIVED_RUNS, []):
             last_id = warehouse.last_id(ARCHIVE)
             archive_id = F.col("position") + (last_id - changes.counts["new"])
             revisions = merging.detect_revisions(changes.rows, null_safe).withColumn("archive_id", archive_id)
@@ -102,7 +123,8 @@ def begin_load(
 def finish_load(warehouse: Warehouse) -> None:
     """Merge the saved change set, if one is waiting, into the fact table.
 
-    The first load into an inherited table writes all of it, as one row per key in folders.
+    The first load into an inherited table writes all of it, as one row per key in folders. Its rows without
+    a series or date go to the removed facts.
     """
     pending = warehouse.mark(PENDING_MERGE)
     if pending is None:
@@ -112,10 +134,14 @@ def finish_load(warehouse: Warehouse) -> None:
     facts = warehouse.read(FACT)
     with warehouse.update() as update:
         if has_inherited_facts(warehouse):
-            update.replace(FACT, merging.upsert_fact(facts, changes, inherited=True))
+            run_together(
+                warehouse.spark,
+                partial(update.replace, FACT, merging.upsert_fact(facts, changes, inherited=True)),
+                partial(update.append, REMOVED_FACTS, merging.keyless_facts(facts)),
+            )
             update.mark(INHERITED_FACTS, False)
         elif pending["block_sizes"]:
-            merged = merging.upsert_fact(facts.where(_in_folders(pending["folders"])), changes)
+            merged = merging.upsert_fact(facts.where(in_folders(pending["folders"])), changes)
             update.replace_partitions(FACT, merged, pending["folders"])
         update.mark(PENDING_MERGE, None)
 
@@ -130,11 +156,22 @@ def has_inherited_facts(warehouse: Warehouse) -> bool:
     return warehouse.is_adopted(FACT) or warehouse.mark(INHERITED_FACTS, False)
 
 
+def keeps_journal(warehouse: Warehouse) -> bool:
+    return warehouse.mark(JOURNAL_STARTS_AT) is not None
+
+
+def is_loaded(warehouse: Warehouse, run: Run) -> bool:
+    """Whether the run's changes are saved: those of its scope, if it has one."""
+    if run.scope:
+        return [run.run_id, run.scope] in warehouse.mark(LOADED_SCOPES, [])
+    return run.run_id in loaded_runs(warehouse)
+
+
 def is_repeat(warehouse: Warehouse, run: Run) -> bool:
-    """Whether a run is loaded already. That is logged, in case its id was used again by mistake."""
-    repeated = run.run_id in loaded_runs(warehouse)
+    """`is_loaded`, with a warning in case the run's id was used again by mistake."""
+    repeated = is_loaded(warehouse, run)
     if repeated:
-        log.warning("run %d is loaded already, so nothing is fetched", run.run_id)
+        log.warning("run %d is loaded already, so it is skipped", run.run_id)
     return repeated
 
 
@@ -150,10 +187,14 @@ def resolve_candidates(update: Update, candidates: DataFrame, staged: DataFrame,
     Meanwhile the unusable rows are quarantined and the date dimension gets the staged dates.
     """
     dimensions = read_dimensions(update.warehouse)
-    written, keys, new_dates, _ = run_together(
+
+    def with_keys() -> tuple[DataFrame, DataFrame]:
+        written = materialize(candidates)
+        return written, series_keys(dimensions, written)
+
+    (written, keys), new_dates, _ = run_together(
         update.warehouse.spark,
-        partial(materialize, candidates),
-        partial(series_keys, dimensions),
+        with_keys,
         partial(add_dates, update, staged.where(HAS_KEY)),
         partial(update.append, REJECTED_ROWS, unusable),
     )
@@ -170,7 +211,7 @@ def save_changes(update: Update, keyed: DataFrame, order_by: Order, run_ids: Seq
     sizes, by_folder, last_fact_id = run_together(
         update.warehouse.spark,
         partial(block_sizes, written),
-        merging.count_outcomes(written).collect,
+        merging.count_outcomes(written.withColumn("prefix", F.col("old_prefix"))).collect,
         partial(update.warehouse.last_id, FACT),
     )
     counts = {outcome: sum(folder[f"n_{outcome}"] for folder in by_folder) for outcome in merging.OUTCOMES}
@@ -184,12 +225,22 @@ def save_changes(update: Update, keyed: DataFrame, order_by: Order, run_ids: Seq
     return ChangeSet(written.withColumn("position", position_of_slot(sizes)), counts)
 
 
-def facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The current facts that a load can change: those it may restate, and those that lack a key.
+def compare(update: Update, staged: DataFrame, newest: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """`compare_with_staged` for the `newest` row of each staged key and the facts that this load can change."""
+    warehouse = update.warehouse
+    members = [warehouse.folders(table) for table in DIMENSIONS if table is not DIM_DATE]
+    facts = _facts_in_reach(warehouse, staged, has_new_members=members != warehouse.mark(KEYS_LOOKED_UP_IN))
+    update.mark(KEYS_LOOKED_UP_IN, members)
+    return merging.compare_with_staged(facts, newest, carried, warehouse.mark(ROUNDED_UP_TO))
 
-    The staged years prune folders. The span of the staged codes and the tests for null prune by Parquet
-    statistics, so other datasets are skipped without trusting a row's prefix to match its series. In the
-    years that a load only touches, its series are picked out before the shuffle if they can be broadcast.
+
+def _facts_in_reach(warehouse: Warehouse, staged: DataFrame, has_new_members: bool) -> DataFrame:
+    """The current facts that a load can change: those it may restate, and those that lack a key it may find.
+
+    The staged years prune folders; others are opened only if a code dimension has grown since the last load. The
+    span of the staged codes and the tests for null prune by Parquet statistics, so other datasets are skipped
+    without trusting a row's prefix to match its series. In the years with the fewest staged rows, as many as fit
+    in a broadcast, the load's series are picked out before the shuffle.
     """
     facts = warehouse.read(FACT)
     if has_inherited_facts(warehouse):
@@ -198,23 +249,20 @@ def facts_in_reach(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     if not warehouse.has_rows(FACT):
         return facts
     usable = staged.where(HAS_KEY)
-    (dense, sparse), (first, last) = run_together(
-        warehouse.spark, partial(staged_years, usable, facts), usable.agg(F.min("series"), F.max("series")).first
-    )
-    if first is None:
-        return facts.where(merging.MISSES_A_KEY)
-    codes = measured(usable.where(F.year("date").isin(sparse)).select("series").distinct())
-    if not fits_broadcast(codes):
-        dense, sparse = dense + sparse, []
-    keyed = facts.where(f"NOT {merging.MISSES_A_KEY}").where(F.col("series").between(first, last))
+    by_year = usable.groupBy(F.year("date")).agg(F.count("*"), F.min("series"), F.max("series")).collect()
+    years, counts, firsts, lasts = zip(*sorted(by_year, key=itemgetter(1)) or [(None, 0, None, None)], strict=True)
+    n_sparse = bisect_right(list(accumulate(counts)), broadcast_limit(warehouse.spark) / BYTES_PER_CODE)
+    sparse, dense = list(years[:n_sparse]), list(years[n_sparse:])
+    codes = F.broadcast(usable.where(F.year("date").isin(sparse)).select("series").distinct())
+    keyed = facts.where(f"NOT {merging.MISSES_A_KEY}").where(F.col("series").between(min(firsts), max(lasts)))
     return union_batches(
-        facts.where(merging.MISSES_A_KEY),
+        facts.where(merging.MISSES_A_KEY).where(F.lit(has_new_members) | F.col("year").isin(list(years))),
         keyed.where(F.col("year").isin(dense)),
         keyed.where(F.col("year").isin(sparse)).join(codes, "series", "left_semi"),
     )
 
 
-def _in_folders(folders: Sequence[tuple[str, int]]) -> Column:
+def in_folders(folders: Sequence[tuple[str, int]]) -> Column:
     """A partition filter for the given (prefix, year) folders of the fact table."""
     years_of: dict[str, list[int]] = {}
     for prefix, year in folders:

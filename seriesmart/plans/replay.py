@@ -7,21 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.evaluation import computed_once
-from seriesmart.operators.facts import compare_with_staged
+from seriesmart.operators.facts import is_rounded
 from seriesmart.operators.numbering import assign_surrogate_keys
 from seriesmart.operators.observations import LACKS_KEY, vintages
 from seriesmart.plans import refresh
-from seriesmart.schemas import ARCHIVE, DIMENSION_KEYS, SERIES_DATE
+from seriesmart.schemas import ARCHIVE, DIMENSION_KEYS, JOURNAL, SERIES_DATE
 from seriesmart.session import run_together
+from seriesmart.sources.files import materialize
 from seriesmart.sources.warehouse import Update, Warehouse
 
-# Pairs each step of a key's trail with the value before it, and keeps the steps that revise a number.
-_SUPERSEDED = """
-    filter(
-        transform(trail, (step, i) -> named_struct(
-            'run_id', step.run_id, 'before', if(i = 0, old_data, trail[i - 1].data), 'after', step.data)),
-        step -> step.before <> step.after)
+LAST_REPLAYED = "last_replayed_run"
+
+# Pairs each step of a key's trail with the value before it.
+_STEPS = """
+    transform(trail, (step, i) -> named_struct(
+        'run_id', step.run_id, 'is_first', i = 0, 'before', if(i = 0, old_data, trail[i - 1].data), 'after', step.data))
 """
+_REVISES = "step.before <> step.after AND NOT (step.is_first AND {rounded} AND step.before = double(float(step.after)))"
 
 
 def replay_runs(warehouse: Warehouse, observations: DataFrame) -> None:
@@ -30,24 +32,34 @@ def replay_runs(warehouse: Warehouse, observations: DataFrame) -> None:
     A run's time is that of its last retrieved row. The facts are read and written once however many runs
     there are: each key carries the trail of its values, one per run, from which the archive follows.
     Only the new dates' ids differ from separate loads, as they are numbered across all the runs.
+
+    Raises `ValueError` if one of them is older than a run that was applied before, whose values it would overwrite.
     """
     refresh.make_ready(warehouse)
-    pending = observations.where(~F.col("run_id").isin(refresh.loaded_runs(warehouse)))
-    micros_of = dict(pending.groupBy("run_id").agg(F.unix_micros(F.max("retrieval_date"))).collect())
-    if not micros_of:
+    loaded = refresh.loaded_runs(warehouse)
+    micros_of = dict(observations.groupBy("run_id").agg(F.unix_micros(F.max("retrieval_date"))).collect())
+    run_ids = sorted(set(micros_of) - set(loaded))
+    if not run_ids:
         return
-    time_of = _run_times(micros_of)
+    newest = max([warehouse.mark(LAST_REPLAYED, run_ids[0]), *set(micros_of) & set(loaded)])
+    if late := [run_id for run_id in run_ids if run_id < newest]:
+        raise ValueError(f"runs {late} are older than run {newest}, which is loaded; leave them out to go on")
+    pending, time_of = observations.where(F.col("run_id").isin(run_ids)), _run_times(micros_of)
+    revises = _REVISES.format(rounded=is_rounded(warehouse.mark(refresh.ROUNDED_UP_TO)))
     with warehouse.update() as update:
+        compared = refresh.compare(update, pending, _trails(pending), ["trail", "first_run"])
+        if refresh.keeps_journal(warehouse):
+            compared = materialize(compared)
+            update.append(JOURNAL, _journal_entries(compared, [*loaded, *run_ids], time_of))
         unusable = pending.where(LACKS_KEY).withColumnRenamed("obs_id", "row_id")
         candidates = (
-            compare_with_staged(refresh.facts_in_reach(warehouse, pending), _trails(pending), ["trail", "first_run"])
-            .withColumn("superseded", computed_once(_SUPERSEDED))
+            compared.withColumn("superseded", computed_once(f"filter({_STEPS}, step -> {revises})"))
             .where(f"{refresh.MAY_CHANGE} OR size(superseded) > 0")
             .withColumn("retrieval_date", F.coalesce("retrieval_date", time_of[F.col("first_run")]))
             .drop("trail")
         )
         keyed = refresh.resolve_candidates(update, candidates, pending, unusable)
-        run_ids = sorted(micros_of)
+        update.mark(LAST_REPLAYED, run_ids[-1])
         run_together(
             warehouse.spark,
             partial(refresh.save_changes, update, keyed, ["first_run"], run_ids),
@@ -71,12 +83,25 @@ def _trails(observations: DataFrame) -> DataFrame:
     )
 
 
+def _journal_entries(compared: DataFrame, all_runs: list[int], time_of: Column) -> DataFrame:
+    steps = compared.selectExpr(*SERIES_DATE, "outcome", f"inline({_STEPS})")
+    return steps.withColumnsRenamed({"after": "data", "before": "old_data"}).withColumns(
+        {
+            "is_new": F.expr("is_first AND outcome = 'new'"),
+            "load_no": F.array_position(F.lit(all_runs).cast("array<long>"), F.col("run_id")) - 1,
+            "run_time": time_of[F.col("run_id")],
+            "null_safe": F.lit(False),
+        }
+    )
+
+
 def _archive(update: Update, keyed: DataFrame, time_of: Column, first_run: int) -> None:
     # The first run archives a fact before it looks up the missing keys; later runs find them filled in.
     keys = [f"if(run_id = {first_run}L, old_keys.{key}, {key}) AS {key}" for key in DIMENSION_KEYS]
     rows = keyed.selectExpr("*", "inline(superseded)").selectExpr(
         "run_id", *SERIES_DATE, "before AS data", *keys, "retrieval_date", "'revised' AS change_type"
     )
+    rows = rows.where(~F.col("run_id").isin(update.warehouse.mark(refresh.ARCHIVED_RUNS, [])))
     last_id = update.warehouse.last_id(ARCHIVE)
     numbered = assign_surrogate_keys(rows, "archive_id", ["run_id", *SERIES_DATE], last_id)
     update.append(ARCHIVE, numbered.rows.withColumn("archivedate", time_of[F.col("run_id")]))

@@ -9,22 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators.catalogue import BATCH_SIZE, batch_requests
-from seriesmart.operators.dimensions import new_by_composite_key
 from seriesmart.operators.joins import join_spread
 from seriesmart.operators.numbering import rank_within
-from seriesmart.plans.extract import append_dead_letters, is_staged, stage_requests
+from seriesmart.plans.extract import append_dead_letters, is_staged, owed_letters, stage_requests
 from seriesmart.plans.refresh import is_repeat
 from seriesmart.runs import Run, YearRange
-from seriesmart.schemas import DEAD_LETTERS, SETTLED_LETTERS
+from seriesmart.schemas import SETTLED_LETTERS
 from seriesmart.session import run_together
 from seriesmart.sources.fetching import Source
-from seriesmart.sources.files import materialize
+from seriesmart.sources.files import materialize, scratch_scope
 from seriesmart.sources.responses import parse_log
 from seriesmart.sources.warehouse import Warehouse
 
 OWED_UNDER = ["prefix", "start_year", "end_year"]
 
 
+@scratch_scope()
 def record_response_log(warehouse: Warehouse, log: DataFrame) -> None:
     """Record a log's failures as dead letters, and settle those that a later good response covers."""
     # Only whether a response has entries matters here, so the entries themselves aren't kept.
@@ -46,12 +46,7 @@ def record_response_log(warehouse: Warehouse, log: DataFrame) -> None:
         update.append(SETTLED_LETTERS, answered.where(is_covered))
 
 
-def owed_letters(warehouse: Warehouse) -> DataFrame:
-    """The dead letters that nothing has made up for."""
-    settled = warehouse.read(SETTLED_LETTERS)
-    return new_by_composite_key(warehouse.read(DEAD_LETTERS), settled, SETTLED_LETTERS.columns)
-
-
+@scratch_scope()
 def retry_failed_series(warehouse: Warehouse, source: Source, run: Run, batch_size: int = BATCH_SIZE) -> None:
     """Request each owed code once for the years it is owed, and replace staging with the answers.
 

@@ -193,3 +193,73 @@ EXPORT_TO_DATABASE = """
 SELECT fact_id, prefix, series, date, if(isfinite(data), data, NULL) AS data, series_id, retrieval_date
 FROM stored_facts
 """
+
+_NEXT_FACT_ID = """
+    (SELECT coalesce(max(fact_id), 0) FROM stored_facts)
+        + row_number() OVER (PARTITION BY fact_id IS NULL ORDER BY series, date)
+"""
+
+LOAD_WIDE_FRAMES = f"""
+WITH {KEPT}, {WIDE_CELLS},
+winners AS (
+    SELECT c.* FROM wide_cells c JOIN wide_responses w USING (frame_id) WHERE c.series IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY c.series, date ORDER BY (run_id, frame_id, line_no, column_no) DESC) = 1)
+SELECT coalesce(fact_id, {_NEXT_FACT_ID}) AS fact_id, coalesce(k.prefix, w.prefix) AS prefix, series, date,
+       if(frame_id IS NULL, k.data, w.data) AS data,
+       coalesce(retrieval_date, TIMESTAMPTZ '2024-08-01 00:00:00+00') AS retrieval_date,
+       CASE WHEN k.fact_id IS NULL THEN 'inserted' WHEN frame_id IS NULL THEN 'kept'
+            WHEN k.data IS DISTINCT FROM w.data THEN 'updated' ELSE 'unchanged' END AS outcome,
+       if(k.data <> w.data, k.data, NULL) AS archived_data
+FROM kept k FULL JOIN winners w USING (series, date)
+"""
+
+LOAD_LAST_RUN = f"""
+WITH {KEPT}, {STAGED}
+SELECT coalesce(fact_id, {_NEXT_FACT_ID}) AS fact_id, coalesce(k.prefix, s.prefix) AS prefix, series, date, s.data,
+       k.data AS old_data
+FROM staged s LEFT JOIN kept k USING (series, date)
+WHERE run_id = (SELECT max(run_id) FROM observations) AND (k.fact_id IS NULL OR k.data IS DISTINCT FROM s.data)
+"""
+
+RETRACT_RUN = f"""
+WITH {KEPT}, {VINTAGES},
+versions AS (
+    SELECT series, date, run_id, data FROM vintages
+    WHERE run_id IS DISTINCT FROM (SELECT DISTINCT run_id FROM observations ORDER BY run_id DESC LIMIT 1 OFFSET 1)
+    UNION ALL SELECT series, date, NULL, data FROM kept),
+steps AS (
+    SELECT *, lag(data) OVER history AS old_data, lead(run_id) OVER history IS NULL AS is_last
+    FROM versions WINDOW history AS (PARTITION BY series, date ORDER BY run_id NULLS FIRST))
+SELECT 'fact' AS table_name, series, date, NULL::BIGINT AS run_id, data FROM steps WHERE is_last
+UNION ALL SELECT 'archive', series, date, run_id, old_data FROM steps WHERE old_data <> data
+"""
+
+ISOLATE_BROKEN_CODES = f"""
+WITH {LISTED}, {STAGED},
+refused AS (
+    SELECT *, NOT regexp_full_match(series_code, '[A-Z0-9]*') AS is_broken FROM batched
+    QUALIFY bool_or(is_broken) OVER (PARTITION BY prefix, batch_id))
+SELECT r.prefix, batch_id, series_code AS series, date, data,
+       CASE WHEN is_broken THEN 'broken' WHEN date IS NULL THEN 'no_data' ELSE 'recovered' END AS status
+FROM refused r LEFT JOIN staged s ON s.series = series_code AND year(date) IN (2023, 2024) AND NOT is_broken
+"""
+
+SYNC_SQL_COPY = f"""
+WITH {KEPT},
+loads AS (
+    SELECT series, date, data, if(run_id = (SELECT max(run_id) FROM observations), 2, 1) AS load_no
+    FROM observations WHERE series IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY series, date, load_no ORDER BY run_id DESC, obs_id DESC) = 1),
+versions AS (
+    SELECT * REPLACE (if(isfinite(data), data, NULL) AS data)
+    FROM (SELECT * FROM loads UNION ALL SELECT series, date, data, 0 FROM kept)),
+steps AS (
+    SELECT *, lag(data) OVER history AS old_data, lag(load_no) OVER history IS NULL AS is_first,
+           lead(load_no) OVER history IS NULL AS is_last
+    FROM versions WINDOW history AS (PARTITION BY series, date ORDER BY load_no))
+SELECT 'fact' AS table_name, series, date, data,
+       if(load_no = 2 AND (is_first OR data IS DISTINCT FROM old_data), 2, 1) AS sync_no
+FROM steps WHERE is_last
+UNION ALL SELECT 'archive', series, date, old_data, load_no FROM steps WHERE old_data <> data
+UNION ALL SELECT 'date', NULL, date, NULL, min(load_no) FROM loads ANTI JOIN stored_dates ON date = date_full GROUP BY 3
+"""

@@ -10,10 +10,14 @@ MAX_YEARS_AFTER_START = 10
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of a job. Jobs never read the clock, and repeating a `run_id` changes nothing."""
+    """One execution of a job. Jobs never read the clock, and repeating a run changes nothing.
+
+    A run that fetches its datasets one by one has a `scope` for each of its loads, which says what that one covers.
+    """
 
     run_id: int
     time: datetime
+    scope: str = ""
 
     def __post_init__(self) -> None:
         if self.time.tzinfo is None:
@@ -26,10 +30,10 @@ class Run:
 
     @classmethod
     def from_json(cls, saved: dict) -> "Run":
-        return cls(saved["run_id"], datetime.fromisoformat(saved["time"]))
+        return cls(saved["run_id"], datetime.fromisoformat(saved["time"]), saved.get("scope", ""))
 
     def to_json(self) -> dict:
-        return {"run_id": self.run_id, "time": self.time.isoformat()}
+        return {"run_id": self.run_id, "time": self.time.isoformat(), "scope": self.scope}
 
     @property
     def today(self) -> date:

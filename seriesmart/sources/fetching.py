@@ -1,12 +1,13 @@
 """Sources that answer request batches: a remote service called from the executors, or a table."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.values import mask_credentials
@@ -14,8 +15,7 @@ from seriesmart.operators.joins import fits_broadcast
 from seriesmart.operators.observations import RELEASE_ORDER, filter_year_range, last_write_wins, stamp_audit_time
 from seriesmart.runs import Run, YearRange
 from seriesmart.schemas import REQUESTS
-from seriesmart.sources import responses
-from seriesmart.sources.files import materialize, scratch_folder
+from seriesmart.sources import files, responses
 
 REQUEST_KEY = ["prefix", "start_year", "end_year", "batch_id"]
 ANSWER_COLUMNS = [*REQUEST_KEY, "point_no", "series", "date", "data"]
@@ -34,8 +34,11 @@ class Answers(NamedTuple):
 
 
 class Source(Protocol):
-    def answer(self, requests: DataFrame, run: Run, years: YearRange) -> Answers:
-        """Answer each request once. `years` spans the years of all of them."""
+    def answer(self, requests: DataFrame, run: Run, years: YearRange, folder: str | None = None) -> Answers:
+        """Answer each request once. `years` spans the years of all of them.
+
+        A slow source may save its progress in `folder`, and take it up when it gets the same requests of a run again.
+        """
 
 
 def fetch_series(requests: DataFrame, fetch: Fetch, connections: int) -> DataFrame:
@@ -65,33 +68,52 @@ class ServiceSource:
     """A remote service, reached through `fetch` from at most `connections` tasks at a time.
 
     Paced fetching takes hours, so it goes in waves that are saved one by one. A lost executor then costs
-    about `requests_per_task` repeated requests.
+    about `requests_per_task` repeated requests, and a restarted job repeats no saved wave.
     """
 
     fetch: Fetch
     connections: int = 1
     requests_per_task: int = 2000
+    shape: responses.BodyShape = responses.BodyShape()
 
-    def answer(self, requests: DataFrame, run: Run, years: YearRange) -> Answers:
-        fetched = self._fetch_in_waves(requests).withColumns(
-            {"response_id": F.monotonically_increasing_id(), "run_id": F.lit(run.run_id)}
+    def answer(self, requests: DataFrame, run: Run, years: YearRange, folder: str | None = None) -> Answers:
+        folder = f"{folder or files.scratch_folder(requests.sparkSession, 'responses')}/run-{run.run_id}"
+        fetched = self._fetch_in_waves(requests, folder).withColumns(
+            {"response_id": _request_id(), "run_id": F.lit(run.run_id)}
         )
-        log = materialize(responses.parse_bodies(stamp_audit_time(fetched, "fetched_at", run.time)))
-        decoded = responses.decode_responses(log)
+        log = files.materialize(responses.parse_bodies(stamp_audit_time(fetched, "fetched_at", run.time), self.shape))
+        decoded = responses.decode_responses(log, self.shape.date_format)
         return Answers(
             responses.usable_points(decoded).select(*ANSWER_COLUMNS),
             responses.dead_letters(log),
             responses.rejected_points(decoded),
         )
 
-    def _fetch_in_waves(self, requests: DataFrame) -> DataFrame:
-        n_waves = max(1, math.ceil(requests.count() / (self.connections * self.requests_per_task)))
-        wave_of_request = F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(n_waves))
-        folder = scratch_folder(requests.sparkSession, "responses")
-        for wave in range(n_waves):
-            fetched = fetch_series(requests.where(wave_of_request == wave), self.fetch, self.connections)
-            fetched.write.mode("append").parquet(folder)
-        return requests.sparkSession.read.schema(FETCHED).parquet(folder)
+    def _fetch_in_waves(self, requests: DataFrame, folder: str) -> DataFrame:
+        spark = requests.sparkSession
+        n_requests, fingerprint = requests.agg(F.count("*"), F.bit_xor(_request_id())).first()
+        folder = f"{folder}-{fingerprint}"
+        n_waves = math.ceil(n_requests / (self.connections * self.requests_per_task))
+        dealt = requests.select(*REQUESTS.columns, F.pmod(_request_id(), F.lit(max(n_waves, 1))).alias("wave"))
+        _save_once(dealt.hint("rebalance", "wave"), f"{folder}/requests", "wave")
+        waves = [name for name in files.list_names(spark, f"{folder}/requests") if name.startswith("wave=")]
+        for wave in waves:
+            own = spark.read.schema(REQUESTS.ddl).parquet(f"{folder}/requests/{wave}")
+            _save_once(fetch_series(own, self.fetch, self.connections), f"{folder}/{wave}")
+        return spark.read.schema(FETCHED).parquet(*(f"{folder}/{wave}" for wave in waves))
+
+
+def _request_id() -> Column:
+    """The same for a request whenever it is sent, and different for any other of its run."""
+    return F.shiftrightunsigned(F.xxhash64(*REQUESTS.columns), 1)
+
+
+def _save_once(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a folder that is either whole or absent, unless it is there already."""
+    if not files.exists(rows.sparkSession, path):
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        rows.write.partitionBy(*partition_by).parquet(draft)
+        files.move(rows.sparkSession, draft, path)
 
 
 @dataclass(frozen=True)
@@ -104,7 +126,7 @@ class TableSource:
     observations: DataFrame
     refuses: str | None = None
 
-    def answer(self, requests: DataFrame, run: Run, years: YearRange) -> Answers:
+    def answer(self, requests: DataFrame, run: Run, years: YearRange, folder: str | None = None) -> Answers:
         if self.refuses is None:
             return Answers(self._points(requests, years))
         is_refused = F.exists("series", lambda code: code.rlike(self.refuses))

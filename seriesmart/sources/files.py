@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import unquote
 
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 # The folder name that Spark gives to a null or empty partition value.
 EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# The scratch tables that `materialize` has made within the innermost `scratch_scope`.
+_OWN_TABLES: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("own_tables")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -94,23 +98,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read it back.
 
-    The copy outlives any executor, and its real size is known to the planner when it picks joins.
+    The copy outlives any executor, and its real size is known to the planner when it picks joins. It lasts
+    until the enclosing `scratch_scope` ends, or else the application.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    own_folder = scratch_folder(spark, "table")
+    _OWN_TABLES.get([]).append((spark, own_folder))
+    rows.write.mode("append").parquet(own_folder)
+    return spark.read.schema(rows.schema).parquet(own_folder)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for an application that never ends: the scratch table goes when the block does."""
-    own_folder = scratch_folder(rows.sparkSession, "table")
+def scratch_scope() -> Iterator[None]:
+    """A block, or as a decorator a function, whose scratch tables go when it ends. No result may depend on them."""
+    own_tables: list[tuple[SparkSession, str]] = []
+    outer = _OWN_TABLES.set(own_tables)
     try:
-        yield _write_and_read(rows, own_folder)
+        yield
     finally:
-        system, location = _locate(rows.sparkSession, own_folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        _OWN_TABLES.reset(outer)
+        for spark, own_folder in own_tables:
+            system, location = _locate(spark, own_folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` in a `scratch_scope` of its own."""
+    with scratch_scope():
+        yield materialize(rows)

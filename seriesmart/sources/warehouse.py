@@ -66,6 +66,12 @@ class Warehouse:
         """Whether the table still includes rows that another system wrote."""
         return table.name in self._current()["adopted"]
 
+    def folders(self, table: Table) -> list[str]:
+        """The table's current innermost folders. None is ever changed, so the same folders mean the same rows."""
+        state = self._current()
+        adopted = [state["adopted"][table.name]] if table.name in state["adopted"] else []
+        return sorted([*adopted, *self._leaves(table, state["folders"].get(table.name, []))])
+
     def mark(self, name: str, default: Any = None) -> Any:
         """The value that a job last saved under `name`."""
         return self._current()["marks"].get(name, default)
@@ -93,10 +99,12 @@ class Warehouse:
         """Gather writes and publish them together when the block ends without an error.
 
         Raises `ConflictError`, publishing nothing, if another job changed the same table or mark meanwhile.
+        The scratch tables that the block makes go when it ends.
         """
         before = self._current()
         update = Update(self, copy.deepcopy(before), self._version + 1)
-        yield update
+        with files.scratch_scope():
+            yield update
         with _PUBLISHING:
             state = _combine(before, update.state, self._current())
             files.write_new_text(self.spark, self._state_path(self._version + 1), json.dumps(state, indent=1))
@@ -179,7 +187,7 @@ class Update:
             raise ValueError(f"adopted table {table.name} has no folders yet and must be replaced whole")
         replaced = {tuple("" if value is None else str(value) for value in values) for values in partitions}
         leaves = self.warehouse._leaves(table, self.state["folders"].get(table.name, []))
-        self.state["folders"][table.name] = [leaf for leaf in leaves if _partition_of(leaf) not in replaced]
+        self.state["folders"][table.name] = [leaf for leaf in leaves if partition_of(leaf) not in replaced]
         return self.append(table, rows)
 
     def clear(self, table: Table) -> None:
@@ -200,8 +208,8 @@ class Update:
         if len(folders) < MAX_APPENDED_FOLDERS:
             return folders
         leaves = list(self.warehouse._leaves(table, folders))
-        counts = Counter(map(_partition_of, leaves))
-        crowded = {leaf for leaf in leaves if counts[_partition_of(leaf)] >= MAX_APPENDED_FOLDERS}
+        counts = Counter(map(partition_of, leaves))
+        crowded = {leaf for leaf in leaves if counts[partition_of(leaf)] >= MAX_APPENDED_FOLDERS}
         if not crowded:
             return leaves
         rows = self.warehouse._read_folders(table, sorted(crowded)).hint("rebalance", *table.partition_by)
@@ -243,5 +251,5 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _partition_of(leaf: str) -> tuple[str, ...]:
+def partition_of(leaf: str) -> tuple[str, ...]:
     return tuple(files.folder_value(level.partition("=")[2]) for level in leaf.split("/")[1:])

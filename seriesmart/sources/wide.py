@@ -7,16 +7,16 @@ from seriesmart.functions.values import nan_to_null
 from seriesmart.operators.observations import conform_types
 
 
-def unpivot_series(frames: DataFrame) -> DataFrame:
+def unpivot_series(frames: DataFrame, *carried: str) -> DataFrame:
     """One row per frame, line and named column of a table of frames that each have their own columns.
 
     Gaps stay as rows with null `data`; cells beyond the last name are ignored. Rows may lack a series or
-    a date, which the caller sets aside.
+    a date, which the caller sets aside. The `carried` columns of the frames are passed on.
     """
-    lines = frames.selectExpr("frame_id", "prefix", "series AS names", "posexplode(frame) AS (line_no, line)")
+    lines = frames.selectExpr(*carried, "frame_id", "prefix", "series AS names", "posexplode(frame) AS (line_no, line)")
     named = lines.selectExpr("* EXCEPT (names)", "posexplode(names) AS (column_no, series)")
     data = nan_to_null("get(line.cells, column_no)").alias("data")
-    return named.select("frame_id", "line_no", "column_no", "prefix", "series", "line.date", data)
+    return named.select(*carried, "frame_id", "line_no", "column_no", "prefix", "series", "line.date", data)
 
 
 def unpivot_columns(frame: DataFrame) -> DataFrame:
@@ -24,3 +24,17 @@ def unpivot_columns(frame: DataFrame) -> DataFrame:
     names = [name for name in frame.columns if name != "date"]
     values = [F.col(f"`{name.replace('`', '``')}`") for name in names]
     return conform_types(frame.unpivot("date", values, "series", "data"))
+
+
+def as_frames(frame: DataFrame, prefix: str) -> DataFrame:
+    """A DataFrame with a `date` and one column per series as a table of frames, one for each of its lines."""
+    names = [name for name in frame.columns if name != "date"]
+    cells = F.array(*(F.col(f"`{name.replace('`', '``')}`").try_cast("double") for name in names))
+    line = F.struct(F.col("date").try_cast("date").alias("date"), cells.cast("array<double>").alias("cells"))
+    return frame.select(
+        F.monotonically_increasing_id().alias("frame_id"),
+        F.lit(0).cast("long").alias("run_id"),
+        F.lit(prefix).alias("prefix"),
+        F.lit(names).cast("array<string>").alias("series"),
+        F.array(line).alias("frame"),
+    )

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
+from math import nan
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,13 +12,15 @@ import pytest
 
 from seriesmart import cli, schemas
 from seriesmart.plans import backfill, dimensions, extract, load, maintenance, refresh, replay, retry
-from seriesmart.runs import Run
+from seriesmart.plans.isolation import IsolatingSource
+from seriesmart.runs import Run, YearRange
 from seriesmart.schemas import ARCHIVE, DIMENSION_KEYS, FACT
 from seriesmart.session import run_together
 from seriesmart.sources.code_lists import MissingListsError, read_code_lists
 from seriesmart.sources.database import embedded_database
 from seriesmart.sources.fetching import TableSource
 from seriesmart.sources.warehouse import Warehouse
+from seriesmart.sources.wide import as_frames
 from tests.support import LIST_FILES, arrow_table, frame, moment, observed, rows_of, write_lists
 
 NORTH, SOUTH, FARMS = "AAU0103", "AAU0203", "BBU0110003"
@@ -45,7 +48,7 @@ class WatchedSource:
     fails_at: int | None = None
     asked: list[int] = field(default_factory=list)
 
-    def answer(self, requests, run, years):
+    def answer(self, requests, run, years, folder=None):
         if years.start == self.fails_at:
             raise ConnectionError("the cluster went away")
         self.asked.append(years.start)
@@ -103,6 +106,37 @@ def test_loads_change_only_their_own_folders_and_happen_once(spark, warehouse, l
     assert "prefix=AA/year=2024" in rewritten
 
 
+def test_two_datasets_load_at_one_run_time_and_leave_no_scratch_table(spark, warehouse, lists_folder):
+    source = WatchedSource(TableSource(observed(spark, (1, NORTH, THIS_YEAR, 1.0), (1, FARMS, THIS_YEAR, 2.0))))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    for prefix in ("AA", "BB", "AA"):
+        load.load_dataset(warehouse, lists_folder, source, _run(1), prefix)
+    assert rows_of(warehouse.read(FACT), "series") == Counter([(NORTH,), (FARMS,)]) and len(source.asked) == 2
+    assert set(scratch.iterdir()) == before
+
+
+def test_a_small_load_opens_no_folder_of_another_year(spark, warehouse):
+    refresh.refresh_warehouse(warehouse, observed(spark, (1, NORTH, OLD, 1.0), (1, NORTH, THIS_YEAR, 2.0)), _run(1))
+    (other_year,) = (path for path in _files(warehouse, FACT) if "year=2005" in path)
+    # The file is corrupted on purpose. Its fact lacks keys, but no dimension has grown that could supply them.
+    Path(other_year.removeprefix("file:")).write_bytes(b"not Parquet")
+    refresh.refresh_warehouse(warehouse, observed(spark, (2, NORTH, THIS_YEAR, 3.0)), _run(2))
+    assert rows_of(warehouse.read(FACT).where("year = 2024"), "data") == Counter([(3.0,)])
+
+
+def test_the_last_cell_of_wide_frames_wins_even_if_it_is_a_gap(spark, warehouse):
+    columns = frame(spark, "date string, `A.1` int, B double", [("2005-01-01", 1, 2.0)])
+    load.load_wide_frames(warehouse, as_frames(columns, "AA"), _run(1))
+    lines = [{"date": OLD, "cells": [7.0, 7.0, 7.0]}, {"date": OLD, "cells": [8.0, nan, 3.0]}, {"cells": [9.0]}]
+    frames = frame(spark, schemas.WIDE_RESPONSES, [(1, 1, "AA", moment(1), ["A.1", "B", "A.1"], lines)])
+    for _ in range(2):
+        load.load_wide_frames(warehouse, frames, _run(2))
+    assert rows_of(warehouse.read(FACT), "fact_id", "series", "data") == Counter([(1, "A.1", 3.0), (2, "B", None)])
+    assert rows_of(warehouse.read(ARCHIVE), "series", "data") == Counter([("A.1", 1.0)])
+    assert (warehouse.read(schemas.STAGING).count(), warehouse.read(schemas.REJECTED_CELLS).count()) == (6, 3)
+
+
 def test_new_facts_join_their_folder_without_rewriting_it(spark, warehouse, lists_folder):
     dimensions.build_dimensions(warehouse, lists_folder)
     whole_year = [(1, NORTH, OLD.replace(month=number), 1.0) for number in range(1, 13)]
@@ -160,6 +194,15 @@ def test_replaying_runs_equals_loading_them_in_turn(spark, tmp_path):
         assert rows_of(replayed.read(table)) == rows_of(in_turn.read(table))
 
 
+def test_a_late_older_run_never_overwrites_a_newer_one(spark, warehouse):
+    staged = observed(spark, *((number, NORTH, OLD, float(number)) for number in (1, 2, 3)))
+    replay.replay_runs(warehouse, staged.where("run_id <> 2"))
+    for late in (staged, staged.where("run_id = 2")):
+        with pytest.raises(ValueError, match=r"runs \[2\] are older than run 3"):
+            replay.replay_runs(warehouse, late)
+    assert rows_of(warehouse.read(FACT), "data") == Counter([(3.0,)])
+
+
 def test_a_stopped_backfill_fetches_only_the_unfinished_windows(spark, warehouse, lists_folder):
     lists = read_code_lists(spark, lists_folder)
     table = TableSource(observed(spark, (1, NORTH, OLD, 1.0), (1, NORTH, THIS_YEAR, 2.0), (1, "XX", OLD, 3.0)))
@@ -192,6 +235,34 @@ def test_a_code_is_owed_until_a_retry_succeeds(spark, warehouse, lists_folder):
     assert warehouse.read(schemas.DEAD_LETTERS).count() == 5
 
 
+def test_a_good_load_settles_the_letters_whose_years_it_covers(spark, warehouse, lists_folder):
+    lists = read_code_lists(spark, lists_folder)
+    answers = observed(spark, (1, NORTH, LAST_YEAR, 1.0), (1, FARMS, LAST_YEAR, 2.0))
+    extract.extract_to_staging(warehouse, lists, TableSource(answers, refuses="."), _run(1))
+    extract.extract_to_staging(warehouse, lists, TableSource(answers), _run(2), YearRange(2023, 2023), "BB")
+    staged = extract.extract_to_staging(warehouse, lists, TableSource(answers), _run(3), prefixes=["AA"])
+    assert rows_of(staged, "series") == Counter([(NORTH,)])
+    assert rows_of(extract.owed_letters(warehouse), "prefix") == Counter({("BB",): 2})
+
+
+def test_halving_finds_the_broken_codes_and_asks_for_no_answered_one_again(spark):
+    codes = [f"AA{n}" for n in range(6)] + ["AA!", "AA7"]
+    table, asked = TableSource(observed(spark, *((1, code, LAST_YEAR, 1.0) for code in codes)), refuses="!"), []
+
+    class Recorder:
+        def answer(self, requests, *others):
+            asked.extend(row.series for row in requests.collect())
+            return table.answer(requests, *others)
+
+    requests = frame(spark, schemas.REQUESTS, [("AA", 0, codes[:3], 2023, 2024), ("AA", 1, codes[3:], 2023, 2024)])
+    answers = IsolatingSource(Recorder()).answer(requests, _run(1), YearRange(2023, 2024))
+    assert rows_of(answers.dead_letters, "batch_id", "series", "start_year") == Counter([(1, "AA!", 2023)])
+    assert rows_of(answers.points.where("batch_id = 1"), "point_no", "series") == Counter(
+        [(0, "AA3"), (1, "AA4"), (2, "AA5"), (4, "AA7")]
+    )
+    assert sorted(code for own in asked if "AA!" not in own for code in own) == sorted(set(codes) - {"AA!"})
+
+
 def test_staging_a_log_twice_sets_each_failure_aside_once(spark, warehouse):
     # The access key is made up for the test.
     body = '{"series": [{"code": "A", "points": [{"date": "2024-01-01", "value": "1"}, {"date": "soon"}]}]}'
@@ -231,6 +302,16 @@ def test_the_first_load_cleans_an_inherited_table_even_once_it_is_in_folders(spa
     refresh.refresh_warehouse(warehouse, observed(spark, (1, FARMS, THIS_YEAR, 9.0)), _run(1))
     assert rows_of(warehouse.read(FACT), "fact_id", "data", "area_id") == Counter([(2, 2.0, 99), (4, 9.0, None)])
     assert not refresh.has_inherited_facts(warehouse)
+    assert rows_of(warehouse.read(schemas.REMOVED_FACTS), "fact_id") == Counter([(3,)])
+
+
+@pytest.mark.usefixtures("inherited_facts")
+def test_a_run_is_archived_once_by_whichever_job_comes_first(spark, warehouse):
+    staged = observed(spark, (1, NORTH, OLD, 9.0))
+    for job in (maintenance.archive_all_changes, refresh.refresh_warehouse, maintenance.archive_all_changes):
+        job(warehouse, staged, _run(1))
+    assert rows_of(warehouse.read(ARCHIVE), "data") == Counter([(2.0,)])
+    assert rows_of(warehouse.read(FACT), "data") == Counter([(9.0,)])
 
 
 @pytest.mark.usefixtures("inherited_facts")

@@ -18,6 +18,7 @@ from tests.support import assert_same_table, run_sql, write_snapshot
 PLANNED_BY_SIZE = (
     "refresh_warehouse",
     "repair_facts",
+    "load_last_run",
     "retry_failed_series",
     "extract_to_staging",
     "resolve_keys",

@@ -8,6 +8,7 @@ from math import inf, nan
 from urllib.error import URLError
 
 import pytest
+from pyspark.sql import functions as F
 
 from seriesmart import schemas
 from seriesmart.plans.maintenance import export_to_database
@@ -88,7 +89,9 @@ def test_a_service_is_asked_once_per_batch_and_failures_are_set_aside(spark, tmp
     batches = [("AA", batch_id, codes, 2023, 2024) for batch_id, codes in enumerate([["A"], ["B", "C"], ["D"]])]
     requests = frame(spark, schemas.REQUESTS, batches)
     source = ServiceSource(fetch, connections=2, requests_per_task=1)
-    answers = source.answer(requests, Run(7, moment(1)), YearRange(2023, 2024))
+    # The second call is that of a restarted job, which finds the saved waves.
+    for _ in range(2):
+        answers = source.answer(requests, Run(7, moment(1)), YearRange(2023, 2024), str(tmp_path / "saved"))
 
     assert rows_of(answers.points, "series", "date", "data") == Counter([("A", date(2023, 1, 1), 1.5)])
     masked = "OSError: refused for key=***&retry=no"
@@ -98,6 +101,10 @@ def test_a_service_is_asked_once_per_batch_and_failures_are_set_aside(spark, tmp
     assert rows_of(answers.rejected_points, "raw_date", "reason") == Counter([("2025-01-01", "out_of_range")])
     assert sorted((tmp_path / "calls").read_text()) == ["A", "B", "D"]
 
+    earlier = source.answer(requests.withColumn("start_year", F.lit(2020)), Run(7, moment(1)), YearRange(2020, 2024))
+    assert not rows_of(earlier.dead_letters, "response_id") & rows_of(answers.dead_letters, "response_id")
+    assert source.answer(requests.limit(0), Run(7, moment(1)), YearRange(2023, 2024)).points.isEmpty()
+
 
 def test_the_client_pauses_between_requests_and_hides_its_key(monkeypatch):
     requests, pauses = [], []
