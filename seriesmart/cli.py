@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from importlib import import_module
 from inspect import getmembers, isfunction
@@ -97,7 +98,7 @@ def _replay(warehouse: Warehouse, options: Options) -> None:
 def _frames(warehouse: Warehouse, options: Options) -> None:
     """Merge a Parquet table of frames with one column per series into the facts as one load."""
     frames = warehouse.spark.read.schema(schemas.WIDE_RESPONSES.ddl).parquet(options.frames)
-    load.load_wide_frames(warehouse, frames, _run(options), options.archive_nulls)
+    load.load_wide_frames(warehouse, frames, replace(_run(options), scope=options.frames), options.archive_nulls)
 
 
 def _journal(warehouse: Warehouse, options: Options) -> None:

@@ -91,10 +91,9 @@ def enumerate_series(lists: CodeLists) -> DataFrame:
 
 
 def _tasks_for_product(lists: CodeLists) -> int:
-    """Enough tasks for the product of the lists' lengths, and no fewer than there are cores."""
+    """Enough tasks for the products of the lists' lengths, one per dataset, and no fewer than there are cores."""
     product = " * ".join(f"double(count_if(list_name = '{name}'))" for name in ("area", *SMALL_LISTS))
-    sizes = lists.codes.groupBy("prefix").agg(F.expr(product).alias("n_series"))
-    n_series = sizes.agg(F.sum("n_series")).first()[0] or 0
+    n_series = sum(size for _, size in lists.codes.groupBy("prefix").agg(F.expr(product)).collect())
     return max(int(n_series // SERIES_PER_TASK), lists.codes.sparkSession.sparkContext.defaultParallelism)
 
 

@@ -80,16 +80,16 @@ def resolve_keys(rows: DataFrame, dimensions: Dimensions, row_id: str | None = N
     return lookup_date_key(lookup_key(rows, by_code, row_id), dimensions.date)
 
 
-def series_keys(dimensions: Dimensions, facts: DataFrame) -> DataFrame:
-    """The code and four ids of the series rows that `fill_missing_keys` needs for the facts, computed once."""
-    lacking = facts.where(f"series_id IS NULL OR NOT {_HAS_CODE_KEYS}")
-    codes = lacking.where("series_id IS NULL").selectExpr("series AS series_code").distinct()
-    needed = union_batches(
-        dimensions.series.join(codes, "series_code", "left_semi"),
-        dimensions.series.join(lacking.select("series_id").distinct(), "series_id", "left_semi"),
-    )
-    series = lookup_key_via_series(needed, dimensions)
-    return materialize(series.select("series_code", "series_id", *CODE_KEYS).distinct())
+def series_keys(dimensions: Dimensions, series: DataFrame) -> DataFrame:
+    """The code and four ids of the given rows of the series dimension, computed once for `fill_missing_keys`."""
+    return materialize(lookup_key_via_series(series, dimensions).select("series_code", "series_id", *CODE_KEYS))
+
+
+def series_needed(series: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows of the series dimension in which `fill_missing_keys` may find something for these facts."""
+    codes = facts.where("series_id IS NULL").selectExpr("series AS series_code").distinct()
+    ids = facts.where(f"NOT {_HAS_CODE_KEYS}").select("series_id").distinct()
+    return series.join(codes, "series_code", "left_semi").unionByName(series.join(ids, "series_id")).distinct()
 
 
 def fill_missing_keys(facts: DataFrame, keys: DataFrame, dates: DataFrame) -> DataFrame:

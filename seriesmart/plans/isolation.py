@@ -27,14 +27,14 @@ class IsolatingSource:
     source: Source
 
     def answer(self, requests: DataFrame, run: Run, years: YearRange, folder: str | None = None) -> Answers:
-        parts, rounds = requests.withColumn("batch_id", F.col("batch_id") * PLACES), []
-        while not rounds or not parts.isEmpty():
+        parts, passes = requests.withColumn("batch_id", F.col("batch_id") * PLACES), []
+        while not passes or not parts.isEmpty():
             points, letters, rejected = self.source.answer(parts, run, years, folder)
             failed = parts.limit(0) if letters is None else materialize(parts.join(letters, REQUEST_KEY, "left_semi"))
             alone = failed.where("size(series) = 1").select(*REQUEST_KEY)
-            rounds.append((points, None if letters is None else letters.join(alone, REQUEST_KEY), rejected))
+            passes.append((points, None if letters is None else letters.join(alone, REQUEST_KEY), rejected))
             parts = _halves(failed.where("size(series) > 1"))
-        points, broken, rejected = (_united(tables) for tables in zip(*rounds, strict=True))
+        points, broken, rejected = (_united(tables) for tables in zip(*passes, strict=True))
         in_batch = {"batch_id": F.expr(f"batch_id div {PLACES}")}
         points = points.withColumns({"point_no": F.expr(f"int(batch_id % {PLACES} + point_no)"), **in_batch})
         return Answers(points, None if broken is None else broken.withColumns(in_batch), rejected)

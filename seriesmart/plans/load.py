@@ -48,6 +48,7 @@ def load_wide_frames(warehouse: Warehouse, frames: DataFrame, run: Run, null_saf
     """Stage answers that come as frames with one column per series, and merge them into the facts.
 
     Of a key's cells the last counts, even a gap. `wide.as_frames` turns a single wide DataFrame into such frames.
+    To load several tables of frames in one run, give it another `scope` for each.
     """
     run = replace(run, scope=run.scope or "frames")
     merge_staging(warehouse, null_safe)

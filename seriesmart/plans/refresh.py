@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.operators import facts as merging
 from seriesmart.operators.joins import broadcast_limit
-from seriesmart.operators.keys import fill_missing_keys, series_keys
+from seriesmart.operators.keys import fill_missing_keys, series_keys, series_needed
 from seriesmart.operators.numbering import Order, block_sizes, position_of_slot, with_slots
 from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, newest_values, union_batches
 from seriesmart.plans.dimensions import add_dates, read_dimensions
@@ -93,7 +93,7 @@ def begin_load(
     if is_repeat(warehouse, run):
         return
     make_ready(warehouse)
-    is_due = F.col("outcome").isin(*merging.archived_outcomes(null_safe))
+    is_archived = F.col("outcome").isin(*merging.archived_outcomes(null_safe))
     unusable = staged.where(LACKS_KEY).withColumns(
         {"run_id": F.lit(run.run_id), "row_id": F.col(order_by[-1])}
     )
@@ -110,7 +110,7 @@ def begin_load(
         keyed = resolve_candidates(update, compared.where(MAY_CHANGE), staged, unusable)
         keyed = keyed.withColumn("retrieval_date", F.coalesce("retrieval_date", F.lit(run.time)))
         # With the archived rows right behind the new ones, one sort numbers both.
-        changes = save_changes(update, keyed, [~is_due], [run.run_id])
+        changes = save_changes(update, keyed, [~is_archived], [run.run_id])
         n_archived = sum(changes.counts[outcome] for outcome in merging.archived_outcomes(null_safe))
         if n_archived and run.run_id not in warehouse.mark(ARCHIVED_RUNS, []):
             last_id = warehouse.last_id(ARCHIVE)
@@ -184,20 +184,20 @@ def make_ready(warehouse: Warehouse) -> None:
 def resolve_candidates(update: Update, candidates: DataFrame, staged: DataFrame, unusable: DataFrame) -> DataFrame:
     """Compute the compared facts that may change, once, and fill in their missing keys.
 
-    Meanwhile the unusable rows are quarantined and the date dimension gets the staged dates.
+    Meanwhile the unusable rows are quarantined and the date dimension gets the staged dates. A first load may
+    need any series' keys, so it prepares all of them meanwhile too. A later one looks up only those it needs.
     """
-    dimensions = read_dimensions(update.warehouse)
-
-    def with_keys() -> tuple[DataFrame, DataFrame]:
-        written = materialize(candidates)
-        return written, series_keys(dimensions, written)
-
-    (written, keys), new_dates, _ = run_together(
-        update.warehouse.spark,
-        with_keys,
+    warehouse, dimensions = update.warehouse, read_dimensions(update.warehouse)
+    is_first = has_inherited_facts(warehouse) or not warehouse.has_rows(FACT)
+    written, keys, new_dates, _ = run_together(
+        warehouse.spark,
+        partial(materialize, candidates),
+        lambda: series_keys(dimensions, dimensions.series) if is_first else None,
         partial(add_dates, update, staged.where(HAS_KEY)),
         partial(update.append, REJECTED_ROWS, unusable),
     )
+    if keys is None:
+        keys = series_keys(dimensions, series_needed(dimensions.series, written))
     return fill_missing_keys(written, keys, dimensions.date.unionByName(new_dates))
 
 

@@ -68,7 +68,9 @@ def parse_bodies(responses: DataFrame, shape: BodyShape = BodyShape()) -> DataFr
         points = F.transform(_at(own, shape.points), plain_point)
         return F.struct(_at(own, shape.code).alias("code"), points.alias("points"))
 
-    entries = F.when(is_whole, F.transform(_at(body, shape.entries), plain_entry))
+    entries = F.when(is_whole, _at(body, shape.entries))
+    if shape != BodyShape():
+        entries = F.transform(entries, plain_entry)
     parsed = parsed.withColumn("sealed", computed_once(sealed)).withColumn("entries", computed_once(entries))
     return parsed.drop("body", "strict", "sealed")
 
