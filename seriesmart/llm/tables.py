@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from seriesmart.sources.files import materialize
 
-DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts and its hashes lie outside the heap, twice, while an aggregation may be filling the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 PIECES_PER_TASK = 4
 
 # The columns by which what was learned about a row finds its way back to it.
@@ -40,12 +44,14 @@ def row_key() -> list[Column]:
 def saved(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table in the shared folder, and free the shuffle files that it took to make them."""
     conf = rows.sparkSession.conf
-    before = conf.get(DROP_SHUFFLE_FILES)
-    conf.set(DROP_SHUFFLE_FILES, "true")
+    before = {name: conf.get(name) for name in WHILE_SAVING}
     try:
+        for name, value in WHILE_SAVING.items():
+            conf.set(name, value)
         return materialize(rows)
     finally:
-        conf.set(DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def n_pieces(rows: DataFrame) -> int:
