@@ -37,8 +37,8 @@ def fields(struct: Column) -> Column:
 
 
 def row_key() -> list[Column]:
-    """`ROW_KEY`: the document's id, and a hash of its text to tell rows with a null or repeated id apart."""
-    return [F.coalesce("doc_id", F.lit(0)).alias("row_id"), F.hash("text").alias("row_tag")]
+    """`ROW_KEY`: the document's id, and a 64-bit hash of its text to tell rows with a null or repeated id apart."""
+    return [F.coalesce("doc_id", F.lit(0)).alias("row_id"), F.xxhash64("text").alias("row_tag")]
 
 
 def saved(rows: DataFrame) -> DataFrame:
