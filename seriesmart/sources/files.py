@@ -109,12 +109,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """A block, or as a decorator a function, whose scratch tables go when it ends. No result may depend on them."""
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """A block, or as a decorator a function, whose scratch tables go when it ends. No result may depend on them.
+
+    With `keep_last`, the table that it makes last is its result, and passes to the enclosing scope.
+    """
     own_tables: list[tuple[SparkSession, str]] = []
+    outer_tables = _OWN_TABLES.get([])
     outer = _OWN_TABLES.set(own_tables)
     try:
         yield
+        if keep_last:
+            outer_tables.append(own_tables.pop())
     finally:
         _OWN_TABLES.reset(outer)
         for spark, own_folder in own_tables:

@@ -118,3 +118,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
         assert rows.count() == 3
     assert not path.parent.exists()
     assert Path(shared).exists()
+
+
+def test_a_scope_hands_on_only_its_last_table(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with files.scratch_scope():
+        with files.scratch_scope(keep_last=True):
+            odd = files.materialize(files.materialize(spark.range(6)).where("id % 2 = 1"))
+        with pytest.raises(ZeroDivisionError), files.scratch_scope(keep_last=True):
+            files.materialize(odd)
+            raise ZeroDivisionError
+        assert odd.count() == 3 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
