@@ -1,22 +1,35 @@
 """Finding and cutting out the passages of a training corpus that also stand in a benchmark.
 
 Each task cuts its documents into shards, builds an FM-index over a shard's words, and searches it backwards for
-all test phrases. Words are compared exactly, through the shard's dictionary. The corpus is never shuffled.
+all test phrases. Words are compared exactly, through the shard's dictionary. The corpus is never copied, and is
+shuffled only to meet the hits of a benchmark that takes several passes.
 """
 
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.llm.arrays import expand, lists, structs, unlist
 from seriesmart.llm.fm_index import FMIndex
-from seriesmart.llm.tables import fields, in_pieces, packed, piece_totals, saved, unpacked, with_starts
+from seriesmart.llm.tables import (
+    ROW_KEY,
+    fields,
+    in_pieces,
+    packed,
+    piece_totals,
+    row_key,
+    saved,
+    unpacked,
+    with_starts,
+)
 from seriesmart.llm.text import LETTERS_AND_DIGITS, Words, text_udf
+from seriesmart.sources.files import scratch_scope
 
 WINDOW = 10
 SHARD_BYTES = 2 << 20
@@ -60,15 +73,23 @@ def decontaminate(
     rows get equal results, an empty benchmark finds nothing, and an empty corpus gives no rows.
 
     The benchmark is sent to the tasks in blocks of about `block_bytes`, each of which costs a pass over the corpus.
+    Only the hits are kept between passes, and the last pass merges them with its own.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    rows = packed(docs, F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        rows = saved(rows.select("doc", "spans", "items")) if number else rows
-        search = text_udf(partial(_search_shard, _phrases(block.toArrow(), window)), FINDINGS, shard_bytes)
-        rows = rows.select("doc", "items", fields(search("doc.text", "spans")))
-        rows = rows.withColumn("items", F.sort_array(F.array_union("items", "found")))
+
+    def search(block: DataFrame) -> Column:
+        in_shard = text_udf(partial(_search_shard, _phrases(block.toArrow(), window)), FINDINGS, shard_bytes)
+        return fields(in_shard("doc.text", "spans"))
+
+    *earlier_blocks, last_block = _blocks(benchmark, block_bytes)
+    no_items = F.array().cast("array<string>")
+    rows = packed(docs, *row_key(), F.array().cast(SPANS).alias("spans"), no_items.alias("items"))
+    if earlier_blocks:
+        hits = _gathered(rows.select(*ROW_KEY, search(block)) for block in earlier_blocks)
+        rows = rows.drop("spans", "items").join(hits, ROW_KEY, "left")
+    rows = rows.select("doc", "items", search(last_block))
+    rows = rows.withColumn("items", F.sort_array(F.array_union(F.coalesce("items", no_items), "found")))
     rows = rows.withColumns({"contaminated": F.col("n_hit") > 0, "clean_text": F.coalesce("clean_text", "doc.text")})
     return unpacked(rows, "n_words", "n_hit", "spans", "items", "contaminated", "clean_text")
 
@@ -86,6 +107,14 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [placed.where(F.col("start").between(start, start + block_bytes - 1)) for start in starts]
 
 
+@scratch_scope(keep_last=True)
+def _gathered(passes: Iterable[DataFrame]) -> DataFrame:
+    """By `ROW_KEY`, the `spans` and `items` that any of the passes finds."""
+    hits = [saved(found.where("n_hit > 0").select(*ROW_KEY, "spans", "found")) for found in passes]
+    spans, items = (F.flatten(F.collect_set(name)) for name in ("spans", "found"))
+    return saved(reduce(DataFrame.union, hits).groupBy(*ROW_KEY).agg(spans.alias("spans"), items.alias("items")))
+
+
 def _numbered_words(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     words = Words.of(texts, LETTERS_AND_DIGITS)
     encoded = pc.ascii_lower(words.strings()).dictionary_encode()

@@ -1,7 +1,9 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from seriesmart.llm.decontamination import decontaminate
@@ -71,3 +73,14 @@ def test_either_side_may_be_empty(spark):
     assert [row["n_hit"] for row in collected(decontaminate(documents(spark, ["one"]), benchmark.limit(0)))] == [0]
     assert [row["n_words"] for row in collected(decontaminate(documents(spark, [None]), benchmark))] == [0]
     assert decontaminate(documents(spark, []), benchmark).isEmpty()
+
+
+def test_passes_keep_only_their_hits(spark):
+    items = [(n, f"w{n} w{n + 1} w{n + 2}") for n in range(3)]
+    texts = ["w0 w1 w2 w3 w4 stays"] * 2 + ["w2 w3 w4", None, *(f"clean {n}" for n in range(50))]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    found = decontaminate(documents(spark, texts, [None] * len(texts)), frame(spark, BENCHMARK, items), block_bytes=9)
+    hits = sorted((row["n_hit"], row["items"]) for row in collected(found))
+    assert hits == [(0, [])] * 51 + [(3, ["2"])] + [(5, ["0", "1", "2"])] * 2
+    assert sum(pq.read_table(folder).num_rows for folder in set(shared.iterdir()) - before) <= len(items) + 2
