@@ -27,6 +27,7 @@ from seriesmart.llm.components import components, with_component_ids
 from seriesmart.llm.parity import BANDS, Sketcher, shingle_sets
 from seriesmart.llm.tables import ROW_KEY, fields, held_once, join_counted, row_key, saved
 from seriesmart.llm.text import text_udf
+from seriesmart.sources.files import scratch_scope
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -94,9 +95,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows of `docs` whose id is the lowest of its group. Rows with a null id stay, as do repeats of a kept id."""
-    groups = near_duplicate_groups(docs, shingle_words, threshold)
-    losers = groups.groupBy("doc_id").agg(F.expr("every(doc_id <> component_id) AS lost")).where("lost")
-    return docs.join(saved(losers.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
+    with scratch_scope(keep_last=True):
+        groups = near_duplicate_groups(docs, shingle_words, threshold)
+        losers = saved(groups.groupBy("doc_id").agg(F.expr("every(doc_id <> component_id) AS lost")).where("lost"))
+    return docs.join(losers.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,8 @@ class _Join:
         if shingle_words < 1 or not 0.5 <= threshold <= 1:
             raise ValueError("a shingle has at least one word, and the threshold is between 0.5 and 1")
         sketcher = Sketcher(Fraction(threshold).limit_denominator(10**6))
-        rows = saved(_screened(docs, sketcher, shingle_words))
+        with scratch_scope(keep_last=True):
+            rows = saved(_screened(docs, sketcher, shingle_words))
         sets = rows.where("digest IS NOT NULL").groupBy("digest").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("count"), F.first("shingles").alias("shingles")
         )
@@ -192,6 +195,7 @@ def _screen(sketcher: Sketcher, width: int, texts: pa.Array, lone: pa.ListArray)
     return structs(n_shingles=sizes, sum=sums[0], second_sum=sums[1], shingles=kept)
 
 
+@scratch_scope(keep_last=True)
 def _buckets(sets: DataFrame, sketcher: Sketcher, tile_shingles: int) -> DataFrame:
     """(`bucket`, `node`, `weight`) rows, with the bucket's `n_tiles` and its most typical set, the `hub`."""
 
