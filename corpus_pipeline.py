@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmart.llm import curriculum, decontamination, jaccard, language, sharding
 from seriesmart.llm.queries import N_SHARDS, SCHEDULES, read_table
 from seriesmart.llm.tables import saved
+from seriesmart.sources.files import scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`."""
+    """Apply all stages to the folder's `documents`. A stage's working tables go as soon as its result is written."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+        with scratch_scope(keep_last=True):
+            docs = saved(stage(spark, docs, sf_dir))
     return docs
 
 
