@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from seriesmart.llm.arrays import mix, offsets_of, structs, unlist
 from seriesmart.llm.components import components, with_component_ids
 from seriesmart.llm.parity import BANDS, Sketcher, shingle_sets
-from seriesmart.llm.tables import ROW_KEY, fields, held_once, join_counted, row_key, saved
+from seriesmart.llm.tables import ROW_KEY, fields, held_once, join_counted, packed, row_key, saved, unpacked
 from seriesmart.llm.text import text_udf
 from seriesmart.sources.files import scratch_scope
 
@@ -94,17 +94,32 @@ def similar_pairs(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows of `docs` whose id is the lowest of its group. Rows with a null id stay, as do repeats of a kept id."""
-    with scratch_scope(keep_last=True):
-        groups = near_duplicate_groups(docs, shingle_words, threshold)
-        losers = saved(groups.groupBy("doc_id").agg(F.expr("every(doc_id <> component_id) AS lost")).where("lost"))
-    return docs.join(losers.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
+    """One row of each of the `near_duplicate_groups`: the one with the lowest id, where null comes last.
+
+    A hash of the text decides between equal ids, and of rows with the same id and text any one stays. Rows without
+    words are in no group, so all of them stay. An empty table gives no rows.
+    """
+    rows, surplus = packed(docs, *row_key()), _surplus(docs, shingle_words, threshold)
+    kept, repeated = rows.join(surplus, ROW_KEY, "left_anti"), surplus.where("one_stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
+    return unpacked(kept)
+
+
+@scratch_scope(keep_last=True)
+def _surplus(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each `ROW_KEY` that has rows to drop, and whether `one_stays` because it is the first of its group."""
+    join = _Join.of(docs, shingle_words, threshold, TILE_SHINGLES)
+    ranked = join.sets.selectExpr("digest", "node", "count", "first_rank AS first_id")
+    rows = join.for_every_row(saved(with_component_ids(ranked, join.leaders()))).where("digest IS NOT NULL")
+    keys = rows.selectExpr("rank.*", "rank = component_id AS one_stays").groupBy(*ROW_KEY, "one_stays").count()
+    return saved(keys.where("count > 1 OR NOT one_stays").drop("count"))
 
 
 @dataclass(frozen=True)
 class _Join:
-    """`rows` has each document with the `digest` of its set, or null if it cannot link. `sets` has one `node` per
-    digest, and `members` has the nodes of each bucket that holds more than one."""
+    """`rows` has each document with its `rank` and the `digest` of its set, or null if it cannot link. `sets` has
+    one `node` per digest, and `members` has the nodes of each bucket that holds more than one."""
 
     sketcher: Sketcher
     tile_shingles: int
@@ -120,7 +135,10 @@ class _Join:
         with scratch_scope(keep_last=True):
             rows = saved(_screened(docs, sketcher, shingle_words))
         sets = rows.where("digest IS NOT NULL").groupBy("digest").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("count"), F.first("shingles").alias("shingles")
+            F.min("doc_id").alias("first_id"),
+            F.min("rank").alias("first_rank"),
+            F.count("*").alias("count"),
+            F.first("shingles").alias("shingles"),
         )
         sets = saved(sets.withColumn("node", F.monotonically_increasing_id()))
         return cls(sketcher, tile_shingles, rows.drop("shingles"), sets, _buckets(sets, sketcher, tile_shingles))
@@ -169,7 +187,7 @@ class _Join:
 
 
 def _screened(docs: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
-    """Each row's `n_shingles` and, unless too many of its blocks are its alone, its `digest` and `shingles`."""
+    """Each row's `rank`, `n_shingles` and, unless too many of its blocks are its alone, its `digest` and `shingles`."""
     sketch = text_udf(lambda texts: sketcher.blocks(*shingle_sets(texts, width)), BANDS)
     bands = docs.select(*row_key(), F.inline(sketch("text")))
     blocks = bands.select(*ROW_KEY, "band", F.explode("blocks").alias("block"))
@@ -177,8 +195,9 @@ def _screened(docs: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
     lone = saved(counts.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("band", "count")).alias("lone")))
     screen = text_udf(partial(_screen, sketcher, width), SCREENED)
     texts = docs.select("doc_id", "text", *row_key()).join(lone, ROW_KEY, "left")
-    return texts.select("doc_id", fields(screen("text", "lone"))).selectExpr(
-        "doc_id", "n_shingles", "if(size(shingles) > 0, struct(sum, second_sum), NULL) AS digest", "shingles"
+    rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY).alias("rank")
+    return texts.select("doc_id", rank, fields(screen("text", "lone"))).selectExpr(
+        "doc_id", "rank", "n_shingles", "if(size(shingles) > 0, struct(sum, second_sum), NULL) AS digest", "shingles"
     )
 
 

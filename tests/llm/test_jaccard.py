@@ -10,6 +10,7 @@ import pytest
 from seriesmart.llm import jaccard
 from seriesmart.llm.parity import Sketcher, shingle_sets
 from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, collected, documents, lowest_reachable, prose, words_of
+from tests.support import rows_of
 
 
 def _shingles(text, width):
@@ -90,7 +91,17 @@ def test_dropping_keeps_the_lowest_id_with_all_columns(spark):
     docs = documents(spark, [text, text, similar, text, None, None], [3, 3, 8, None, 9, 10])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [row["doc_id"] for row in collected(kept)] == [3, 3, 9, 10, None]
+    assert [row["doc_id"] for row in collected(kept)] == [3, 9, 10]
+
+
+def test_one_row_of_a_group_stays_whatever_its_ids(spread_spark):
+    groups = [prose(random.Random(seed), 100) for seed in range(3)]
+    texts = [" ".join(words[:length]) for words in groups for length in (100, 100, 98)]
+    ids = [None, None, None, 4, 4, 4, None, -1, 0]
+    docs = documents(spread_spark, [*texts, "by itself", "", ""], [*ids, 4, None, None])
+    kept = rows_of(jaccard.drop_near_duplicates(docs).selectExpr("doc_id", "left(text, 9)"))
+    winners = [(None, texts[0][:9]), (4, texts[3][:9]), (-1, texts[6][:9]), (4, "by itself")]
+    assert kept == {**dict.fromkeys(winners, 1), (None, ""): 2}
 
 
 def test_no_rows(spark):
