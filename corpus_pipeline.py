@@ -24,7 +24,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents that are connected by sharing 80% of their five-word shingles."""
+    """Keep one row, with the lowest id, of each group that is connected by sharing 80% of its five-word shingles."""
     return jaccard.drop_near_duplicates(docs)
 
 
