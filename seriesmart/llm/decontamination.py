@@ -84,7 +84,8 @@ def decontaminate(
 
     *earlier_blocks, last_block = _blocks(benchmark, block_bytes)
     no_items = F.array().cast("array<string>")
-    rows = packed(docs, *row_key(), F.array().cast(SPANS).alias("spans"), no_items.alias("items"))
+    key = row_key(docs) if earlier_blocks else []
+    rows = packed(docs, *key, F.array().cast(SPANS).alias("spans"), no_items.alias("items"))
     if earlier_blocks:
         hits = _gathered(rows.select(*ROW_KEY, search(block)) for block in earlier_blocks)
         rows = rows.drop("spans", "items").join(hits, ROW_KEY, "left")

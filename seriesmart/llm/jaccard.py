@@ -99,7 +99,7 @@ def drop_near_duplicates(
     A hash of the text decides between equal ids, and of rows with the same id and text any one stays. Rows without
     words are in no group, so all of them stay. An empty table gives no rows.
     """
-    rows, surplus = packed(docs, *row_key()), _surplus(docs, shingle_words, threshold)
+    rows, surplus = packed(docs, *row_key(docs)), _surplus(docs, shingle_words, threshold)
     kept, repeated = rows.join(surplus, ROW_KEY, "left_anti"), surplus.where("one_stays")
     if not repeated.isEmpty():
         kept = kept.unionByName(rows.join(repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
@@ -189,12 +189,13 @@ class _Join:
 def _screened(docs: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
     """Each row's `rank`, `n_shingles` and, unless too many of its blocks are its alone, its `digest` and `shingles`."""
     sketch = text_udf(lambda texts: sketcher.blocks(*shingle_sets(texts, width)), BANDS)
-    bands = docs.select(*row_key(), F.inline(sketch("text")))
+    keyed = docs.select("doc_id", "text", *row_key(docs))
+    bands = keyed.select(*ROW_KEY, F.inline(sketch("text")))
     blocks = bands.select(*ROW_KEY, "band", F.explode("blocks").alias("block"))
     counts = held_once(blocks, ["block"]).groupBy(*ROW_KEY, "band").count()
     lone = saved(counts.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("band", "count")).alias("lone")))
     screen = text_udf(partial(_screen, sketcher, width), SCREENED)
-    texts = docs.select("doc_id", "text", *row_key()).join(lone, ROW_KEY, "left")
+    texts = keyed.join(lone, ROW_KEY, "left")
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY).alias("rank")
     return texts.select("doc_id", rank, fields(screen("text", "lone"))).selectExpr(
         "doc_id", "rank", "n_shingles", "if(size(shingles) > 0, struct(sum, second_sum), NULL) AS digest", "shingles"

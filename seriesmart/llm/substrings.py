@@ -41,7 +41,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    rows = packed(docs, *row_key())
+    rows = packed(docs, *row_key(docs))
     symbols = rows.select(*ROW_KEY, F.inline(text_udf(partial(_anchors, window), ANCHORS, 1 << 18)("doc.text")))
     lone = held_once(symbols, ["symbol"]).groupBy(*ROW_KEY)
     rows = rows.join(saved(lone.agg(F.collect_list(F.struct("last", "mask")).alias("cleared"))), ROW_KEY, "left")

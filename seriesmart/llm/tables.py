@@ -36,9 +36,14 @@ def fields(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def row_key() -> list[Column]:
-    """`ROW_KEY`: the document's id, and a 64-bit hash of its text to tell rows with a null or repeated id apart."""
-    return [F.coalesce("doc_id", F.lit(0)).alias("row_id"), F.xxhash64("text").alias("row_tag")]
+def row_key(docs: DataFrame) -> list[Column]:
+    """`ROW_KEY`: the document's id, and a 64-bit hash of its text to tell rows with a null or repeated id apart.
+
+    The key travels with every fingerprint of a text, so the hash is left out if the ids of `docs` suffice.
+    """
+    row_id = F.coalesce("doc_id", F.lit(0)).alias("row_id")
+    ids_suffice = docs.groupBy(row_id).count().where("count > 1").isEmpty()
+    return [row_id, (F.lit(0) if ids_suffice else F.xxhash64("text")).alias("row_tag")]
 
 
 def saved(rows: DataFrame) -> DataFrame:
