@@ -7,6 +7,7 @@
     <prefix>/sector_codes.csv      (optional)
 
 File names may be in any case. A list too long for one file may be a folder of part files with that name.
+A long file is read by many tasks, unless a field in it holds a line break.
 """
 
 import logging
@@ -36,7 +37,10 @@ _DIALECT = {
 }
 # A field with nothing in it reads as null. Naming a Unicode non-character as the null value keeps Spark
 # from reading a quoted empty text as null too.
-_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\uffff"}
+_READING = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\uffff"}
+
+_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
 class MissingListsError(FileNotFoundError):
@@ -89,7 +93,7 @@ def scan_registry(spark: SparkSession, folder: str) -> DataFrame:
     path = _by_lower_name(spark, folder).get(REGISTRY_FILE)
     if path is None:
         raise MissingListsError([REGISTRY_FILE])
-    return spark.read.schema(REGISTRY.ddl).options(**_READING).csv(path)
+    return spark.read.schema(REGISTRY.ddl).options(**_READING).csv(path, multiLine=True)
 
 
 def registered_prefixes(registry: DataFrame) -> list[str]:
@@ -114,7 +118,21 @@ def scan_code_list(spark: SparkSession, table: Table, paths: list[str]) -> DataF
     """One kind of list from any number of datasets in a single scan. Codes stay text, zeros and all."""
     if not paths:
         return empty_table(spark, table).selectExpr("*", "string(NULL) AS prefix")
-    return tag_prefix(spark.read.schema(table.ddl).options(**_READING).csv(paths), table)
+    by_line = _worth_splitting(spark, paths)
+    whole = [path for path in paths if path not in by_line]
+    scans = (
+        spark.read.schema(table.ddl).options(**_READING).csv(own, multiLine=multi_line)
+        for own, multi_line in ((by_line, False), (whole, True))
+        if own
+    )
+    return union_batches(*(tag_prefix(scan, table) for scan in scans))
+
+
+def _worth_splitting(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The lists that are too long for one task, and in which every line is a whole record."""
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    long = [path for path in paths if files.size(spark, path) > task_bytes]
+    return [path for path in long if spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()]
 
 
 def tag_prefix(scan: DataFrame, table: Table) -> DataFrame:
