@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.codes import compose_series_code, default_sector
@@ -67,27 +67,31 @@ def enumerate_series(lists: CodeLists) -> DataFrame:
     """Every combination of a dataset's seasonal, measure, sector and area codes, with its `series_code`.
 
     The lists must be `usable`. Areas are the long list and one dataset may hold most of them, so they are
-    dealt out evenly and each share meets its own copy of the dataset's other combinations.
+    dealt out evenly. Each share meets one row with the dataset's three short lists, and is multiplied only then.
     """
 
-    def members(name: str) -> DataFrame:
-        listed = lists.codes.where(f"list_name = '{name}'")
-        by_code = listed.groupBy("prefix", F.col("code").alias(f"{name}_code"))
-        return by_code.agg(F.min("label").alias(f"{name}_text"))
+    def short_list(name: str) -> Column:
+        member = F.struct(F.col("code").alias(f"{name}_code"), F.col("label").alias(f"{name}_text"))
+        return F.collect_list(F.when(F.col("list_name") == name, member)).alias(name)
 
     tasks = _tasks_for_product(lists)
     shares = 4 * tasks
-    areas = members("area").selectExpr("prefix", "area_code", f"pmod(hash(area_code), {shares}) AS share")
-    kinds = (
-        members("seasonal")
-        .join(members("measure"), "prefix")
-        .join(members("sector"), "prefix")
+    members = lists.codes.groupBy("prefix", "list_name", "code").agg(F.min("label").alias("label"))
+    areas = members.where("list_name = 'area'").selectExpr(
+        "prefix", "code AS area_code", f"pmod(hash(code), {shares}) AS share"
+    )
+    short_lists = (
+        members.where(F.col("list_name").isin(*SMALL_LISTS))
+        .groupBy("prefix")
+        .agg(*map(short_list, SMALL_LISTS))
         .withColumn("share", F.expr(f"explode(sequence(0, {shares - 1}))"))
     )
     # The product is far larger than its inputs, so its tasks are fixed here and not left to their size.
     key = ["prefix", "share"]
-    combinations = areas.repartition(tasks, *key).join(kinds.repartition(tasks, *key), key)
-    return combinations.drop("share").withColumn("series_code", compose_series_code())
+    combinations = areas.repartition(tasks, *key).join(short_lists.repartition(tasks, *key), key).drop("share")
+    for name in SMALL_LISTS:
+        combinations = combinations.select("*", F.inline(name)).drop(name)
+    return combinations.withColumn("series_code", compose_series_code())
 
 
 def _tasks_for_product(lists: CodeLists) -> int:
