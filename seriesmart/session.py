@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 AT_STARTUP = {
     # One load compiles several hundred classes, which the default cache of 100 would compile again and again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader for each session, every name that generated code looks up costs a remote call.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,6 +22,8 @@ UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark describes a plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # A row takes about five bytes in Parquet. So even a small file holds work for several cores, and a
     # table takes far more memory as a broadcast than its files suggest.
     "spark.sql.files.openCostInBytes": "512k",
