@@ -5,8 +5,12 @@ times int8 codes, which leaves an error of known length e(u). By the Cauchy-Schw
 
     cos(u, v) <= scale(u) * scale(v) * codes(u) . codes(v) + e(u) + (1 + e(u)) * e(v),
 
-so only the pairs whose bound reaches the threshold are recomputed in double precision, and none is missed. A task
-multiplies two tiles and returns link counts and a spanning forest, never the pairs themselves.
+so a pair whose bound stays below the threshold cannot link.
+
+1. Each tile is quantised once, and travels to the other tiles as one row of int8 codes. A task multiplies two tiles
+   and names the vectors that have a possible partner there.
+2. Only those vectors travel in full precision, and only their possible pairs are recomputed. A task returns link
+   counts and a spanning forest, never the pairs themselves.
 
 Every tile meets every other, so the number of tasks grows with the square of the distinct vectors; a task's memory
 and output don't grow at all.
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.llm.components import components, merge_labels, with_component_ids
 from seriesmart.llm.tables import join_counted, packed, saved, unpacked
+from seriesmart.sources.files import scratch_scope
 
 THRESHOLD = 0.95
 TILE_VALUES = 1 << 21
@@ -32,26 +37,25 @@ VALUES_PER_RECHECK = 1 << 19
 # More than the rounding errors of evaluating the bound in single precision.
 ROUNDING = 1e-5
 
+TILE = "tile int, length int, nodes array<long>, codes binary, scales array<float>, errors array<float>"
+TASK = ["low", "high", "length"]
+
 
 class Quantised(NamedTuple):
-    """Vectors in double precision, and their directions as `scales` times int8 `codes`, off by `errors`."""
+    """The directions of vectors as `scales` times int8 `codes`, off by `errors`."""
 
-    vectors: np.ndarray
-    norms: np.ndarray
     codes: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
 
     @classmethod
     def of(cls, vectors: np.ndarray) -> "Quantised":
-        # Scaling by a power of two changes no cosine, and keeps the squares from overflowing or vanishing.
-        vectors = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
-        norms = np.linalg.norm(vectors, axis=1)
+        vectors, norms = Exact.of(vectors)
         directions = vectors / norms[:, None]
         scales = (np.abs(directions).max(axis=1) / 127).astype(np.float32)
         codes = np.rint(directions / scales[:, None])
         errors = np.linalg.norm(directions - codes * scales[:, None], axis=1)
-        return cls(vectors, norms, codes.astype(np.int8), scales, errors.astype(np.float32))
+        return cls(codes.astype(np.int8), scales, errors.astype(np.float32))
 
     def upper_bounds(self, rows: slice, columns: slice) -> np.ndarray:
         """No less than the cosine of each row with each column, up to `ROUNDING`."""
@@ -64,6 +68,29 @@ class Quantised(NamedTuple):
         bounds += (1 + self.errors[rows].max()) * self.errors[columns]
         return bounds
 
+    def possible_pairs(self, is_low: np.ndarray, with_itself: bool, threshold: float) -> Iterator[np.ndarray]:
+        """Block by block, the (left, right) rows that may link, within a tile or between two. The low one is first."""
+        n_low = np.count_nonzero(is_low)
+        for rows in _blocks(0, n_low):
+            for columns in _blocks(rows.start if with_itself else n_low, len(is_low)):
+                possible = np.flatnonzero(self.upper_bounds(rows, columns) >= threshold - ROUNDING)
+                pairs = np.divmod(possible, columns.stop - columns.start) + np.array([[rows.start], [columns.start]])
+                if (ordered := pairs[0] < pairs[1]).any():
+                    yield pairs[:, ordered]
+
+
+class Exact(NamedTuple):
+    """Vectors in double precision, and their lengths."""
+
+    vectors: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> "Exact":
+        # Scaling by a power of two changes no cosine, and keeps the squares from overflowing or vanishing.
+        vectors = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+        return cls(vectors, np.linalg.norm(vectors, axis=1))
+
     def cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         step = VALUES_PER_RECHECK // self.vectors.shape[1] + 1
         parts = [slice(start, start + step) for start in range(0, len(left), step)]
@@ -88,54 +115,81 @@ def near_duplicate_vectors(
     digest = F.when(F.expr(usable), F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))
     rows = saved(packed(vectors, digest.alias("digest")))
     valid = rows.where("digest IS NOT NULL")
+    linked = join_counted(valid, _labelled_classes(valid, threshold, tile_values), "digest")
+    alone = rows.where("digest IS NULL").selectExpr("doc", "0L AS n_links", "doc.vec_id AS component_id")
+    result = linked.select(*alone.columns).union(alone).withColumn("kept", F.expr("doc.vec_id <=> component_id"))
+    return unpacked(result, "n_links", "component_id", "kept")
+
+
+@scratch_scope(keep_last=True)
+def _labelled_classes(valid: DataFrame, threshold: float, tile_values: int) -> DataFrame:
+    """For each `digest`, the `count` of its rows and their `n_links` and `component_id`."""
     classes = valid.groupBy("digest", F.col("doc.embedding").alias("embedding"))
     classes = classes.agg(F.min("doc.vec_id").alias("first_id"), F.count("*").alias("count"))
     classes = saved(classes.withColumn("node", F.monotonically_increasing_id()))
-
-    def multiply(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
-        return _link_tiles(tiles, key[0].as_py(), key[0] == key[1], threshold)
-
-    tasks = _tile_pairs(classes, tile_values).groupBy("low", "high", F.size("embedding"))
-    found = saved(tasks.applyInArrow(multiply, "node long, other long, n_links long"))
+    found = saved(_links(classes, threshold, tile_values))
     totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labelled = with_component_ids(classes.drop("embedding"), components(found)).join(totals, "node", "left")
-    labelled = labelled.selectExpr("digest", "count", "coalesce(n_links, 0) + count - 1 AS n_links", "component_id")
+    return saved(labelled.selectExpr("digest", "count", "coalesce(n_links, 0) + count - 1 AS n_links", "component_id"))
 
-    linked = join_counted(valid, saved(labelled), "digest").select("doc", "n_links", "component_id")
-    alone = rows.where("digest IS NULL").selectExpr("doc", "0L AS n_links", "doc.vec_id AS component_id")
-    result = linked.unionByName(alone).withColumn("kept", F.expr("doc.vec_id <=> component_id"))
-    return unpacked(result, "n_links", "component_id", "kept")
 
+def _links(classes: DataFrame, threshold: float, tile_values: int) -> DataFrame:
+    """For each pair of tiles in which a `node` links, its `n_links` there and an `other` node that they lead to."""
+
+    def screen(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
+        return _suspects(tiles, key[0].as_py(), key[1].as_py(), threshold)
+
+    def verify(key: tuple[pa.Scalar, ...], suspects: pa.Table) -> pa.Table:
+        return _verified(suspects, key[0].as_py(), key[1].as_py(), threshold)
 
-def _tile_pairs(classes: DataFrame, tile_values: int) -> DataFrame:
-    """Each vector once for every pair of tiles (`low`, `high`) that its own `tile` belongs to."""
     n_values = classes.agg(F.sum(F.size("embedding"))).first()[0] or 0
     n_cores = classes.sparkSession.sparkContext.defaultParallelism
     n_tiles = max(math.ceil(n_values / tile_values), math.isqrt(4 * n_cores))
-    dealt = classes.selectExpr("node", "count", "embedding", f"int(pmod(xxhash64(digest), {n_tiles})) AS tile")
-    met = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
-    return met.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}).drop("partner")
+    dealt = classes.selectExpr(
+        "node", "count", "embedding", "size(embedding) AS length", f"int(pmod(xxhash64(digest), {n_tiles})) AS tile"
+    )
+    tiles = dealt.drop("count").groupBy("tile", "length").applyInArrow(_quantised_tile, TILE)
+    met = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+    tasks = met.selectExpr("* EXCEPT (partner)", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
+    suspects = saved(tasks.groupBy(*TASK).applyInArrow(screen, "node long, low int, high int"))
+    return suspects.join(dealt, "node").groupBy(*TASK).applyInArrow(verify, "node long, other long, n_links long")
+
 
+def _quantised_tile(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+    codes, scales, errors = Quantised.of(_flat(members["embedding"]).reshape(len(members), -1))
+    arrays = {"nodes": members["node"].to_numpy(), "codes": codes.tobytes(), "scales": scales, "errors": errors}
+    return pa.table({name: [value] for name, value in {"tile": key[0], "length": key[1], **arrays}.items()})
 
-def _link_tiles(tiles: pa.Table, low: int, with_itself: bool, threshold: float) -> pa.Table:
+
+def _suspects(tiles: pa.Table, low: int, high: int, threshold: float) -> pa.Table:
+    """The nodes of one or two `TILE` rows whose bound with some partner reaches the threshold."""
     tiles = tiles.sort_by("tile")
-    n_rows, nodes, copies = len(tiles), tiles["node"].to_numpy(), tiles["count"].to_numpy()
-    quantised = Quantised.of(tiles["embedding"].combine_chunks().flatten().to_numpy().reshape(n_rows, -1))
-    n_low = np.count_nonzero(tiles["tile"].to_numpy() == low)
+    nodes, scales, errors = (_flat(tiles[name]) for name in ("nodes", "scales", "errors"))
+    codes = np.frombuffer(b"".join(tiles["codes"].to_pylist()), np.int8).reshape(len(nodes), -1)
+    is_low = np.repeat(tiles["tile"].to_numpy() == low, [len(own) for own in tiles["nodes"]])
+    is_suspect = np.zeros(len(nodes), bool)
+    for pairs in Quantised(codes, scales, errors).possible_pairs(is_low, low == high, threshold):
+        is_suspect[pairs] = True
+    task = {name: np.full(is_suspect.sum(), tile, np.int32) for name, tile in (("low", low), ("high", high))}
+    return pa.table({"node": nodes[is_suspect], **task})
+
+
+def _verified(suspects: pa.Table, low: int, high: int, threshold: float) -> pa.Table:
+    suspects = suspects.sort_by("tile")
+    n_rows, nodes, copies = len(suspects), suspects["node"].to_numpy(), suspects["count"].to_numpy()
+    exact, is_low = Exact.of(_flat(suspects["embedding"]).reshape(n_rows, -1)), suspects["tile"].to_numpy() == low
     n_links, labels = np.zeros(n_rows, np.int64), np.arange(n_rows)
-    for rows in _blocks(0, n_low):
-        for columns in _blocks(rows.start if with_itself else n_low, n_rows):
-            possible = np.flatnonzero(quantised.upper_bounds(rows, columns) >= threshold - ROUNDING)
-            left, right = np.divmod(possible, columns.stop - columns.start) + np.array([[rows.start], [columns.start]])
-            left, right = left[left < right], right[left < right]
-            if len(left):
-                close = quantised.cosines(left, right) >= threshold
-                left, right = left[close], right[close]
-                np.add.at(n_links, np.append(left, right), copies[np.append(right, left)])
-                labels = merge_labels(labels, left, right)
+    for pairs in Quantised.of(exact.vectors).possible_pairs(is_low, low == high, threshold):
+        left, right = pairs[:, exact.cosines(*pairs) >= threshold]
+        np.add.at(n_links, np.append(left, right), copies[np.append(right, left)])
+        labels = merge_labels(labels, left, right)
     linked = np.flatnonzero(n_links)
     return pa.table({"node": nodes[linked], "other": nodes[labels[linked]], "n_links": n_links[linked]})
 
 
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
 def _blocks(start: int, stop: int) -> Iterator[slice]:
     return (slice(first, min(first + BLOCK_ROWS, stop)) for first in range(start, stop, BLOCK_ROWS))

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from seriesmart.llm.embeddings import ROUNDING, Quantised, near_duplicate_vectors
+from seriesmart.llm.tables import saved
 from tests.llm.corpus import collected, lowest_reachable, with_clashing_columns
 from tests.support import frame
 
@@ -46,3 +47,21 @@ def test_odd_vectors_link_with_nothing(spark):
     expected = [(0, n, True) for n in range(len(odd))] + [(3, 20, True)] + [(3, 20, False)] * 3
     assert _results(spark, [*enumerate(odd), *alike]) == expected
     assert _results(spark, []) == []
+
+
+def test_only_vectors_with_a_possible_partner_meet_in_full_precision(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    apart = chance.normal(size=(500, 64))
+    vectors = np.vstack([apart, apart[:10] + chance.normal(0, 0.05, (10, 64))])
+    n_suspects = []
+
+    def counting(rows):
+        table = saved(rows)
+        if "low" in table.columns:
+            n_suspects.append(table.count())
+        return table
+
+    monkeypatch.setattr("seriesmart.llm.embeddings.saved", counting)
+    results = _results(spark, enumerate(vectors), tile_values=4000)
+    assert [component_id for _, component_id, _ in results] == [*range(500), *range(10)]
+    assert n_suspects == [20]
