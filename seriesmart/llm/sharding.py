@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.llm.tables import in_pieces, packed, piece_totals, saved, unpacked, with_starts
 from seriesmart.operators.numbering import assign_surrogate_keys
+from seriesmart.sources.files import scratch_scope
 
 # One lookup returns two groups from each of about this many cells, or of a few cells per shard if that is more.
 CELLS_PER_LOOKUP = 16_384
@@ -50,13 +51,8 @@ def assign_shards(docs: DataFrame, n_shards: int, size: Column | None = None, gr
     group = F.xxhash64("text") if group is None else group
     keyed = packed(docs, size.alias("size"), group.alias("group"), F.col("doc_id"))
     rows, n_rows = assign_surrogate_keys(keyed, "place", ["group", "doc_id"])
-
-    groups = rows.groupBy("group").agg(*map(F.expr, ("sum(size) AS size", "max(place) AS place", "count(*) AS count")))
-    groups = in_pieces(saved(groups.drop("group")).withColumn("stream", F.lit(0)), n_rows)
-    laid_out = with_starts(groups, piece_totals(groups))
-    extents = saved(laid_out.selectExpr("start", "start + size AS end", "place - count AS rows_before", "place"))
-
-    rows_before = [0, *_rows_before_cuts(extents, n_shards)]
+    with scratch_scope():
+        rows_before = [0, *_rows_before_cuts(_extents(rows, n_rows), n_shards)]
     placed = rows.withColumn("shard", _count_below(rows_before[1:], F.col("place")))
     slot = F.col("place") - 1 - _longs(rows_before)[F.col("shard")]
     return unpacked(placed.withColumn("slot", slot), "shard", "slot")
@@ -67,6 +63,14 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _extents(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Each group's `start` and `end` among the summed sizes, the `rows_before` it and the `place` of its last row."""
+    groups = rows.groupBy("group").agg(*map(F.expr, ("sum(size) AS size", "max(place) AS place", "count(*) AS count")))
+    groups = in_pieces(saved(groups.drop("group")).withColumn("stream", F.lit(0)), n_rows)
+    laid_out = with_starts(groups, piece_totals(groups))
+    return saved(laid_out.selectExpr("start", "start + size AS end", "place - count AS rows_before", "place"))
+
+
 def _rows_before_cuts(extents: DataFrame, n_shards: int) -> list[int]:
     total, n_rows = extents.selectExpr("coalesce(max(end), 0)", "coalesce(max(place), 0)").first()
     rows_before, seen_groups = {0: 0, total: n_rows}, set()
