@@ -67,8 +67,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document. The counts and the digest cover the kinds that have no checksum."""
-    found = secrets.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """The secrets in each document, as whole matches. Counts and digest cover the kinds that have no checksum."""
+    found = secrets.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"), whole_matches=True)
     kinds = [rule.kind for rule in secrets.PATTERN_RULES]
 
     def of_kinds(*wanted: str) -> Column:

@@ -97,16 +97,21 @@ CHECKSUM_RULES = (
 )
 
 
-def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = PATTERN_RULES + CHECKSUM_RULES) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = PATTERN_RULES + CHECKSUM_RULES, whole_matches: bool = False
+) -> DataFrame:
     """Add the `secrets` of each whole text, and the `redacted_text` in which `[kind]` stands for each of them.
 
     A secret is (`kind`, `start`, `end`), in code points with the end excluded. They are ordered by start, then
     like the rules. A rule's matches are the leftmost that don't overlap, and one that is too short or fails its
     checksum is dropped; secrets of different kinds may overlap. A null or empty text has no secrets and stays as
     it is. Every row is scanned by itself, repeated or not, and an empty table gives no rows.
+
+    With `whole_matches`, a span covers all that its rule matched, such as the name that a value is assigned to.
+    Either way only the secret itself is masked.
     """
     returns = "secrets array<struct<kind string, start int, end int>>, redacted_text string"
-    scan = text_udf(partial(_scan, tuple(rules)), returns)
+    scan = text_udf(partial(_scan, tuple(rules), whole_matches), returns)
     found = packed(docs, fields(scan("text"))).withColumn("redacted_text", F.coalesce("redacted_text", "doc.text"))
     return unpacked(found, "secrets", "redacted_text")
 
@@ -116,7 +121,7 @@ def _fold(text: str) -> str:
     return text.encode("ascii", "replace").translate(FOLDED).decode("ascii")
 
 
-def _scan(rules: Sequence[Rule], texts: pa.Array) -> pa.StructArray:
+def _scan(rules: Sequence[Rule], whole_matches: bool, texts: pa.Array) -> pa.StructArray:
     automaton = ahocorasick.Automaton()
     for number, rule in enumerate(rules):
         for keyword in {_fold(keyword) for keyword in rule.keywords}:
@@ -124,7 +129,7 @@ def _scan(rules: Sequence[Rule], texts: pa.Array) -> pa.StructArray:
     automaton.make_automaton()
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
 
-    def secrets_of(text: str) -> Iterator[tuple[int, int, int]]:
+    def matches_of(text: str) -> Iterator[tuple[int, re.Match]]:
         hits = ((last + 1 - length, number) for last, found in automaton.iter(_fold(text)) for length, number in found)
         consumed = [0] * len(rules)
         for start, number in sorted(hits):
@@ -132,13 +137,19 @@ def _scan(rules: Sequence[Rule], texts: pa.Array) -> pa.StructArray:
                 consumed[number], rule = match.end(), rules[number]
                 secret = match[rule.group]
                 if len(secret) >= rule.min_length and (rule.checksum is None or rule.checksum(secret)):
-                    yield match.start(rule.group), number, match.end(rule.group)
+                    yield number, match
+
+    def spans_of(matches: list[tuple[int, re.Match]], groups: list[int]) -> list[tuple[str, int, int]]:
+        spans = sorted((match.start(groups[number]), number, match.end(groups[number])) for number, match in matches)
+        return [(rules[number].kind, start, end) for start, number, end in spans]
 
+    masked = [rule.group for rule in rules]
+    reported = [0] * len(rules) if whole_matches else masked
     secrets, redacted = [], []
     for text in texts.to_pylist():
-        spans = [(rules[number].kind, start, end) for start, number, end in sorted(secrets_of(text))]
-        secrets.append(spans)
-        redacted.append(_redact(text, spans) if spans else None)
+        matches = list(matches_of(text))
+        secrets.append(spans_of(matches, reported))
+        redacted.append(_redact(text, spans_of(matches, masked)) if matches else None)
     return structs(secrets=pa.array(secrets, SPANS), redacted_text=pa.array(redacted, pa.string()))
 
 

@@ -1,10 +1,11 @@
 """Every credential in this file is made up for the test."""
 
+import hashlib
 import random
 import re
 import zlib
 
-from seriesmart.llm import secrets
+from seriesmart.llm import queries, secrets
 from tests.llm.corpus import ODD_TEXTS, collected, documents
 
 
@@ -64,3 +65,20 @@ def test_bytes_that_are_not_utf8_count_as_one_character_each(spark):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, string(unhex('FF')) || ' secret=abcdef' AS text")
     assert secrets.scan_secrets(docs).selectExpr("inline(secrets)").collect() == [("assign", 9, 15)]
+
+
+def test_the_report_spans_whole_matches(spark, tmp_path):
+    expected = {
+        "é😀 Token = 'abcdef'": "assign:3:18",
+        f"secret={'ab12' * 6}": "assign:0:31,hex:7:31",
+        f"API_KEY: AKIA{'Q7' * 8}": "assign:0:29,access:9:29",
+        "token=short": "",
+        None: "",
+    }
+    docs = documents(spark, expected)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = collected(queries.secret_findings(spark, str(tmp_path)))
+    assert [(row["spans"], row["base_sha256"]) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
+    assert collected(secrets.scan_secrets(docs, whole_matches=True))[0]["redacted_text"] == "é😀 Token = '[assign]'"
