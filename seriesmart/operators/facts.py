@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.values import nan_to_null
-from seriesmart.operators.joins import join_spread
+from seriesmart.operators.joins import fits_broadcast, hot_keys, join_spread, with_may_match
 from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, last_write_wins, stamp_audit_time
+from seriesmart.operators.series_years import SERIES_YEAR, join_by_year, with_year
 from seriesmart.runs import Run
 from seriesmart.schemas import ARCHIVE, DIMENSION_KEYS, FACT_ROW, SERIES_DATE
+from seriesmart.sources.files import materialize
 
 OUTCOMES = ("new", "not_fetched", "unchanged", "revised", "withdrawn", "filled", "still_missing")
 CHANGED_OUTCOMES = ("revised", "withdrawn", "filled")
@@ -41,25 +43,44 @@ def current_facts(facts: DataFrame) -> DataFrame:
     return last_write_wins(packed, ["fact_id"], *extras).select("*", "details.*").drop("details")
 
 
+def split_repeats(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keyed facts that are current as they are, with `n_copies`, and those that still need `current_facts`.
+
+    A series' year with as many months as rows repeats no key. Only those counts are shuffled, not the facts.
+    """
+    yearly = with_year(facts.where(HAS_KEY))
+    n_months = "bit_count(bit_or(if(fact_id IS NULL, 0, shiftleft(1, month(date)))))"
+    years = yearly.groupBy(*SERIES_YEAR).agg(F.expr(f"count(*) > {n_months} AS may_repeat"))
+    probed = with_may_match(yearly, materialize(years.where("may_repeat")), SERIES_YEAR)
+    single = probed.where("NOT may_match").withColumn("data", nan_to_null("data"))
+    return single.selectExpr(*FACT_ROW, "1L AS n_copies"), probed.where("may_match").select(*FACT_ROW)
+
+
 def is_rounded(rounded_up_to: int | None) -> str:
     """SQL for whether a fact was taken over in single precision, as those up to the given id were."""
     return "false" if rounded_up_to is None else f"coalesce(fact_id <= {rounded_up_to}L, false)"
 
 
 def compare_with_staged(
-    current: DataFrame, newest: DataFrame, carried: Sequence[str] = (), rounded_up_to: int | None = None
+    current: DataFrame,
+    newest: DataFrame,
+    carried: Sequence[str] = (),
+    rounded_up_to: int | None = None,
+    by_year: bool = False,
 ) -> DataFrame:
     """One row per (series, date) on either side: the fact as a load would leave it, and its `outcome`.
 
     Both sides have one row per key, as from `current_facts` and `newest_values`, whose shuffles the join
     reuses. The `carried` columns of `newest` are passed on. A staged value replaces the stored one even
     if it is null. The `old_` columns are what was stored; new facts have no ids yet. A fact that `is_rounded`
-    counts as unchanged if the staged value rounds to it.
+    counts as unchanged if the staged value rounds to it. Say `by_year` if `newest` is from `SeriesYears.collapse`.
     """
-    staged = newest.selectExpr(
-        *SERIES_DATE, "prefix AS staged_prefix", "data AS staged_data", "true AS is_staged", *carried
-    )
-    return current.join(staged, SERIES_DATE, "full").selectExpr(
+    columns = [*SERIES_DATE, "prefix AS staged_prefix", "data AS staged_data", "true AS is_staged", *carried]
+    if by_year:
+        joined = join_by_year(with_year(current), newest.selectExpr("year", *columns), "full")
+    else:
+        joined = current.join(newest.selectExpr(*columns), SERIES_DATE, "full")
+    return joined.selectExpr(
         "fact_id",
         f"coalesce(nullif(prefix, '{UNKNOWN_PREFIX}'), staged_prefix, prefix) AS prefix",
         *SERIES_DATE,
@@ -110,10 +131,23 @@ def upsert_fact(facts: DataFrame, changes: DataFrame, inherited: bool = False) -
 
     `inherited` facts may hold a key many times, or rows without one, which are left out.
     """
-    replaced = changes.where("outcome <> 'new'")
     if inherited:
-        usable = facts.where(HAS_KEY).withColumn("data", nan_to_null("data"))
-        kept = join_spread(usable, replaced.select(*SERIES_DATE), SERIES_DATE, spread_by="fact_id", how="left_anti")
+        facts = facts.where(HAS_KEY).withColumn("data", nan_to_null("data"))
+    kept = without_keys(facts, changes.where("outcome <> 'new'"), may_repeat=inherited)
+    return kept.unionByName(changes.select(*FACT_ROW))
+
+
+def without_keys(facts: DataFrame, keys: DataFrame, may_repeat: bool = False) -> DataFrame:
+    """The facts whose (series, date) isn't in `keys`. Those of other series and years pass without a shuffle."""
+    keys = keys.select(*SERIES_DATE)
+    if fits_broadcast(keys):
+        return facts.join(keys, SERIES_DATE, "left_anti").select(*FACT_ROW)
+    dates = materialize(with_year(keys).groupBy(*SERIES_YEAR).agg(F.collect_set("date").alias("dates")))
+    probed = with_may_match(with_year(facts), dates, SERIES_YEAR)
+    near = probed.where("may_match")
+    if may_repeat:
+        near = join_spread(near, dates, SERIES_YEAR, spread_by="fact_id", hot=hot_keys(near, SERIES_YEAR))
     else:
-        kept = facts.join(replaced.select("fact_id"), "fact_id", "left_anti")
-    return kept.select(*FACT_ROW).unionByName(changes.select(*FACT_ROW))
+        near = near.join(dates.hint("merge"), SERIES_YEAR, "left")
+    spared = near.where("dates IS NULL OR NOT array_contains(dates, date)")
+    return probed.where("NOT may_match").select(*FACT_ROW).union(spared.select(*FACT_ROW))

@@ -1,5 +1,6 @@
 """Joins of a large table, in which one key may hold a good part of all rows, with a lookup table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,14 @@ from seriesmart.sources.files import materialize
 # A key is hot once it holds more than this share of an average shuffle partition.
 HOT_SHARE = 0.25
 
+ROWS_PER_TASK = 500_000
+# A key with more rows than this is thinned out before `in_tasks` sends them all to one task.
+CROWDED_ROWS = 50_000
+
+# A Bloom filter is a table of 64-bit words. One that reaches the limit lets more rows through, and loses none.
+KEYS_PER_WORD = 6
+MAX_FILTER_WORDS = 1 << 20
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
@@ -31,6 +40,33 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
+def in_tasks(rows: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
+    """Shuffle about `n_rows` rows by `key` into tasks of `ROWS_PER_TASK`, or smaller ones if cores would be idle.
+
+    Spark sizes tasks by compressed bytes, and these rows take up to thirty times as much in a sort or hash table.
+    """
+    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *key)
+
+
+def with_may_match(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `may_match`: true for every row whose key is in the saved `lookup`, and for a few others.
+
+    The rows aren't shuffled, as they meet only a Bloom filter of bounded size. The key's types must be the same.
+    """
+    n_words, digest = min(lookup.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS), f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {n_words})").alias("filter_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = lookup.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
+    probed = rows.select("*", word, bits.alias("own_bits")).join(F.broadcast(words), "filter_word", "left")
+    return probed.select(*rows.columns, F.expr("(nvl(filter_bits, 0L) & own_bits) = own_bits AS may_match"))
+
+
+def likely_matches(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that `with_may_match` doesn't rule out, which are all that an exact join needs to shuffle."""
+    return with_may_match(rows, lookup, key).where("may_match").drop("may_match")
+
+
 def join_spread(
     rows: DataFrame,
     lookup: DataFrame,
@@ -39,38 +75,42 @@ def join_spread(
     how: str = "left",
     counted_in: DataFrame | None = None,
     hot: DataFrame | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, key, how)` for an inner or left join, without a task that gets a whole hot key.
 
     A lookup table that Spark will broadcast needs no help. Otherwise the rows of each hot key, null
     included, are split by a hash of `spread_by`, and only those keys' lookup rows are repeated.
     `counted_in` may name a cheaper table with the same keys as `rows`, in which to find the hot ones, and
-    `hot` may give the `hot_keys` if they are known.
+    `hot` may give the `hot_keys` of a join that is known to need a shuffle. With `n_rows`, that runs `in_tasks`.
     """
     key = list(key)
-    if fits_broadcast(lookup):
+    if hot is None and fits_broadcast(lookup):
         return rows.join(lookup, key, how)
     if hot is None:
         hot = hot_keys(rows if counted_in is None else counted_in, key)
-    hot = hot.select(F.struct(*key).alias("hot_key"), "ways")
+    hot = hot.where("ways > 1").select(F.struct(*key).alias("hot_key"), "ways")
 
     def with_ways(table: DataFrame) -> DataFrame:
         return table.join(F.broadcast(hot), F.struct(*key) == F.col("hot_key"), "left").drop("hot_key")
 
     split = with_ways(rows).withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), coalesce(ways, 1))"))
     repeated = with_ways(lookup).withColumn("salt", F.expr("explode(sequence(0L, coalesce(ways, 1) - 1))"))
+    if n_rows is not None:
+        split = in_tasks(split, n_rows, [*key, "salt"])
     return split.drop("ways").join(repeated.drop("ways"), [*key, "salt"], how).drop("salt")
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], n_joins: int = 1) -> DataFrame:
-    """The hot keys and how many `ways` to split each, from one scan: at most `shuffle partitions / HOT_SHARE` rows.
+    """The most frequent keys, how many `ways` to split each, and `n_rows` in all, from one scan.
 
-    `rows` may be the stacked keys of `n_joins` joins, which then have that many each.
+    They are at most `shuffle partitions / HOT_SHARE`. `rows` may be the stacked keys of `n_joins` joins, which then
+    have that many each.
     """
     n_shares = int(n_joins * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE)
     counts = rows.groupBy(*key).count().rollup(F.struct(*key).alias("key")).agg(F.sum("count").alias("count"))
     # The rollup's total is the largest of these counts.
     largest = materialize(counts.orderBy(F.desc("count")).limit(n_shares + 1))
-    share = F.greatest(largest.agg(F.max("count")).scalar() / n_shares, F.lit(1.0))
-    split = largest.where("key IS NOT NULL").select("key.*", F.ceil(F.col("count") / share).alias("ways"))
-    return split.where("ways > 1")
+    total = largest.agg(F.max("count")).scalar()
+    ways = F.ceil(F.col("count") / F.greatest(total / n_shares, F.lit(1.0)))
+    return largest.where("key IS NOT NULL").select("key.*", ways.alias("ways"), total.alias("n_rows"))

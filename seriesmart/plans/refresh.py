@@ -7,21 +7,20 @@ A load that stops in between leaves the old facts readable and is finished by wh
 """
 
 import logging
-from bisect import bisect_right
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import accumulate
-from operator import itemgetter, or_
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators import facts as merging
-from seriesmart.operators.joins import broadcast_limit
+from seriesmart.operators.joins import with_may_match
 from seriesmart.operators.keys import fill_missing_keys, series_keys, series_needed
 from seriesmart.operators.numbering import Order, block_sizes, position_of_slot, with_slots
 from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, newest_values, union_batches
+from seriesmart.operators.series_years import SERIES_YEAR, SeriesYears, with_year
 from seriesmart.plans.dimensions import add_dates, read_dimensions
 from seriesmart.runs import Run
 from seriesmart.schemas import (
@@ -51,9 +50,6 @@ PENDING_MERGE = "pending_merge"
 KEYS_LOOKED_UP_IN = "keys_looked_up_in"
 JOURNAL_STARTS_AT = "journal_starts_at"
 
-# A generous size for a series code in a broadcast table.
-BYTES_PER_CODE = 100
-
 # A fact that only lacks a key changes if the lookup finds one.
 MAY_CHANGE = f"{merging.IS_REWRITTEN} OR {merging.MISSES_A_KEY}"
 DOES_CHANGE = f"{merging.IS_REWRITTEN} OR {merging.ALL_KEYS} IS DISTINCT FROM old_keys"
@@ -98,7 +94,8 @@ def begin_load(
         {"run_id": F.lit(run.run_id), "row_id": F.col(order_by[-1])}
     )
     with warehouse.update() as update:
-        compared = compare(update, staged, newest_values(staged, order_by))
+        reach = SeriesYears.of(staged)
+        compared = compare(update, reach, reach.collapse(staged, partial(newest_values, order_by=order_by)))
         if keeps_journal(warehouse):
             compared = materialize(compared)
             load = {"load_no": len(loaded_runs(warehouse)), "run_id": run.run_id, "run_time": run.time}
@@ -225,40 +222,34 @@ def save_changes(update: Update, keyed: DataFrame, order_by: Order, run_ids: Seq
     return ChangeSet(written.withColumn("position", position_of_slot(sizes)), counts)
 
 
-def compare(update: Update, staged: DataFrame, newest: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def compare(update: Update, reach: SeriesYears, newest: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """`compare_with_staged` for the `newest` row of each staged key and the facts that this load can change."""
     warehouse = update.warehouse
     members = [warehouse.folders(table) for table in DIMENSIONS if table is not DIM_DATE]
-    facts = _facts_in_reach(warehouse, staged, has_new_members=members != warehouse.mark(KEYS_LOOKED_UP_IN))
+    facts = _facts_in_reach(warehouse, reach, has_new_members=members != warehouse.mark(KEYS_LOOKED_UP_IN))
     update.mark(KEYS_LOOKED_UP_IN, members)
-    return merging.compare_with_staged(facts, newest, carried, warehouse.mark(ROUNDED_UP_TO))
+    return merging.compare_with_staged(facts, newest, carried, warehouse.mark(ROUNDED_UP_TO), by_year=True)
 
 
-def _facts_in_reach(warehouse: Warehouse, staged: DataFrame, has_new_members: bool) -> DataFrame:
+def _facts_in_reach(warehouse: Warehouse, reach: SeriesYears, has_new_members: bool) -> DataFrame:
     """The current facts that a load can change: those it may restate, and those that lack a key it may find.
 
     The staged years prune folders; others are opened only if a code dimension has grown since the last load. The
     span of the staged codes and the tests for null prune by Parquet statistics, so other datasets are skipped
-    without trusting a row's prefix to match its series. In the years with the fewest staged rows, as many as fit
-    in a broadcast, the load's series are picked out before the shuffle.
+    without trusting a row's prefix to match its series. The staged years of the staged series are then picked out
+    before the shuffle. Of inherited facts, those that may be repeated are in reach too.
     """
     facts = warehouse.read(FACT)
     if has_inherited_facts(warehouse):
-        return merging.current_facts(facts)
+        single, doubtful = merging.split_repeats(facts)
+        probed = with_may_match(with_year(single), reach.counts, SERIES_YEAR)
+        return union_batches(probed.where(f"may_match OR {merging.MISSES_A_KEY}"), merging.current_facts(doubtful))
     facts = facts.withColumn("n_copies", F.lit(1))
     if not warehouse.has_rows(FACT):
         return facts
-    usable = staged.where(HAS_KEY)
-    by_year = usable.groupBy(F.year("date")).agg(F.count("*"), F.min("series"), F.max("series")).collect()
-    years, counts, firsts, lasts = zip(*sorted(by_year, key=itemgetter(1)) or [(None, 0, None, None)], strict=True)
-    n_sparse = bisect_right(list(accumulate(counts)), broadcast_limit(warehouse.spark) / BYTES_PER_CODE)
-    sparse, dense = list(years[:n_sparse]), list(years[n_sparse:])
-    codes = F.broadcast(usable.where(F.year("date").isin(sparse)).select("series").distinct())
-    keyed = facts.where(f"NOT {merging.MISSES_A_KEY}").where(F.col("series").between(min(firsts), max(lasts)))
     return union_batches(
-        facts.where(merging.MISSES_A_KEY).where(F.lit(has_new_members) | F.col("year").isin(list(years))),
-        keyed.where(F.col("year").isin(dense)),
-        keyed.where(F.col("year").isin(sparse)).join(codes, "series", "left_semi"),
+        facts.where(merging.MISSES_A_KEY).where(F.lit(has_new_members) | F.col("year").isin(reach.years)),
+        reach.pick(facts.where(f"NOT {merging.MISSES_A_KEY}")),
     )
 
 

@@ -10,6 +10,7 @@ from seriesmart.functions.evaluation import computed_once
 from seriesmart.operators.facts import is_rounded
 from seriesmart.operators.numbering import assign_surrogate_keys
 from seriesmart.operators.observations import LACKS_KEY, vintages
+from seriesmart.operators.series_years import YEARLY_KEY, SeriesYears
 from seriesmart.plans import refresh
 from seriesmart.schemas import ARCHIVE, DIMENSION_KEYS, JOURNAL, SERIES_DATE
 from seriesmart.session import run_together
@@ -47,7 +48,8 @@ def replay_runs(warehouse: Warehouse, observations: DataFrame) -> None:
     pending, time_of = observations.where(F.col("run_id").isin(run_ids)), _run_times(micros_of)
     revises = _REVISES.format(rounded=is_rounded(warehouse.mark(refresh.ROUNDED_UP_TO)))
     with warehouse.update() as update:
-        compared = refresh.compare(update, pending, _trails(pending), ["trail", "first_run"])
+        reach = SeriesYears.of(pending)
+        compared = refresh.compare(update, reach, _trails(reach.collapse(pending, vintages)), ["trail", "first_run"])
         if refresh.keeps_journal(warehouse):
             compared = materialize(compared)
             update.append(JOURNAL, _journal_entries(compared, [*loaded, *run_ids], time_of))
@@ -73,9 +75,8 @@ def _run_times(micros_of: Mapping[int, int]) -> Column:
     return F.expr(f"map({', '.join(entries)})")
 
 
-def _trails(observations: DataFrame) -> DataFrame:
-    by_key = vintages(observations).repartition(*SERIES_DATE).groupBy(*SERIES_DATE)
-    return by_key.agg(
+def _trails(by_run: DataFrame) -> DataFrame:
+    return by_run.groupBy(*YEARLY_KEY).agg(
         F.sort_array(F.collect_list(F.struct("run_id", "data"))).alias("trail"),
         F.min("run_id").alias("first_run"),
         F.min_by("prefix", "run_id").alias("prefix"),

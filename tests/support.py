@@ -1,9 +1,11 @@
 """Helpers for building small tables and for comparing results."""
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, date, datetime
 from pathlib import Path
+from typing import Any, NamedTuple
 
 import duckdb
 import numpy as np
@@ -91,6 +93,34 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row.values()) for row in rows)
 
 
+class Shuffled(NamedTuple):
+    """An action's result, what its shuffles wrote, and the most rows that a stage's average task read from them."""
+
+    result: Any
+    n_rows: int
+    n_bytes: int
+    rows_per_task: float
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], Any]) -> Shuffled:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [history.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return Shuffled(
+        result,
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+        max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages),
+    )
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
