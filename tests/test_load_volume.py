@@ -53,3 +53,9 @@ def test_crowded_years_and_a_full_filter_change_no_result(spread_spark, folder,
     warehouse = snapshot.stored_warehouse(spread_spark, folder)
     refresh.refresh_warehouse(warehouse, staged, snapshot.SNAPSHOT_RUN)
     assert _is_revised_once(warehouse.read(schemas.FACT))
+
+
+def test_a_resumed_load_shuffles_no_more_than_an_unbroken_one(spread_spark, folder):
+    load = shuffled_by(spread_spark, lambda: queries.resume_refresh(spread_spark, folder))
+    assert _is_revised_once(load.result.where("table_name = 'fact'"))
+    assert load.n_rows < 1.6 * N_FACTS
