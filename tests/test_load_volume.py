@@ -59,3 +59,12 @@ def test_a_resumed_load_shuffles_no_more_than_an_unbroken_one(spread_spark, fold
     load = shuffled_by(spread_spark, lambda: queries.resume_refresh(spread_spark, folder))
     assert _is_revised_once(load.result.where("table_name = 'fact'"))
     assert load.n_rows < 1.6 * N_FACTS
+
+
+@pytest.mark.parametrize("inherited", [False, True])
+def test_an_upsert_shuffles_only_the_years_that_change(spread_spark, folder, inherited):
+    stored = snapshot.read_table(spread_spark, folder, "stored_facts")
+    changes = stored.where(f"date = '{LAST}'").selectExpr("* EXCEPT (data)", "2D AS data", "'revised' AS outcome")
+    upsert = shuffled_by(spread_spark, lambda: _is_revised_once(facts.upsert_fact(stored, changes, inherited)))
+    assert upsert.result
+    assert upsert.n_rows < N_FACTS / 4
