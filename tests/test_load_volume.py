@@ -68,3 +68,16 @@ def test_an_upsert_shuffles_only_the_years_that_change(spread_spark, folder, inh
     upsert = shuffled_by(spread_spark, lambda: _is_revised_once(facts.upsert_fact(stored, changes, inherited)))
     assert upsert.result
     assert upsert.n_rows < N_FACTS / 4
+
+
+def _restated(spark):
+    """Three runs that each restate everything. The second alone says 2 for the last month."""
+    keys = [(run, code, month(n)) for run in (1, 2, 3) for code in CODES for n in range(N_MONTHS)]
+    return observed(spark, *((run, code, day, 1.0 + (run == 2 and day == LAST)) for run, code, day in keys))
+
+
+def test_a_replay_shuffles_the_observations_once(spread_spark, folder):
+    warehouse, runs = snapshot.stored_warehouse(spread_spark, folder), _restated(spread_spark)
+    load = shuffled_by(spread_spark, lambda: replay.replay_runs(warehouse, runs))
+    assert rows_of(warehouse.read(schemas.ARCHIVE), "run_id", "data") == {(2, 1.0): N_SERIES, (3, 2.0): N_SERIES}
+    assert load.n_rows < 7 * N_FACTS
