@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 
 from seriesmart.functions.values import finite_or_null
 from seriesmart.operators.facts import UNKNOWN_PREFIX
-from seriesmart.operators.joins import join_spread
+from seriesmart.operators.joins import fits_broadcast, join_spread, measured
 from seriesmart.plans.maintenance import take_over_facts
 from seriesmart.plans.refresh import ROUNDED_UP_TO
 from seriesmart.schemas import ARCHIVE, DIM_SERIES, DIMENSIONS, FACT, Table
 from seriesmart.session import run_together
+from seriesmart.sources.files import materialize
 from seriesmart.sources.warehouse import Warehouse
 
 # The columns that only this library's tables have, and what an adopted row gets for them.
@@ -49,17 +50,29 @@ def adopt_sql_warehouse(warehouse: Warehouse, old: Mapping[str, DataFrame]) -> N
         raise ValueError("; ".join(faults))
 
     converted = {table: _converted(table, old[table.name]) for table in tables}
-    prefixes = converted[DIM_SERIES].selectExpr("series_id", "prefix AS series_prefix")
-    facts = join_spread(converted.pop(FACT), prefixes, ["series_id"], spread_by="fact_id").withColumns(
-        {"prefix": F.coalesce("prefix", "series_prefix", F.lit(UNKNOWN_PREFIX)), "data": finite_or_null("data")}
-    )
     with warehouse.update() as update:
+        facts = _with_prefixes(converted.pop(FACT), converted[DIM_SERIES]).withColumn("data", finite_or_null("data"))
         writes = [partial(update.replace, table, rows) for table, rows in converted.items()]
         last_id, *_ = run_together(warehouse.spark, partial(take_over_facts, update, facts), *writes)
         if dict(old[FACT.name].dtypes)["data"] == "float":
             update.mark(ROUNDED_UP_TO, last_id)
 
 
+def _with_prefixes(facts: DataFrame, series: DataFrame) -> DataFrame:
+    """Give the facts without a prefix that of their series.
+
+    The lookup table has a row for each block of 64 ids, with a bit mask per prefix, so it can be broadcast far longer
+    than the series. If it cannot, the result is saved, as it is read several times.
+    """
+    block, bit = F.expr("shiftright(series_id, 6) AS block"), "shiftleft(1L, int(series_id & 63))"
+    masks = series.where("prefix IS NOT NULL").groupBy(block, "prefix").agg(F.expr(f"bit_or({bit}) AS bits"))
+    blocks = measured(masks.groupBy("block").agg(F.expr("sort_array(collect_list(struct(prefix, bits))) AS masks")))
+    found = F.expr(f"get(filter(masks, mask -> (mask.bits & {bit}) <> 0), 0).prefix")
+    joined = join_spread(facts.select("*", block), blocks, ["block"], spread_by="fact_id")
+    filled = joined.withColumn("prefix", F.coalesce("prefix", found, F.lit(UNKNOWN_PREFIX))).select(*facts.columns)
+    return filled if fits_broadcast(blocks) else materialize(filled)
+
+
 def _faults(table: Table, rows: DataFrame | None) -> list[str]:
     if rows is None:
         return [f"{table.name} is missing"]

@@ -90,3 +90,11 @@ def test_a_retraction_shuffles_only_what_the_run_changed(spread_spark, folder):
     undoing = shuffled_by(spread_spark, lambda: retraction.retract_run(warehouse, 2))
     assert warehouse.read(schemas.ARCHIVE).isEmpty()
     assert undoing.n_rows < N_FACTS / 2
+
+
+def test_an_adoption_shuffles_the_facts_for_their_prefixes_and_their_folders(spread_spark, folder):
+    old = {table.name: snapshot.read_table(spread_spark, folder, name) for table, name in snapshot.STORED_AS.items()}
+    warehouse = snapshot.empty_warehouse(spread_spark)
+    takeover = shuffled_by(spread_spark, lambda: adoption.adopt_sql_warehouse(warehouse, old))
+    assert rows_of(warehouse.read(schemas.FACT), *schemas.FACT_ROW) == rows_of(old["fact"])
+    assert takeover.n_rows < 2.5 * N_FACTS
