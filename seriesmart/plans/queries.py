@@ -50,10 +50,12 @@ def _facts_with_outcomes(warehouse: Warehouse) -> DataFrame:
         f"CASE WHEN outcome = 'new' THEN 3 WHEN outcome IN {CHANGED_OUTCOMES} THEN 2 ELSE 0 END AS effect",
         "if(outcome = 'revised', old_data, NULL) AS archived_data",
     )
-    effects = union_batches(fetched, changes).groupBy(*SERIES_DATE)
+    facts = warehouse.read(schemas.FACT)
+    effects = in_tasks(with_year(union_batches(fetched.distinct(), changes)), facts.count(), SERIES_YEAR)
+    effects = effects.groupBy(*YEARLY_KEY)
     effects = effects.agg(F.max("effect").alias("effect"), F.max("archived_data").alias("archived_data"))
     outcome = F.expr("array('kept', 'unchanged', 'updated', 'inserted')[coalesce(effect, 0)]")
-    return warehouse.read(schemas.FACT).join(effects, SERIES_DATE, "left").withColumn("outcome", outcome)
+    return join_by_year(facts, effects, "left").withColumn("outcome", outcome)
 
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,3 +104,9 @@ def test_listing_a_runs_changes_leaves_the_other_facts_in_place(spread_spark, fo
     load = shuffled_by(spread_spark, lambda: rows_of(queries.load_last_run(spread_spark, folder), "old_data", "data"))
     assert load.result == {(1.0, 2.0): N_SERIES}
     assert load.n_rows < 1.8 * N_FACTS
+
+
+def test_loading_frames_shuffles_the_facts_for_their_folders_and_their_outcomes(spread_spark, folder):
+    load = shuffled_by(spread_spark, lambda: rows_of(queries.load_wide_frames(spread_spark, folder), "outcome"))
+    assert load.result == {("kept",): N_FACTS - N_SERIES, ("updated",): N_SERIES}
+    assert load.n_rows < 2.8 * N_FACTS
