@@ -15,8 +15,10 @@ from seriesmart import schemas
 from seriesmart.functions.dates import utc_hour
 from seriesmart.operators import observations as staged
 from seriesmart.operators.facts import current_facts
+from seriesmart.operators.joins import in_tasks
 from seriesmart.operators.keys import series_by_code
 from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, union_batches
+from seriesmart.operators.series_years import SERIES_YEAR, YEARLY_KEY, SeriesYears
 from seriesmart.plans.extract import append_dead_letters, append_rejected_points
 from seriesmart.schemas import SERIES_DATE, Table
 from seriesmart.session import run_together
@@ -67,15 +69,16 @@ def upsert_facts(update: Update, observations: DataFrame) -> None:
 def log_revisions(update: Update, observations: DataFrame) -> None:
     """Keep each run's vintages and a log of the numbers that they revise.
 
-    A late row can add, alter or cancel entries. So the log of the portion's keys is derived with and without it,
-    and the difference is appended, with `sign` -1 for an entry that no longer holds.
+    A late row can add, alter or cancel entries. So the log of the portion's series and years is derived with and
+    without it, and the difference is appended, with `sign` -1 for an entry that no longer holds.
     """
-    stored = update.warehouse.read(schemas.VINTAGES)
-    arrived, years = _append(update, schemas.VINTAGES, staged.vintages(observations), staged.vintages)
-    earlier = stored.where(F.col("year").isin(years)).join(arrived, SERIES_DATE, "left_semi")
-    both_ways = union_batches(earlier.selectExpr("*", "explode(array(-1, 1)) sign"), arrived.selectExpr("*", "1 sign"))
-    by_run = Window.partitionBy(*SERIES_DATE, "sign").orderBy("run_id")
-    linked = staged.keep_last(both_ways.repartition(*SERIES_DATE), [*SERIES_DATE, "sign", "run_id"], ["obs_id"])
+    stored, reach = update.warehouse.read(schemas.VINTAGES), SeriesYears.of(observations)
+    arrived = _append(update, schemas.VINTAGES, reach.collapse(observations, staged.vintages), _merged_vintages)
+    rows = union_batches(reach.pick(stored).selectExpr("*", "true AS was_known"), arrived)
+    signs = "explode(if(was_known, array(-1, 1), array(1))) AS sign"
+    both_ways = in_tasks(rows, 2 * rows.count(), SERIES_YEAR).selectExpr("* EXCEPT (was_known)", signs)
+    by_run = Window.partitionBy(*YEARLY_KEY, "sign").orderBy("run_id")
+    linked = staged.keep_last(both_ways, [*YEARLY_KEY, "sign", "run_id"], ["obs_id"])
     before = {"previous_run_id": F.lag("run_id").over(by_run), "old_data": F.lag("data").over(by_run)}
     revised = linked.withColumns(before).where("old_data <> data").withColumnRenamed("data", "new_data")
     _append(update, schemas.REVISION_LOG, _net_entries(revised), _net_entries)
@@ -119,15 +122,17 @@ def _newest_responses(rows: DataFrame) -> DataFrame:
     return staged.last_write_wins(rows, RESPONSE_ORDER)
 
 
+def _merged_vintages(rows: DataFrame) -> DataFrame:
+    return staged.vintages(in_tasks(rows, rows.count(), SERIES_YEAR), YEARLY_KEY)
+
+
 def _net_entries(entries: DataFrame) -> DataFrame:
     columns = [name for name in schemas.REVISION_LOG.columns if name != "sign"]
     return entries.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
 
 
-def _append(
-    update: Update, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, list[int]]:
-    """Add `rows` to a table, `merge` the years that have grown too much, and return the rows with their years."""
+def _append(update: Update, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add `rows` to a table, `merge` the years that have grown too much, and return the rows as written."""
     stored, mark = update.warehouse.read(table), f"rows_by_year/{table.name}"
     added = update.append(table, _in_file_order(rows))
     sizes = {year: (merged, total) for year, merged, total in update.warehouse.mark(mark, [])}
@@ -141,7 +146,7 @@ def _append(
         left = dict(rewritten.groupBy("year").count().collect())
         sizes |= {year: (left.get(year, 0),) * 2 for year in overgrown}
     update.mark(mark, [[year, *size] for year, size in sizes.items()])
-    return added, list(counts)
+    return added
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:

@@ -110,3 +110,17 @@ def test_loading_frames_shuffles_the_facts_for_their_folders_and_their_outcomes(
     load = shuffled_by(spread_spark, lambda: rows_of(queries.load_wide_frames(spread_spark, folder), "outcome"))
     assert load.result == {("kept",): N_FACTS - N_SERIES, ("updated",): N_SERIES}
     assert load.n_rows < 2.8 * N_FACTS
+
+
+def test_the_revision_log_shuffles_earlier_vintages_once(spread_spark):
+    warehouse = snapshot.empty_warehouse(spread_spark)
+
+    def log(runs):
+        with warehouse.update() as update:
+            rows = [(run, code, month(n), float(run)) for run in runs for code in CODES for n in range(12)]
+            sinks.log_revisions(update, observed(spread_spark, *rows))
+
+    log(range(1, 11))
+    portion = shuffled_by(spread_spark, lambda: log([11]))
+    assert rows_of(sinks.revision_log(warehouse), "run_id") == {(run,): 12 * N_SERIES for run in range(2, 12)}
+    assert portion.n_rows < 2 * 10 * 12 * N_SERIES
