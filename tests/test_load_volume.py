@@ -124,3 +124,13 @@ def test_the_revision_log_shuffles_earlier_vintages_once(spread_spark):
     portion = shuffled_by(spread_spark, lambda: log([11]))
     assert rows_of(sinks.revision_log(warehouse), "run_id") == {(run,): 12 * N_SERIES for run in range(2, 12)}
     assert portion.n_rows < 2 * 10 * 12 * N_SERIES
+
+
+def test_vectors_stay_out_of_the_sort_by_path(spread_spark):
+    points = np.random.default_rng(1).normal(size=(200, 1000))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = frame(spread_spark, "series string, vector array<double>", [(str(n), v) for n, v in enumerate(points)])
+    search = shuffled_by(spread_spark, lambda: neighbours.nearest_neighbours(vectors, 2, 2.0, 0.9, 50).count())
+    assert search.result == 400
+    # Four trees in two searches: a copy for each tree and for each search.
+    assert search.n_bytes < 6.5 * points.nbytes
