@@ -1,10 +1,12 @@
 """The comparisons across areas, run on a snapshot's stored facts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart import datasets
-from seriesmart.operators.views import has_measure
+from seriesmart.operators.views import SERIES_PARTS, has_measure
 from seriesmart.regional import places, raking, sectors, spread, totals
 from seriesmart.sources.snapshot import read_table, stored_cells
 
@@ -13,13 +15,19 @@ def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_areas")
 
 
-def _as_reported(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
-    return stored_cells(spark, data_dir, wanted & (F.col("seasonal_code") == datasets.AS_REPORTED))
+def _as_reported(
+    spark: SparkSession, data_dir: str, wanted: Column, together: Sequence[str] = SERIES_PARTS
+) -> DataFrame:
+    return stored_cells(spark, data_dir, wanted & (F.col("seasonal_code") == datasets.AS_REPORTED), together)
 
 
-def _filled_posts(spark: SparkSession, data_dir: str, *only_sectors: str) -> DataFrame:
+def _filled_posts(
+    spark: SparkSession, data_dir: str, *only_sectors: str, together: Sequence[str] = SERIES_PARTS
+) -> DataFrame:
     wanted = has_measure({datasets.WORKPLACES: [datasets.FILLED_POSTS]})
-    return _as_reported(spark, data_dir, wanted & F.col("sector_code").isin(*only_sectors) if only_sectors else wanted)
+    if only_sectors:
+        wanted &= F.col("sector_code").isin(*only_sectors)
+    return _as_reported(spark, data_dir, wanted, together)
 
 
 def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +68,8 @@ def diffusion_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_quotients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each area's filled posts specialise in each sector."""
-    return sectors.location_quotients(_filled_posts(spark, data_dir), datasets.ALL_WORKPLACES)
+    posts = _filled_posts(spark, data_dir, together=["area_code", "date"])
+    return sectors.location_quotients(posts, datasets.ALL_WORKPLACES)
 
 
 def shift_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,7 @@ def test_a_much_repeated_fact_collapses_before_the_shuffle(spark, folder):
     view = shuffled_by(spark, lambda: rows_of(views.cells(copies, series), "data"))
     assert view.result == {(99_999.0,): 1}
     assert view.n_rows < 100
+
+
+def test_location_quotients_run_in_small_tasks(small_tasks, folder):
+    assert _rows_per_task(small_tasks, regional.location_quotients, folder) <= 2 * ROWS_PER_TASK
