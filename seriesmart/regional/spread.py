@@ -16,16 +16,19 @@ GROUP = [*ACROSS_AREAS, "date"]
 # An estimated percentile is off by at most this fraction of its group, in rank.
 RANK_ERROR = 0.001
 
+SHARES_PER_LEADER = 3
+
 
 def area_rankings(cells: DataFrame, areas: DataFrame, whole_territory: int, top: int = 10) -> DataFrame:
     """The `top` local areas of every measure, sector and month, with their rank among all a year before.
 
-    No group is sorted whole: each task hands in its own leaders, and an earlier rank is a count of better cells.
+    No group is sorted whole: only its contenders are ranked, and an earlier rank is a count of better cells.
     """
     typed = with_area(cells.where(ON_FIRST_DAY), areas, "area_type_code")
     local = materialize(typed.where(f"area_type_code IS DISTINCT FROM {whole_territory}").drop("area_type_code"))
     highest_first = Window.partitionBy(*GROUP).orderBy(F.desc("data"), "area_code")
-    leaders = materialize(local.withColumn("rank_no", F.row_number().over(highest_first)).where(f"rank_no <= {top}"))
+    ranked = _contenders(local, top).withColumn("rank_no", F.row_number().over(highest_first))
+    leaders = materialize(ranked.where(f"rank_no <= {top}"))
 
     cell = [*SERIES_PARTS, "date"]
     earlier = local.join(leaders.selectExpr(*SERIES_PARTS, "add_months(date, -12) AS date"), cell, "left_semi")
@@ -41,6 +44,17 @@ def area_rankings(cells: DataFrame, areas: DataFrame, whole_territory: int, top:
     return compared.select(*GROUP, "rank_no", "area_code", "area_text", "data", "rank_year_before")
 
 
+def _contenders(cells: DataFrame, top: int) -> DataFrame:
+    """The cells that may be among the `top` of their group, found without a sort.
+
+    The areas are dealt into shares. No leader lies below the `top` highest of the shares' best values.
+    """
+    share = F.pmod(F.xxhash64("area_code"), SHARES_PER_LEADER * max(top, 1))
+    bests = cells.groupBy(*GROUP, share).agg(F.max("data").alias("data"))
+    bars = bests.groupBy(*GROUP).agg(F.expr(f"get(sort_array(collect_list(data), false), {top - 1}) AS bar"))
+    return join_spread(cells, measured(bars), GROUP, spread_by="area_code").where("nvl(data >= bar, true)").drop("bar")
+
+
 def approx_area_percentiles(cells: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Estimated percentiles over the areas of every measure, sector and date, from mergeable summaries."""
     fractions = [percent / 100 for percent in percents]
