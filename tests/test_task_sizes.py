@@ -70,3 +70,7 @@ def test_only_contenders_are_ranked(small_tasks, folder):
     assert spread._contenders(snapshot.stored_cells(small_tasks, folder), 10).count() < N_FACTS / 8
     leaders = rows_of(regional.area_rankings(small_tasks, folder), "rank_no", "area_code")
     assert leaders == {(rank, str(N_AREAS - rank)): N_MONTHS * len(SECTORS) for rank in range(1, 11)}
+
+
+def test_the_diffusion_index_runs_in_small_tasks(small_tasks, folder):
+    assert _rows_per_task(small_tasks, regional.diffusion_index, folder) <= 2 * ROWS_PER_TASK
