@@ -86,7 +86,7 @@ def check_measure_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sector_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's count beside the sum of its published subsectors."""
-    counts = stored_cells(spark, data_dir, has_measure(SECTOR_COUNTS))
+    counts = stored_cells(spark, data_dir, has_measure(SECTOR_COUNTS), together=["area_code", "measure_code", "date"])
     return consistency.check_sector_totals(counts, read_table(spark, data_dir, "stored_sectors"))
 
 
