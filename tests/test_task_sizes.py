@@ -82,3 +82,7 @@ def test_the_chained_index_runs_in_small_tasks(small_tasks, folder):
 
 def test_sector_totals_are_checked_in_small_tasks(small_tasks, folder):
     assert _rows_per_task(small_tasks, quality.check_sector_totals, folder) <= 2 * ROWS_PER_TASK
+
+
+def test_the_state_rollup_runs_in_small_tasks(small_tasks, folder):
+    assert _rows_per_task(small_tasks, regional.state_rollup, folder) <= 4 * ROWS_PER_TASK
