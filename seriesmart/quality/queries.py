@@ -81,7 +81,8 @@ def relabelled_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_measure_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which related measures of one area contradict each other."""
-    return consistency.check_measure_identities(stored_cells(spark, data_dir), IDENTITIES)
+    cells = stored_cells(spark, data_dir, together=consistency.ACROSS_MEASURES)
+    return consistency.check_measure_identities(cells, IDENTITIES)
 
 
 def check_sector_totals(spark: SparkSession, data_dir: str) -> DataFrame:
