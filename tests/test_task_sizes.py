@@ -91,3 +91,7 @@ def test_the_state_rollup_runs_in_small_tasks(small_tasks, folder):
 def test_identities_are_checked_in_small_tasks(small_tasks, folder, monkeypatch):
     monkeypatch.setattr(quality, "IDENTITIES", [Identity("same", "QW", "04", {"posts": "04"}, "{posts}", 0.0)])
     assert _rows_per_task(small_tasks, quality.check_measure_identities, folder) <= 2 * ROWS_PER_TASK
+
+
+def test_the_place_panel_runs_in_small_tasks(small_tasks, folder):
+    assert _rows_per_task(small_tasks, regional.place_panel, folder) <= 2 * ROWS_PER_TASK
