@@ -23,15 +23,16 @@ EXPECTED = {
 def audit_fact_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per fact and faulty key: `missing`, `dangling`, at the `wrong_member` or at a `later_copy`."""
     lookups = {name: measured(_members(dimensions, name)) for name in NATURAL_KEYS}
-    hot = {}
+    hot, n_facts = {}, None
     if large := [name for name, members in lookups.items() if not fits_broadcast(members)]:
         ids = ", ".join(f"'{name}', {name}_id" for name in large)
         counted = hot_keys(facts.selectExpr(f"stack({len(large)}, {ids}) AS (name, id)"), ["name", "id"], len(large))
         hot = {name: counted.where(f"name = '{name}'").withColumnRenamed("id", f"{name}_id") for name in large}
+        n_facts = (counted.agg(F.max("n_rows")).first()[0] or 0) // len(large)
     joined = facts
     # The series rows are the widest, so they come last and travel through no other join's shuffle.
     for name in reversed(NATURAL_KEYS):
-        joined = join_spread(joined, lookups[name], [f"{name}_id"], spread_by="fact_id", hot=hot.get(name))
+        joined = join_spread(joined, lookups[name], [f"{name}_id"], "fact_id", hot=hot.get(name), n_rows=n_facts)
     checks = ", ".join(f"'{name}_id', {name}_id, {_problem(name)}" for name in NATURAL_KEYS)
     stacked = f"stack({len(NATURAL_KEYS)}, {checks}) AS (key_name, key_value, problem)"
     return joined.selectExpr("fact_id", stacked).where("problem IS NOT NULL")

@@ -95,3 +95,8 @@ def test_identities_are_checked_in_small_tasks(small_tasks, folder, monkeypatch)
 
 def test_the_place_panel_runs_in_small_tasks(small_tasks, folder):
     assert _rows_per_task(small_tasks, regional.place_panel, folder) <= 2 * ROWS_PER_TASK
+
+
+def test_keys_are_audited_in_small_tasks(small_tasks, folder):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert _rows_per_task(small_tasks, quality.audit_fact_keys, folder) <= 4 * ROWS_PER_TASK
