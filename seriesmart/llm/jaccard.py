@@ -27,6 +27,7 @@ from seriesmart.llm.components import components, with_component_ids
 from seriesmart.llm.parity import BANDS, Sketcher, shingle_sets
 from seriesmart.llm.tables import ROW_KEY, fields, held_once, join_counted, packed, row_key, saved, unpacked
 from seriesmart.llm.text import text_udf
+from seriesmart.operators.joins import likely_matches, with_may_match
 from seriesmart.sources.files import scratch_scope
 
 SHINGLE_WORDS = 5
@@ -182,34 +183,50 @@ class _Join:
         def compare(tiles: pa.Table) -> pa.Table:
             return _links(tiles, sketcher, spanning)
 
-        loaded = tasks.join(self.sets.select("node", "shingles"), "node")
+        tasks = saved(tasks)
+        loaded = tasks.join(likely_matches(self.sets.select("node", "shingles"), tasks, ["node"]), "node")
         return loaded.groupBy("bucket", "low", "high").applyInArrow(compare, "node long, other long, jaccard double")
 
 
 def _screened(docs: DataFrame, sketcher: Sketcher, width: int) -> DataFrame:
-    """Each row's `rank`, `n_shingles` and, unless too many of its blocks are its alone, its `digest` and `shingles`."""
+    """Each row's `rank`, `n_shingles` and, unless too many of its blocks are its alone, its `digest` and `shingles`.
+
+    No text is shuffled: a Bloom filter picks out those that may link. The few others that it lets by find no partner.
+    """
     sketch = text_udf(lambda texts: sketcher.blocks(*shingle_sets(texts, width)), BANDS)
     keyed = docs.select("doc_id", "text", *row_key(docs))
     bands = keyed.select(*ROW_KEY, F.inline(sketch("text")))
     blocks = bands.select(*ROW_KEY, "band", F.explode("blocks").alias("block"))
     counts = held_once(blocks, ["block"]).groupBy(*ROW_KEY, "band").count()
     lone = saved(counts.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("band", "count")).alias("lone")))
-    screen = text_udf(partial(_screen, sketcher, width), SCREENED)
-    texts = keyed.join(lone, ROW_KEY, "left")
+
+    @F.arrow_udf("boolean")
+    def may_link(sizes: pa.Array, lone: pa.Array) -> pa.Array:
+        return pa.array(_may_link(sketcher, sizes.to_numpy(), lone))
+
+    size = text_udf(lambda texts: pa.array(shingle_sets(texts, width)[1], pa.int64()), "long")
+    sized = keyed.select("doc_id", *ROW_KEY, size("text").alias("n_shingles")).join(lone, ROW_KEY, "left")
+    sized = saved(sized.withColumn("may_link", may_link("n_shingles", "lone")).drop("lone"))
+    hopeful, describe = sized.where("may_link"), text_udf(partial(_described, width), SCREENED)
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY).alias("rank")
-    return texts.select("doc_id", rank, fields(screen("text", "lone"))).selectExpr(
+    ruled_out = with_may_match(sized, hopeful, ROW_KEY).where("NOT may_match").select("doc_id", rank, "n_shingles")
+    passed = likely_matches(keyed, hopeful, ROW_KEY).select("doc_id", rank, fields(describe("text")))
+    return passed.selectExpr(
         "doc_id", "rank", "n_shingles", "if(size(shingles) > 0, struct(sum, second_sum), NULL) AS digest", "shingles"
-    )
+    ).unionByName(ruled_out, allowMissingColumns=True)
 
 
-def _screen(sketcher: Sketcher, width: int, texts: pa.Array, lone: pa.ListArray) -> pa.StructArray:
-    shingles, sizes = shingle_sets(texts, width)
+def _may_link(sketcher: Sketcher, sizes: np.ndarray, lone: pa.ListArray) -> np.ndarray:
     counts, counted = unlist(lone)
-    n_lone = np.zeros((len(texts), len(sketcher.band_tops)), np.int64)
+    n_lone = np.zeros((len(sizes), len(sketcher.band_tops)), np.int64)
     n_lone[counted, counts.field("band").to_numpy()] = counts.field("count").to_numpy()
     sets, bands, allowed = sketcher.bands(sizes)
-    may_link = np.bincount(sets[n_lone[sets, bands] <= allowed], minlength=len(texts)) > 0
-    shingles, edges = shingles[np.repeat(may_link, sizes)], offsets_of(sizes * may_link)
+    return np.bincount(sets[n_lone[sets, bands] <= allowed], minlength=len(sizes)) > 0
+
+
+def _described(width: int, texts: pa.Array) -> pa.StructArray:
+    shingles, sizes = shingle_sets(texts, width)
+    edges = offsets_of(sizes)
     sums = [np.diff(np.cumsum(np.insert(values, 0, 0))[edges]).view(np.int64) for values in (shingles, mix(shingles))]
     kept = pa.ListArray.from_arrays(edges, shingles.view(np.int64))
     return structs(n_shingles=sizes, sum=sums[0], second_sum=sums[1], shingles=kept)

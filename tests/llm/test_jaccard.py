@@ -9,8 +9,9 @@ import pytest
 
 from seriesmart.llm import jaccard
 from seriesmart.llm.parity import Sketcher, shingle_sets
+from seriesmart.sources.files import materialize
 from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, collected, documents, lowest_reachable, prose, words_of
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_by
 
 
 def _shingles(text, width):
@@ -106,3 +107,12 @@ def test_one_row_of_a_group_stays_whatever_its_ids(spread_spark):
 
 def test_no_rows(spark):
     assert jaccard.near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_no_text_is_shuffled(spread_spark):
+    chance = random.Random(5)
+    texts = [" ".join(chance.randbytes(50).hex() for _ in range(100)) for _ in range(200)]
+    docs = materialize(documents(spread_spark, [*texts, texts[0] + " more"]))
+    join = shuffled_by(spread_spark, lambda: rows_of(jaccard.near_duplicate_groups(docs, 3, 0.9), "component_id"))
+    assert sorted(join.result.values()) == [1] * 199 + [2]
+    assert join.n_bytes < sum(map(len, texts)) / 4
