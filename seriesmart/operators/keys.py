@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.operators.joins import join_spread
+from seriesmart.operators.joins import fits_broadcast, join_spread, likely_matches
 from seriesmart.operators.observations import union_batches
 from seriesmart.schemas import DIMENSION_KEYS
 from seriesmart.sources.files import materialize
@@ -99,10 +99,18 @@ def fill_missing_keys(facts: DataFrame, keys: DataFrame, dates: DataFrame) -> Da
     """
     found = [f"{key} AS found_{key}" for key in ("series_id", *CODE_KEYS)]
     without_series, with_series = facts.where("series_id IS NULL"), facts.where("series_id IS NOT NULL")
+    without_codes = with_series.where(f"NOT {_HAS_CODE_KEYS}")
+    by_code = _asked_for(keys, without_series.selectExpr("series AS series_code"))
+    by_id = _asked_for(keys, without_codes.select("series_id"))
     looked_up = union_batches(
-        lookup_key(without_series, series_by_code(keys).selectExpr("series", *found)),
-        with_series.where(f"NOT {_HAS_CODE_KEYS}").join(keys.selectExpr("series_id", *found), "series_id", "left"),
+        lookup_key(without_series, series_by_code(by_code).selectExpr("series", *found)),
+        without_codes.join(by_id.selectExpr("series_id", *found), "series_id", "left"),
         with_series.where(_HAS_CODE_KEYS),
     )
     filled = {key: F.coalesce(key, f"found_{key}") for key in DIMENSION_KEYS}
     return lookup_date_key(looked_up, dates, "found_date_id").withColumns(filled).select(*facts.columns)
+
+
+def _asked_for(keys: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keys that have to be shuffled, less nearly all that match no row of `wanted`."""
+    return keys if fits_broadcast(keys) else likely_matches(keys, materialize(wanted.distinct()), wanted.columns)

@@ -25,6 +25,7 @@ _STEPS = """
         'run_id', step.run_id, 'is_first', i = 0, 'before', if(i = 0, old_data, trail[i - 1].data), 'after', step.data))
 """
 _REVISES = "step.before <> step.after AND NOT (step.is_first AND {rounded} AND step.before = double(float(step.after)))"
+_SUPERSEDED = "transform(filter({steps}, step -> {revises}), step -> struct(step.run_id run_id, step.before before))"
 
 
 def replay_runs(warehouse: Warehouse, observations: DataFrame) -> None:
@@ -55,7 +56,7 @@ def replay_runs(warehouse: Warehouse, observations: DataFrame) -> None:
             update.append(JOURNAL, _journal_entries(compared, [*loaded, *run_ids], time_of))
         unusable = pending.where(LACKS_KEY).withColumnRenamed("obs_id", "row_id")
         candidates = (
-            compared.withColumn("superseded", computed_once(f"filter({_STEPS}, step -> {revises})"))
+            compared.withColumn("superseded", computed_once(_SUPERSEDED.format(steps=_STEPS, revises=revises)))
             .where(f"{refresh.MAY_CHANGE} OR size(superseded) > 0")
             .withColumn("retrieval_date", F.coalesce("retrieval_date", time_of[F.col("first_run")]))
             .drop("trail")

@@ -3,11 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from seriesmart import schemas
 from seriesmart.models import neighbours
 from seriesmart.operators import facts
+from seriesmart.operators.keys import fill_missing_keys
 from seriesmart.plans import adoption, queries, refresh, replay, retraction
 from seriesmart.sources import snapshot
 from seriesmart.streaming import sinks
@@ -83,6 +85,25 @@ def test_a_replay_shuffles_the_observations_once(spread_spark, folder):
     assert load.n_rows < 7 * N_FACTS
 
 
+def test_a_key_lookup_shuffles_only_the_series_it_asks_for(spread_spark):
+    ids = ["id AS series_id", "id + 1 AS area_id", "id + 2 AS sector_id", "id + 3 AS measure_id"]
+    keys = spread_spark.range(10_000).selectExpr("concat('AA', id) AS series_code", *ids)
+    rows = frame(spread_spark, schemas.STORED_FACTS, [{"series": "AA10"}, {"series_id": 20}, {"series": "BB"}])
+    dates = frame(spread_spark, schemas.DIM_DATE)
+    lookup = shuffled_by(spread_spark, lambda: rows_of(fill_missing_keys(rows, keys, dates), *schemas.DIMENSION_KEYS))
+    assert lookup.result == {(10, 11, 12, 13, None): 1, (20, 21, 22, 23, None): 1, (None,) * 5: 1}
+    assert lookup.n_rows < 200
+
+
+def test_a_replay_writes_its_large_tables_with_a_strong_codec(spark, folder):
+    warehouse = snapshot.stored_warehouse(spark, folder)
+    replay.replay_runs(warehouse, snapshot.read_table(spark, folder, "observations"))
+    assert _is_revised_once(warehouse.read(schemas.FACT))
+    for table in (schemas.FACT, schemas.FACT_CHANGES, schemas.ARCHIVE):
+        footers = [pq.read_metadata(path) for path in warehouse.read(table).inputFiles()]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
 def test_a_retraction_shuffles_only_what_the_run_changed(spread_spark, folder):
     warehouse = snapshot.stored_warehouse(spread_spark, folder)
     retraction.keep_journal(warehouse)
