@@ -4,41 +4,58 @@ The rows of a series' year differ in few bytes, so they compress well in shuffle
 together. Hashing them by date too would scatter them, and the calendar already bounds a year's distinct keys.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.operators.joins import CROWDED_ROWS, in_tasks, likely_matches
-from seriesmart.operators.observations import HAS_KEY
+from seriesmart.operators.joins import CROWDED_ROWS, in_tasks, likely_matches, with_may_match
+from seriesmart.operators.observations import HAS_KEY, RELEASE_ORDER, newest_values
 from seriesmart.sources.files import materialize
 
 SERIES_YEAR = ["series", "year"]
 YEARLY_KEY = [*SERIES_YEAR, "date"]
 
+# Above this many rows in a series' average year, two a month, finding the restated ones costs less than it saves.
+RESTATED_ROWS = 24
+
 
 def with_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year", F.year("date"))
 
 
+def without_restated(rows: DataFrame) -> DataFrame:
+    """The keyed rows, less nearly all that a later run restates. Only each month's last `run_id` is shuffled.
+
+    Rows without a run, or on another day than a month's first, all stay.
+    """
+    yearly, is_monthly = with_year(rows.where(HAS_KEY)), F.expr("run_id IS NOT NULL AND dayofmonth(date) = 1")
+    last_runs = F.array(*(F.max(F.when(F.month("date") == month, F.col("run_id"))) for month in range(1, 13)))
+    years = yearly.where(is_monthly).groupBy(*SERIES_YEAR).agg(last_runs.alias("runs"))
+    live = materialize(years.selectExpr(*SERIES_YEAR, "explode(array_distinct(array_compact(runs))) AS run_id"))
+    return with_may_match(yearly, live, live.columns).where(F.col("may_match") | ~is_monthly).select(*rows.columns)
+
+
 class SeriesYears(NamedTuple):
     """The saved (`series`, `year`, `count`) of some rows, and a filter for their `span` that reaches the scan."""
 
     counts: DataFrame
     n_rows: int
     is_crowded: bool
+    is_restated: bool
     years: list[int]
     span: Column
 
     @classmethod
     def of(cls, rows: DataFrame) -> "SeriesYears":
         counts = materialize(with_year(rows.where(HAS_KEY)).groupBy(*SERIES_YEAR).count())
-        n_rows, most, years, first, last = counts.selectExpr(
-            "nvl(sum(count), 0)", "nvl(max(count), 0)", "collect_set(year)", "min(series)", "max(series)"
+        n_rows, most, n_years, years, first, last = counts.selectExpr(
+            "nvl(sum(count), 0)", "nvl(max(count), 0)", "count(*)", "collect_set(year)", "min(series)", "max(series)"
         ).first()
         span = F.col("series").between(first, last) & F.col("year").isin(years)
-        return cls(counts, n_rows, most > CROWDED_ROWS, years, span)
+        return cls(counts, n_rows, most > CROWDED_ROWS, n_rows > RESTATED_ROWS * n_years, years, span)
 
     def pick(self, others: DataFrame) -> DataFrame:
         """All rows of `others` whose `series` and `year` were counted, and a few more, without a shuffle."""
@@ -56,6 +73,12 @@ class SeriesYears(NamedTuple):
             rows = thinned.union(rows.join(crowded, SERIES_YEAR, "left_anti").select(*thinned.columns))
         return winners(in_tasks(rows, self.n_rows, SERIES_YEAR), key=YEARLY_KEY)
 
+    def newest(self, rows: DataFrame, order_by: Sequence[str] = RELEASE_ORDER) -> DataFrame:
+        """`collapse` to the `newest_values`. Where runs overlap, most rows that lose are never shuffled."""
+        if self.is_restated and order_by[0] == "run_id":
+            rows = without_restated(rows)
+        return self.collapse(rows, partial(newest_values, order_by=order_by))
+
 
 def join_by_year(rows: DataFrame, others: DataFrame, how: str = "inner") -> DataFrame:
     """An inner or outer `rows.join(others, YEARLY_KEY, how)` that is shuffled by series and year alone."""

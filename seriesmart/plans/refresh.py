@@ -19,7 +19,7 @@ from seriesmart.operators import facts as merging
 from seriesmart.operators.joins import with_may_match
 from seriesmart.operators.keys import fill_missing_keys, series_keys, series_needed
 from seriesmart.operators.numbering import Order, block_sizes, position_of_slot, with_slots
-from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, newest_values, union_batches
+from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, union_batches
 from seriesmart.operators.series_years import SERIES_YEAR, SeriesYears, with_year
 from seriesmart.plans.dimensions import add_dates, read_dimensions
 from seriesmart.runs import Run
@@ -95,7 +95,7 @@ def begin_load(
     )
     with warehouse.update() as update:
         reach = SeriesYears.of(staged)
-        compared = compare(update, reach, reach.collapse(staged, partial(newest_values, order_by=order_by)))
+        compared = compare(update, reach, reach.newest(staged, order_by))
         if keeps_journal(warehouse):
             compared = materialize(compared)
             load = {"load_no": len(loaded_runs(warehouse)), "run_id": run.run_id, "run_time": run.time}

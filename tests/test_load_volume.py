@@ -10,6 +10,8 @@ from seriesmart import schemas
 from seriesmart.models import neighbours
 from seriesmart.operators import facts
 from seriesmart.operators.keys import fill_missing_keys
+from seriesmart.operators.observations import newest_values
+from seriesmart.operators.series_years import SeriesYears
 from seriesmart.plans import adoption, queries, refresh, replay, retraction
 from seriesmart.sources import snapshot
 from seriesmart.streaming import sinks
@@ -78,6 +80,24 @@ def _restated(spark):
     return observed(spark, *((run, code, day, 1.0 + (run == 2 and day == LAST)) for run, code, day in keys))
 
 
+def test_a_load_does_not_shuffle_the_rows_that_later_runs_restate(spread_spark, folder):
+    warehouse, runs = snapshot.stored_warehouse(spread_spark, folder), _restated(spread_spark)
+    load = shuffled_by(spread_spark, lambda: refresh.begin_load(warehouse, runs, snapshot.SNAPSHOT_RUN))
+    assert warehouse.read(schemas.FACT_CHANGES).isEmpty()
+    assert load.n_rows < 3.5 * N_FACTS
+
+
+def test_a_row_that_no_later_run_restates_stays_the_newest(spark):
+    restated = [(run, "AA", month(n), float(run)) for run in range(9, 2, -1) for n in range(10)]
+    kept = [(2, "AA", month(10), 2.0), (None, "AA", month(11), 0.0), (1, "AA", month(0).replace(day=15), 1.0)]
+    rows = [*restated, *kept, (9, "AA", month(1), None), (10, "AA", month(2).replace(day=2), 10.0)]
+    columns = "obs_id bigint, prefix string, run_id bigint, series string, date date, data double"
+    staged = frame(spark, columns, [(n, "AA", *row) for n, row in enumerate(rows)])
+    reach, expected = SeriesYears.of(staged), newest_values(staged)
+    assert reach.is_restated
+    assert rows_of(reach.newest(staged), *expected.columns) == rows_of(expected)
+
+
 def test_a_replay_shuffles_the_observations_once(spread_spark, folder):
     warehouse, runs = snapshot.stored_warehouse(spread_spark, folder), _restated(spread_spark)
     load = shuffled_by(spread_spark, lambda: replay.replay_runs(warehouse, runs))
