@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.values import nan_to_null
 from seriesmart.operators.joins import fits_broadcast, hot_keys, join_spread, with_may_match
-from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, last_write_wins, stamp_audit_time
-from seriesmart.operators.series_years import SERIES_YEAR, join_by_year, with_year
+from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, last_write_wins, stamp_audit_time, union_batches
+from seriesmart.operators.series_years import SERIES_YEAR, SeriesYears, join_by_year, with_year
 from seriesmart.runs import Run
 from seriesmart.schemas import ARCHIVE, DIMENSION_KEYS, FACT_ROW, SERIES_DATE
 from seriesmart.sources.files import materialize
@@ -56,6 +56,13 @@ def split_repeats(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return single.selectExpr(*FACT_ROW, "1L AS n_copies"), probed.where("may_match").select(*FACT_ROW)
 
 
+def current_in_reach(facts: DataFrame, reach: SeriesYears) -> DataFrame:
+    """The `current_facts` that a load may change: those of its series and years, and any repeated or lacking a key."""
+    single, doubtful = split_repeats(facts)
+    probed = with_may_match(with_year(single), reach.counts, SERIES_YEAR)
+    return union_batches(probed.where(f"may_match OR {MISSES_A_KEY}"), current_facts(doubtful))
+
+
 def is_rounded(rounded_up_to: int | None) -> str:
     """SQL for whether a fact was taken over in single precision, as those up to the given id were."""
     return "false" if rounded_up_to is None else f"coalesce(fact_id <= {rounded_up_to}L, false)"

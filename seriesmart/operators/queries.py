@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from seriesmart.datasets import VACANCIES, WORKPLACES
 from seriesmart.functions import codes, dates
 from seriesmart.operators import catalogue, dimensions, facts, keys, numbering, observations
+from seriesmart.operators.series_years import SeriesYears
 from seriesmart.runs import YearRange
-from seriesmart.schemas import DIM_AREA, DIM_SERIES, DIMENSION_KEYS, SERIES_DATE
+from seriesmart.schemas import DIM_AREA, DIM_SERIES, DIMENSION_KEYS, FACT_ROW, SERIES_DATE
 from seriesmart.sources import responses, snapshot, wide
 from seriesmart.sources.files import materialize
 from seriesmart.sources.snapshot import SNAPSHOT_RUN, read_table
@@ -30,6 +31,14 @@ def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.compare_with_staged(facts.current_facts(read_table(spark, data_dir, "stored_facts")), newest)
 
 
+def _compared_in_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`_compared` as a load does it: most facts that the observations cannot change are left out."""
+    staged = read_table(spark, data_dir, "observations")
+    reach = SeriesYears.of(staged)
+    current = facts.current_in_reach(read_table(spark, data_dir, "stored_facts"), reach)
+    return facts.compare_with_staged(current, reach.newest(staged), by_year=True)
+
+
 def _last_id(table: DataFrame) -> int:
     return table.agg(F.max(table.columns[0])).first()[0] or 0
 
@@ -173,18 +182,19 @@ def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts whose number the observations replace with another."""
-    return facts.detect_revisions(_compared(spark, data_dir)).select("fact_id", *SERIES_DATE, "old_data", "data")
+    revisions = facts.detect_revisions(_compared_in_reach(spark, data_dir))
+    return revisions.select("fact_id", *SERIES_DATE, "old_data", "data")
 
 
 def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive rows of those revisions."""
-    revisions = facts.detect_revisions(_compared(spark, data_dir))
+    revisions = facts.detect_revisions(_compared_in_reach(spark, data_dir))
     numbered = numbering.assign_surrogate_keys(revisions, "archive_id", SERIES_DATE)
     return facts.archive_revisions(numbered.rows, SNAPSHOT_RUN)
 
 
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts with the observations merged in, before new facts get their ids."""
-    changes = _compared(spark, data_dir).where(facts.IS_REWRITTEN)
+    changes = _compared_in_reach(spark, data_dir).where(facts.IS_REWRITTEN).select(*FACT_ROW, "outcome")
     merged = facts.upsert_fact(read_table(spark, data_dir, "stored_facts"), materialize(changes), inherited=True)
     return merged.select("fact_id", "prefix", *SERIES_DATE, "data")

@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.operators import facts as merging
-from seriesmart.operators.joins import with_may_match
 from seriesmart.operators.keys import fill_missing_keys, series_keys, series_needed
 from seriesmart.operators.numbering import Order, block_sizes, position_of_slot, with_slots
 from seriesmart.operators.observations import HAS_KEY, LACKS_KEY, RELEASE_ORDER, union_batches
-from seriesmart.operators.series_years import SERIES_YEAR, SeriesYears, with_year
+from seriesmart.operators.series_years import SeriesYears
 from seriesmart.plans.dimensions import add_dates, read_dimensions
 from seriesmart.runs import Run
 from seriesmart.schemas import (
@@ -241,9 +240,7 @@ def _facts_in_reach(warehouse: Warehouse, reach: SeriesYears, has_new_members: b
     """
     facts = warehouse.read(FACT)
     if has_inherited_facts(warehouse):
-        single, doubtful = merging.split_repeats(facts)
-        probed = with_may_match(with_year(single), reach.counts, SERIES_YEAR)
-        return union_batches(probed.where(f"may_match OR {merging.MISSES_A_KEY}"), merging.current_facts(doubtful))
+        return merging.current_in_reach(facts, reach)
     facts = facts.withColumn("n_copies", F.lit(1))
     if not warehouse.has_rows(FACT):
         return facts

@@ -9,6 +9,7 @@ import pytest
 from seriesmart import schemas
 from seriesmart.models import neighbours
 from seriesmart.operators import facts
+from seriesmart.operators import queries as steps
 from seriesmart.operators.keys import fill_missing_keys
 from seriesmart.operators.observations import newest_values
 from seriesmart.operators.series_years import SeriesYears
@@ -74,6 +75,16 @@ def test_an_upsert_shuffles_only_the_years_that_change(spread_spark, folder, inh
     assert upsert.n_rows < N_FACTS / 4
 
 
+@pytest.mark.parametrize(
+    ("step", "n_kept"),
+    [(steps.upsert_fact, N_FACTS - N_SERIES), (steps.detect_revisions, 0), (steps.archive_revisions, 0)],
+)
+def test_a_single_step_compares_only_the_observed_years(spread_spark, folder, step, n_kept):
+    run = shuffled_by(spread_spark, lambda: rows_of(step(spread_spark, folder).selectExpr(f"date = '{LAST}'")))
+    assert run.result == Counter({(True,): N_SERIES, (False,): n_kept})
+    assert run.n_rows < N_FACTS / 2
+
+
 def _restated(spark):
     """Three runs that each restate everything. The second alone says 2 for the last month."""
     keys = [(run, code, month(n)) for run in (1, 2, 3) for code in CODES for n in range(N_MONTHS)]
