@@ -31,6 +31,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_limit(table.sparkSession)
 
 
+def is_small(lookup: DataFrame, n_rows: int) -> bool:
+    """Whether a lookup table of `n_rows` rows `fits_broadcast` and has no more rows than one task should hold.
+
+    The estimate goes by compressed files, and a table of codes can take eighty times as much in memory.
+    """
+    return n_rows <= ROWS_PER_TASK and fits_broadcast(lookup)
+
+
 def measured(table: DataFrame) -> DataFrame:
     """A derived lookup table whose real size the planner can check before it picks a join.
 

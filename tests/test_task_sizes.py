@@ -76,6 +76,13 @@ def test_the_diffusion_index_runs_in_small_tasks(small_tasks, folder):
     assert _rows_per_task(small_tasks, regional.diffusion_index, folder) <= 2 * ROWS_PER_TASK
 
 
+def test_more_series_than_a_task_holds_are_not_broadcast(small_tasks, folder, capsys):
+    index = regional.diffusion_index(small_tasks, folder)
+    assert rows_of(index, "span_months", "n_flat", "diffusion") == {(1, N_AREAS, 50.0): 22, (3, N_AREAS, 50.0): 18}
+    index.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_the_chained_index_runs_in_small_tasks(small_tasks, folder):
     assert _rows_per_task(small_tasks, regional.chained_state_index, folder) <= 2 * ROWS_PER_TASK
 
