@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart import datasets
-from seriesmart.operators.views import SERIES_PARTS, has_measure
+from seriesmart.operators.views import SERIES_PARTS, cells, has_measure
 from seriesmart.regional import places, raking, sectors, spread, totals
 from seriesmart.sources.snapshot import read_table, stored_cells
 
@@ -15,6 +15,17 @@ def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_areas")
 
 
+def _cells_with_area(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    wanted: Column | None = None,
+    together: Sequence[str] = SERIES_PARTS,
+) -> DataFrame:
+    series = totals.with_area(read_table(spark, data_dir, "stored_series"), _areas(spark, data_dir), *columns)
+    return cells(read_table(spark, data_dir, "stored_facts"), series, wanted, together, carried=columns)
+
+
 def _as_reported(
     spark: SparkSession, data_dir: str, wanted: Column, together: Sequence[str] = SERIES_PARTS
 ) -> DataFrame:
@@ -38,7 +49,7 @@ def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chained_state_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly index of work per state that areas joining or leaving don't distort."""
-    employment = stored_cells(spark, data_dir, has_measure(datasets.EMPLOYMENT_MEASURES))
+    employment = _cells_with_area(spark, data_dir, ["state"], has_measure(datasets.EMPLOYMENT_MEASURES))
     return totals.chained_state_index(employment, _areas(spark, data_dir))
 
 
@@ -53,7 +64,8 @@ def place_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest local areas of every measure, sector and period, with their place a year before."""
-    return spread.area_rankings(stored_cells(spark, data_dir), _areas(spark, data_dir), datasets.WHOLE_TERRITORY)
+    typed = _cells_with_area(spark, data_dir, ["area_type_code"])
+    return spread.area_rankings(typed, _areas(spark, data_dir), datasets.WHOLE_TERRITORY)
 
 
 def approx_area_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

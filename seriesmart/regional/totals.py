@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import months_earlier
+from seriesmart.operators.joins import is_small
 from seriesmart.operators.keys import areas_by_code
 from seriesmart.operators.views import ACROSS_AREAS, along_cells, monthly_cells
 
@@ -15,8 +16,15 @@ AREA = ["prefix", "area_code"]
 
 
 def with_area(cells: DataFrame, areas: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of each cell's first area row, null if it has none."""
-    return cells.join(areas_by_code(areas).select(*AREA, *columns), AREA, "left")
+    """Add columns of each cell's first area row, null if it has none, unless the cells carry them already.
+
+    It takes series too. They are far fewer, and cells that carry the columns from them need no shuffle by area.
+    """
+    missing = [column for column in columns if column not in cells.columns]
+    if not missing:
+        return cells
+    firsts = areas_by_code(areas).select(*AREA, *missing)
+    return cells.join(F.broadcast(firsts) if is_small(firsts, areas.count()) else firsts.hint("merge"), AREA, "left")
 
 
 def state_rollup(counts: DataFrame, areas: DataFrame, whole_territory: int) -> DataFrame:

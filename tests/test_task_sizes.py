@@ -87,6 +87,14 @@ def test_the_chained_index_runs_in_small_tasks(small_tasks, folder):
     assert _rows_per_task(small_tasks, regional.chained_state_index, folder) <= 2 * ROWS_PER_TASK
 
 
+def test_the_chained_index_stays_in_small_tasks_if_the_areas_are_not_broadcast(small_tasks, folder):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    columns = ("state", "n_matched", "chain_index")
+    index = shuffled_by(small_tasks, lambda: rows_of(regional.chained_state_index(small_tasks, folder), *columns))
+    assert index.result == {("NO", N_AREAS, 100.0): (N_MONTHS - 1) * len(SECTORS)}
+    assert index.rows_per_task <= 2 * ROWS_PER_TASK
+
+
 def test_sector_totals_are_checked_in_small_tasks(small_tasks, folder):
     assert _rows_per_task(small_tasks, quality.check_sector_totals, folder) <= 2 * ROWS_PER_TASK
 
