@@ -43,7 +43,7 @@ def _filled_posts(
 
 def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local counts by state and kind of area, with subtotals and a grand total."""
-    counts = stored_cells(spark, data_dir, has_measure(datasets.COUNT_MEASURES))
+    counts = _cells_with_area(spark, data_dir, ["state", "area_type_code"], has_measure(datasets.COUNT_MEASURES))
     return totals.state_rollup(counts, _areas(spark, data_dir), datasets.WHOLE_TERRITORY)
 
 

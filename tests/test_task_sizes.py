@@ -103,6 +103,15 @@ def test_the_state_rollup_runs_in_small_tasks(small_tasks, folder):
     assert _rows_per_task(small_tasks, regional.state_rollup, folder) <= 4 * ROWS_PER_TASK
 
 
+def test_the_state_rollup_stays_in_small_tasks_if_the_areas_are_not_broadcast(small_tasks, folder):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    columns = ("level_name", "state", "area_type_code", "n_areas")
+    rollup = shuffled_by(small_tasks, lambda: rows_of(regional.state_rollup(small_tasks, folder), *columns))
+    levels = [("state_type", "NO", 2), ("state", "NO", None), ("total", None, None)]
+    assert rollup.result == {(*level, N_AREAS): N_MONTHS * len(SECTORS) for level in levels}
+    assert rollup.rows_per_task <= 4 * ROWS_PER_TASK
+
+
 def test_identities_are_checked_in_small_tasks(small_tasks, folder, monkeypatch):
     monkeypatch.setattr(quality, "IDENTITIES", [Identity("same", "QW", "04", {"posts": "04"}, "{posts}", 0.0)])
     assert _rows_per_task(small_tasks, quality.check_measure_identities, folder) <= 2 * ROWS_PER_TASK
