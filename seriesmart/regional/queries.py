@@ -58,7 +58,11 @@ def place_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = F.array("prefix", "sector_code", "measure_code").isin(
         [F.lit(list(codes)) for codes in datasets.PANEL_COLUMNS.values()]
     )
-    panel = totals.place_panel(_as_reported(spark, data_dir, wanted), _areas(spark, data_dir), datasets.PANEL_COLUMNS)
+    wanted &= (F.col("seasonal_code") == datasets.AS_REPORTED) & F.col("area_fips_id").isNotNull()
+    areas = _areas(spark, data_dir)
+    together = totals.panel_key(areas, len(datasets.PANEL_COLUMNS))
+    placed = _cells_with_area(spark, data_dir, ["area_fips_id"], wanted, together)
+    panel = totals.place_panel(placed, areas, datasets.PANEL_COLUMNS)
     return panel.withColumn("seekers_per_post", F.expr("if(open_posts > 0, seeking_work / open_posts, NULL)"))
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.dates import months_earlier
-from seriesmart.operators.joins import is_small
+from seriesmart.operators.joins import CROWDED_ROWS, is_small
 from seriesmart.operators.keys import areas_by_code
-from seriesmart.operators.views import ACROSS_AREAS, along_cells, monthly_cells
+from seriesmart.operators.views import ACROSS_AREAS, SERIES_PARTS, along_cells, monthly_cells
 
 AREA = ["prefix", "area_code"]
+PLACE_DATE = ["area_fips_id", "date"]
 
 
 def with_area(cells: DataFrame, areas: DataFrame, *columns: str) -> DataFrame:
@@ -72,4 +73,13 @@ def place_panel(cells: DataFrame, areas: DataFrame, columns: Mapping[str, tuple[
     }
     placed = with_area(cells.where(reduce(or_, supplies.values())), areas, "area_fips_id")
     values = [F.min_by("data", F.when(test, F.col("area_code"))).alias(name) for name, test in supplies.items()]
-    return placed.where("area_fips_id IS NOT NULL").groupBy("area_fips_id", "date").agg(*values)
+    return placed.where("area_fips_id IS NOT NULL").groupBy(*PLACE_DATE).agg(*values)
+
+
+def panel_key(areas: DataFrame, n_columns: int) -> list[str]:
+    """The columns by which to keep cells `together`, so that `place_panel` runs in their own tasks.
+
+    If very many areas share a place, the cells stay with their series, and the place collapses before its shuffle.
+    """
+    sizes = areas.where("area_fips_id IS NOT NULL").groupBy("area_fips_id").count()
+    return PLACE_DATE if sizes.where(F.col("count") * n_columns > CROWDED_ROWS).isEmpty() else SERIES_PARTS

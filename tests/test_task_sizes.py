@@ -8,7 +8,7 @@ from seriesmart.operators import joins, views
 from seriesmart.quality import queries as quality
 from seriesmart.quality.consistency import Identity
 from seriesmart.regional import queries as regional
-from seriesmart.regional import spread
+from seriesmart.regional import spread, totals
 from seriesmart.sources import snapshot
 from tests.support import moment, month, rows_of, shuffled_by, write_snapshot
 
@@ -121,6 +121,21 @@ def test_the_place_panel_runs_in_small_tasks(small_tasks, folder):
     assert _rows_per_task(small_tasks, regional.place_panel, folder) <= 2 * ROWS_PER_TASK
 
 
+def test_a_panel_of_many_places_runs_in_small_tasks(small_tasks, folder, monkeypatch):
+    areas = snapshot.read_table(small_tasks, folder, "stored_areas")
+    monkeypatch.setattr(regional, "_areas", lambda *_: areas.withColumn("area_fips_id", areas.area_code))
+    columns = ("area_fips_id", "filled_posts")
+    panel = shuffled_by(small_tasks, lambda: rows_of(regional.place_panel(small_tasks, folder), *columns))
+    assert panel.result == {(str(area), area * len(SECTORS) + 1.0): N_MONTHS for area in range(N_AREAS)}
+    assert panel.rows_per_task <= 2 * ROWS_PER_TASK
+
+
+def test_a_crowded_place_collapses_before_its_shuffle(spark, folder, monkeypatch):
+    monkeypatch.setattr(totals, "CROWDED_ROWS", N_AREAS - 1)
+    assert totals.panel_key(snapshot.read_table(spark, folder, "stored_areas"), 1) == views.SERIES_PARTS
+    assert rows_of(regional.place_panel(spark, folder), "area_fips_id", "filled_posts") == {("1", 1.0): N_MONTHS}
+
+
 def test_keys_are_audited_in_small_tasks(small_tasks, folder):
     small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert _rows_per_task(small_tasks, quality.audit_fact_keys, folder) <= 4 * ROWS_PER_TASK
